@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trustmart.functions.dates import month_of
+from trustmart.functions.dates import SAME_WEEKDAY_LAST_YEAR, month_of
 from trustmart.functions.money import MONEY, ratio, sum_or_zero
 from trustmart.functions.sketches import uniform_draw
 from trustmart.models.lines import at_daily_rates, recognized_lines
@@ -15,7 +15,6 @@ from trustmart.operators.joins import lookup, union_all
 from trustmart.operators.series import day_range, fill_days
 
 CUBE_DIMENSIONS = ("order_month", "customer_country", "product_category")
-SAME_WEEKDAY_LAST_YEAR = 364
 
 
 def order_month() -> Column:

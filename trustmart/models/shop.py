@@ -11,6 +11,7 @@ from trustmart.models import lines, marts, staging
 from trustmart.policy import REPORT_DATE
 from trustmart.session import materialize
 from trustmart.sources.inputs import SCHEMAS, read_input
+from trustmart.sources.tables import MissingTableError
 from trustmart.sources.warehouse import Warehouse, publish_view
 
 VIEW_LAYERS = {
@@ -23,7 +24,7 @@ STAGED = ("stg_orders", "stg_customers", "stg_products")
 MARTS = ("mart_daily_revenue", "mart_customer_lifetime_value")
 
 
-class MissingWarehouseError(LookupError):
+class MissingWarehouseError(MissingTableError):
     """No build has published the marts at this location."""
 
 
@@ -95,10 +96,6 @@ class Shop:
         """Staged orders with their day and revenue, before any join."""
         return lines.line_revenue(self.stg_orders)
 
-    @cached_property
-    def completed_lines(self) -> DataFrame:
-        return lines.recognized_lines(self.priced_lines)
-
     @cached_property
     def customer_lines(self) -> DataFrame:
         """The enriched fact without its product columns, which saves that join."""

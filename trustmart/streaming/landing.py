@@ -1,7 +1,7 @@
 """Read a landing folder as a stream and hand its batches to stored tables exactly once."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,3 +52,13 @@ class Landing:
         stream_id = checkpoint.read_json("stream_id.json")
         writer = self.writer(rows, warehouse, job)
         return writer.foreachBatch(lambda batch, number: apply(batch, f"{stream_id}-{number}")).start()
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([stream.awaitTermination(timeout=5) for stream in streams]):
+            pass
+    finally:
+        for stream in streams:
+            stream.stop()
