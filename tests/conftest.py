@@ -1,6 +1,7 @@
 import pytest
 
 from tests.support import start_session
+from trustmart.sources.files import Folder
 from trustmart.sources.warehouse import Warehouse
 
 
@@ -12,3 +13,35 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    original = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            original.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(dict(original))
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Make a job stop once, after it has written the files of a table's given version but before they count."""
+
+    def arm(table: str, version: int) -> None:
+        create_json = Folder.create_json
+
+        def stop_or_create(folder: Folder, name: str, content) -> None:
+            if folder.path.endswith(table) and name == f"versions/{version:010d}.json":
+                monkeypatch.setattr(Folder, "create_json", create_json)
+                raise InterruptedError("stopped by the test")
+            create_json(folder, name, content)
+
+        monkeypatch.setattr(Folder, "create_json", stop_or_create)
+
+    return arm

@@ -112,7 +112,10 @@ def explain_health(shop: Shop, segments: int = 3, only_failed: bool = False) ->
         *_timing_symptoms(counts, shop.today),
         _symptom(counts, health.NULL_REVENUE, "unpriced_lines", F.sum("unpriced"), F.sum("completed")),
         _symptom(buyers, health.NULL_EMAIL, "buyers_without_email", F.sum("without_email"), F.sum("buyers")),
-        _symptom(counts, health.ORPHANS, "orphan_lines", F.sum("orphans"), F.sum("lines")),
+        # An orphan has no country by definition, which explains nothing.
+        _symptom(counts, health.ORPHANS, "orphan_lines", F.sum("orphans"), F.sum("lines")).where(
+            "dimension <> 'country'"
+        ),
     ]
     symptoms = materialize(union_all(measured))
     totals = symptoms.groupBy("check_name", "dimension").agg(

@@ -16,11 +16,18 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
+def _line_ending(spark: SparkSession, path: str) -> str:
+    """How the header line ends. Left to detect this itself, Spark also rewrites line breaks inside quotes."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def read_extract(
     spark: SparkSession,
     path: str,
@@ -28,7 +35,7 @@ def read_extract(
     column_types: Mapping[str, str] | None = None,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read a CSV file or a folder of them. Empty cells, quoted or not, are null.
+    """Read a CSV file, or a folder of them with the same line endings. Empty cells, quoted or not, are null.
 
     Reading fails on a header that does not match the schema and on a malformed record. Without a
     schema the types are inferred, at the cost of another pass, except those in ``column_types``.
@@ -37,6 +44,8 @@ def read_extract(
     many files, or turn ``multiline`` off for a feed that has no such values.
     """
     options = {**_DIALECT, "multiLine": multiline, "mode": "FAILFAST", "enforceSchema": False}
+    if multiline:
+        options["lineSep"] = _line_ending(spark, path)
     if schema is None:
         overrides = {name: StructType.fromDDL(type_name) for name, type_name in (column_types or {}).items()}
         inferred = spark.read.csv(path, inferSchema=True, **options).schema
