@@ -92,11 +92,15 @@ class _Draws(random.Random):
         return (self.moment().date(), self.choice(["EUR", " eur", "GBP", "CAD", "USD"]), quote, self.moment())
 
     def delivered_file(self, name: str) -> list[tuple]:
-        feed, fields, draw = self.choice([("orders", ORDER_FIELDS, self.order), ("products", PRODUCT_FIELDS, self.product)])
+        feed, fields, draw = self.choice(
+            [("orders", ORDER_FIELDS, self.order), ("products", PRODUCT_FIELDS, self.product)]
+        )
         header = self.sample(fields, len(fields) - (self.random() < 0.1)) + self.choice([[], [""], ["status", "note"]])
 
         def line(values) -> str:
-            cells = ['"' + v.replace('"', '""') + '"' if set(v) & set('",') or self.random() < 0.1 else v for v in values]
+            cells = [
+                '"' + v.replace('"', '""') + '"' if set(v) & set('",') or self.random() < 0.1 else v for v in values
+            ]
             text = ",".join(cells)
             damaged = self.mostly(text, [text[:-9], f"{text},", f'"{text}', f'{text}"x', f' "a",{text}'], 0.12) or ""
             return self.choice(["", "", chr(0xFEFF)]) + damaged + self.choice(["", "\r"])

@@ -38,7 +38,9 @@ def test_active_buyers_are_within_five_percent(spark, data):
 
 
 def test_active_buyers_are_zero_in_a_gap(spark):
-    raw = frame(spark, "raw_orders", [order("L1", at="2024-01-01"), order("L2", at="2024-03-01"), order("L3", customer="")])
+    raw = frame(
+        spark, "raw_orders", [order("L1", at="2024-01-01"), order("L2", at="2024-03-01"), order("L3", customer="")]
+    )
     result = rows(active_buyers(line_revenue(stg_orders(raw))))
     assert [row[1:] for row in (result[0], result[7], result[28], result[-1])] == [
         (1, 1, 1, 1),
@@ -89,7 +91,14 @@ def test_column_profile_is_exact_but_for_distinct_values(spark, data):
             trimmed = values.str.strip(" ")
             padded = ((trimmed != "") & (trimmed != values)).sum()
             *exact, distinct = result[table, column]
-            assert exact == [len(raw), len(raw) - len(values), (trimmed == "").sum(), padded, values.min(), values.max()]
+            assert exact == [
+                len(raw),
+                len(raw) - len(values),
+                (trimmed == "").sum(),
+                padded,
+                values.min(),
+                values.max(),
+            ]
             assert abs(distinct - values.nunique()) <= 0.05 * values.nunique()
 
 

@@ -36,14 +36,27 @@ def feed_time(text):
     [
         (nonblank, {" a b ": "a b", "a\t": "a\t"}, []),
         (email_key, {" ÉVA@Example.COM ": "éva@example.com"}, []),
-        (parsing.read_int, {" 7 ": 7, "-007": -7, "+2147483647": 2**31 - 1}, ["2.5", "2147483648", "1e2", "4\t", "4\n"]),
+        (
+            parsing.read_int,
+            {" 7 ": 7, "-007": -7, "+2147483647": 2**31 - 1},
+            ["2.5", "2147483648", "1e2", "4\t", "4\n"],
+        ),
         (
             parsing.read_decimal,
-            {"1.005": Decimal("1.005"), " -.5": Decimal("-0.5"), "5.": 5, "1234567890123456.5": Decimal("1234567890123456.5")},
+            {
+                "1.005": Decimal("1.005"),
+                " -.5": Decimal("-0.5"),
+                "5.": 5,
+                "1234567890123456.5": Decimal("1234567890123456.5"),
+            },
             ["1e3", "NaN", "Infinity", "12,50", "$4", ".", "1d"],
         ),
         (parsing.read_money, {"$1,234,567.50": Decimal("1234567.5"), "$ 5": 5}, ["$", "5 USD"]),
-        (parsing.read_date, {" 2024-2-29": date(2024, 2, 29)}, ["2023-02-29", "2024", "2024-02-01 10:00:00", "0000-01-01"]),
+        (
+            parsing.read_date,
+            {" 2024-2-29": date(2024, 2, 29)},
+            ["2023-02-29", "2024", "2024-02-01 10:00:00", "0000-01-01"],
+        ),
         (
             feed_time,
             {

@@ -48,7 +48,11 @@ def test_only_a_later_updated_at_opens_a_version(spark, warehouse):
 
 def test_content_history_closes_on_change_and_absence(spark, warehouse):
     days = [date(2024, month, 1) for month in (1, 2, 3)]
-    dumps = [dump(spark, "A US 01-01", "B DE 01-01"), dump(spark, "A CA 01-01"), dump(spark, "A CA 03-01", "B DE 01-01")]
+    dumps = [
+        dump(spark, "A US 01-01", "B DE 01-01"),
+        dump(spark, "A CA 01-01"),
+        dump(spark, "A CA 03-01", "B DE 01-01"),
+    ]
     snapshot = ContentSnapshot(warehouse)
     for index in (0, 1, 2, 2):
         snapshot.apply(dumps[index], days[index])

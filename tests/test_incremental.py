@@ -39,8 +39,14 @@ def test_corrections_move_and_withdraw_lines_and_late_copies_do_not_revive_them(
     for batch, events in batches.items():
         ledger.apply(frame(spark, "raw_orders", events), batch)
         april_files.append(ledger.lines([date(2024, 4, 1)]).inputFiles())
-    assert rows(daily.read(), "date_day", "last_changed_batch") == [(date(2024, 3, 5), "corrections"), (date(2024, 4, 5), None)]
-    assert rows(totals.read(), "customer_id", "first_order_date") == [("C1", date(2024, 4, 5)), ("C3", date(2024, 3, 5))]
+    assert rows(daily.read(), "date_day", "last_changed_batch") == [
+        (date(2024, 3, 5), "corrections"),
+        (date(2024, 4, 5), None),
+    ]
+    assert rows(totals.read(), "customer_id", "first_order_date") == [
+        ("C1", date(2024, 4, 5)),
+        ("C3", date(2024, 3, 5)),
+    ]
     assert april_files[0] == april_files[1]
 
 
@@ -86,7 +92,9 @@ def test_any_batches_give_the_same_product_dimension(spark, warehouse, awkward):
         (queries.merge_catalog_syncs, "products", 2),
     ],
 )
-def test_a_stopped_job_resumes_and_a_finished_one_can_be_repeated(spark, warehouse, stop_at_commit, query, table, version):
+def test_a_stopped_job_resumes_and_a_finished_one_can_be_repeated(
+    spark, warehouse, stop_at_commit, query, table, version
+):
     data = data_folder("sf0.001")
     stop_at_commit(table, version)
     with pytest.raises(InterruptedError):

@@ -64,11 +64,19 @@ def test_lifetime_value_mart(shop):
 def test_marts_are_the_same_from_the_published_fact(shop):
     fact = as_doubles(shop.int_order_lines)
     assert_same(marts.mart_daily_revenue(fact), shop.mart_daily_revenue)
-    assert_same(marts.mart_customer_lifetime_value(fact, shop.stg_customers, shop.today), shop.mart_customer_lifetime_value)
+    assert_same(
+        marts.mart_customer_lifetime_value(fact, shop.stg_customers, shop.today), shop.mart_customer_lifetime_value
+    )
 
 
 def test_ties_go_to_the_least_cleaned_values_in_any_row_order(spark):
-    events = [order(quantity="10"), order(quantity=" 9"), order(quantity="2", customer=None), order(None), order(None, "O2")]
+    events = [
+        order(quantity="10"),
+        order(quantity=" 9"),
+        order(quantity="2", customer=None),
+        order(None),
+        order(None, "O2"),
+    ]
     for ordered in (events, events[::-1] * 2):
         staged = staging.stg_orders(frame(spark, "raw_orders", ordered))
         assert rows(staged, "order_line_id", "order_id", "quantity") == [("L1", "O1", 9), (None, "O1", 1)]
@@ -95,4 +103,6 @@ def test_published_relations_are_visible_to_sql_with_their_descriptions(spark, s
     assert spark.sql("SELECT count(*) FROM staging__stg_orders").first()[0] == 8
     comments = dict(rows(spark.sql("DESCRIBE marts__mart_daily_revenue"), "col_name", "comment"))
     assert len(comments) == 5 and comments.items() <= marts.COLUMN_COMMENTS.items()
-    assert warehouse.table("marts", "mart_daily_revenue").version().description == marts.DESCRIPTIONS["mart_daily_revenue"]
+    assert warehouse.table("marts", "mart_daily_revenue").version().description == marts.DESCRIPTIONS[
+        "mart_daily_revenue"
+    ]

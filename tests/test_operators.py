@@ -35,7 +35,8 @@ def test_mark_first_flags_one_row_per_key_and_loses_none(spark, draw):
     data = [(draw.choice([None, skewed_key(draw)]), draw.randrange(3, 9)) for _ in range(300)]
     marked = rows(dedupe.mark_first(small_frame(spark, data, "key string, v int"), ["key"], [F.asc("v")], "won"))
     assert Counter(row[:2] for row in marked) == Counter(data)
-    assert Counter(row[:2] for row in marked if row[2]) == Counter({(k, min(v for j, v in data if j == k)) for k, _ in data})
+    least = {(key, min(v for other, v in data if other == key)) for key, _ in data}
+    assert Counter(row[:2] for row in marked if row[2]) == Counter(least)
 
 
 def test_running_totals_continue_across_slices(spark, draw):
@@ -94,7 +95,8 @@ def test_lookup_refuses_keys_whose_hashes_could_not_match(spark):
 def test_fill_days_closes_gaps_and_extends(spark):
     series = small_frame(spark, [(date(2024, 2, 28), 1), (date(2024, 3, 1), 2)], "day date, n int")
     assert [n for _, n in rows(fill_days(series, "day"))] == [1, None, 2]
-    assert [n for _, n in rows(fill_days(series, "day", [date(2024, 2, 26), date(2024, 3, 1)]))] == [None, None, 1, None, 2]
+    extended = fill_days(series, "day", covering=[date(2024, 2, 26), date(2024, 3, 1)])
+    assert [n for _, n in rows(extended)] == [None, None, 1, None, 2]
 
 
 def test_connected_components_of_a_long_chain_a_star_and_a_cycle(spark, draw):
@@ -106,12 +108,16 @@ def test_connected_components_of_a_long_chain_a_star_and_a_cycle(spark, draw):
 
 
 def members_of(spark, baskets: list[list[int]]):
-    return small_frame(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int")
+    return small_frame(
+        spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int"
+    )
 
 
 @pytest.mark.parametrize(("min_baskets", "giant_size", "tile_size"), [(3, 512, 128), (3, 8, 4), (4, 1, 7), (1, 8, 4)])
 def test_frequent_pairs_are_exact_however_giants_are_handled(spark, draw, min_baskets, giant_size, tile_size):
-    baskets = [sorted(draw.sample(range(60), size)) for size in [60, 45, 30, 20, 12, 12, *draw.choices([1, 2, 3, 5], k=150)]]
+    baskets = [
+        sorted(draw.sample(range(60), size)) for size in [60, 45, 30, 20, 12, 12, *draw.choices([1, 2, 3, 5], k=150)]
+    ]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     result = itemsets.frequent_pairs(members_of(spark, baskets), min_baskets, giant_size, tile_size)
     assert rows(result) == sorted((*pair, count) for pair, count in counts.items() if count >= min_baskets)
@@ -142,7 +148,14 @@ def test_likely_duplicates_equal_comparing_every_pair(spark, draw):
         return "".join(draw.choices("aaé😀", k=draw.randint(1, 3)))
 
     people = [
-        account(f"C{n}", name(), name(), draw.choice([None, f"{n}@x.test"]), draw.choice("AAB"), draw.choice([None, "2024-01-01"]))
+        account(
+            f"C{n}",
+            name(),
+            name(),
+            draw.choice([None, f"{n}@x.test"]),
+            draw.choice("AAB"),
+            draw.choice([None, "2024-01-01"]),
+        )
         for n in range(250)
     ]
     expected = []

@@ -44,7 +44,9 @@ def test_churn_model_beats_recency_and_any_constant(spark, data, tmp_path):
     assert_same(table.select(facts), run_sql(data, BUYERS).select(facts))
     result = table.to_pandas()
     assert result.churn_probability.between(0, 1).all()
-    assert area_under_curve(result.churned, result.churn_probability) > area_under_curve(result.churned, result.recency_days)
+    assert area_under_curve(result.churned, result.churn_probability) > area_under_curve(
+        result.churned, result.recency_days
+    )
     assert ((result.churn_probability - result.churned) ** 2).mean() < 0.7 * result.churned.var()
     assert list(tmp_path.glob("models/churn/2025-05-31/*/data/*.parquet"))
 

@@ -46,7 +46,9 @@ def test_every_standard_test_can_fail(spark):
     assert len(failures(data_tests.quality_report(broken, data_tests.standard_tests(date(2024, 3, 3))))) == 25
 
 
-@pytest.mark.parametrize(("in_mart", "violations"), [(0.3, []), (0.31, [(0.31, 0.3)]), (0.29, [(0.29, 0.3)]), (None, [])])
+@pytest.mark.parametrize(
+    ("in_mart", "violations"), [(0.3, []), (0.31, [(0.31, 0.3)]), (0.29, [(0.29, 0.3)]), (None, [])]
+)
 def test_reconciliation_is_exact_to_the_cent(spark, in_mart, violations):
     lines = small_frame(
         spark, [("completed", 0.1), ("completed", 0.2), ("refunded", 9.0)], "status string, line_revenue_usd double"
@@ -78,7 +80,9 @@ def test_bounds_are_inclusive(spark):
 
 def test_volume_looks_back_28_calendar_days_and_skips_absent_ones(spark):
     lines_by_age = {0: 30, 1: 10, 28: 20, 29: 999}
-    daily = small_frame(spark, [(TODAY - timedelta(age), n) for age, n in lines_by_age.items()], "date_day date, order_lines long")
+    daily = small_frame(
+        spark, [(TODAY - timedelta(age), n) for age, n in lines_by_age.items()], "date_day date, order_lines long"
+    )
     assert health.volume_latest_vs_trailing_avg(daily).first().metric_value == 2
 
 

@@ -4,12 +4,16 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.little_shop import MESSY, SOUND, TODAY, write_extracts
 from tests.support import account, data_folder, frame, order, rows
 from trustmart import cli
+from trustmart.models.marts import COLUMN_COMMENTS, DESCRIPTIONS
 from trustmart.plans.build import GatedBuild
 from trustmart.plans.nightly import NightlyRun
+from trustmart.quality.data_tests import RowTest
+from trustmart.quality.health import HealthCheck, null_rate
 
 MARTS_SKIPPED = {"mart_daily_revenue": "skipped", "mart_customer_lifetime_value": "skipped"}
 
@@ -73,6 +77,29 @@ def test_commands_on_a_sound_shop_succeed_until_it_goes_stale(spark, warehouse,
     assert command(warehouse, "monitor", day="2024-03-07") == cli.FAILED
 
 
+def stricter_tests() -> list[RowTest]:
+    return [RowTest("only_bulk_orders", "stg_orders", F.col("quantity") < 10)]
+
+
+def stricter_checks() -> list[HealthCheck]:
+    return [HealthCheck("skus_are_missing", lambda shop: null_rate(shop.stg_products, "sku"), low=1)]
+
+
+def test_a_built_warehouse_serves_sql_the_catalog_and_added_rules(spark, warehouse, tmp_path, capsys):
+    extracts = write_extracts(spark, tmp_path, SOUND)
+    assert command(warehouse, "nightly", "--extracts", extracts, "--through", "build", "--database", "shop") == cli.OK
+    assert rows(spark.table("shop.mart_daily_revenue"), "revenue_usd") == [(10.0,), (10.0,)]
+    name = "mart_customer_lifetime_value"
+    assert spark.catalog.getTable(f"shop.{name}").description == DESCRIPTIONS[name]
+    assert {c.name: c.description for c in spark.catalog.listColumns(f"shop.{name}")}.items() <= COLUMN_COMMENTS.items()
+
+    spark.catalog.dropTempView("staging__stg_customers")
+    assert command(warehouse, "sql", "SELECT email FROM staging__stg_customers") == cli.OK
+    assert "ann@example.com" in capsys.readouterr().out
+    assert command(warehouse, "test", "--tests", f"{__name__}:stricter_tests") == cli.FAILED
+    assert command(warehouse, "monitor", "--checks", f"{__name__}:stricter_checks") == cli.FAILED
+
+
 def test_failed_tests_fail_the_build_but_not_the_night(spark, warehouse, tmp_path):
     extracts = write_extracts(spark, tmp_path, MESSY)
     assert command(warehouse, "build", "--extracts", extracts) == cli.FAILED

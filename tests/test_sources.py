@@ -31,7 +31,9 @@ def as_loaded(spark, records: list[tuple]) -> list[tuple]:
 def test_every_value_survives_writing_and_reading_an_extract(spark, tmp_path):
     df = small_frame(spark, awkward_records(), "a string, b string, c string")
     extracts.write_extract(df, str(tmp_path / "extract"))
-    assert rows(extracts.read_extract(spark, str(tmp_path / "extract"), df.schema)) == as_loaded(spark, awkward_records())
+    assert rows(extracts.read_extract(spark, str(tmp_path / "extract"), df.schema)) == as_loaded(
+        spark, awkward_records()
+    )
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -87,7 +89,12 @@ def test_order_files_are_loaded_once_and_damage_is_quarantined(spark, warehouse)
 
 
 def test_column_types_are_the_narrowest_that_fit(spark):
-    lines = ["i,d,day,at,bad,none,price", " -1,1,2024-02-29,2024-03-01,2023-02-29, ,5", "2,2.5,,2024-03-01 09:00:00,,,6", "x"]
+    lines = [
+        "i,d,day,at,bad,none,price",
+        " -1,1,2024-02-29,2024-03-01,2023-02-29, ,5",
+        "2,2.5,,2024-03-01 09:00:00,,,6",
+        "x",
+    ]
     inferred = deliveries.infer_column_types(delivered(spark, {"a": lines}), {"price": "string"})
     assert [row[-2:] for row in rows(inferred)] == [
         (2, "bigint"),
@@ -106,7 +113,11 @@ def test_a_failed_or_stopped_write_leaves_the_previous_table(spark, warehouse, s
         table.read()
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="half done"):
-        table.replace(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("half done")).otherwise(F.col("id")).alias("id")))
+        table.replace(
+            spark.range(9).select(
+                F.when(F.col("id") == 8, F.raise_error("half done")).otherwise(F.col("id")).alias("id")
+            )
+        )
     stop_at_commit("numbers", 2)
     with pytest.raises(InterruptedError):
         table.replace(spark.range(9))
@@ -118,7 +129,9 @@ def test_a_batch_is_written_once_and_the_version_before_it_stays_readable(spark,
     for batch in ("one", "two", "one", "two"):
         warehouse.table("audit", "log").append(spark.range(1), batch)
     table = warehouse.table("audit", "log")
-    assert (table.read().count(), table.read(before_batch="two").count(), table.exists(before_batch="one")) == (2, 1, False)
+    assert table.read().count() == 2
+    assert table.read(before_batch="two").count() == 1
+    assert not table.exists(before_batch="one")
 
 
 def test_a_merge_rewrites_only_the_named_partitions(spark, warehouse):

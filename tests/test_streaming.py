@@ -34,7 +34,9 @@ def test_each_event_lands_once_cleaned_or_quarantined(spark, warehouse, landing,
         await_all(ingest.ingest_orders(landing, warehouse))
     assert rows(ingest.ingest_report(warehouse), "outcome", "row_count") == [("accepted", 2), ("bad_quantity", 1)]
     assert rows(spark.read.parquet(warehouse.path("staging", "order_events")), "currency") == [("EUR",)] * 2
-    assert rows(spark.read.parquet(warehouse.path("quarantine", "order_events"))) == [(*order(quantity=" 0"), "bad_quantity")]
+    assert rows(spark.read.parquet(warehouse.path("quarantine", "order_events"))) == [
+        (*order(quantity=" 0"), "bad_quantity")
+    ]
 
 
 def test_one_stream_keeps_three_tables_through_a_stop(spark, warehouse, landing, land, stop_at_commit):

@@ -1,6 +1,6 @@
 """Rankings of buyers, from the lifetime value mart. None sorts all buyers in one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustmart.functions.choice import first_match
@@ -12,7 +12,7 @@ from trustmart.session import materialize
 SCORE_GROUPS = 5
 
 
-def _richest_first() -> list:
+def _richest_first() -> list[Column]:
     return [F.desc("lifetime_revenue_usd"), F.asc("customer_id")]
 
 
@@ -42,14 +42,16 @@ def rfm_scores(lifetime: DataFrame) -> DataFrame:
     The value at which each score starts is read off the measure's histogram. Those at most fifteen
     values then score every buyer without a join.
     """
-    buyers = materialize(lifetime.select("customer_id", "days_since_last_order", "total_orders", "lifetime_revenue_usd"))
+    measures = ["days_since_last_order", "total_orders", "lifetime_revenue_usd"]
+    buyers = materialize(lifetime.select("customer_id", *measures))
     merits = {
         "recency_score": -F.col("days_since_last_order"),
         "frequency_score": F.col("total_orders"),
         "monetary_score": F.coalesce("lifetime_revenue_usd", F.lit(0)),
     }
     merits = {name: merit.cast(MONEY) for name, merit in merits.items()}
-    histogram = buyers.withColumns(merits).unpivot([], list(merits), "measure", "merit").groupBy("measure", "merit").count()
+    all_merits = buyers.withColumns(merits).unpivot([], list(merits), "measure", "merit")
+    histogram = all_merits.groupBy("measure", "merit").count()
     starts = (
         running_totals(histogram, ["merit"], {"reached": F.col("count")}, within=["measure"])
         .groupBy("measure", F.expr(f"1 + {SCORE_GROUPS} * (reached - count) DIV reached_overall").alias("score"))

@@ -173,7 +173,9 @@ def recency_state_value(lines: DataFrame, customers: DataFrame, last_day: date,
     by_length = spells.groupBy("months", "ended").agg(F.count("*").alias("spells"), F.sum("revenue").alias("revenue"))
     values = F.lit(_state_values(by_length.collect(), discount))
     state = F.least("months", F.lit(DORMANT_MONTHS))
-    return spells.where("NOT ended").select("customer_id", state.alias("state"), values[state].alias("future_value_usd"))
+    return spells.where("NOT ended").select(
+        "customer_id", state.alias("state"), values[state].alias("future_value_usd")
+    )
 
 
 def active_buyers(lines: DataFrame) -> DataFrame:

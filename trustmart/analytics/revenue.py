@@ -1,6 +1,8 @@
 """Revenue reports for finance."""
 
-from itertools import product
+from functools import reduce
+from itertools import compress, product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,46 +18,62 @@ from trustmart.operators.series import day_range, fill_days
 
 CUBE_DIMENSIONS = ("order_month", "customer_country", "product_category")
 
+# The dimensions that each level of the cube keeps. Leaving out the month adds 4, the country 2, the category 1.
+CUBE_LEVELS = [list(compress(CUBE_DIMENSIONS, kept)) for kept in product((True, False), repeat=len(CUBE_DIMENSIONS))]
+
 
 def order_month() -> Column:
     return month_of("order_date").alias("order_month")
 
 
-def _in_every_subtotal(df: DataFrame) -> DataFrame:
-    """Repeat each row for every subset of the dimensions; ``level`` has a bit set for each one left out."""
-    cells = [
-        F.struct(
-            F.lit(level).alias("level"),
-            *[F.when(F.lit(keep), F.col(name)).alias(name) for name, keep in zip(CUBE_DIMENSIONS, kept, strict=True)],
-        )
-        for level, kept in enumerate(product((True, False), repeat=len(CUBE_DIMENSIONS)))
-    ]
-    return df.select(*[name for name in df.columns if name not in CUBE_DIMENSIONS], F.inline(F.array(*cells)))
+def _count_members(cells: DataFrame, member: str, measure: str, *sums: Column) -> DataFrame:
+    """From one row per member and finest cell, count per cell the members that are new at each level.
 
+    A member is new in the first of its rows that agree on the level's dimensions, so these counts can be
+    added up. Each level is a prefix of one rotation of the three dimensions: three sorts find all first
+    rows, where a distinct count would shuffle every row once per level. A window holds one row per cell
+    at most, however many lines the member has.
+    """
+    rotations = {f"previous_{n}": CUBE_DIMENSIONS[n:] + CUBE_DIMENSIONS[:n] for n in range(len(CUBE_DIMENSIONS))}
+    own_rows = Window.partitionBy("member_hash", member)
 
-def _once_per_cell(sales: DataFrame, member: str, measure: str) -> DataFrame:
-    """A 1 in ``measure`` for each distinct member of each cell.
+    def is_new(kept: list[str]) -> Column:
+        previous = next(F.col(name) for name, order in rotations.items() if set(order[: len(kept)]) == set(kept))
+        return reduce(or_, [~previous[name].eqNullSafe(F.col(name)) for name in kept], previous.isNull())
 
-    Members are brought together before the subtotals multiply their rows, so the eightfold rows are
-    never shuffled. By then a member has one row per cell at most, however many lines it had.
-    """
-    cells = sales.select(member, *CUBE_DIMENSIONS).distinct().repartition(member)
-    return _in_every_subtotal(cells).distinct().drop(member).withColumn(measure, F.lit(1))
+    flags = {f"new_at_{level}": is_new(kept) for level, kept in enumerate(CUBE_LEVELS)}
+    return (
+        cells.withColumns({"member_hash": F.xxhash64(member), "cell": F.struct(*CUBE_DIMENSIONS)})
+        .withColumns({name: F.lag("cell").over(own_rows.orderBy(*order)) for name, order in rotations.items()})
+        .withColumns(flags)
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(F.array(*map(F.count_if, flags)).alias(measure), *sums)
+    )
 
 
 def revenue_cube(lines: DataFrame) -> DataFrame:
     """Lines, orders, buyers and revenue by month, country and category, exact at every subtotal."""
     sales = recognized_lines(lines).select("*", order_month())
-    additive = sales.groupBy(*CUBE_DIMENSIONS).agg(
+    order_cells = sales.groupBy("order_id", *CUBE_DIMENSIONS).agg(
         F.count("*").alias("order_lines"), total_revenue().alias("revenue_usd")
     )
-    parts = [
-        _in_every_subtotal(additive),
-        _once_per_cell(sales, "order_id", "orders"),
-        _once_per_cell(sales.where("NOT is_orphan_order"), "customer_id", "buyers"),
+    buyer_cells = sales.where("NOT is_orphan_order").select("customer_id", *CUBE_DIMENSIONS).distinct()
+    order_lines, revenue = (F.sum(name).alias(name) for name in ("order_lines", "revenue_usd"))
+    finest = [
+        _count_members(order_cells, "order_id", "orders", order_lines, revenue),
+        _count_members(buyer_cells, "customer_id", "buyers"),
+    ]
+    level = F.col("level")
+    dimensions = [
+        F.when(level.isin([number for number, kept in enumerate(CUBE_LEVELS) if name in kept]), F.col(name)).alias(name)
+        for name in CUBE_DIMENSIONS
     ]
-    counts = [sum_or_zero(name).alias(name) for name in ("order_lines", "orders", "buyers")]
-    return union_all(parts).groupBy("level", *CUBE_DIMENSIONS).agg(*counts, F.sum("revenue_usd").alias("revenue_usd"))
+    return (
+        union_all(finest)
+        .withColumn("level", F.explode(F.lit(list(range(len(CUBE_LEVELS))))))
+        .groupBy("level", *dimensions)
+        .agg(order_lines, *[sum_or_zero(F.col(name)[level]).alias(name) for name in ("orders", "buyers")], revenue)
+    )
 
 
 def revenue_trend(daily: DataFrame) -> DataFrame:
@@ -76,9 +94,7 @@ def revenue_trend(daily: DataFrame) -> DataFrame:
 def revenue_bridge(lines: DataFrame, raw_customers: DataFrame, customers: DataFrame) -> DataFrame:
     """Each month's ordered value, split by why it is not recognised or not attributed to a customer."""
     survivors = customers.select("customer_id", F.lit("attributed").alias("standing"))
-    accounts = (
-        raw_customers.select("customer_id").join(survivors, "customer_id", "left").fillna({"standing": "merged_account"})
-    )
+    accounts = raw_customers.select("customer_id").join(survivors, "customer_id", "left")
     status = F.col("status")
     bucket = (
         F.when(status.isin("cancelled", "refunded", "pending"), status)
@@ -88,7 +104,7 @@ def revenue_bridge(lines: DataFrame, raw_customers: DataFrame, customers: DataFr
     )
     month_total = F.sum("amount_usd").over(Window.partitionBy("order_month"))
     return (
-        lookup(lines, accounts, ["customer_id"])
+        lookup(lines, accounts.fillna({"standing": "merged_account"}), ["customer_id"])
         .groupBy(order_month(), bucket.alias("bucket"))
         .agg(
             F.count("*").alias("order_lines"),

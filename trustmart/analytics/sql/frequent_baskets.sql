@@ -7,6 +7,7 @@ WITH RECURSIVE total AS (
     FROM holders JOIN basket_members USING (order_id)
     WHERE product_id > products[-1] AND baskets >= 5 AND baskets * 10000 >= (SELECT all_baskets FROM total)
 )
-SELECT DISTINCT products, len(products)::INTEGER AS set_size, baskets, baskets / (SELECT all_baskets FROM total) AS support
+SELECT DISTINCT products, len(products)::INTEGER AS set_size, baskets,
+    baskets / (SELECT all_baskets FROM total) AS support
 FROM holders
 WHERE len(products) > 1 AND baskets >= 5 AND baskets * 10000 >= (SELECT all_baskets FROM total)

@@ -5,7 +5,8 @@ WITH mapped AS (
     WHERE a.extract_date IS NULL
 )
 SELECT
-    survivor_id AS customer_id, email, accounts, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+    survivor_id AS customer_id, email, accounts, min(order_date) AS first_order_date,
+    max(order_date) AS last_order_date,
     count(DISTINCT order_id) AS total_orders, sum(amount)::DOUBLE AS lifetime_revenue_usd,
     coalesce(sum(amount) FILTER (account_id <> survivor_id), 0)::DOUBLE AS recovered_revenue_usd
 FROM sales JOIN mapped ON account_id = sales.customer_id

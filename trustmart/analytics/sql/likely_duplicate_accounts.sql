@@ -12,7 +12,8 @@ WITH named AS (
 ), near AS (
     SELECT *, (x <> y)::INTEGER AS distance
     FROM rivals
-    WHERE seeker <> customer_id AND CASE WHEN x = y THEN true WHEN levenshtein(x, y) <= 4 THEN list_bool_or(list_transform(
+    WHERE seeker <> customer_id AND CASE WHEN x = y THEN true WHEN levenshtein(x, y) <= 4
+        THEN list_bool_or(list_transform(
         range(1, greatest(length(x), length(y)) + 1),
         lambda i: left(x, i - 1) = left(y, i - 1) AND (
             substr(x, i + 1) IN (substr(y, i + 1), substr(y, i)) OR substr(x, i) = substr(y, i + 1)))) END

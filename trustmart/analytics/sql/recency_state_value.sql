@@ -2,7 +2,8 @@
 WITH RECURSIVE states AS (
     SELECT
         customer_id, order_month,
-        least(date_diff('month', max(order_month) FILTER (spent IS NOT NULL) OVER in_time, order_month), 12)::INTEGER AS state,
+        least(date_diff('month', max(order_month) FILTER (spent IS NOT NULL) OVER in_time, order_month), 12)::INTEGER
+            AS state,
         lead(spent) OVER in_time AS spent_next
     FROM buyer_calendar
     WINDOW in_time AS (PARTITION BY customer_id ORDER BY order_month)
@@ -19,7 +20,8 @@ WITH RECURSIVE states AS (
     UNION ALL
     SELECT
         sweep + 1,
-        list_transform(range(1, 14), lambda s: reward[s] + 0.99 * (buys[s] * worth[1] + waits[s] * worth[least(s + 1, 13)])),
+        list_transform(range(1, 14),
+            lambda s: reward[s] + 0.99 * (buys[s] * worth[1] + waits[s] * worth[least(s + 1, 13)])),
         reward, buys, waits
     FROM sweeps WHERE sweep < 4000
 )

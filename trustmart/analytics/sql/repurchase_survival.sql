@@ -8,13 +8,15 @@ WITH buyers AS (
     FROM buyers GROUP BY ALL
 ), risks AS (
     SELECT customer_country, duration_days,
-        (sum(repurchased + censored) OVER (PARTITION BY customer_country ORDER BY duration_days DESC))::BIGINT AS at_risk,
+        (sum(repurchased + censored) OVER (PARTITION BY customer_country ORDER BY duration_days DESC))::BIGINT
+            AS at_risk,
         repurchased, censored
     FROM durations
 )
 SELECT
     *,
     list_reduce(
-        list(1 - repurchased / at_risk ORDER BY duration_days) OVER (PARTITION BY customer_country ORDER BY duration_days),
+        list(1 - repurchased / at_risk ORDER BY duration_days) OVER (PARTITION BY customer_country
+            ORDER BY duration_days),
         lambda so_far, factor: so_far * factor) AS survival
 FROM risks

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(date_day), max(date_day), INTERVAL 1 DAY))::DATE AS date_day FROM mart_daily_revenue
+    SELECT unnest(generate_series(min(date_day), max(date_day), INTERVAL 1 DAY))::DATE AS date_day
+        FROM mart_daily_revenue
 ), series AS (
     SELECT date_day, orders IS NOT NULL AS has_orders, coalesce(revenue_usd, 0)::DECIMAL(28, 2) AS earned,
         lag(earned, 364) OVER (ORDER BY date_day) AS earned_before

@@ -37,7 +37,7 @@ def line_amount(quantity: Column, unit_price: Column) -> Column:
 def average_amount(total: Column, count: Column) -> Column:
     """Total over a positive count, rounded once to cents with halves away from zero.
 
-    Spark rounds a wide quotient to six decimals, which can lift it onto a half cent. Taking off
+    A wide quotient is rounded to six decimals, which can lift it onto a half cent. Taking off
     the remainder first leaves a quotient that ends at the third decimal.
     """
     remainder = total % (count * F.lit(Decimal("0.001")))

@@ -9,7 +9,8 @@ WITH dated AS (
 ), compared AS (
     SELECT
         extract_date, customer_id,
-        CASE WHEN a.customer_id IS NULL THEN 'added' WHEN b.customer_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+        CASE WHEN a.customer_id IS NULL THEN 'added' WHEN b.customer_id IS NULL THEN 'removed' ELSE 'changed' END
+            AS change,
         CASE WHEN change = 'changed' THEN concat_ws(',',
             CASE WHEN a.first_name IS DISTINCT FROM b.first_name THEN 'first_name' END,
             CASE WHEN a.last_name IS DISTINCT FROM b.last_name THEN 'last_name' END,

@@ -10,5 +10,6 @@ WITH runs AS (
     SELECT customer_id, email, country, min(extract_date) AS valid_from, last(next_run ORDER BY run) AS valid_to
     FROM islands GROUP BY customer_id, email, country, island
 )
-SELECT spans.*, CASE WHEN later.customer_id IS NOT NULL THEN 'change' WHEN valid_to IS NOT NULL THEN 'absence' END AS closed_by
+SELECT spans.*,
+    CASE WHEN later.customer_id IS NOT NULL THEN 'change' WHEN valid_to IS NOT NULL THEN 'absence' END AS closed_by
 FROM spans LEFT JOIN dump_survivors AS later ON later.customer_id = spans.customer_id AND later.extract_date = valid_to

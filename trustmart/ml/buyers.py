@@ -114,4 +114,6 @@ def predict_value(lines: DataFrame, customers: DataFrame, cutoff: date, model_di
     past_share = purchases / (F.col("tenure_days") + _PRIOR_GAP_DAYS)
     scored = _predict_share(states, F.col("later_purchase_days") / F.col("horizon_days"), past_share, model_dir)
     predicted = F.col("prediction") * F.col("horizon_days") * spend
-    return scored.select("customer_id", "past_revenue_usd", "actual_revenue_usd", predicted.alias("predicted_revenue_usd"))
+    return scored.select(
+        "customer_id", "past_revenue_usd", "actual_revenue_usd", predicted.alias("predicted_revenue_usd")
+    )

@@ -95,7 +95,9 @@ def top_unbought(edges: DataFrame, groups: DataFrame, count: int) -> DataFrame:
     )
     overall = shelves.where(is_overall).select("product_id", "share")
     score = (F.col("affinity") + _POPULARITY_WEIGHT * F.col("share")) / _PURCHASE
-    scored = lookup(candidates, overall, ["product_id"], "inner").select("customer_id", "product_id", score.alias("score"))
+    scored = lookup(candidates, overall, ["product_id"], "inner").select(
+        "customer_id", "product_id", score.alias("score")
+    )
     return top_rows(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], count, "position")
 
 

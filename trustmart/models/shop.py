@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trustmart.models import lines, marts, staging
 from trustmart.policy import REPORT_DATE
-from trustmart.session import materialize
+from trustmart.session import concurrently, scratch_table
 from trustmart.sources.inputs import SCHEMAS, read_input
 from trustmart.sources.tables import MissingTableError
 from trustmart.sources.warehouse import Warehouse, publish_view
@@ -60,8 +60,9 @@ class Shop:
 
     def keep(self, *names: str) -> Self:
         """Compute relations now, so that everything derived from here on shares that work."""
-        for name in names:
-            setattr(self, name, materialize(self[name]))
+        frames = [self[name] for name in names]
+        if frames:
+            vars(self).update(zip(names, concurrently(frames[0].sparkSession, scratch_table, frames), strict=True))
         return self
 
     def publish(self, warehouse: Warehouse, name: str, batch: str | None = None) -> DataFrame:
@@ -70,6 +71,11 @@ class Shop:
             return marts.publish_mart(warehouse, name, self[name], batch)
         return publish_view(self[name], VIEW_LAYERS[name], name)
 
+    def publish_marts(self, warehouse: Warehouse, batch: str | None = None) -> Self:
+        """Replace both stored marts, and read them from there from now on."""
+        concurrently(warehouse.spark, lambda name: self.publish(warehouse, name, batch), MARTS)
+        return self.with_stored_marts(warehouse)
+
     def with_stored_marts(self, warehouse: Warehouse) -> Self:
         """Read the marts as they were published instead of deriving them."""
         for name in MARTS:

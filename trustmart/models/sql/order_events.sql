@@ -9,7 +9,8 @@ SELECT
         THEN try_cast(unit_price AS DECIMAL(25, 9)) END AS unit_price,
     upper(trim(currency, ' ')) AS currency,
     lower(trim(status, ' ')) AS status,
-    CASE WHEN regexp_full_match(created_at, ' *(\d{4}-\d\d?-\d\d?( \d\d?:\d\d?:\d\d?)?|\d\d?/\d\d?/\d{4} \d\d?:\d\d?) *')
+    CASE WHEN regexp_full_match(created_at,
+        ' *(\d{4}-\d\d?-\d\d?( \d\d?:\d\d?:\d\d?)?|\d\d?/\d\d?/\d{4} \d\d?:\d\d?) *')
             AND NOT contains(created_at, '0000')
         THEN try_strptime(trim(created_at, ' '), ['%Y-%m-%d %H:%M:%S', '%m/%d/%Y %H:%M', '%Y-%m-%d']) END AS created_at,
     extract_date,

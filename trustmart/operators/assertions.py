@@ -3,6 +3,8 @@
 from collections.abc import Iterable
 from datetime import date
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 def check_not_null(df: DataFrame, *columns: str) -> DataFrame:
     """Each row once for every one of ``columns`` that is null in it, named in ``column_name``."""
     missing = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in columns]))
-    return df.select(F.explode(missing).alias("column_name"), "*")
+    return df.where(reduce(or_, map(F.isnull, columns))).select(F.explode(missing).alias("column_name"), "*")
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:

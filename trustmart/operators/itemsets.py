@@ -123,4 +123,5 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
             prefixes = candidates.select(_all_but_last(size).alias("items")).distinct()
             holders = _holders(prefixes, 2, ranked.select("basket", F.array("item")), ranked)
         holders = materialize(_holders(candidates, size, holders, ranked))
-        levels.append(holders.groupBy("items").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets))
+        counted = holders.groupBy("items").agg(F.count("*").alias("baskets"))
+        levels.append(counted.where(F.col("baskets") >= min_baskets))

@@ -32,6 +32,12 @@ def lookup(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return hashed_fact.join(hashed_dimension, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose key is in ``keys``, or with ``left_anti`` the others. Null matches null."""
+    same_key = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
+    return rows.alias("rows").join(keys.alias("keys"), same_key, how)
+
+
 def _renamed(columns: Mapping[str, str]) -> list[Column]:
     return [F.col(source).alias(target) for source, target in columns.items()]
 

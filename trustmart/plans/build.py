@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
+from itertools import compress
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,7 @@ from trustmart.history.snapshots import CustomerSnapshot
 from trustmart.models.shop import MARTS, STAGED, Shop
 from trustmart.operators.cleaning import UnreadableValueError, require_readable
 from trustmart.quality.data_tests import DataTest, quality_report, standard_tests
-from trustmart.session import small_frame
+from trustmart.session import concurrently, small_frame
 from trustmart.sources.extracts import load_extracts
 from trustmart.sources.inputs import CUSTOMER_DATES, EXTRACT_FIELDS, ORDER_NUMBERS, PRODUCT_PRICES
 from trustmart.sources.warehouse import Warehouse, publish_view
@@ -39,10 +40,10 @@ class Outcome:
 class GatedBuild:
     """One build of a warehouse. A relation is published only after its tests pass."""
 
-    def __init__(self, warehouse: Warehouse, today: date, tests: Sequence[DataTest] | None = None):
+    def __init__(self, warehouse: Warehouse, today: date, extra_tests: Sequence[DataTest] = ()):
         self._warehouse = warehouse
         self._shop = Shop.from_warehouse(warehouse, today)
-        self._tests = standard_tests(today) if tests is None else tests
+        self._tests = [*standard_tests(today), *extra_tests]
         self._outcomes = dict.fromkeys(RELATIONS, Outcome("skipped"))
 
     def run(self, extract_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ class GatedBuild:
         load_extracts(self._warehouse, extract_dir)
         for name in EXTRACT_FIELDS:
             self._outcomes[name] = Outcome("ok", self._shop[name].count(), 0)
-        self._build([name for name in STAGED if self._is_readable(name)])
+        self._build(list(compress(STAGED, concurrently(self._warehouse.spark, self._is_readable, STAGED))))
         if self._all_ok(*STAGED):
             self._build(["int_order_lines"])
         if self._all_ok("int_order_lines"):

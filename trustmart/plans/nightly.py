@@ -4,6 +4,7 @@ Every write carries the run's id, and a table takes an id once. So a stopped run
 running it again: what is stored is not recomputed, and no history or log row is doubled.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -12,32 +13,35 @@ from pyspark.sql import functions as F
 
 from trustmart.functions.money import MONEY, as_doubles
 from trustmart.history.snapshots import CustomerSnapshot
-from trustmart.models.shop import MARTS, STAGED, VIEW_LAYERS, Shop
+from trustmart.models.shop import STAGED, VIEW_LAYERS, Shop
 from trustmart.operators.joins import union_all
+from trustmart.plans.layers import LAYERS, expose
 from trustmart.quality import health
-from trustmart.quality.data_tests import quality_report, standard_tests
+from trustmart.quality.data_tests import DataTest, quality_report, standard_tests
 from trustmart.sources.extracts import load_extracts
-from trustmart.sources.inputs import EXTRACT_FIELDS
-from trustmart.sources.warehouse import Warehouse, publish_view, view_name
+from trustmart.sources.warehouse import Warehouse, publish_view
 
 STEPS = ("load", "build", "snapshot", "test", "monitor")
-TABLE_LAYERS = {
-    **dict.fromkeys(EXTRACT_FIELDS, "raw"),
-    **dict.fromkeys(MARTS, "marts"),
-    "customers_snapshot": "snapshots",
-    "quality_report": "audit",
-    "health_report": "audit",
-}
 
 
 class NightlyRun:
     """The run for one date. To redo a finished date with corrected extracts, give it a new ``run_id``."""
 
-    def __init__(self, warehouse: Warehouse, extract_dir: str, today: date, run_id: str | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        extract_dir: str,
+        today: date,
+        run_id: str | None = None,
+        extra_tests: Sequence[DataTest] = (),
+        extra_checks: Sequence[health.HealthCheck] = (),
+    ):
         self._warehouse = warehouse
         self._extract_dir = extract_dir
         self._today = today
         self._run_id = run_id or f"nightly-{today}"
+        self._tests = [*standard_tests(today), *extra_tests]
+        self._checks = [*health.STANDARD_CHECKS, *extra_checks]
 
     def run(self, through: str = STEPS[-1]) -> None:
         """Do the steps in order, up to and including ``through``."""
@@ -47,9 +51,7 @@ class NightlyRun:
 
     def summary(self) -> DataFrame:
         """The rows of every relation after a complete run, with revenue and failures where they apply."""
-        spark = self._warehouse.spark
-        relations = {name: self._warehouse.table(layer, name).read() for name, layer in TABLE_LAYERS.items()}
-        relations |= {name: spark.table(view_name(layer, name)) for name, layer in VIEW_LAYERS.items()}
+        relations = expose(self._warehouse, self._shop)
         figures = _key_figures()
         summaries = union_all(
             relations[name].agg(
@@ -58,7 +60,7 @@ class NightlyRun:
                 F.count("*").alias("row_count"),
                 *figures.get(name, []),
             )
-            for name, layer in (TABLE_LAYERS | VIEW_LAYERS).items()
+            for name, layer in LAYERS.items()
         )
         return as_doubles(summaries).select("relation", "layer", "row_count", "revenue_usd", "failures")
 
@@ -70,9 +72,9 @@ class NightlyRun:
         load_extracts(self._warehouse, self._extract_dir, self._run_id)
 
     def _build(self) -> None:
-        for name in (*VIEW_LAYERS, *MARTS):
-            self._shop.publish(self._warehouse, name, self._run_id)
-        self._shop.with_stored_marts(self._warehouse)
+        for name in VIEW_LAYERS:
+            self._shop.publish(self._warehouse, name)
+        self._shop.publish_marts(self._warehouse, self._run_id)
 
     def _snapshot(self) -> None:
         snapshot = CustomerSnapshot(self._warehouse)
@@ -80,11 +82,11 @@ class NightlyRun:
         publish_view(snapshot.read(), "snapshots", "customers_snapshot")
 
     def _test(self) -> None:
-        report = quality_report(self._shop, standard_tests(self._today))
+        report = quality_report(self._shop, self._tests)
         self._warehouse.publish_table(report, "audit", "quality_report", batch=self._run_id)
 
     def _monitor(self) -> None:
-        health.append_health_log(self._warehouse, health.health_report(self._shop), self._run_id)
+        health.append_health_log(self._warehouse, health.health_report(self._shop, self._checks), self._run_id)
 
 
 def _key_figures() -> dict[str, list[Column]]:

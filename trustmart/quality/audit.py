@@ -12,8 +12,8 @@ from trustmart.models import staging
 from trustmart.models.shop import Shop
 from trustmart.operators import dedupe
 from trustmart.operators.cleaning import first_broken_rule
-from trustmart.operators.joins import union_all
-from trustmart.session import small_frame
+from trustmart.operators.joins import matching, union_all
+from trustmart.session import concurrently, scratch_table, small_frame
 from trustmart.sources.warehouse import Warehouse
 
 PROFILE_COLUMNS = (
@@ -76,9 +76,14 @@ def _with_delivered(raw: DataFrame) -> DataFrame:
 
 def removed_orders(raw: DataFrame) -> tuple[DataFrame, list[str]]:
     """The order rows that staging removes, unchanged and with their reason, and all possible reasons."""
+    is_invalid = first_broken_rule(staging.order_rules()).isNotNull()
+    by_line = staging.clean_orders(raw).groupBy("order_line_id")
+    doubtful = by_line.agg(((F.count("*") > 1) | F.bool_or(is_invalid)).alias("loses_a_row")).where("loses_a_row")
+    # Most lines came once and are valid; only the others have to be ranked.
+    their_rows = matching(raw, scratch_table(doubtful.select("order_line_id")))
     rules = {"duplicate": F.col("survives"), **staging.order_rules()}
     order_by = dedupe.latest_first("created_at", staging.ORDER_TIES)
-    return _removed(staging.clean_orders(_with_delivered(raw)), ["order_line_id"], order_by, rules), list(rules)
+    return _removed(staging.clean_orders(_with_delivered(their_rows)), ["order_line_id"], order_by, rules), list(rules)
 
 
 def removed_customers(raw: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -100,15 +105,17 @@ _REMOVALS = {"raw_orders": removed_orders, "raw_customers": removed_customers, "
 
 def cleaning_audit(shop: Shop, warehouse: Warehouse) -> DataFrame:
     """Quarantine every row that staging removes, and account for all rows of each raw table."""
-    report = []
-    for name, find_removed in _REMOVALS.items():
-        removed, reasons = find_removed(shop[name])
+
+    def account_for(name: str) -> list[tuple]:
+        removed, reasons = _REMOVALS[name](shop[name])
         quarantine = warehouse.table("quarantine", name)
         quarantine.replace(removed)
         total = shop[name].count()
         counts = dict.fromkeys(reasons, 0) | dict(quarantine.read().groupBy("reason").count().collect())
         counts["kept"] = total - sum(counts.values())
-        report += [(name, outcome, count, total) for outcome, count in counts.items()]
+        return [(name, outcome, count, total) for outcome, count in counts.items()]
+
+    report = [row for table_rows in concurrently(warehouse.spark, account_for, _REMOVALS) for row in table_rows]
     outcomes = small_frame(warehouse.spark, report, "table_name string, outcome string, row_count long, total long")
     return outcomes.withColumn("share", ratio("row_count", "total")).drop("total")
 

@@ -70,8 +70,9 @@ def feed_drift(raw_orders: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) ->
     # Shares are brought to a common denominator, so the sum is of whole numbers and exact.
     total, total_before = (F.col(name).cast("decimal(18,0)") for name in ("total", "total_before"))
     gap = F.abs(F.col("rows") * total_before - F.col("rows_before") * total)
+    one_per_month = month_rows.where("total > 0 AND total_before > 0")
     return (
-        value_rows.join(F.broadcast(month_rows.where("total > 0 AND total_before > 0")), "extract_month")
+        value_rows.join(F.broadcast(one_per_month), "extract_month")
         .groupBy("extract_month", "column_name")
         .agg(
             ratio(F.sum(gap), F.max(total * total_before) * 2).alias("distance"),

@@ -88,9 +88,7 @@ def health_report(
     """Publish the marts, check their freshness, volume and missing values, and log the verdicts."""
     warehouse = Warehouse(spark, warehouse_dir)
     shop = Shop.from_folder(spark, data_dir, today).keep("priced_lines", "stg_customers")
-    for name in MARTS:
-        shop.publish(warehouse, name)
-    return health.append_health_log(warehouse, health.health_report(shop.with_stored_marts(warehouse), checks))
+    return health.append_health_log(warehouse, health.health_report(shop.publish_marts(warehouse), checks))
 
 
 def _measure(check: health.HealthCheck, spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:

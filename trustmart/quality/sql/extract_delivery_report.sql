@@ -1,7 +1,9 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(extract_date), max(extract_date), INTERVAL 1 DAY))::DATE AS delivery_day FROM raw_orders
+    SELECT unnest(generate_series(min(extract_date), max(extract_date), INTERVAL 1 DAY))::DATE AS delivery_day
+        FROM raw_orders
 ), delivered AS (
-    SELECT *, extract_date - created_at::DATE AS delay, min(extract_date) OVER (PARTITION BY order_line_id) AS first_seen
+    SELECT *, extract_date - created_at::DATE AS delay,
+        min(extract_date) OVER (PARTITION BY order_line_id) AS first_seen
     FROM order_events
 )
 SELECT

@@ -18,5 +18,6 @@ WITH calendar AS (
 ), slots AS (
     SELECT data_day, unnest((SELECT list(check_name) FROM health_bounds)) AS check_name FROM calendar
 )
-SELECT data_day, check_name, metric_value, CASE WHEN metric_value BETWEEN low AND high THEN 'PASS' ELSE 'FAIL' END AS status
+SELECT data_day, check_name, metric_value,
+    CASE WHEN metric_value BETWEEN low AND high THEN 'PASS' ELSE 'FAIL' END AS status
 FROM slots JOIN health_bounds USING (check_name) LEFT JOIN metrics USING (data_day, check_name)

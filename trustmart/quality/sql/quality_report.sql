@@ -8,7 +8,8 @@ WITH key_values AS (
 ), key_counts AS (
     SELECT place, value, count(key_values.place) AS n
     FROM unnest(['stg_orders.order_line_id', 'int_order_lines.order_line_id', 'stg_customers.customer_id',
-        'stg_products.product_id', 'mart_daily_revenue.date_day', 'mart_customer_lifetime_value.customer_id']) AS k(place)
+        'stg_products.product_id', 'mart_daily_revenue.date_day', 'mart_customer_lifetime_value.customer_id'])
+            AS k(place)
     LEFT JOIN key_values USING (place)
     GROUP BY ALL
 ), tallies(test_name, failures) AS (
@@ -19,12 +20,15 @@ WITH key_values AS (
     UNION ALL SELECT 'int_order_lines.order_id.not_null', count(*) - count(order_id) FROM int_order_lines
     UNION ALL SELECT 'int_order_lines.order_date.not_null', count(*) - count(order_date) FROM int_order_lines
     UNION ALL SELECT 'mart_daily_revenue.revenue_usd.not_null', count(*) - count(revenue_usd) FROM mart_daily_revenue
-    UNION ALL SELECT 'mart_customer_lifetime_value.lifetime_revenue_usd.not_null', count(*) - count(lifetime_revenue_usd)
+    UNION ALL SELECT 'mart_customer_lifetime_value.lifetime_revenue_usd.not_null',
+        count(*) - count(lifetime_revenue_usd)
         FROM mart_customer_lifetime_value
     UNION ALL SELECT 'stg_orders.' || name || '.relationships', count(column_name)
-        FROM unnest(['customer_id', 'product_id']) AS c(name) LEFT JOIN check_relationships ON name = column_name GROUP BY name
+        FROM unnest(['customer_id', 'product_id']) AS c(name) LEFT JOIN check_relationships ON name = column_name
+            GROUP BY name
     UNION ALL SELECT 'stg_orders.' || name || '.accepted_values', count(column_name)
-        FROM unnest(['currency', 'status']) AS c(name) LEFT JOIN check_accepted_values ON name = column_name GROUP BY name
+        FROM unnest(['currency', 'status']) AS c(name) LEFT JOIN check_accepted_values ON name = column_name
+            GROUP BY name
     UNION ALL SELECT 'no_future_orders', count(*) FROM check_no_future_orders
     UNION ALL SELECT 'no_negative_revenue', (SELECT count(*) FROM mart_daily_revenue WHERE revenue_usd < 0)
         + (SELECT count(*) FROM mart_customer_lifetime_value WHERE lifetime_revenue_usd < 0)

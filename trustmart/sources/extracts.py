@@ -8,8 +8,9 @@ from pyspark.sql.types import StructField, StructType
 
 from trustmart.functions.money import sum_or_zero
 from trustmart.operators.joins import union_all
+from trustmart.session import concurrently
 from trustmart.sources.inputs import EXTRACT_FIELDS, text_schema
-from trustmart.sources.warehouse import Warehouse
+from trustmart.sources.warehouse import Warehouse, publish_view
 
 # Quotes inside a value are doubled, backslashes mean nothing, and padding is part of the value.
 _DIALECT = {
@@ -63,16 +64,18 @@ def extract_path(extract_dir: str, name: str) -> str:
     return f"{extract_dir}/{name}.csv"
 
 
-def load_extract(warehouse: Warehouse, extract_dir: str, name: str, batch: str | None = None) -> DataFrame:
-    """Replace one raw table with its extract, all columns as text, and return the stored rows."""
-    rows = read_extract(warehouse.spark, extract_path(extract_dir, name), text_schema(EXTRACT_FIELDS[name]))
-    return warehouse.publish_table(rows, "raw", name, batch=batch)
+def load_extract(warehouse: Warehouse, extract_dir: str, name: str, batch: str | None = None) -> None:
+    """Replace one raw table with its extract, all columns as text. A batch that is already in needs no extract."""
+    table = warehouse.table("raw", name)
+    if not table.has_batch(batch):
+        schema = text_schema(EXTRACT_FIELDS[name])
+        table.replace(read_extract(warehouse.spark, extract_path(extract_dir, name), schema), batch=batch)
+    publish_view(table.read(), "raw", name)
 
 
 def load_extracts(warehouse: Warehouse, extract_dir: str, batch: str | None = None) -> None:
     """Replace the order, customer and product tables of the raw layer."""
-    for name in EXTRACT_FIELDS:
-        load_extract(warehouse, extract_dir, name, batch)
+    concurrently(warehouse.spark, lambda name: load_extract(warehouse, extract_dir, name, batch), EXTRACT_FIELDS)
 
 
 def _column_sizes(stored: DataFrame, table_name: str) -> DataFrame:

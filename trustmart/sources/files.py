@@ -15,6 +15,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same folder to every process."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -12,7 +12,8 @@ SELECT
         WHEN count(v) = 0 OR column_name = 'unit_price_raw' THEN 'string'
         WHEN bool_and(regexp_full_match(v, '-?\d{1,18}')) THEN 'bigint'
         WHEN bool_and(regexp_full_match(v, '-?\d+(\.\d+)?')) THEN 'double'
-        WHEN count(try_strptime(v, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S'])) < count(v) OR bool_or(v LIKE '0000%') THEN 'string'
+        WHEN count(try_strptime(v, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S'])) < count(v) OR bool_or(v LIKE '0000%')
+            THEN 'string'
         WHEN bool_and(regexp_full_match(v, '\d{4}-\d\d-\d\d')) THEN 'date'
         WHEN bool_and(regexp_full_match(v, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?')) THEN 'timestamp'
         ELSE 'string'

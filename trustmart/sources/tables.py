@@ -2,7 +2,7 @@
 
 Spark's overwrite mode deletes before it writes, so a job that stops halfway leaves nothing to read.
 Here each write goes to a new folder, and a small JSON file then lists the folders that make up the
-table and the batches it has absorbed. Until that file exists, readers see the version before.
+table and the latest batches it absorbed. Until that file exists, readers see the version before.
 A table has one writer at a time.
 """
 
@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trustmart.operators.joins import matching
 from trustmart.sources.files import Folder
 
 _PARTITION = "table_part"
+_REMEMBERED_BATCHES = 2000
 
 
 class MissingTableError(LookupError):
@@ -25,7 +27,7 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the partition of each of its folders, and the version that each batch made."""
+    """One state of a table: the partition of each of its folders, and the version that each recent batch made."""
 
     number: int = 0
     schema: dict | None = None
@@ -54,9 +56,7 @@ class Table:
 
     def version(self, before_batch: str | None = None) -> Version:
         """The current version, or the last one that lacks ``before_batch``."""
-        number = self._latest.number
-        while self._folder.exists(_version_file(number + 1)):
-            number += 1
+        number = self._latest_number()
         if number != self._latest.number:
             self._latest = self._load(number)
         if before_batch in self._latest.batches:
@@ -94,12 +94,13 @@ class Table:
             return
         kept = {} if partitions is None else {k: label for k, label in old.folders.items() if label not in partitions}
         number = old.number + 1
+        batches = old.batches | ({} if batch is None else {batch: number})
         new = Version(
             number=number,
             schema=rows.schema.jsonValue(),
             description=description or old.description,
             folders=kept | self._write(rows),
-            batches=old.batches | ({} if batch is None else {batch: number}),
+            batches=dict(list(batches.items())[-_REMEMBERED_BATCHES:]),
         )
         self._folder.create_json(_version_file(number), asdict(new))
         self._latest = new
@@ -117,17 +118,34 @@ class Table:
         hold a stale row, the others are neither read nor rewritten.
         """
         if self.exists():
-            same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"stale.{name}")) for name in stale.columns]
-            kept = self.read(partitions).alias("stored").join(stale.alias("stale"), same_key, "left_anti")
-            rows = kept.unionByName(rows)
+            rows = matching(self.read(partitions), stale, "left_anti").unionByName(rows)
         self.replace(rows, partitions, batch)
 
+    def register(self, database: str, name: str) -> None:
+        """Point a view in the Spark catalog at the current version, with the table's descriptions."""
+        version = self.version()
+        columns = ", ".join(f"`{f.name}` COMMENT {_quoted(f.metadata.get('comment'))}" for f in self.read().schema)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW `{database}`.`{name}` ({columns}) COMMENT {_quoted(version.description)} "
+            f"AS SELECT * FROM parquet.`{self._folder.uri}/{{{','.join(version.folders)}}}`"
+        )
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped writes, for a retention job to remove."""
         used = {name.split("/")[1] for name in self.version().folders}
         written = self._folder.names_in("data") if self._folder.exists("data") else []
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
+    def _latest_number(self) -> int:
+        number, stride = self._latest.number, 1
+        while stride:
+            if self._folder.exists(_version_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return number
+
     def _load(self, number: int) -> Version:
         return Version(**self._folder.read_json(_version_file(number))) if number else Version()
 
@@ -146,3 +164,7 @@ class Table:
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
+
+
+def _quoted(text: str | None) -> str:
+    return "'" + (text or "").replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -47,10 +47,8 @@ class Warehouse:
 
         The descriptions are stored with it; ``DESCRIBE`` shows the column comments.
         """
-        commented = [
-            F.col(column).alias(column, metadata={"comment": comments[column]}) if column in (comments or {}) else column
-            for column in df.columns
-        ]
+        metadata = {column: {"comment": comment} for column, comment in (comments or {}).items()}
+        commented = [F.col(column).alias(column, metadata=metadata.get(column)) for column in df.columns]
         table = self.table(layer, name)
         table.replace(as_doubles(df).select(*commented), batch=batch, description=description)
         return publish_view(table.read(), layer, name)

@@ -98,7 +98,9 @@ def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recognized_lines(spark: SparkSession, data_dir: str, attributed_only: bool = True) -> DataFrame:
     """List the lines that count towards lifetime value."""
-    recognized = lines.recognized_lines(Shop.from_folder(spark, data_dir).customer_lines, attributed_only=attributed_only)
+    recognized = lines.recognized_lines(
+        Shop.from_folder(spark, data_dir).customer_lines, attributed_only=attributed_only
+    )
     return as_doubles(recognized.select("order_line_id", "order_id", "customer_id", "order_date", "line_revenue_usd"))
 
 

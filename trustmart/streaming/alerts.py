@@ -31,7 +31,7 @@ def timely_sales(raw_orders: DataFrame) -> DataFrame:
 
 
 def volume_verdicts(daily: DataFrame) -> DataFrame:
-    """Judge every day from the first to the last by its ``order_lines``; an absent day has 0."""
+    """Grade every day from the first to the last by its ``order_lines``; an absent day has 0."""
     return (
         fill_days(daily, "date_day")
         .withColumn("trailing_avg", trailing_average("order_lines"))

@@ -28,7 +28,8 @@ class Landing:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of an input table."""
-        reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+        # By default Spark would skip a held-back file that is a week older than the newest one.
+        reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="3650d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
