@@ -102,23 +102,36 @@ def test_a_missing_warehouse_is_an_error_of_its_own(spark, warehouse):
 
 
 def test_diagnosis_finds_planted_causes(spark):
-    """The date-only source is silent on the last day, euro lines lose their customer, Germans have no email."""
+    """The date-only source is silent on the last day, euro lines lose their customer, Germans have no email.
+
+    Five days earlier a promotion triples all sales alike.
+    """
     orders = []
     for age in range(1, 10):
         day = TODAY - timedelta(age)
-        for n in range(60):
+        for n in range(900 if age == 6 else 300):
             at = f"{day} 10:00:00" if n % 3 == 0 else f"{day}"
-            currency, customer = ("EUR", None) if n % 5 == 0 else ("USD", f"C{n % 4}")
+            currency, customer = ("EUR", None) if n % 5 == 0 else ("USD", f"C{n % 300}")
             if age > 1 or n % 3 == 0:
                 orders.append(order(f"L{age}-{n}", f"O{age}-{n}", customer, currency=currency, at=at))
-    customers = [account("C0", country="DE"), *[account(f"C{n}", email=f"{n}@x.test") for n in (1, 2, 3)]]
+    customers = [account(f"C{n}", email=f"{n}@x.test") if n % 4 else account(f"C{n}", country="DE") for n in range(300)]
     shop = shop_of(spark, {"raw_orders": orders, "raw_customers": customers, "raw_products": [item()]})
-    best = diagnosis.explain_health(shop, segments=1, only_failed=True)
-    assert rows(best, "check_name", "symptom", "dimension", "segment", "affected_share") == [
-        ("null_rate_customer_email", "buyers_without_email", "country", "DE", 1),
-        ("orphan_order_rate", "orphan_lines", "currency", "EUR", 1),
-        ("volume_latest_vs_trailing_avg", "missing_lines", "source_system", "date_only", 1),
+    last_day, promotion = TODAY - timedelta(1), TODAY - timedelta(6)
+
+    best = diagnosis.explain_failures(shop, promotion, last_day, segments=1)
+    columns = ("check_name", "dimension", "segment", "observed", "expected", "is_significant")
+    assert rows(best.where(F.col("data_day") == last_day), *columns) == [
+        ("null_rate_customer_email", "country", "DE", 60, 0, True),
+        ("orphan_order_rate", "currency", "EUR", 620, 0, True),
+        ("volume_latest_vs_trailing_avg", "source_system", "date_only", 0, 250, True),
     ]
+    on_promotion = best.where((F.col("data_day") == promotion) & (F.col("check_name") == health.VOLUME.name))
+    assert rows(on_promotion, "metric_value", "segment") == [(3, None)]
+
+
+def test_diagnosis_of_a_healthy_day_is_empty(spark):
+    day = TODAY - timedelta(1)
+    assert diagnosis.explain_failures(shop_of(spark, SOUND), day, day).isEmpty()
 
 
 def test_removed_rows_are_quarantined_unchanged_with_one_reason(spark, warehouse):

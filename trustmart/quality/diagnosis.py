@@ -1,26 +1,27 @@
-"""Find the part of the business behind a health check's figure.
+"""Find the part of the business behind each failed health check.
 
-Each check has a symptom that can be counted per segment, such as orphan lines or lines missing from
-the latest day. A segment explains the symptom to the extent that it holds more of it than of the
-business as a whole. So USD, with most of all lines, is not blamed for most of every problem.
+Every check has a symptom that can be counted per segment, such as orphan lines or the lines of the latest
+day. A segment explains a failure if its share of that count differs from its share of normal business by
+more than chance allows. So USD, with most of all lines, is not blamed for most of every problem.
 """
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trustmart.functions.dates import day_of, days_between
+from trustmart.functions.dates import day_of
 from trustmart.functions.money import ratio, sum_or_zero
 from trustmart.functions.parsing import layout_name
 from trustmart.models import staging
 from trustmart.models.lines import recognized_lines, with_product
 from trustmart.models.shop import Shop
 from trustmart.operators.dedupe import least_first, top_rows
-from trustmart.operators.joins import union_all
-from trustmart.operators.series import distinct_days
+from trustmart.operators.joins import lookup, union_all
+from trustmart.operators.series import day_range, distinct_days
 from trustmart.quality import health
-from trustmart.session import materialize
+from trustmart.session import materialize, scratch_table
 
 DIMENSIONS = {
     "source_system": "source_system",
@@ -29,109 +30,128 @@ DIMENSIONS = {
     "category": "product_category",
 }
 
+# Dozens of segments are tried for each failure, and the lines of one order move together. Chance alone
+# therefore reaches four to five standard deviations.
+SIGNIFICANT_Z = 6.0
 
-def _by_segment(counts: DataFrame) -> DataFrame:
-    """Repeat each row under every ``dimension``, with its value there as ``segment``."""
-    segments = [
-        F.struct(F.lit(name).alias("dimension"), F.col(column).alias("segment")) for name, column in DIMENSIONS.items()
-    ]
-    return counts.select(F.inline(F.array(*segments)), "*").drop(*DIMENSIONS.values())
+_SEGMENT = ["dimension", "segment"]
 
 
-def _line_counts(lines: DataFrame) -> DataFrame:
-    is_completed = F.col("status") == "completed"
-    return lines.groupBy("order_date", *DIMENSIONS.values()).agg(
-        F.count("*").alias("lines"),
-        F.count_if("is_orphan_order").alias("orphans"),
-        F.count_if(is_completed).alias("completed"),
-        F.count_if(is_completed & F.isnull("line_revenue_usd")).alias("unpriced"),
-    )
+def _segment_lines(shop: Shop) -> DataFrame:
+    """The order lines with all dimensions. A line's source system is recognised by how it writes its time."""
+    labelled = shop["raw_orders"].withColumn("source_system", layout_name("created_at"))
+    staged = staging.stg_orders(labelled, keep=["source_system"])
+    lines = shop.replacing(stg_orders=staged, stg_customers=shop.stg_customers).customer_lines
+    columns = ["customer_id", "order_date", "status", "line_revenue_usd", "is_orphan_order", *DIMENSIONS.values()]
+    return with_product(lines, shop.stg_products).select(*columns)
 
 
-def _buyer_counts(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Buyers by the segments of their first purchase, which is when an email would have been taken."""
-    return (
+def _daily_counts(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Counts per day and segment. A buyer belongs to their first purchase, when an email would have been taken."""
+    cell = ["order_date", *DIMENSIONS.values()]
+    of_buyers = (
         recognized_lines(lines)
         .groupBy("customer_id")
-        .agg(F.min(F.struct("created_at", *DIMENSIONS.values())).alias("first"))
+        .agg(F.min(F.struct(*cell)).alias("first"))
         .select("customer_id", "first.*")
         .join(customers.select("customer_id", "email"), "customer_id")
-        .groupBy(*DIMENSIONS.values())
-        .agg(F.count("*").alias("buyers"), F.count_if(F.isnull("email")).alias("without_email"))
+        .groupBy(*cell)
+        .agg(*health.buyer_counts())
     )
-
-
-def _symptom(counts: DataFrame, check: health.HealthCheck, name: str, affected: Column, baseline: Column) -> DataFrame:
+    segments = [value for name, column in DIMENSIONS.items() for value in (F.lit(name), F.col(column))]
     return (
-        _by_segment(counts)
-        .groupBy("dimension", "segment")
-        .agg(affected.cast("double").alias("affected"), baseline.cast("double").alias("baseline"))
-        .withColumns({"check_name": F.lit(check.name), "symptom": F.lit(name)})
+        union_all([lines.groupBy(*cell).agg(*health.line_counts()), of_buyers])
+        .select(F.stack(F.lit(len(DIMENSIONS)), *segments).alias(*_SEGMENT), "*")
+        .drop(*DIMENSIONS.values())
     )
 
 
-def _completed_between(first: date, last: date) -> Column:
-    return sum_or_zero(F.when(F.col("order_date").between(day_of(first), day_of(last)), F.col("completed")))
-
+def _symptoms(counts: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Per check, segment and one of ``days``: the ``observed`` count, and the ``base`` of normal business."""
+    key = [*_SEGMENT, "order_date"]
+    wanted_days = F.lit([day.isoformat() for day in days]).cast("array<date>")
+    wanted = counts.select(*_SEGMENT).distinct().withColumn("order_date", F.explode(wanted_days))
+    totals = [sum_or_zero(name).alias(name) for name in counts.columns if name not in key]
+    series = union_all([counts, wanted]).groupBy(*key).agg(*totals)
+
+    def to_date(count: Column | str) -> Column:
+        return F.sum(count).over(day_range("order_date", within=_SEGMENT))
+
+    trailing = F.sum("completed").over(day_range("order_date", -health.TRAILING_DAYS, -1, within=_SEGMENT))
+    measures = {
+        health.FRESHNESS: ("lines_on_last_day", F.col("completed"), trailing),
+        health.VOLUME: ("lines_on_last_day", F.col("completed"), trailing),
+        health.NULL_REVENUE: ("unpriced_lines", to_date(F.col("completed") - F.col("priced")), to_date("completed")),
+        health.NULL_EMAIL: ("buyers_without_email", to_date("buyers_without_email"), to_date("buyers")),
+        health.ORPHANS: ("orphan_lines", to_date("orphans"), to_date("lines")),
+    }
+    columns = {
+        check.name: F.struct(
+            F.lit(check.name).alias("check_name"),
+            F.lit(symptom).alias("symptom"),
+            observed.alias("observed"),
+            F.coalesce(base, F.lit(0)).alias("base"),
+        )
+        for check, (symptom, observed, base) in measures.items()
+    }
+    # An orphan has no country by definition, which explains nothing.
+    is_circular = (F.col("check_name") == health.ORPHANS.name) & (F.col("dimension") == "country")
+    return (
+        series.withColumns(columns)
+        .where(F.array_contains(wanted_days, F.col("order_date")))
+        .select(*key, F.inline(F.array(*columns)))
+        .where(~is_circular)
+    )
 
-def _timing_symptoms(counts: DataFrame, today: date) -> list[DataFrame]:
-    """The symptoms of freshness and volume. Both hinge on the latest day, so a clock fault explains both."""
-    sales = counts.where("completed > 0")
-    days = distinct_days(sales, "order_date")
-    if not days:
-        return []
-    latest = days[-1]
-    if latest > today:
-        ahead = _completed_between(today + timedelta(1), latest)
-        checks = (health.FRESHNESS, health.VOLUME)
-        return [_symptom(sales, check, "future_dated_lines", ahead, F.sum("completed")) for check in checks]
 
-    start = latest - timedelta(health.TRAILING_DAYS)
-    usual = _completed_between(start, latest - timedelta(1)) / max(sum(start <= day < latest for day in days), 1)
-    surplus = _completed_between(latest, latest) - usual
-    name, change = ("extra_lines", surplus) if sales.agg(surplus).first()[0] > 0 else ("missing_lines", -surplus)
-    return [
-        _symptom(sales, health.FRESHNESS, "overdue_lines", usual * days_between(F.max("order_date"), today), usual),
-        _symptom(sales, health.VOLUME, name, F.greatest(change, F.lit(0)), usual),
-    ]
+def _failures(lines: DataFrame, customers: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The failed checks, each with the ``order_date`` that it looked at and the direction in which it is off."""
+    name = F.col("check_name")
+    looks_at_last_sales = name.isin(health.FRESHNESS.name, health.VOLUME.name)
+    is_shortfall = (name == health.FRESHNESS.name) | ((name == health.VOLUME.name) & (F.col("metric_value") < 1))
+    return (
+        health.health_history(lines, customers, first_day, last_day)
+        .where("status = 'FAIL'")
+        .select(
+            "data_day",
+            "check_name",
+            "metric_value",
+            F.when(looks_at_last_sales, F.col("last_sales_day")).otherwise(F.col("data_day")).alias("order_date"),
+            F.when(looks_at_last_sales, F.col("usual_lines")).alias("usual_lines"),
+            F.when(is_shortfall, -1).otherwise(1).alias("direction"),
+        )
+    )
 
 
-def explain_health(shop: Shop, segments: int = 3, only_failed: bool = False) -> DataFrame:
-    """The ``segments`` that best explain each standard check, with the check's verdict.
+def explain_failures(shop: Shop, first_day: date, last_day: date, segments: int = 3) -> DataFrame:
+    """For each standard check that failed on a day of the range, the ``segments`` that best explain it.
 
-    ``affected_share`` is the segment's share of the symptom and ``baseline_share`` its share of normal
-    business. ``score`` is their difference: near 1 the segment is the cause, near 0 the symptom is spread
-    evenly. A line's source system is recognised by how it writes its time.
+    ``expected`` is the segment's usual daily lines or, for a rate, its count at the rate of all other
+    segments. ``z_score`` compares the segment's share of the symptom with its share of normal business. If
+    no segment ``is_significant``, the failure is shop-wide. A failure with nothing to compare has no segment.
     """
-    labelled = shop["raw_orders"].withColumn("source_system", layout_name("created_at"))
-    shop = shop.replacing(stg_orders=staging.stg_orders(labelled, keep=["source_system"]))
-    shop.keep("stg_orders", "stg_customers")
-    lines = with_product(shop.customer_lines, shop.stg_products)
-    counts, buyers = materialize(_line_counts(lines)), _buyer_counts(lines, shop.stg_customers)
-    measured = [
-        *_timing_symptoms(counts, shop.today),
-        _symptom(counts, health.NULL_REVENUE, "unpriced_lines", F.sum("unpriced"), F.sum("completed")),
-        _symptom(buyers, health.NULL_EMAIL, "buyers_without_email", F.sum("without_email"), F.sum("buyers")),
-        # An orphan has no country by definition, which explains nothing.
-        _symptom(counts, health.ORPHANS, "orphan_lines", F.sum("orphans"), F.sum("lines")).where(
-            "dimension <> 'country'"
-        ),
-    ]
-    symptoms = materialize(union_all(measured))
-    totals = symptoms.groupBy("check_name", "dimension").agg(
-        F.sum("affected").alias("all_affected"), F.sum("baseline").alias("all_baseline")
+    lines = scratch_table(_segment_lines(shop.keep("stg_customers")).where(F.col("order_date") <= day_of(last_day)))
+    failures = materialize(_failures(lines, shop.stg_customers, first_day, last_day))
+    counts = materialize(_daily_counts(lines, shop.stg_customers))
+    symptoms = materialize(_symptoms(counts, distinct_days(failures, "order_date")))
+    scope = ["check_name", "order_date"]
+    totals = symptoms.groupBy(*scope, "dimension").agg(
+        F.sum("observed").alias("all_observed"), F.sum("base").alias("all_base")
     )
-    shares = {f"{name}_share": F.coalesce(ratio(name, f"all_{name}"), F.lit(0.0)) for name in ("affected", "baseline")}
+
+    observed, all_observed, base, all_base = map(F.col, ["observed", "all_observed", "base", "all_base"])
+    rate = F.coalesce(ratio("usual_lines", all_base), ratio(all_observed - observed, all_base - base))
+    # On the arcsine scale a share has the same variance whatever its size, so rare segments are not overrated.
+    shift = F.asin(F.sqrt(ratio(observed, all_observed))) - F.asin(F.sqrt(ratio(base, all_base)))
     scored = (
-        symptoms.where("affected > 0")
-        .join(totals, ["check_name", "dimension"])
-        .withColumns(shares)
-        .withColumn("score", F.col("affected_share") - F.col("baseline_share"))
+        lookup(symptoms, failures.join(totals, scope), [*scope, "dimension"], "inner")
+        .withColumns({"expected": rate * base, "z_score": F.col("direction") * 2 * F.sqrt(all_observed) * shift})
+        .where("z_score > 0")
+        .select("data_day", "check_name", "symptom", *_SEGMENT, "observed", "expected", "z_score")
     )
-    best_first = [F.desc("score"), *least_first(["dimension", "segment"])]
-    verdicts = health.health_report(shop).select("check_name", "status", "metric_value")
-    return (
-        (verdicts.where("status = 'FAIL'") if only_failed else verdicts)
-        .join(top_rows(scored, ["check_name"], best_first, segments, "position"), "check_name", "left")
-        .select(*verdicts.columns, "symptom", "position", "dimension", "segment", "affected", *shares, "score")
+    failure = ["data_day", "check_name"]
+    best = top_rows(scored, failure, [F.desc("z_score"), *least_first(_SEGMENT)], segments, "position")
+    is_significant = (F.col("z_score") >= SIGNIFICANT_Z).alias("is_significant")
+    return failures.join(best, failure, "left").select(
+        *failure, "metric_value", "position", *_SEGMENT, "symptom", "observed", "expected", "z_score", is_significant
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trustmart.functions.dates import day_of, days_between
 from trustmart.functions.money import ratio
-from trustmart.models.lines import recognized_lines, with_customer
+from trustmart.models.lines import recognized_lines
 from trustmart.models.shop import Shop
 from trustmart.operators.joins import union_all
 from trustmart.operators.series import day_range, fill_days
@@ -121,26 +121,32 @@ def append_health_log(warehouse: Warehouse, report: DataFrame, run_id: str | Non
     return log.read().where(F.col("run_id") == run_id).drop("run_id")
 
 
+def line_counts() -> list[Column]:
+    """The aggregates over order lines from which the standard metrics follow."""
+    is_completed = F.col("status") == "completed"
+    return [
+        F.count("*").alias("lines"),
+        F.count_if("is_orphan_order").alias("orphans"),
+        F.count_if(is_completed).alias("completed"),
+        F.count_if(is_completed & F.isnotnull("line_revenue_usd")).alias("priced"),
+    ]
+
+
+def buyer_counts() -> list[Column]:
+    """The aggregates over buyers from which the standard metrics follow."""
+    return [F.count("*").alias("buyers"), F.count_if(F.isnull("email")).alias("buyers_without_email")]
+
+
 def _daily_health_counts(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """What each day adds to the metrics. A buyer is added on the day of their first purchase."""
-    is_completed = F.col("status") == "completed"
-    by_line = (
-        with_customer(lines, customers)
-        .groupBy(F.col("order_date").alias("date_day"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if("is_orphan_order").alias("orphans"),
-            F.count_if(is_completed).alias("completed"),
-            F.count_if(is_completed & F.isnotnull("line_revenue_usd")).alias("priced"),
-        )
-    )
+    by_line = lines.groupBy(F.col("order_date").alias("date_day")).agg(*line_counts())
     by_buyer = (
         recognized_lines(lines)
         .groupBy("customer_id")
         .agg(F.min("order_date").alias("date_day"))
         .join(customers, "customer_id")
         .groupBy("date_day")
-        .agg(F.count("*").alias("buyers"), F.count_if(F.isnull("email")).alias("buyers_without_email"))
+        .agg(*buyer_counts())
     )
     return by_line.join(by_buyer, "date_day", "left")
 
@@ -148,20 +154,22 @@ def _daily_health_counts(lines: DataFrame, customers: DataFrame) -> DataFrame:
 def health_history(lines: DataFrame, customers: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """What the standard checks would have said on the morning after each day.
 
-    The lines are reduced to daily counts once; every past report is then a running total of those.
+    The lines, with their orphans flagged, are reduced to daily counts once; every past report is then a running
+    total of those. Each verdict comes with the ``last_sales_day`` by then, and the ``usual_lines`` before that.
     """
     counts = _daily_health_counts(lines.where(F.col("order_date") <= day_of(last_day)), customers)
     volume = F.nullif("completed", F.lit(0))
     days = fill_days(counts, "date_day", covering=(first_day, last_day)).withColumn(
-        "volume_ratio", ratio(volume, trailing_average(volume))
+        "usual_lines", trailing_average(volume)
     )
     so_far = day_range("date_day")
     has_orders = F.col("completed") > 0
-    latest = F.last(F.when(has_orders, F.struct("date_day", "volume_ratio")), ignorenulls=True).over(so_far)
+    sales_day = F.when(has_orders, F.struct("date_day", "completed", "usual_lines"))
+    latest = F.col("latest")
     unpriced_days = F.count_if(has_orders & (F.col("priced") == 0))
     metrics = {
         FRESHNESS: (days_between(latest["date_day"], "date_day") + 1).cast("double"),
-        VOLUME: latest["volume_ratio"],
+        VOLUME: ratio(latest["completed"], latest["usual_lines"]),
         NULL_REVENUE: ratio(unpriced_days.over(so_far), F.count_if(has_orders).over(so_far)),
         NULL_EMAIL: ratio(F.sum("buyers_without_email").over(so_far), F.sum("buyers").over(so_far)),
         ORPHANS: ratio(F.sum("orphans").over(so_far), F.sum("lines").over(so_far)),
@@ -174,8 +182,10 @@ def health_history(lines: DataFrame, customers: DataFrame, first_day: date, last
         )
         for check in metrics
     ]
+    context = [latest["date_day"].alias("last_sales_day"), latest["usual_lines"].alias("usual_lines")]
     return (
-        days.withColumns({check.name: value for check, value in metrics.items()})
+        days.withColumn("latest", F.last(sales_day, ignorenulls=True).over(so_far))
+        .withColumns({check.name: value for check, value in metrics.items()})
         .where(F.col("date_day") >= day_of(first_day))
-        .select(F.col("date_day").alias("data_day"), F.inline(F.array(*verdicts)))
+        .select(F.col("date_day").alias("data_day"), F.inline(F.array(*verdicts)), *context)
     )

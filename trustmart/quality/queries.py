@@ -12,12 +12,13 @@ from trustmart.models.staging import clean_customers, clean_orders
 from trustmart.operators import assertions
 from trustmart.operators.joins import union_all
 from trustmart.policy import REPORT_DATE
-from trustmart.quality import audit, data_tests, defects, diagnosis, feeds, health, profiles
+from trustmart.quality import audit, data_tests, defects, diagnosis, exposure, feeds, health, profiles
 from trustmart.session import materialize, new_workspace
 from trustmart.sources.files import Folder
 from trustmart.sources.inputs import EXTRACT_FIELDS, read_input
 from trustmart.sources.warehouse import Warehouse
 
+HISTORY_START = date(2024, 1, 1)
 RAW_UNIQUE_COLUMNS = (
     ("raw_orders", "order_line_id"),
     ("raw_customers", "email"),
@@ -122,18 +123,19 @@ def orphan_order_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def health_history(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 1), today: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, first_day: date = HISTORY_START, today: date = REPORT_DATE
 ) -> DataFrame:
     """Backfill the health checks for every past day, to see when they would have fired."""
     shop = Shop.from_folder(spark, data_dir)
-    return health.health_history(shop.priced_lines, shop.stg_customers, first_day, today - timedelta(1))
+    history = health.health_history(shop.customer_lines, shop.stg_customers, first_day, today - timedelta(1))
+    return history.select("data_day", "check_name", "metric_value", "status")
 
 
 def explain_health_failures(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, only_failed: bool = False
+    spark: SparkSession, data_dir: str, first_day: date = HISTORY_START, today: date = REPORT_DATE
 ) -> DataFrame:
-    """Name the source systems, countries, currencies or categories that best explain each health check."""
-    return diagnosis.explain_health(Shop.from_folder(spark, data_dir, today), only_failed=only_failed)
+    """For every day on which a health check failed, name the segments of the business that best explain it."""
+    return diagnosis.explain_failures(Shop.from_folder(spark, data_dir), first_day, today - timedelta(1))
 
 
 def defect_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -182,3 +184,32 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.from_folder(spark, data_dir)
     in_orders = profiles.heavy_keys(clean_orders(shop["raw_orders"]), ["customer_id", "product_id"])
     return in_orders.unionByName(profiles.heavy_keys(clean_customers(shop["raw_customers"]), ["email"]))
+
+
+def revenue_completeness(
+    spark: SparkSession, data_dir: str, settled_after_days: int = 90, today: date = REPORT_DATE
+) -> DataFrame:
+    """Show how complete a day's revenue is after each delay, to decide how long to wait before closing it."""
+    return as_doubles(
+        exposure.revenue_completeness(read_input(spark, data_dir, "raw_orders"), today - timedelta(settled_after_days))
+    )
+
+
+def fx_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the gaps in the daily rate table that have sales in them, and the amounts affected."""
+    shop = Shop.from_folder(spark, data_dir)
+    return as_doubles(exposure.rate_gaps(shop.stg_orders, shop["fx_rates"]))
+
+
+def check_plausible_prices(spark: SparkSession, data_dir: str, factor: int = 5) -> DataFrame:
+    """List the recognised lines whose price is many times above or below the catalog's."""
+    shop = Shop.from_folder(spark, data_dir)
+    return as_doubles(exposure.implausible_prices(shop.priced_lines, shop.stg_products, factor))
+
+
+def orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say why each buying customer id has no staged account, and how much revenue hangs on it."""
+    shop = Shop.from_folder(spark, data_dir)
+    return as_doubles(
+        exposure.orphan_causes(shop.priced_lines, shop["raw_customers"], shop.stg_customers, shop["customer_extracts"])
+    )
