@@ -41,6 +41,14 @@ def test_a_fault_holds_back_what_is_downstream(spark, warehouse, tmp_path, table
     assert rows(warehouse.table("marts", "mart_daily_revenue").read()) == rows(published)
 
 
+def test_an_extract_with_the_wrong_header_is_reported_and_the_rest_is_built(spark, warehouse, tmp_path):
+    extracts = write_extracts(spark, tmp_path, SOUND)
+    (tmp_path / "raw_orders.csv" / "stray.csv").write_text("id,total\n1,2\n")
+    statuses = dict(rows(GatedBuild(warehouse, TODAY).run(extracts), "relation", "status"))
+    not_ok = {"raw_orders": "error", "stg_orders": "skipped", "int_order_lines": "skipped"} | MARTS_SKIPPED
+    assert statuses == dict.fromkeys(statuses, "ok") | not_ok
+
+
 def test_a_stopped_night_restarts_without_doubling_rows(spark, warehouse, tmp_path, stop_at_commit):
     extracts = write_extracts(spark, tmp_path, MESSY)
     stop_at_commit("health_report", 1)
@@ -118,9 +126,10 @@ def test_failed_tests_fail_the_build_but_not_the_night(spark, warehouse, tmp_pat
     assert rows(warehouse.table("incremental", "daily_revenue").read(), "revenue_usd") == [(12.0,), (166.1,)]
 
 
-def test_a_named_query_runs_from_the_command_line(spark, tmp_path, capsys):
+@pytest.mark.parametrize("option", [("--date", "2025-08-01"), ("--set", "today=2025-08-01")])
+def test_a_named_query_runs_from_the_command_line(spark, tmp_path, capsys, option):
     output = str(tmp_path / "result")
-    words = ["query", "check_no_future_orders", "--data", data_folder("sf0.001"), "--date", "2025-08-01"]
+    words = ["query", "check_no_future_orders", "--data", data_folder("sf0.001"), *option]
     assert cli.main([*words, "--output", output]) == cli.OK
     assert min(rows(spark.read.parquet(output), "order_date")) < (date(2025, 9, 1),)
     assert cli.main(["list"]) == cli.OK and "mart_daily_revenue: Store the finance table" in capsys.readouterr().out

@@ -11,8 +11,6 @@ from trustmart.operators.joins import union_all
 from trustmart.policy import REPORT_DATE
 from trustmart.sources.warehouse import Warehouse
 
-LAST_FULL_DAY = REPORT_DATE - timedelta(1)
-
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give revenue, orders and buyers by month, country and category, with every subtotal."""
@@ -102,16 +100,16 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(customers.revenue_concentration(Shop.from_folder(spark, data_dir).mart_customer_lifetime_value))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str, last_day: date = LAST_FULL_DAY) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Track how many buyers of each first-purchase month keep buying, and their revenue."""
     shop = Shop.from_folder(spark, data_dir)
-    return as_doubles(retention.cohort_retention(shop.priced_lines, shop.stg_customers, last_day))
+    return as_doubles(retention.cohort_retention(shop.priced_lines, shop.stg_customers, today - timedelta(1)))
 
 
-def customer_lifecycle(spark: SparkSession, data_dir: str, last_day: date = LAST_FULL_DAY) -> DataFrame:
+def customer_lifecycle(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Split each month's buyers and revenue into new, retained, returning and lapsed customers."""
     shop = Shop.from_folder(spark, data_dir)
-    return as_doubles(retention.customer_lifecycle(shop.priced_lines, shop.stg_customers, last_day))
+    return as_doubles(retention.customer_lifecycle(shop.priced_lines, shop.stg_customers, today - timedelta(1)))
 
 
 def purchase_intervals(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
@@ -120,18 +118,18 @@ def purchase_intervals(spark: SparkSession, data_dir: str, today: date = REPORT_
     return retention.purchase_intervals(shop.priced_lines, shop.stg_customers, today)
 
 
-def repurchase_survival(spark: SparkSession, data_dir: str, last_day: date = LAST_FULL_DAY) -> DataFrame:
+def repurchase_survival(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Estimate per country how long first-time buyers take to buy again."""
     shop = Shop.from_folder(spark, data_dir)
-    return retention.repurchase_survival(shop.priced_lines, shop.stg_customers, last_day)
+    return retention.repurchase_survival(shop.priced_lines, shop.stg_customers, today - timedelta(1))
 
 
 def recency_state_value(
-    spark: SparkSession, data_dir: str, last_day: date = LAST_FULL_DAY, monthly_discount: float = 0.99
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, monthly_discount: float = 0.99
 ) -> DataFrame:
     """Value each buyer by the discounted future revenue of their months-since-purchase state."""
     shop = Shop.from_folder(spark, data_dir)
-    return retention.recency_state_value(shop.priced_lines, shop.stg_customers, last_day, monthly_discount)
+    return retention.recency_state_value(shop.priced_lines, shop.stg_customers, today - timedelta(1), monthly_discount)
 
 
 def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,16 @@ def with_customer_at_purchase(lines: DataFrame, history: DataFrame) -> DataFrame
 
 def revenue_by_country(lines: DataFrame, history: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly revenue by the country at purchase, next to the figure by the current country."""
-    located = with_customer(with_customer_at_purchase(recognized_lines(lines), history), customers)
-    flows = located.groupBy(month_of("order_date").alias("order_month"), "country_at_purchase", "customer_country").agg(
-        total_revenue().alias("amount")
+    per_customer = (
+        with_customer_at_purchase(recognized_lines(lines), history)
+        .groupBy("customer_id", month_of("order_date").alias("order_month"), "country_at_purchase")
+        .agg(total_revenue().alias("amount"))
     )
     nothing = F.lit(None)
     roles = F.stack(F.lit(2), "country_at_purchase", "amount", nothing, "customer_country", nothing, "amount")
     return (
-        flows.select("order_month", roles.alias("country", "at_purchase", "current"))
+        with_customer(per_customer, customers)
+        .select("order_month", roles.alias("country", "at_purchase", "current"))
         .fillna({"country": UNMATCHED})
         .groupBy("order_month", "country")
         .agg(

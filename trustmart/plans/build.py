@@ -4,8 +4,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
+from functools import partial
 from itertools import compress
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from trustmart.history.snapshots import CustomerSnapshot
@@ -13,8 +16,8 @@ from trustmart.models.shop import MARTS, STAGED, Shop
 from trustmart.operators.cleaning import UnreadableValueError, require_readable
 from trustmart.quality.data_tests import DataTest, quality_report, standard_tests
 from trustmart.session import concurrently, small_frame
-from trustmart.sources.extracts import load_extracts
-from trustmart.sources.inputs import CUSTOMER_DATES, EXTRACT_FIELDS, ORDER_NUMBERS, PRODUCT_PRICES
+from trustmart.sources.extracts import load_extract
+from trustmart.sources.inputs import CUSTOMER_DATES, EXTRACT_FIELDS, ORDER_NUMBERS, PRODUCT_PRICES, SCHEMAS
 from trustmart.sources.warehouse import Warehouse, publish_view
 
 logger = logging.getLogger(__name__)
@@ -42,19 +45,14 @@ class GatedBuild:
 
     def __init__(self, warehouse: Warehouse, today: date, extra_tests: Sequence[DataTest] = ()):
         self._warehouse = warehouse
-        self._shop = Shop.from_warehouse(warehouse, today)
+        self._shop = Shop(self._raw_table, today)
         self._tests = [*standard_tests(today), *extra_tests]
         self._outcomes = dict.fromkeys(RELATIONS, Outcome("skipped"))
 
     def run(self, extract_dir: str) -> DataFrame:
-        """Build as far as the gates allow, and report on every relation.
-
-        An extract that cannot be loaded at all raises before anything is built.
-        """
-        load_extracts(self._warehouse, extract_dir)
-        for name in EXTRACT_FIELDS:
-            self._outcomes[name] = Outcome("ok", self._shop[name].count(), 0)
-        self._build(list(compress(STAGED, concurrently(self._warehouse.spark, self._is_readable, STAGED))))
+        """Build as far as the gates allow, and report on every relation."""
+        spark = self._warehouse.spark
+        self._build(list(compress(STAGED, concurrently(spark, partial(self._load_input, extract_dir), STAGED))))
         if self._all_ok(*STAGED):
             self._build(["int_order_lines"])
         if self._all_ok("int_order_lines"):
@@ -62,14 +60,26 @@ class GatedBuild:
         if self._all_ok("stg_customers"):
             self._snapshot()
         report = [(name, *astuple(outcome)) for name, outcome in self._outcomes.items()]
-        schema = "relation string, status string, row_count long, failed_tests long"
-        return small_frame(self._warehouse.spark, report, schema)
+        return small_frame(spark, report, "relation string, status string, row_count long, failed_tests long")
 
     def _all_ok(self, *names: str) -> bool:
         return all(self._outcomes[name].status == "ok" for name in names)
 
-    def _is_readable(self, name: str) -> bool:
+    def _raw_table(self, name: str) -> DataFrame:
+        """The stored raw rows. A table that could never be loaded is empty, so tests against it fail."""
+        table = self._warehouse.table("raw", name)
+        return table.read() if table.exists() else small_frame(table.spark, [], SCHEMAS[name])
+
+    def _load_input(self, extract_dir: str, name: str) -> bool:
+        """Load the extract behind a staged relation, and tell whether the relation can be built from it."""
         raw_table, types = STRICT_INPUTS[name]
+        try:
+            load_extract(self._warehouse, extract_dir, raw_table)
+        except (PySparkException, Py4JJavaError) as error:
+            logger.error("%s cannot be loaded: %s", raw_table, error)
+            self._outcomes[raw_table] = Outcome("error")
+            return False
+        self._outcomes[raw_table] = Outcome("ok", self._shop[raw_table].count(), 0)
         try:
             require_readable(self._shop[raw_table], types)
         except UnreadableValueError as error:

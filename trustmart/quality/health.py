@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustmart.functions.dates import day_of, days_between
-from trustmart.functions.money import ratio
-from trustmart.models.lines import recognized_lines
+from trustmart.functions.money import ratio, sum_or_zero
+from trustmart.models.lines import recognized_lines, with_customer
 from trustmart.models.shop import Shop
 from trustmart.operators.joins import union_all
 from trustmart.operators.series import day_range, fill_days
@@ -55,15 +55,12 @@ def freshness_days_stale(daily: DataFrame, today: date) -> DataFrame:
     return _metric(daily, days_between(latest, today), detail)
 
 
-def trailing_average(lines: Column | str, days: int = TRAILING_DAYS) -> Column:
-    """The mean over the calendar days before ``date_day``; days without a value are left out."""
-    return F.avg(lines).over(day_range("date_day", -days, -1))
-
-
 def volume_latest_vs_trailing_avg(daily: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     """The latest day's ``order_lines`` relative to the days before it, which exposes a half-missing extract."""
-    ratios = daily.withColumn("ratio", ratio("order_lines", trailing_average("order_lines", days)))
-    return _metric(ratios, F.max_by("ratio", "date_day"), f"lines on the latest day over their {days}-day mean")
+    aged = daily.withColumn("age", days_between("date_day", daily.select(F.max("date_day")).scalar()))
+    age, lines = F.col("age"), F.col("order_lines")
+    value = ratio(F.max(F.when(age == 0, lines)), F.avg(F.when(age.between(1, days), lines)))
+    return _metric(aged, value, f"lines on the latest day over their {days}-day mean")
 
 
 def null_rate(df: DataFrame, column: str) -> DataFrame:
@@ -71,9 +68,11 @@ def null_rate(df: DataFrame, column: str) -> DataFrame:
     return _metric(df, ratio(F.count_if(F.isnull(column)), F.count("*")), f"share of rows without {column}")
 
 
-def orphan_order_rate(lines: DataFrame) -> DataFrame:
+def orphan_order_rate(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """The share of lines, in any status, that match no customer."""
-    return _metric(lines, ratio(F.count_if("is_orphan_order"), F.count("*")), "share of lines that are orphans")
+    per_customer = with_customer(lines.groupBy("customer_id").count(), customers)
+    orphans = sum_or_zero(F.when(F.col("is_orphan_order"), F.col("count")))
+    return _metric(per_customer, ratio(orphans, F.sum("count")), "share of lines that are orphans")
 
 
 FRESHNESS = HealthCheck(
@@ -86,7 +85,9 @@ NULL_REVENUE = HealthCheck("null_rate_revenue", lambda shop: null_rate(shop.mart
 NULL_EMAIL = HealthCheck(
     "null_rate_customer_email", lambda shop: null_rate(shop.mart_customer_lifetime_value, "email"), high=0.15
 )
-ORPHANS = HealthCheck("orphan_order_rate", lambda shop: orphan_order_rate(shop.customer_lines), high=0.05)
+ORPHANS = HealthCheck(
+    "orphan_order_rate", lambda shop: orphan_order_rate(shop.priced_lines, shop.stg_customers), high=0.05
+)
 STANDARD_CHECKS = (FRESHNESS, VOLUME, NULL_REVENUE, NULL_EMAIL, ORPHANS)
 
 
@@ -121,6 +122,11 @@ def append_health_log(warehouse: Warehouse, report: DataFrame, run_id: str | Non
     return log.read().where(F.col("run_id") == run_id).drop("run_id")
 
 
+def trailing_average(lines: Column | str) -> Column:
+    """In a daily series, the mean of the four weeks before each ``date_day``; days without a value are left out."""
+    return F.avg(lines).over(day_range("date_day", -TRAILING_DAYS, -1))
+
+
 def line_counts() -> list[Column]:
     """The aggregates over order lines from which the standard metrics follow."""
     is_completed = F.col("status") == "completed"
