@@ -19,7 +19,8 @@ def start_session(scratch: Path) -> SparkSession:
     """A small local session that writes only under ``scratch``."""
     spark = get_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.sql.shuffle.partitions": "4",

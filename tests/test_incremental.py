@@ -11,7 +11,7 @@ from trustmart.functions.money import as_doubles
 from trustmart.incremental import queries
 from trustmart.incremental.catalog import ProductDimension
 from trustmart.incremental.dependents import CustomerTotals, DailyRevenue, OrderLineFact
-from trustmart.incremental.ledger import OrderLedger
+from trustmart.incremental.ledger import OrderLedger, order_batches
 from trustmart.models.shop import Shop
 
 
@@ -50,6 +50,23 @@ def test_corrections_move_and_withdraw_lines_and_late_copies_do_not_revive_them(
     assert april_files[0] == april_files[1]
 
 
+def test_a_dependent_that_missed_a_batch_catches_up(spark, warehouse):
+    daily = DailyRevenue(warehouse)
+    for day, dependents in enumerate([[daily], [], [daily]], 1):
+        events = frame(spark, "raw_orders", [order(f"L{day}", at=f"2024-03-{day}")])
+        OrderLedger(warehouse, dependents).apply(events, f"day-{day}")
+    assert [day.day for (day,) in rows(daily.read(), "date_day")] == [1, 2, 3]
+
+
+def test_a_month_that_has_grown_is_merged_again(spark, warehouse):
+    events = [order(f"L{day}", delivered=date(2024, 3, day)) for day in (1, 20)]
+    ledger = OrderLedger(warehouse)
+    for delivered in (events[:1], events):
+        for batch, part in order_batches(frame(spark, "raw_orders", delivered), date(2024, 1, 1)):
+            ledger.apply(part, batch)
+    assert rows(ledger.lines(), "order_line_id") == [("L1",), ("L20",)]
+
+
 def test_any_batches_with_a_stop_between_tables_equal_a_full_build(spark, warehouse, awkward, stop_at_commit):
     shop = Shop.from_folder(spark, awkward).keep("stg_customers", "stg_products")
     fact = OrderLineFact(warehouse, shop.stg_customers, shop.stg_products)

@@ -161,10 +161,11 @@ def test_categories_are_predicted_far_better_than_by_guessing(spark, data):
     assert labelled.confidence[is_right].mean() > labelled.confidence[~is_right].mean()
 
 
-def test_a_product_s_own_label_does_not_inform_its_prediction(small_shop):
+@pytest.mark.parametrize("label", ["Novelties", "Uncategorized"])
+def test_its_own_label_does_not_inform_the_prediction_for_a_product(small_shop, label):
     products = small_shop.stg_products
     is_chosen = F.col("product_id") == min(rows(products.where("category <> 'Uncategorized'")))[0]
-    relabelled = products.withColumn("category", F.when(is_chosen, "Novelties").otherwise(F.col("category")))
+    relabelled = products.withColumn("category", F.when(is_chosen, label).otherwise(F.col("category")))
     assert_same(*(categories.predict_categories(df).where(is_chosen).drop("category") for df in (products, relabelled)))
 
 

@@ -1,5 +1,7 @@
 """Every named query against its plain SQL statement, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward_tables import write_awkward_tables, write_tables
@@ -22,14 +24,26 @@ def data_dir(request, spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The pending result of each selected query. On small tables a query mostly waits, so several run at once."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+
+    def run(name: str):
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in statements()])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same(QUERIES[name](spark, data_dir), run_sql(data_dir, statements()[name]))
+def test_query_matches_its_sql(results, data_dir, name):
+    assert_same(results[name].result(), run_sql(data_dir, statements()[name]))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in statements()])
-def test_query_without_sql_gives_only_finite_numbers(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir).toArrow()
-    for column in result.columns:
+def test_query_without_sql_gives_only_finite_numbers(results, name):
+    for column in results[name].result().columns:
         if column.type == "double":
             assert all(abs(value) < float("inf") for value in column.drop_null().to_pylist())

@@ -1,7 +1,6 @@
 """Named queries that bring stored tables up to date.
 
-Given a ``warehouse_dir`` from an earlier run, they resume at the first batch that it lacks. A batch is
-applied once, so run them on complete months.
+Given a ``warehouse_dir`` from an earlier run, they resume at the first batch that it lacks.
 """
 
 from datetime import date
@@ -14,7 +13,7 @@ from trustmart.functions.money import as_doubles
 from trustmart.incremental import restatement
 from trustmart.incremental.catalog import ProductDimension
 from trustmart.incremental.dependents import DailyRevenue, LifetimeValueMart
-from trustmart.incremental.ledger import FIRST_LOAD, OrderLedger, calendar_batches, order_batches
+from trustmart.incremental.ledger import OrderLedger, batch_start, calendar_batches, order_batches
 from trustmart.models.shop import Shop
 from trustmart.models.staging import stg_customers
 from trustmart.policy import REPORT_DATE
@@ -43,7 +42,7 @@ def refresh_daily_revenue(
     ledger = OrderLedger(warehouse, [mart])
     for batch, rows in order_batches(read_input(spark, data_dir, "raw_orders"), monthly_from):
         ledger.apply(rows, batch)
-    return mart.read().withColumn("last_changed_batch", day_of("last_changed_batch"))
+    return mart.read().withColumn("last_changed_batch", batch_start("last_changed_batch"))
 
 
 def refresh_lifetime_value(
@@ -58,7 +57,7 @@ def refresh_lifetime_value(
     mart = LifetimeValueMart(Warehouse(spark, warehouse_dir))
     orders, arrival = shop["raw_orders"], F.col("extract_date")
     old_customers = stg_customers(shop["customer_extracts"].where(arrival == day_of(built_on)))
-    mart.refresh(orders.where(arrival <= day_of(built_on)), old_customers, today, FIRST_LOAD)
+    mart.refresh(orders.where(arrival <= day_of(built_on)), old_customers, today, built_on.isoformat())
     mart.refresh(orders.where(arrival > day_of(built_on)), shop.stg_customers, today, today.isoformat())
     return mart.changes_since(today.isoformat())
 
@@ -86,6 +85,6 @@ def merge_catalog_syncs(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Upsert each year's catalog syncs into the stored product dimension; the latest version wins."""
     syncs = read_input(spark, data_dir, "catalog_syncs")
     dimension = ProductDimension(Warehouse(spark, warehouse_dir))
-    for batch, rows in list(calendar_batches(syncs, "year")) or [(FIRST_LOAD, syncs)]:
+    for batch, rows in list(calendar_batches(syncs, "year")) or [("no syncs", syncs)]:
         dimension.apply(rows, batch)
     return dimension.read()

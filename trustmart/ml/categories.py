@@ -18,7 +18,7 @@ _SMOOTHING = 20.0
 
 
 def _terms() -> Column:
-    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"(\p{L}+)"))
+    words = F.regexp_extract_all(F.upper(F.coalesce("product_name", F.lit(""))), F.lit(r"(\p{L}+)"))
     price_band = F.concat_ws(":", F.lit("#price"), F.floor(F.log2(F.abs("unit_price_usd") + 1)))
     return F.array_union(words, F.array(price_band, F.lit(_ANY_PRODUCT)))
 
@@ -37,16 +37,16 @@ def predict_categories(products: DataFrame) -> DataFrame:
     )
 
     in_category = F.col("in_category") - F.col("label").eqNullSafe(F.col("predicted_category")).cast("int")
-    in_all = F.col("in_all") - F.isnotnull("label").cast("int")
+    itself = F.isnotnull("label").cast("int")
     is_size = F.col("term") == _ANY_PRODUCT
-    category_share = F.when(is_size, 0.0).otherwise(in_category / in_all)
+    category_share = F.when(is_size, 0.0).otherwise(in_category / (F.col("in_all") - itself))
     evidence = (
         lookup(mentions, counts, ["term"], "inner")
         .where(in_category > 0)
         .groupBy("product_id", "predicted_category")
         .agg(
             F.max(F.when(is_size, in_category)).alias("size"),
-            F.sum(F.log1p(category_share * labelled / _SMOOTHING)).alias("support"),
+            F.sum(F.log1p(category_share * (labelled - itself) / _SMOOTHING)).alias("support"),
             F.sum(category_share).alias("term_shares"),
         )
     )

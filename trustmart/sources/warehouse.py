@@ -16,9 +16,10 @@ def view_name(layer: str, name: str) -> str:
 
 
 def publish_view(df: DataFrame, layer: str, name: str) -> DataFrame:
-    """Expose a relation to the session's SQL without storing it, and return the view."""
-    as_doubles(df).createOrReplaceTempView(view_name(layer, name))
-    return df.sparkSession.table(view_name(layer, name))
+    """Expose a relation to the session's SQL without storing it, and return what the view shows."""
+    published = as_doubles(df)
+    published.createOrReplaceTempView(view_name(layer, name))
+    return published
 
 
 class Warehouse:
