@@ -63,8 +63,8 @@ def test_constant_periods_are_joined_across_slices(spark, draw, change_rate):
     assert rows(ordered.constant_periods(df, "key", "time", "price")) == expected
 
 
-@pytest.mark.parametrize("event_count", [4, 200])
-def test_as_of_join_finds_the_latest_earlier_event(spark, draw, event_count):
+@pytest.mark.parametrize(("event_count", "few"), [(4, 0), (200, 0), (200, 64), (200, 200)])
+def test_as_of_join_finds_the_latest_earlier_event_by_either_method(spark, draw, event_count, few):
     def rows_of(count: int) -> list[tuple]:
         return [(n, None if n % 17 == 3 else skewed_key(draw), draw.choice([None, *range(30)])) for n in range(count)]
 
@@ -75,7 +75,7 @@ def test_as_of_join_finds_the_latest_earlier_event(spark, draw, event_count):
         return min(earlier)[1] if earlier else None
 
     sides = [small_frame(spark, side, "n int, key string, time int") for side in (facts, events)]
-    assert rows(joins.as_of_join(*sides, ["key"], "time", {"n": "event"})) == [(*f, latest(*f[1:])) for f in facts]
+    assert rows(joins.as_of_join(*sides, ["key"], "time", {"n": "event"}, few)) == [(*f, latest(*f[1:])) for f in facts]
 
 
 def test_point_in_time_join_gives_the_instant_of_a_change_to_the_new_version(spark):
@@ -83,7 +83,7 @@ def test_point_in_time_join_gives_the_instant_of_a_change_to_the_new_version(spa
         spark, [("a", 1, 5, "US"), ("a", 5, None, "CA")], "id string, valid_from int, valid_to int, country string"
     )
     facts = small_frame(spark, [("a", 0), ("a", 1), ("a", 5), ("b", 5), (None, 5)], "id string, at int")
-    joined = joins.point_in_time_join(facts, history, "id", "at", {"country": "then"})
+    joined = joins.point_in_time_join(facts, history, ["id"], "at", {"country": "then"})
     assert [row[2] for row in rows(joined)] == [None, "US", "CA", None, None]
 
 

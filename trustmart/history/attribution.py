@@ -15,7 +15,7 @@ UNMATCHED = "Unmatched"
 def with_customer_at_purchase(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Add the start, country and email of the customer version that held at ``created_at``."""
     columns = {"valid_from": "valid_from", "country": "country_at_purchase", "email": "email_at_purchase"}
-    return point_in_time_join(lines, history, "customer_id", "created_at", columns)
+    return point_in_time_join(lines, history, ["customer_id"], "created_at", columns)
 
 
 def revenue_by_country(lines: DataFrame, history: DataFrame, customers: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ threshold, and shuffles a larger one.
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trustmart.operators.ordered import carry_forward
+from trustmart.session import scratch_table
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,15 +19,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types have different hashes, and would silently not match."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if any(left_types[name] != right_types[name] for name in keys):
+        raise TypeError(f"The join keys {list(keys)} must have the same types on both sides.")
+
+
 def lookup(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split.
 
     Spark leaves a skewed join alone if it shares its partitioning with an aggregate or window
     before or after it. Joining on the hash of the key as well gives the join a shuffle of its own.
     """
-    fact_types, dimension_types = dict(fact.dtypes), dict(dimension.dtypes)
-    if any(fact_types[name] != dimension_types[name] for name in on):
-        raise TypeError(f"The join keys {list(on)} must have the same types on both sides.")
+    _require_same_types(fact, dimension, on)
     key_hash = F.xxhash64(*on)
     hashed_fact, hashed_dimension = (side.withColumn("_key_hash", key_hash) for side in (fact, dimension))
     return hashed_fact.join(hashed_dimension, ["_key_hash", *on], how).drop("_key_hash")
@@ -60,33 +66,60 @@ def is_valid_at(instant: Column, valid_from: str = "valid_from", valid_to: str =
 
 
 def point_in_time_join(
-    fact: DataFrame, history: DataFrame, key: str, time: str, columns: Mapping[str, str]
+    fact: DataFrame, history: DataFrame, keys: Sequence[str], time: str, columns: Mapping[str, str]
 ) -> DataFrame:
     """Add attributes of the version that was valid at each fact's time, or nulls if none was.
 
     Each fact is compared with all versions of its key, which suits a history that gains at most one
     version per key and run. Use :func:`as_of_join` where a key can have any number of versions.
     """
-    bounds = {key: "_key", "valid_from": "_from", "valid_to": "_to"}
-    versions = history.select(*_renamed(bounds), *_renamed(columns))
-    version_key = F.col("_key").cast(fact.schema[key].dataType)
-    same_key = (F.xxhash64(key) == F.xxhash64(version_key)) & (F.col(key) == version_key)
-    return fact.join(versions, same_key & is_valid_at(F.col(time), "_from", "_to"), "left").drop(*bounds.values())
+    _require_same_types(fact, history, keys)
+    own_keys = {name: f"_version_{name}" for name in keys}
+    hidden = own_keys | {"valid_from": "_from", "valid_to": "_to"}
+    versions = history.select(*_renamed(hidden), *_renamed(columns))
+    conditions = [
+        F.xxhash64(*keys) == F.xxhash64(*own_keys.values()),
+        *[F.col(name) == F.col(own) for name, own in own_keys.items()],
+        is_valid_at(F.col(time), "_from", "_to"),
+    ]
+    return fact.join(versions, conditions, "left").drop(*hidden.values())
+
+
+def _as_of_by_intervals(fact: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    in_time = Window.partitionBy(*keys).orderBy(time, F.desc("_event"))
+    versions = events.withColumns({"valid_from": F.col(time), "valid_to": F.lead(time).over(in_time)})
+    return point_in_time_join(fact, versions, keys, time, {"_event": "_event"})
+
+
+def _as_of_by_sorting(fact: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    timeline = union_all([fact.withColumn("_is_fact", F.lit(True)), events.withColumn("_is_fact", F.lit(False))])
+    spread_of_equal_times = F.xxhash64(*fact.columns)
+    filled = carry_forward(timeline, keys, [time, "_is_fact", F.desc("_event"), spread_of_equal_times], "_event")
+    return filled.where("_is_fact").drop("_is_fact")
 
 
 def as_of_join(
-    fact: DataFrame, events: DataFrame, keys: Sequence[str], time: str, columns: Mapping[str, str]
+    fact: DataFrame, events: DataFrame, keys: Sequence[str], time: str, columns: Mapping[str, str], few: int = 64
 ) -> DataFrame:
     """Add attributes of the latest event with the same keys at or before each fact's time.
 
     Both sides name the keys and the time alike. Events at the same time go by the least attributes,
-    and null keys or times match nothing. The two sides are sorted together rather than paired, so
-    the cost is that of a sort even if one key holds most facts and most events.
+    and null keys or times match nothing.
+
+    A fact is compared with its key's events only if they are ``few``. The facts and events of busier keys
+    are sorted together instead, so the cost stays that of a sort even if one key holds most of both.
     """
-    known_events = events.dropna(subset=[*keys, time]).select(
-        *keys, time, F.lit(False).alias("_is_fact"), F.struct(*_renamed(columns)).alias("_event")
+    known = scratch_table(
+        events.dropna(subset=[*keys, time]).select(*keys, time, F.struct(*_renamed(columns)).alias("_event"))
     )
-    timeline = union_all([fact.withColumn("_is_fact", F.lit(True)), known_events])
-    spread_of_equal_times = F.xxhash64(*fact.columns)
-    filled = carry_forward(timeline, keys, [time, "_is_fact", F.desc("_event"), spread_of_equal_times], "_event")
-    return filled.where("_is_fact").select(*fact.columns, "_event.*")
+    busy = scratch_table(known.groupBy(*keys).count().where(F.col("count") > few).select(*keys))
+    if busy.isEmpty():
+        joined = _as_of_by_intervals(fact, known, keys, time)
+    else:
+        fact = scratch_table(fact)
+        methods = {"left_anti": _as_of_by_intervals, "left_semi": _as_of_by_sorting}
+        joined = union_all(
+            method(lookup(fact, busy, keys, how), lookup(known, busy, keys, how), keys, time)
+            for how, method in methods.items()
+        )
+    return joined.select(*fact.columns, "_event.*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trustmart.functions.choice import first_match
 from trustmart.functions.sketches import uniform_draw
 from trustmart.functions.text import capitalized
-from trustmart.session import materialize
+from trustmart.session import scratch_table
 from trustmart.sources.extracts import extract_path, write_extract
 from trustmart.sources.files import Folder
 from trustmart.sources.inputs import ORDER_FIELDS
@@ -70,26 +70,29 @@ def _time_text() -> Column:
 
 
 def apply_defects(chosen: DataFrame) -> DataFrame:
-    """Render the lines of :func:`choose_defects` as feed text; a duplicate has ``copy_no`` 2."""
-    return chosen.select(
-        "order_line_id",
-        F.explode(F.sequence(F.lit(1), F.col("is_duplicated").cast("int") + 1)).alias("copy_no"),
-        "order_id",
-        F.when(~F.col("loses_customer"), F.col("customer_id")).alias("customer_id"),
-        "product_id",
-        F.when(F.col("is_negated"), -F.col("quantity")).otherwise(F.col("quantity")).cast("string").alias("quantity"),
-        F.col("unit_price").cast("decimal(38,2)").cast("string").alias("unit_price"),
-        _recased("currency").alias("currency"),
-        _recased("status").alias("status"),
-        _time_text().alias("created_at"),
+    """Turn the fields of the lines from :func:`choose_defects` into degraded feed text."""
+    quantity = F.when(F.col("is_negated"), -F.col("quantity")).otherwise(F.col("quantity"))
+    return chosen.withColumns(
+        {
+            "customer_id": F.when(~F.col("loses_customer"), F.col("customer_id")),
+            "quantity": quantity.cast("string"),
+            "unit_price": F.col("unit_price").cast("decimal(38,2)").cast("string"),
+            "currency": _recased("currency"),
+            "status": _recased("status"),
+            "created_at": _time_text(),
+        }
     )
 
 
 def inject_defects(lines: DataFrame, output_dir: str, seed: int, rates: DefectRates = DefectRates()) -> DataFrame:
-    """Write staged lines as a degraded ``raw_orders.csv`` with a ``manifest.json``, and return its rows."""
-    chosen = materialize(choose_defects(lines, seed, rates))
-    degraded = apply_defects(chosen)
-    write_extract(degraded.select(*ORDER_FIELDS), extract_path(output_dir, "raw_orders"))
+    """Write staged lines as a degraded ``raw_orders.csv`` with a ``manifest.json``.
+
+    Returns the written rows, in which a duplicate has ``copy_no`` 2.
+    """
+    chosen = scratch_table(apply_defects(choose_defects(lines.select(*ORDER_FIELDS), seed, rates)))
+    copy_no = F.explode(F.sequence(F.lit(1), F.col("is_duplicated").cast("int") + 1))
+    degraded = chosen.select("order_line_id", copy_no.alias("copy_no"), *ORDER_FIELDS[1:])
+    write_extract(degraded.drop("copy_no"), extract_path(output_dir, "raw_orders"))
     counts = chosen.agg(
         F.count("*").alias("lines"),
         F.count_if("is_duplicated").alias("duplicate_lines"),

@@ -54,9 +54,9 @@ def read_extract(
     return spark.read.csv(path, schema=schema, **options)
 
 
-def write_extract(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files in the dialect of :func:`read_extract`."""
-    df.write.csv(path, **_DIALECT)
+def write_extract(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> None:
+    """Write a new folder of CSV files for :func:`read_extract`, each short enough for one task."""
+    df.write.option("maxRecordsPerFile", rows_per_file).csv(path, **_DIALECT)
 
 
 def extract_path(extract_dir: str, name: str) -> str:
