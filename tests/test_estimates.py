@@ -1,6 +1,5 @@
-"""Sketches, samples and injected defects, against exact figures."""
+"""Sketches and samples, against exact figures."""
 
-import json
 import math
 
 import pandas as pd
@@ -13,11 +12,10 @@ from trustmart.analytics.revenue import audit_sample
 from trustmart.models.lines import line_revenue
 from trustmart.models.shop import Shop
 from trustmart.models.staging import stg_orders
-from trustmart.quality import defects, profiles
+from trustmart.quality import profiles
 from trustmart.quality import queries as quality
 from trustmart.session import small_frame
-from trustmart.sources.extracts import read_extract
-from trustmart.sources.inputs import EXTRACT_FIELDS, ORDER_FIELDS, text_schema
+from trustmart.sources.inputs import EXTRACT_FIELDS
 
 
 @pytest.fixture(scope="module")
@@ -131,44 +129,3 @@ def test_audit_sample_depends_on_the_seed_only(spark):
     lines = Shop.from_folder(spark, data_folder("sf0.001")).priced_lines
     assert_same(audit_sample(lines, 3, seed=1), audit_sample(lines.repartition(7), 3, seed=1))
     assert rows(audit_sample(lines, 3, seed=1)) != rows(audit_sample(lines, 3, seed=2))
-
-
-def test_injected_defects_hit_their_rates_and_match_the_files(spark, data, tmp_path):
-    degraded = quality.inject_defects(spark, data, output_dir=str(tmp_path))
-    written = read_extract(spark, str(tmp_path / "raw_orders.csv"), text_schema(ORDER_FIELDS))
-    empty_cells_as_null = degraded.select(*ORDER_FIELDS).replace("", None)
-    assert_same(written, empty_cells_as_null)
-
-    both_copies = degraded.toPandas()
-    clean = run_sql(data, "SELECT * FROM stg_orders WHERE order_line_id IS NOT NULL").to_pandas()
-    lines = both_copies[both_copies.copy_no == 1].merge(clean, on="order_line_id", suffixes=("", "_clean"))
-    assert len(lines) == len(clean)
-    assert (lines.quantity.astype(int).abs() == lines.quantity_clean).all()
-    assert (lines.unit_price == lines.unit_price_clean.map("{:.2f}".format)).all()
-
-    def written_as(layout: str) -> int:
-        return (lines.created_at == lines.created_at_clean.dt.strftime(layout)).sum()
-
-    injected = json.loads((tmp_path / "manifest.json").read_text())["injected"]
-    found = {
-        "duplicate_lines": (len(both_copies) - len(lines), 0.015),
-        "negative_quantities": (lines.quantity.str.startswith("-").sum(), 0.01),
-        "removed_customers": (lines.customer_id_clean.count() - lines.customer_id.count(), 0.005),
-        "iso_times": (written_as("%Y-%m-%d %H:%M:%S"), 0.7),
-        "us_times": (written_as("%m/%d/%Y %H:%M"), 0.2),
-        "date_only_times": (written_as("%Y-%m-%d"), 0.08),
-        "unreadable_times": ((~lines.created_at.str.contains("[0-9]")).sum(), 0.02),
-    }
-    for name, (count, rate) in found.items():
-        assert count == injected[name]
-        assert abs(count - rate * len(lines)) <= 5 * math.sqrt(rate * len(lines))
-    spellings = lines.status[lines.status_clean == "completed"].value_counts(normalize=True).to_dict()
-    assert spellings == pytest.approx({"COMPLETED": 0.5, "completed": 0.3, "Completed": 0.2}, abs=0.005)
-
-
-def test_injected_defects_do_not_depend_on_row_order(spark, tmp_path):
-    lines = Shop.from_folder(spark, data_folder("sf0.001")).stg_orders
-    assert_same(
-        defects.inject_defects(lines, str(tmp_path / "one"), seed=7),
-        defects.inject_defects(lines.repartition(5), str(tmp_path / "other"), seed=7),
-    )

@@ -1,25 +1,33 @@
-"""Degrade clean order lines into a messy extract, to rehearse cleaning and checks at full size."""
+"""Degrade staged relations into messy extracts, to rehearse cleaning and checks at full size.
 
+Which rows are hit depends only on their key and the seed. Each extract is written where a build looks for
+it, next to a manifest of what was injected.
+"""
+
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustmart.functions.choice import first_match
+from trustmart.functions.money import MONEY
 from trustmart.functions.sketches import uniform_draw
 from trustmart.functions.text import capitalized
+from trustmart.policy import UNCATEGORIZED
 from trustmart.session import scratch_table
 from trustmart.sources.extracts import extract_path, write_extract
 from trustmart.sources.files import Folder
-from trustmart.sources.inputs import ORDER_FIELDS
+from trustmart.sources.inputs import EXTRACT_FIELDS, ORDER_FIELDS
 
 
 @dataclass(frozen=True)
 class DefectRates:
-    """The share of lines that get each defect. Other text is capitalised, and other times are ISO."""
+    """The share of rows that get each defect. Other text is capitalised, and other times are ISO."""
 
-    duplicate: float = 0.015
+    duplicate_line: float = 0.015
     negative_quantity: float = 0.01
     missing_customer: float = 0.005
     upper_case: float = 0.5
@@ -27,6 +35,11 @@ class DefectRates:
     us_time: float = 0.2
     date_only: float = 0.08
     unreadable_time: float = 0.02
+    duplicate_account: float = 0.02
+    missing_email: float = 0.08
+    duplicate_product: float = 0.03
+    missing_category: float = 0.05
+    formatted_price: float = 0.15
 
 
 def _pick(draw: Column, shares: dict[str, float], otherwise: str) -> Column:
@@ -34,26 +47,6 @@ def _pick(draw: Column, shares: dict[str, float], otherwise: str) -> Column:
     return first_match([(draw < limit, name) for limit, name in limits], otherwise)
 
 
-def choose_defects(lines: DataFrame, seed: int, rates: DefectRates) -> DataFrame:
-    """Add a column per defect that says whether, or how, the line is hit. Lines without an id are left out."""
-
-    def draw(purpose: str) -> Column:
-        return uniform_draw("order_line_id", seed, purpose)
-
-    cases = {"upper": rates.upper_case, "lower": rates.lower_case}
-    layouts = {"us": rates.us_time, "date_only": rates.date_only, "unreadable": rates.unreadable_time}
-    return lines.where(F.isnotnull("order_line_id")).withColumns(
-        {
-            "is_duplicated": draw("duplicate") < rates.duplicate,
-            "is_negated": draw("quantity") < rates.negative_quantity,
-            "loses_customer": F.isnotnull("customer_id") & (draw("customer") < rates.missing_customer),
-            "currency_case": _pick(draw("currency"), cases, "capitalized"),
-            "status_case": _pick(draw("status"), cases, "capitalized"),
-            "time_layout": _pick(draw("time"), layouts, "iso"),
-        }
-    )
-
-
 def _recased(name: str) -> Column:
     case = F.col(f"{name}_case")
     return F.when(case == "upper", F.upper(name)).when(case == "lower", F.lower(name)).otherwise(capitalized(name))
@@ -69,45 +62,103 @@ def _time_text() -> Column:
     )
 
 
-def apply_defects(chosen: DataFrame) -> DataFrame:
-    """Turn the fields of the lines from :func:`choose_defects` into degraded feed text."""
-    quantity = F.when(F.col("is_negated"), -F.col("quantity")).otherwise(F.col("quantity"))
-    return chosen.withColumns(
-        {
+def _price_text(price: Column) -> Column:
+    return price.cast(MONEY).cast("string")
+
+
+@dataclass(frozen=True)
+class DefectInjector:
+    """Writes degraded extracts to ``output_dir``. Each method returns the rows; a duplicate has ``copy_no`` 2."""
+
+    output_dir: str
+    seed: int
+    rates: DefectRates = DefectRates()
+
+    def orders(self, lines: DataFrame) -> DataFrame:
+        """Repeat lines, negate quantities, drop customers, and mix cases and time layouts.
+
+        A line without an id is left out.
+        """
+        rates, draw = self.rates, partial(uniform_draw, "order_line_id", self.seed)
+        cases = {"upper": rates.upper_case, "lower": rates.lower_case}
+        layouts = {"us": rates.us_time, "date_only": rates.date_only, "unreadable": rates.unreadable_time}
+        choices = {
+            "is_duplicated": draw("duplicate") < rates.duplicate_line,
+            "is_negated": draw("quantity") < rates.negative_quantity,
+            "loses_customer": F.isnotnull("customer_id") & (draw("customer") < rates.missing_customer),
+            "currency_case": _pick(draw("currency"), cases, "capitalized"),
+            "status_case": _pick(draw("status"), cases, "capitalized"),
+            "time_layout": _pick(draw("time"), layouts, "iso"),
+        }
+        fields = {
             "customer_id": F.when(~F.col("loses_customer"), F.col("customer_id")),
-            "quantity": quantity.cast("string"),
-            "unit_price": F.col("unit_price").cast("decimal(38,2)").cast("string"),
+            "quantity": F.when(F.col("is_negated"), -F.col("quantity")).otherwise(F.col("quantity")),
+            "unit_price": _price_text(F.col("unit_price")),
             "currency": _recased("currency"),
             "status": _recased("status"),
             "created_at": _time_text(),
         }
-    )
-
-
-def inject_defects(lines: DataFrame, output_dir: str, seed: int, rates: DefectRates = DefectRates()) -> DataFrame:
-    """Write staged lines as a degraded ``raw_orders.csv`` with a ``manifest.json``.
-
-    Returns the written rows, in which a duplicate has ``copy_no`` 2.
-    """
-    chosen = scratch_table(apply_defects(choose_defects(lines.select(*ORDER_FIELDS), seed, rates)))
-    copy_no = F.explode(F.sequence(F.lit(1), F.col("is_duplicated").cast("int") + 1))
-    degraded = chosen.select("order_line_id", copy_no.alias("copy_no"), *ORDER_FIELDS[1:])
-    write_extract(degraded.drop("copy_no"), extract_path(output_dir, "raw_orders"))
-    counts = chosen.agg(
-        F.count("*").alias("lines"),
-        F.count_if("is_duplicated").alias("duplicate_lines"),
-        F.count_if("is_negated").alias("negative_quantities"),
-        F.count_if("loses_customer").alias("removed_customers"),
-        *[
-            F.count_if(F.col("time_layout") == layout).alias(f"{layout}_times")
-            for layout in ("iso", "us", "date_only", "unreadable")
-        ],
-        *[
-            F.count_if(F.isnotnull(name) & (F.col(f"{name}_case") == case)).alias(f"{case}_{name}")
+        defects = {"negative_quantities": F.col("is_negated"), "removed_customers": F.col("loses_customer")}
+        defects |= {f"{layout}_times": F.col("time_layout") == layout for layout in ("iso", *layouts)}
+        defects |= {
+            f"{case}_{name}": F.isnotnull(name) & (F.col(f"{name}_case") == case)
             for name in ("currency", "status")
-            for case in ("upper", "lower", "capitalized")
-        ],
-    )
-    manifest = {"seed": seed, "rates": asdict(rates), "injected": counts.first().asDict()}
-    Folder(lines.sparkSession, output_dir).create_json("manifest.json", manifest)
-    return degraded
+            for case in (*cases, "capitalized")
+        }
+        identified = lines.where(F.isnotnull("order_line_id")).select(*ORDER_FIELDS)
+        return self._write("raw_orders", identified.withColumns(choices).withColumns(fields), defects, in_copy={})
+
+    def customers(self, accounts: DataFrame) -> DataFrame:
+        """Drop emails, and give some people who keep theirs a second account one to ten months later."""
+        rates, draw = self.rates, partial(uniform_draw, "customer_id", self.seed)
+        degraded = (
+            accounts.withColumn("loses_email", F.isnotnull("email") & (draw("email") < rates.missing_email))
+            .withColumn("email", F.when(~F.col("loses_email"), F.col("email")))
+            .withColumn("is_duplicated", F.isnotnull("email") & (draw("duplicate") < rates.duplicate_account))
+        )
+        later = F.date_add("signup_date", (30 + 270 * draw("delay")).cast("int"))
+        second_account = {
+            "customer_id": F.concat("customer_id", F.lit(f"-again-{self.seed}")),
+            "signup_date": later,
+            "updated_at": later.cast("timestamp_ntz"),
+        }
+        return self._write("raw_customers", degraded, {"removed_emails": F.col("loses_email")}, second_account)
+
+    def products(self, products: DataFrame) -> DataFrame:
+        """Drop categories, write prices as ``$1,234.50``, and repeat products at a price up to a tenth off."""
+        rates, draw = self.rates, partial(uniform_draw, "product_id", self.seed)
+        price, category = F.col("unit_price_usd"), F.nullif("category", F.lit(UNCATEGORIZED))
+        choices = {
+            "is_duplicated": draw("duplicate") < rates.duplicate_product,
+            "loses_category": category.isNotNull() & (draw("category") < rates.missing_category),
+            "is_formatted": price.isNotNull() & (draw("price") < rates.formatted_price),
+        }
+        formatted = F.concat(F.lit("$"), F.format_number(price.cast(MONEY), 2))
+        fields = {
+            "category": F.when(~F.col("loses_category"), category),
+            "unit_price_raw": F.when(F.col("is_formatted"), formatted).otherwise(_price_text(price)),
+        }
+        defects = {"removed_categories": F.col("loses_category"), "formatted_prices": F.col("is_formatted")}
+        drifted = {"unit_price_raw": _price_text(price * (0.9 + 0.2 * draw("drift")))}
+        return self._write("raw_products", products.withColumns(choices).withColumns(fields), defects, drifted)
+
+    def _write(
+        self, table: str, degraded: DataFrame, defects: Mapping[str, Column], in_copy: Mapping[str, Column]
+    ) -> DataFrame:
+        """Write the rows, each that ``is_duplicated`` again with the fields ``in_copy``, and count the ``defects``."""
+        originals = scratch_table(degraded)
+        key, *others = fields = EXTRACT_FIELDS[table]
+        rows = (
+            originals.withColumn("copy_no", F.lit(1))
+            .unionByName(originals.where("is_duplicated").withColumns({**in_copy, "copy_no": F.lit(2)}))
+            .select(key, "copy_no", *[F.col(name).cast("string") for name in others])
+        )
+        write_extract(rows.select(*fields), extract_path(self.output_dir, table))
+        counts = originals.agg(
+            F.count("*").alias("originals"),
+            F.count_if("is_duplicated").alias("duplicates"),
+            *[F.count_if(is_hit).alias(name) for name, is_hit in defects.items()],
+        )
+        manifest = {"seed": self.seed, "rates": asdict(self.rates), "injected": counts.first().asDict()}
+        Folder(degraded.sparkSession, self.output_dir).create_json(f"{table}_manifest.json", manifest)
+        return rows

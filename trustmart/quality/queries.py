@@ -157,8 +157,24 @@ def catalog_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_defects(spark: SparkSession, data_dir: str, seed: int = 42, output_dir: str | None = None) -> DataFrame:
     """Write the clean order lines as a messy extract with known defect rates."""
-    lines = Shop.from_folder(spark, data_dir).stg_orders
-    return defects.inject_defects(lines, output_dir or new_workspace(spark), seed)
+    injector = defects.DefectInjector(output_dir or new_workspace(spark), seed)
+    return injector.orders(Shop.from_folder(spark, data_dir).stg_orders)
+
+
+def inject_account_defects(
+    spark: SparkSession, data_dir: str, seed: int = 42, output_dir: str | None = None
+) -> DataFrame:
+    """Write the clean accounts as a messy CRM dump with known rates of missing emails and second accounts."""
+    injector = defects.DefectInjector(output_dir or new_workspace(spark), seed)
+    return injector.customers(Shop.from_folder(spark, data_dir).stg_customers)
+
+
+def inject_catalog_defects(
+    spark: SparkSession, data_dir: str, seed: int = 42, output_dir: str | None = None
+) -> DataFrame:
+    """Write the clean catalog as a messy extract with known rates of price text, lost categories and repeats."""
+    injector = defects.DefectInjector(output_dir or new_workspace(spark), seed)
+    return injector.products(Shop.from_folder(spark, data_dir).stg_products)
 
 
 def extract_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
