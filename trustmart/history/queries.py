@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trustmart.functions.money import as_doubles
 from trustmart.history import attribution, changes
-from trustmart.history.snapshots import ContentSnapshot, CustomerSnapshot, rebuild_history, staged_dumps
+from trustmart.history.snapshots import ContentSnapshot, CustomerSnapshot, rebuild_history
 from trustmart.models.shop import Shop
 from trustmart.operators import versions
 from trustmart.policy import REPORT_DATE
@@ -22,8 +22,8 @@ def customers_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Merge each CRM dump in turn into the stored type-2 history, skipping those already in it."""
     shop = Shop.from_folder(spark, data_dir)
     snapshot = CustomerSnapshot(Warehouse(spark, warehouse_dir))
-    for day, customers in staged_dumps(shop["customer_extracts"]):
-        snapshot.apply(customers, batch=f"dump-{day}")
+    for day, customers in snapshot.pending(shop["customer_extracts"]):
+        snapshot.apply(customers, batch=day.isoformat())
     snapshot.apply(shop.stg_customers)
     return snapshot.read()
 
@@ -37,7 +37,7 @@ def snapshot_by_content(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Keep a history that versions on real changes of email or country and closes vanished accounts."""
     dumps = read_input(spark, data_dir, "customer_extracts")
     snapshot = ContentSnapshot(Warehouse(spark, warehouse_dir))
-    for day, customers in staged_dumps(dumps):
+    for day, customers in snapshot.pending(dumps):
         snapshot.apply(customers, day)
     if not snapshot.table.exists():
         snapshot.apply(dumps, date.min)

@@ -14,6 +14,7 @@ from trustmart.functions.dates import day_of
 from trustmart.models.staging import stg_customers
 from trustmart.operators.series import distinct_days
 from trustmart.operators.versions import scd2_by_content, scd2_snapshot
+from trustmart.session import scratch_table
 from trustmart.sources.warehouse import Warehouse
 
 _OPEN = "open"
@@ -27,6 +28,16 @@ class _StoredHistory:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def pending(self, dumps: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+        """The day and the staged accounts of each dump, in order, whose day is not yet among the table's batches."""
+        applied = self.table.version().batches
+        days = [day for day in distinct_days(dumps, "extract_date") if day.isoformat() not in applied]
+        if days:
+            recent = dumps.where(F.col("extract_date") >= day_of(days[0]))
+            staged = scratch_table(stg_customers(recent, within=["extract_date"]).sortWithinPartitions("extract_date"))
+            for day in days:
+                yield day, staged.where(F.col("extract_date") == day_of(day)).drop("extract_date")
+
     def _open_versions(self) -> DataFrame | None:
         return self.table.read([_OPEN]) if self.table.exists() else None
 
@@ -67,13 +78,6 @@ class ContentSnapshot(_StoredHistory):
         self.table.replace(versions, [_OPEN], batch)
 
 
-def staged_dumps(dumps: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each dump with its day, staged on its own, in date order."""
-    staged = stg_customers(dumps, within=["extract_date"])
-    for day in distinct_days(dumps, "extract_date"):
-        yield day, staged.where(F.col("extract_date") == day_of(day)).drop("extract_date")
-
-
 def rebuild_history(earlier_dumps: DataFrame, current_dump: DataFrame) -> DataFrame:
     """The history that a run on each earlier dump and then on the current one leaves, in one pass."""
     dumps = earlier_dumps.unionByName(current_dump.withColumn("extract_date", day_of(date.max)))

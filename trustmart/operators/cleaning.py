@@ -78,6 +78,14 @@ def parse_money(df: DataFrame, column: str, strict: bool = False) -> DataFrame:
     return cast_columns(df, {column: "money"}, strict)
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, behind a step that a later filter cannot pass.
+
+    Spark would otherwise copy the parsing expressions into the filter, and parse every kept row twice.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def filter_valid_rows(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Keep the rows for which every rule is true. A rule that gives null rejects the row."""
     return df.where(reduce(and_, rules.values(), F.lit(True)))

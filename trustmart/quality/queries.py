@@ -36,7 +36,7 @@ def quality_report(
     spark: SparkSession, data_dir: str, today: date = REPORT_DATE, extra_tests: Sequence[data_tests.DataTest] = ()
 ) -> DataFrame:
     """Run every data test on the staged, enriched and mart relations."""
-    shop = Shop.from_folder(spark, data_dir, today).keep(*STAGED).keep("int_order_lines", *MARTS)
+    shop = Shop.from_folder(spark, data_dir, today).keep(*STAGED).keep(*MARTS)
     return data_tests.quality_report(shop, [*data_tests.standard_tests(today), *extra_tests])
 
 

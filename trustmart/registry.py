@@ -6,13 +6,14 @@ Each takes a session and a folder of input tables, and returns a DataFrame.
 import inspect
 from collections.abc import Callable
 from importlib import import_module
-from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 Query = Callable[..., DataFrame]
 
+PACKAGES = ("models", "sources", "history", "quality", "incremental", "analytics", "ml", "steps")
+
 
 def public_functions(module: ModuleType) -> dict[str, Query]:
     """The functions that a module defines itself and does not mark as private."""
@@ -24,6 +25,6 @@ def public_functions(module: ModuleType) -> dict[str, Query]:
 
 
 def named_queries() -> dict[str, Query]:
-    packages = sorted(path.parent.name for path in Path(__file__).parent.glob("*/queries.py"))
-    modules = [import_module(f"trustmart.{package}.queries") for package in packages]
+    """Every named query, by name."""
+    modules = [import_module(f"trustmart.{package}.queries") for package in PACKAGES]
     return {name: query for module in modules for name, query in public_functions(module).items()}

@@ -68,7 +68,8 @@ def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order events that are valid on their own, copies included."""
-    return as_doubles(cleaning.filter_valid_rows(_events(spark, data_dir), staging.order_rules()))
+    events = cleaning.computed_once(_events(spark, data_dir))
+    return as_doubles(cleaning.filter_valid_rows(events, staging.order_rules()))
 
 
 def dedupe_latest_event(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,8 @@ def _count_in(verdicts: Table, new_sales: DataFrame, batch: str) -> None:
     # Computed even for a batch that the table already has: that is what advances the stream's state.
     counts = materialize(new_sales.groupBy("date_day").agg(F.count("*").alias("order_lines")))
     if verdicts.exists():
+        if counts.isEmpty():
+            return
         counts = verdicts.read().where("order_lines > 0").select(*counts.columns).unionByName(counts)
     daily = counts.groupBy("date_day").agg(F.sum("order_lines").alias("order_lines"))
     verdicts.replace(volume_verdicts(daily), batch=batch)

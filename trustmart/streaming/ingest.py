@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trustmart.functions.money import as_doubles
 from trustmart.models.staging import clean_orders, order_rules
-from trustmart.operators.cleaning import first_broken_rule
+from trustmart.operators.cleaning import computed_once, filter_valid_rows, first_broken_rule
 from trustmart.sources.warehouse import Warehouse
 from trustmart.streaming.landing import Landing
 
@@ -19,12 +19,11 @@ _TABLE = "order_events"
 def ingest_orders(landing: Landing, warehouse: Warehouse) -> list[StreamingQuery]:
     """Append valid events, cleaned, to the staging layer and the others, unchanged, to the quarantine."""
     raw = landing.read(warehouse.spark, "raw_orders")
-    judged = clean_orders(raw.withColumn("delivered", F.struct(*raw.columns))).withColumn(
-        "reason", first_broken_rule(order_rules())
-    )
+    events = clean_orders(raw.withColumn("delivered", F.struct(*raw.columns)))
+    reason = first_broken_rule(order_rules()).alias("reason")
     routes = {
-        "staging": as_doubles(judged.where(F.isnull("reason")).select(*raw.columns)),
-        "quarantine": judged.where(F.isnotnull("reason")).select("delivered.*", "reason"),
+        "staging": as_doubles(filter_valid_rows(computed_once(events.drop("delivered")), order_rules())),
+        "quarantine": events.select("delivered.*", reason).where(F.isnotnull("reason")),
     }
     return [
         landing.writer(rows, warehouse, f"{layer}_{_TABLE}").format("parquet").start(warehouse.path(layer, _TABLE))
