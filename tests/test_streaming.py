@@ -1,7 +1,8 @@
 """Streaming jobs on small hand-made deliveries, including a stop in the middle of a batch."""
 
+import os
 import uuid
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -94,6 +95,24 @@ def test_volume_alerts_count_timely_lines_once_even_if_a_batch_is_replayed(wareh
     ]
 
 
+def test_a_running_stream_picks_up_later_files_however_old_they_are(warehouse, landing, land, tmp_path):
+    daily = DailyRevenue(warehouse)
+    land([order("L1")])
+    stream = upserts.follow_orders(Landing(landing.folder, every="1 second"), warehouse, [daily])
+    try:
+        stream.processAllAvailable()
+        held_back = tmp_path / "held_back"
+        frame(warehouse.spark, "raw_orders", [order("L2")]).write.parquet(str(held_back))
+        last_month = (datetime.now() - timedelta(30)).timestamp()
+        for file in held_back.iterdir():
+            os.utime(file, (last_month, last_month))
+        held_back.rename(f"{landing.folder}/held_back")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows(daily.read(), "orders", "order_lines") == [(1, 2)]
+
+
 def test_batches_run_with_adaptive_execution(spark, warehouse, landing, land):
     settings = []
     land([order()])

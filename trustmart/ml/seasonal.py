@@ -16,6 +16,9 @@ from trustmart.session import materialize
 
 _HALF_YEAR = 182
 
+# Older days are not learned from, so one mistyped year cannot stretch a series over centuries.
+_MEMORY = timedelta(2 * SAME_WEEKDAY_LAST_YEAR)
+
 # The standard deviation of a normal variable per unit of its median absolute deviation.
 _DEVIATIONS_PER_MAD = 1.4826
 # The square root of a Poisson count has this standard deviation, whatever its mean.
@@ -46,7 +49,7 @@ def volume_bounds(daily: DataFrame, first_day: date, last_day: date, deviations:
     The level is that of the last two weeks, moved on by its trend since the month before last. The bounds
     are set on the square-root scale, where the noise of a count does not depend on its size.
     """
-    known = daily.where(F.col("date_day") <= day_of(last_day))
+    known = daily.where(F.col("date_day").between(day_of(first_day - _MEMORY), day_of(last_day)))
     series = fill_days(known, "date_day", covering=(first_day, last_day)).fillna({"order_lines": 0})
     earlier_same_weekdays = day_range("date_day", -_HALF_YEAR, -1, within=[F.weekday("date_day")])
 
@@ -79,7 +82,8 @@ def _shop_curve(history: DataFrame, cutoff: date, last_day: date) -> DataFrame:
 
     The projection lets the level of the last four weeks move as it did a year earlier, if that is known.
     """
-    totals = history.groupBy("date_day").agg(F.sum("revenue").cast("double").alias("revenue"))
+    remembered = history.where(F.col("date_day") > day_of(cutoff - _MEMORY))
+    totals = remembered.groupBy("date_day").agg(F.sum("revenue").cast("double").alias("revenue"))
     is_past = F.col("date_day") <= day_of(cutoff)
     series = fill_days(totals, "date_day", covering=(cutoff, last_day)).withColumn(
         "revenue", F.when(is_past, F.coalesce("revenue", F.lit(0.0)))
