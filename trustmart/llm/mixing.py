@@ -114,7 +114,13 @@ def _last_draws(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     return summed.where(fills_budget).select("path", F.col("draw").alias("last_draw"))
 
 
-def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, id_column: str = "doc_id") -> DataFrame:
+def mix(
+    docs: DataFrame,
+    recipe: Recipe,
+    tokens: Column | None = None,
+    id_column: str = "doc_id",
+    epoch_column: str = "epoch",
+) -> DataFrame:
     """Each drawn document once per ``epoch``, counted from 0. ``tokens`` defaults to the words of ``text``.
 
     Only ids and token counts are sorted. The documents themselves just look up their leaf's cut-off.
@@ -138,6 +144,6 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, id_column
     return (
         lookup(placed, cutoffs, ["path"], "inner")
         .select("document", F.explode(F.when(epochs > 0, F.sequence(F.lit(0), epochs - 1))).alias("epoch"))
-        .select(F.col("document").withField("epoch", F.col("epoch")).alias("drawn"))
+        .select(F.col("document").withField(epoch_column, F.col("epoch")).alias("drawn"))
         .select("drawn.*")
     )

@@ -4,9 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustmart.llm import bpe
+from trustmart.llm.embedding_dedup import near_vectors
 from trustmart.llm.exact_dedup import exact_copies
+from trustmart.llm.html_extraction import extract_main_text, learn_labeller
 from trustmart.llm.language_id import identify_languages, learn_profiles
+from trustmart.llm.language_model import train_and_score
 from trustmart.llm.mixing import mix, word_count
+from trustmart.llm.near_dedup import near_copies
+from trustmart.llm.paragraph_dedup import remove_copied_paragraphs
+from trustmart.llm.pii import replace_with_surrogates
 from trustmart.llm.recipes import domain_by_length, standard_recipe
 
 
@@ -46,3 +52,38 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None =
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster documents that are near copies of each other, and keep the one with the smallest id."""
+    return near_copies(_table(spark, data_dir, "documents"))
+
+
+def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the paragraphs and long passages that an earlier one already has."""
+    return remove_copied_paragraphs(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the vectors of each label whose cosine is at least 0.93, and keep one of each component."""
+    return near_vectors(_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of six sevenths of them, next to a unigram baseline."""
+    held_out = _in_fold(2, 7)
+    model, scores = train_and_score(_table(spark, data_dir, "documents"), ~held_out)
+    train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without the menus, adverts and other clutter around it."""
+    pages = _table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, learn_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str, key: str = "rehearsal") -> DataFrame:
+    """Replace the personal data in every document with surrogates. Pass a secret ``key`` for data that is shared."""
+    return replace_with_surrogates(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
