@@ -164,7 +164,7 @@ def _link_tile(likeness: Likeness, left: pa.Table, right: pa.Table) -> pa.Table:
     members = both.take(pc.index_in(both["item"].unique(), both["item"])).combine_chunks()
     rows, columns = (pc.index_in(side["item"], members["item"]).to_numpy() for side in (left, right))
     shingles = likeness.shingles(members["text"])
-    group = np.array(pc.index_in(members["group"], members["group"]))
+    group = pc.index_in(members["group"], members["group"]).to_numpy().copy()
     links = []
     for row, may_match in zip(rows, _upper_bounds(shingles, rows, columns) >= likeness.threshold, strict=True):
         for column in columns[may_match & (group[columns] != group[row])]:
