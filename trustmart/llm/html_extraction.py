@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 
 from trustmart.llm import lstm
 from trustmart.llm.arrays import offsets_of, owners, ranges
-from trustmart.llm.html_blocks import BLOCK_TAGS, CLUTTER_MARKS, MARK_WORDS, MARKS, PATH_BITS, Block, leaf_blocks
+from trustmart.llm.html_blocks import (
+    BLOCK_TAGS,
+    CLUTTER_MARKS,
+    CONTENT_MARKS,
+    MARK_WORDS,
+    MARKS,
+    PATH_BITS,
+    Block,
+    leaf_blocks,
+)
 from trustmart.llm.html_layouts import compose_page
 from trustmart.llm.shingles import word_windows
 from trustmart.llm.tasks import chunked_function, ship_library
@@ -33,6 +42,8 @@ STATE_WIDTH = 24
 _NESTING_STEPS = 4
 _WORDS_AT = PATH_BITS + len(BLOCK_TAGS)
 _FEATURES = _WORDS_AT + WORD_BUCKETS + 2 * _NESTING_STEPS + 3
+_MARK_KINDS = (CONTENT_MARKS, CLUTTER_MARKS)
+_SUMMARY_WEIGHT = 4
 _FILLER = ["Some words stand in for text where no page has any to learn from."]
 
 
@@ -55,6 +66,12 @@ def _vectors(blocks: Sequence[Block]) -> np.ndarray:
     return np.hstack(parts, dtype=np.float32)
 
 
+def _with_summary(vectors: np.ndarray) -> np.ndarray:
+    """Add whether any mark of content and any of clutter is on the path, so that rare marks learn from common ones."""
+    kinds = [[place for place, mark in enumerate(MARKS.values()) if mark & bits] for bits in _MARK_KINDS]
+    return np.column_stack([vectors, *[_SUMMARY_WEIGHT * vectors[:, places].max(axis=1) for places in kinds]])
+
+
 def marked_as_main(blocks: Sequence[Block]) -> list[bool] | None:
     """Which blocks the page's own markup calls the main text, or none if it does not say."""
     for mark in (MARKS["article"], MARKS["content"]):
@@ -97,7 +114,7 @@ def _batches(lessons: Sequence[bytes], seed: int, size: int = 48) -> Iterator[ls
         vectors, quarter, half = rows[:, :-1], bounds[size // 4], bounds[size // 2]
         vectors[:quarter] = _without_marks(vectors[:quarter], list(MARKS))
         vectors[quarter:half] = _without_marks(vectors[quarter:half], ["article", "content"])
-        yield vectors, bounds, rows[:, -1]
+        yield _with_summary(vectors), bounds, rows[:, -1]
 
 
 def learn_labeller(
@@ -122,12 +139,12 @@ def learn_labeller(
     taught = sample.select(F.explode(chunked_function(lessons_of, "array<binary>")(F.col("html"))))
     lessons = sorted(taught.toArrow()[0].to_pylist())
     lessons += _lessons(None, max(0, sample_pages - len(lessons)), blocks_per_page)
-    return lstm.fit(lstm.initial_weights(_FEATURES, STATE_WIDTH, seed), _batches(lessons, seed), steps)
+    return lstm.fit(lstm.initial_weights(_FEATURES + len(_MARK_KINDS), STATE_WIDTH, seed), _batches(lessons, seed), steps)
 
 
 def main_texts(labeller: lstm.Weights, htmls: pa.Array) -> pa.Array:
     pages = [leaf_blocks(html) for html in htmls.to_pylist()]
-    vectors = _vectors([block for page in pages for block in page])
+    vectors = _with_summary(_vectors([block for page in pages for block in page]))
     is_main = iter(lstm.logits(labeller, vectors, offsets_of([len(page) for page in pages])) > 0)
     return pa.array(["\n".join([block.text for block in page if next(is_main)]) for page in pages], pa.string())
 

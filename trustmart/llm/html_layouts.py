@@ -12,7 +12,8 @@ PARTS = {
         "<article>{story}</article>{after*}",
         "<main><article>{story}</article>{after*}</main>",
         "<div class='row'>{side}<div class='col'><article>{story}{after}</article></div></div>",
-        "<main>{story}</main>{after*}",
+        "<article>{story}{after}{after}</article>",
+        "<main>{story}{after}</main>{after}",
         "<div id='content'><div class='post'>{story}</div>{after*}</div>",
         "<table><tr><td>{menu}</td><td class='content'>{story}</td></tr></table>",
     ],
@@ -21,18 +22,19 @@ PARTS = {
         "{paragraph}",
         "{paragraph*}",
         "{paragraph*}{advert}{paragraph}",
-        "<h2>{title}</h2>{paragraph*}",
-        "<section><h3>{title}</h3>{paragraph*}</section>",
+        "{heading}{paragraph*}",
+        "<section>{heading}{paragraph*}</section>",
         "<div class='{word}'>{text}</div>",
         "{paragraph}{insert}",
     ],
     "paragraph": ["<p>{text}</p>", "<p>{text}</p>", "<p>{text} {link} {title}</p>", "<p class='{word}'>{title}</p>"],
+    "heading": [f"<h{level}>{{{length}}}</h{level}>" for level in (2, 2, 3, 3, 4, 5) for length in ("title", "word")],
     "insert": [
         "<ul>{point*}</ul>",
         "<ol>{point*}</ol>",
         "<blockquote>{text}</blockquote>",
         "<blockquote>{paragraph}</blockquote>",
-        "<h4>{title}</h4><pre>{text}</pre>",
+        "<pre>{text}</pre>",
         "<figure><img><figcaption>{title}</figcaption></figure>",
         "<table><tr><th>{word}<th>{word}<tr><td>{title}<td>{word}</table>",
         "<dl><dt>{word}<dd>{title}</dl>",
@@ -45,9 +47,9 @@ PARTS = {
     "item": ["<li>{link}</li>"],
     "link": ["<a>{word}</a> ", "<a>{word}</a> ", "<a>{title}</a> "],
     "side": [
-        "<aside><h3>{word}</h3><ul>{item*}</ul></aside>",
-        "<aside>{paragraph*}</aside>",
-        "<div class='sidebar'><h4>Related</h4><article><h3>{link}</h3>{paragraph}</article></div>",
+        "<aside>{heading}<ul>{item*}</ul></aside>",
+        "<aside>{passage}</aside>",
+        "<div class='sidebar'>{heading}<article><h3>{link}</h3>{paragraph}</article></div>",
         "<div class='share'>Share this: {link*}</div>",
     ],
     "advert": ["<div class='ad'>{title}</div>", "<div class='ad'>{text}</div>", "<p class='promo'>Sponsored {link}</p>"],
@@ -57,7 +59,12 @@ PARTS = {
         "<p hidden>{text}</p>",
     ],
     "form": ["<form><p>Subscribe to our newsletter</p><button>Sign up</button></form>", "<form>{title}<input></form>"],
-    "comments": ["<section id='comments'><h3>Comments</h3>{comment*}</section>", "<div>{comment*}</div>"],
+    "comments": [
+        "<section id='comments'>{heading}{comment*}</section>",
+        "<div id='comments'><h2>Comments</h2>{comment*}</div>",
+        "<ol class='replies'>{point*}</ol>",
+        "<div>{comment*}</div>",
+    ],
     "comment": [
         "<div class='comment'><div>{link} wrote:</div>{paragraph}<div><a>Reply</a></div></div>",
         "<article class='comment'>{paragraph}<footer>{word}</footer></article>",
