@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from trustmart.functions import parsing
 from trustmart.functions.csv_fields import split_fields
-from trustmart.functions.money import PRICE, RATE, average_amount, line_amount
+from trustmart.functions.money import RATE, average_amount, line_amount
 from trustmart.functions.text import email_key, nonblank
 from trustmart.session import small_frame
 
-EXACT = Context(prec=80, rounding=ROUND_HALF_UP)
+EXACT = Context(prec=120, rounding=ROUND_HALF_UP)
 CENT = Decimal("0.01")
 
 
@@ -43,14 +43,14 @@ def feed_time(text):
         ),
         (
             parsing.read_decimal,
-            {
-                "1.005": Decimal("1.005"),
-                " -.5": Decimal("-0.5"),
-                "5.": 5,
-                "1234567890123456.5": Decimal("1234567890123456.5"),
-            },
+            {"1.005": 1.005, " -.5": -0.5, "5.": 5, "1234567890123456.5": 1234567890123456.5, "1" + "0" * 40: 1e40},
             ["1e3", "NaN", "Infinity", "12,50", "$4", ".", "1d"],
         ),
+        (
+            parsing.decimal_digits,
+            {"+010.500": "10.5", " -0.25": "-.25", "100": "100", "-0.00": "0", "1." + "3" * 50: "1." + "3" * 50},
+            ["1e3", "-", ".", "0.0.0", "1-"],
+        ),
         (parsing.read_money, {"$1,234,567.50": Decimal("1234567.5"), "$ 5": 5}, ["$", "5 USD"]),
         (
             parsing.read_date,
@@ -82,9 +82,19 @@ def test_line_amounts_are_rounded_once(spark):
     draw = random.Random(1)
     cases = [(1, "1.005", "1"), (1, "-1.005", "1"), (1, "0.01", "0.499999"), (2**31 - 1, "9999999999999.99", "1.27")]
     cases += [(draw.randint(1, 99), f"{draw.uniform(0, 999):.3f}", f"{draw.uniform(0, 2):.6f}") for _ in range(2000)]
-    df = small_frame(spark, [(q, Decimal(p), Decimal(r)) for q, p, r in cases], f"q int, price {PRICE}, rate {RATE}")
-    for quantity, price, rate, amount in df.select("*", line_amount(df.q, df.price * df.rate)).collect():
-        assert amount == EXACT.quantize(EXACT.multiply(quantity, EXACT.multiply(price, rate)), CENT)
+    cases += [(1, "0.0049999999996", "1"), (3, "0.001" + "6" * 60, "1"), (3, "-0.001" + "6" * 60 + "7", "1")]
+    cases += [(7, "12345678901234567", "-1.08"), (1, "9" * 26 + ".994", "1")]
+    cases += [(draw.randint(1, 99), f"{draw.uniform(0, 999):.30f}", f"{draw.uniform(0, 2):.6f}") for _ in range(2000)]
+    df = small_frame(spark, [(q, p, Decimal(r)) for q, p, r in cases], f"q int, price string, rate {RATE}")
+    amounts = df.select("*", line_amount(df.q, parsing.decimal_digits(df.price), df.rate))
+    for quantity, price, rate, amount in amounts.collect():
+        assert amount == EXACT.quantize(EXACT.multiply(quantity, EXACT.multiply(Decimal(price), rate)), CENT)
+
+
+@pytest.mark.parametrize("digits", [27, 31, 36, 400])
+def test_an_amount_that_cannot_be_held_is_an_error(spark, digits):
+    with pytest.raises(Exception, match="too large to hold"):
+        applied(spark, lambda price: line_amount(F.lit(1), price), ["9" * digits])
 
 
 def test_averages_just_under_a_half_cent_round_down(spark):

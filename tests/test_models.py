@@ -69,6 +69,19 @@ def test_marts_are_the_same_from_the_published_fact(shop):
     )
 
 
+def test_prices_of_any_length_keep_their_sign_and_are_rounded_once(spark):
+    prices = {"huge": "12345678901234567", "below zero": "-0.0000000001", "tiny": "0.0049999999996", "zero": "-0.0"}
+    events = [order(line, price=price) for line, price in prices.items()]
+    events += [order("tie", price="1.0", status="pending"), order("tie", price="1.000", status="cancelled")]
+    lines = as_doubles(shop_of(spark, {"raw_orders": events}).priced_lines)
+    assert rows(lines, "order_line_id", "unit_price", "unit_price_usd", "line_revenue_usd", "status") == [
+        ("huge", *[12345678901234567.0] * 3, "completed"),
+        ("tie", 1, 1, 1, "cancelled"),
+        ("tiny", 0.0049999999996, 0.0049999999996, 0, "completed"),
+        ("zero", 0, 0, 0, "completed"),
+    ]
+
+
 def test_ties_go_to_the_least_cleaned_values_in_any_row_order(spark):
     events = [
         order(quantity="10"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustmart.functions.dates import month_of
-from trustmart.functions.money import ratio, sum_or_zero
+from trustmart.functions.money import ratio, sum_of_products, sum_or_zero
 from trustmart.history.changes import list_prices
 from trustmart.models.lines import recognized_lines, with_product
 from trustmart.models.marts import total_revenue
@@ -94,7 +94,7 @@ def price_realization(lines: DataFrame, products: DataFrame, syncs: DataFrame) -
             F.count(list_price).alias("listed_lines"),
             F.count_if(F.col("unit_price_usd") < list_price).alias("discounted_lines"),
             sum_or_zero(F.when(list_price.isNotNull(), F.col("line_revenue_usd"))).alias("paid_usd"),
-            sum_or_zero(F.col("quantity") * list_price).alias("list_usd"),
+            sum_of_products(F.col("quantity"), list_price).alias("list_usd"),
         )
         .withColumn("realization", ratio("paid_usd", "list_usd"))
     )

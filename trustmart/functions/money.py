@@ -2,6 +2,9 @@
 
 Amounts are decimals inside the library, so that totals do not depend on the order in which tasks
 add them up. They become doubles only in what is published; see :func:`as_doubles`.
+
+A price may have more digits than any decimal type holds. It is a double with an exact companion column
+of its digits as text, from which amounts are worked out.
 """
 
 from collections.abc import Mapping
@@ -13,25 +16,77 @@ from pyspark.sql.types import DecimalType
 
 from trustmart.functions.choice import first_match
 
-# A price times a rate has 38 digits, the most that Spark multiplies without rounding.
-PRICE = "decimal(25,9)"
 RATE = "decimal(12,6)"
 MONEY = "decimal(28,2)"
 
+# A quantity times a rate times such a price has 38 digits, the most that Spark multiplies without rounding.
+_SHORT_PRICE = "decimal(14,6)"
+_SHORT_PRICE_DECIMALS = 6
+_WHOLE_NUMBER = "decimal(36,0)"
+_EXACT = "exact_"
+
+
+def exact(column: str) -> str:
+    """The name of a column's exact companion, which is stored but never published."""
+    return _EXACT + column
+
 
 def static_rate(currency: Column, rates: Mapping[str, Decimal | float]) -> Column:
     """The rate of the currency, or null if ``rates`` has none."""
     return first_match((currency == code, Decimal(str(rate))) for code, rate in rates.items()).cast(RATE)
 
 
-def line_amount(quantity: Column, unit_price: Column) -> Column:
-    """Quantity times price, rounded once to cents with halves away from zero.
+def _fraction(digits: Column) -> Column:
+    return F.substring_index(F.concat(digits, F.when(digits.contains("."), "").otherwise(".")), ".", -1)
+
+
+def _if_short(digits: Column) -> Column:
+    """The price as a decimal, or null if that would lose any of it."""
+    return F.when(F.length(_fraction(digits)) <= _SHORT_PRICE_DECIMALS, digits).try_cast(_SHORT_PRICE)
+
+
+def _without_last_digits(number: Column, count: int) -> Column:
+    return F.try_divide(number - number % 10**count, F.lit(10**count)).try_cast(_WHOLE_NUMBER)
 
-    The price is narrowed to 27 digits so that the product is exact. Only a price of a trillion or
-    more has to give up decimals for that.
+
+def _long_product(factor: Column, digits: Column) -> Column:
+    """The product by long multiplication, rounded to cents, or null if it is too large.
+
+    The fraction is multiplied digit by digit from its end. Only the carry is kept, since whatever
+    lies below a millionth cannot move the result across a half cent.
     """
-    amounts = [F.round(quantity * unit_price.try_cast(f"decimal(27,{scale})"), 2) for scale in (15, 9)]
-    return F.coalesce(*amounts).try_cast(MONEY)
+    millionths, unsigned = F.abs(factor * 1_000_000).cast("decimal(22,0)"), F.ltrim(digits, F.lit("-"))
+    whole = F.concat(F.lit("0"), F.substring_index(unsigned, ".", 1)).try_cast(_WHOLE_NUMBER)
+    of_fraction = F.aggregate(
+        F.regexp_extract_all(F.reverse(_fraction(digits)), F.lit("."), 0),
+        F.lit(0).cast(_WHOLE_NUMBER),
+        lambda carry, digit: _without_last_digits(millionths * digit.cast("int") + carry, 1),
+    )
+    cents = _without_last_digits(F.try_multiply(millionths, whole).try_cast(_WHOLE_NUMBER) + of_fraction + 5000, 4)
+    signed = F.when(digits.startswith("-") == (factor < 0), cents).otherwise(-cents)
+    return F.try_divide(signed, F.lit(100)).try_cast(MONEY)
+
+
+def line_amount(quantity: Column, digits: Column, rate: Column | int = 1) -> Column:
+    """Quantity times the price with these digits times the rate, rounded once to cents with halves away from zero.
+
+    An amount that no total could hold, of more than 26 whole digits, is an error.
+    """
+    factor = quantity * F.lit(rate).cast(RATE)
+    too_large = F.raise_error(F.format_string("The amount of a line with the price %s is too large to hold.", digits))
+    amount = F.coalesce(F.round(factor * _if_short(digits), 2).cast(MONEY), _long_product(factor, digits), too_large)
+    return F.when(factor.isNotNull() & digits.isNotNull(), amount)
+
+
+def converted_price(digits: Column, rate: Column) -> Column:
+    """The price with these digits times the rate, unrounded but for being a double."""
+    return F.coalesce((_if_short(digits) * rate).cast("double"), digits.cast("double") * rate)
+
+
+def sum_of_products(quantity: Column, price: Column) -> Column:
+    """The sum of quantity times a price that is a double, or 0. What a decimal can hold of each is added exactly."""
+    held = F.coalesce(price.try_cast("decimal(25,9)"), F.lit(0))
+    return sum_or_zero(quantity * held).cast("double") + sum_or_zero(quantity * (price - held))
 
 
 def average_amount(total: Column, count: Column) -> Column:
@@ -55,7 +110,9 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(*[term.cast("double") for term in terms])
 
 
-def as_doubles(df: DataFrame) -> DataFrame:
-    """Turn every decimal column into a double, the type that published relations use."""
-    decimals = [field.name for field in df.schema if isinstance(field.dataType, DecimalType)]
-    return df.withColumns({name: F.col(name).cast("double") for name in decimals})
+def as_doubles(df: DataFrame, keep_exact: bool = False) -> DataFrame:
+    """Turn every decimal column into a double, the type that published relations use, and drop exact companions."""
+    companions = [name for name in df.columns if name.startswith(_EXACT)]
+    decimals = [f.name for f in df.schema if isinstance(f.dataType, DecimalType) and f.name not in companions]
+    doubles = df.withColumns({name: F.col(name).cast("double") for name in decimals})
+    return doubles if keep_exact or not companions else doubles.drop(*companions)

@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trustmart.functions.choice import first_match
-from trustmart.functions.money import PRICE
 
 _YEAR = "(?!0000)[0-9]{4}"
 _PART = "[0-9]{1,2}"
+_PLAIN_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
 
 def has_shape(text: Column, pattern: str) -> Column:
@@ -51,13 +51,31 @@ def read_int(text: Column | str) -> Column:
 
 
 def read_decimal(text: Column | str) -> Column:
-    """A plain decimal without exponent or grouping, as an exact number."""
-    return _read(text, r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)", PRICE)
+    """A plain decimal of any length, without exponent or grouping, as the nearest double. Zero has no sign."""
+    return _read(text, _PLAIN_DECIMAL, "double") + 0.0
+
+
+def decimal_digits(text: Column | str) -> Column:
+    """A plain decimal exactly, as the one shortest text of its value, such as ``12.5``, ``-.25`` or ``0``."""
+    given = _read(text, _PLAIN_DECIMAL, "string")
+    pointed = F.concat(given, F.when(F.contains(text, F.lit(".")), "").otherwise("."))
+    unsigned = F.rtrim(F.trim(pointed, F.lit("+-0")), F.lit("."))
+    is_zero = F.trim(text, F.lit(" +-0.")) == ""
+    return F.concat(F.when(is_zero, "0").when(F.contains(text, F.lit("-")), "-").otherwise(""), unsigned)
+
+
+def _without_money_signs(text: Column | str) -> Column:
+    return F.translate(text, "$,", "")
 
 
 def read_money(text: Column | str) -> Column:
     """A plain decimal that may hold dollar signs and thousands separators, such as ``$1,234.50``."""
-    return read_decimal(F.translate(text, "$,", ""))
+    return read_decimal(_without_money_signs(text))
+
+
+def money_digits(text: Column | str) -> Column:
+    """Like :func:`decimal_digits`, for what :func:`read_money` reads."""
+    return decimal_digits(_without_money_signs(text))
 
 
 def read_date(text: Column | str) -> Column:
@@ -85,3 +103,4 @@ READERS = {
     "date": read_date,
     "timestamp": read_timestamp,
 }
+EXACT_READERS = {"decimal": decimal_digits, "money": money_digits}

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from trustmart.functions.dates import day_of
 from trustmart.functions.money import line_amount
-from trustmart.operators.currency import convert_currency_daily, daily_rates
+from trustmart.models.staging import EXACT_PRICE
+from trustmart.operators.currency import EXACT_RATE, convert_currency_daily, daily_rates
 from trustmart.operators.joins import enrich_with_dimension
 
 FACT_COLUMNS = (
@@ -30,7 +31,7 @@ FACT_COLUMNS = (
 
 def line_revenue(orders: DataFrame) -> DataFrame:
     """Add ``order_date`` and ``line_revenue_usd``, from the price paid and never from the catalog's."""
-    revenue = line_amount(F.col("quantity"), F.col("unit_price_usd"))
+    revenue = line_amount(F.col("quantity"), F.col(EXACT_PRICE), F.col(EXACT_RATE))
     return orders.withColumns({"order_date": day_of("created_at"), "line_revenue_usd": revenue})
 
 

@@ -10,15 +10,18 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trustmart.functions.money import exact
 from trustmart.functions.parsing import FEED_LAYOUTS, TimeLayout
 from trustmart.operators import cleaning
-from trustmart.operators.currency import convert_currency
+from trustmart.operators.currency import EXACT_RATE, convert_currency
 from trustmart.operators.dedupe import dedupe_accounts, dedupe_catalog, dedupe_latest_event
 from trustmart.policy import UNCATEGORIZED, UNKNOWN_COUNTRY, USD_RATES
 from trustmart.sources.inputs import CUSTOMER_DATES, CUSTOMER_FIELDS, ORDER_NUMBERS, PRODUCT_FIELDS, PRODUCT_PRICES
 
+EXACT_PRICE = exact("unit_price")
+
 # What decides, in turn, between copies of a line with one time and between catalog rows with one price.
-ORDER_TIES = ("order_id", "customer_id", "product_id", "quantity", "unit_price", "currency", "status")
+ORDER_TIES = ("order_id", "customer_id", "product_id", "quantity", "unit_price", EXACT_PRICE, "currency", "status")
 PRODUCT_TIES = ("sku", "product_name", "category")
 
 STAGED_ORDER_COLUMNS = (
@@ -32,6 +35,8 @@ STAGED_ORDER_COLUMNS = (
     "currency",
     "status",
     "created_at",
+    EXACT_PRICE,
+    EXACT_RATE,
 )
 
 
@@ -110,7 +115,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
         .transform(cleaning.normalize_text, {"product_name": "keep"})
         .transform(cleaning.fill_missing_labels, {"category": UNCATEGORIZED})
         .transform(cleaning.parse_money, "unit_price_raw")
-        .withColumnRenamed("unit_price_raw", "unit_price_usd")
+        .withColumnsRenamed({"unit_price_raw": "unit_price_usd", exact("unit_price_raw"): exact("unit_price_usd")})
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustmart.functions.choice import first_match, is_true
-from trustmart.functions.parsing import FEED_LAYOUTS, READERS, TimeLayout, read_timestamp
+from trustmart.functions.money import exact
+from trustmart.functions.parsing import EXACT_READERS, FEED_LAYOUTS, READERS, TimeLayout, read_timestamp
 from trustmart.functions.text import email_key, nonblank
 
 _CASES = {"upper": F.upper, "lower": F.lower, "keep": lambda text: text}
@@ -61,11 +62,13 @@ def require_readable(df: DataFrame, types: Mapping[str, str]) -> None:
 def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
     """Read text columns as ``int``, ``decimal``, ``money``, ``date`` or ``timestamp``.
 
-    Blank text becomes null. So does unreadable text, unless ``strict`` makes it an error.
+    Blank text becomes null. So does unreadable text, unless ``strict`` makes it an error. Decimals
+    and money become doubles, each with an exact companion.
     """
     if strict:
         require_readable(df, types)
-    return df.withColumns({name: READERS[type_name](name) for name, type_name in types.items()})
+    companions = {exact(name): EXACT_READERS[kind](name) for name, kind in types.items() if kind in EXACT_READERS}
+    return df.withColumns({name: READERS[kind](name) for name, kind in types.items()} | companions)
 
 
 def parse_timestamps(df: DataFrame, column: str, layouts: Sequence[TimeLayout] = FEED_LAYOUTS) -> DataFrame:
@@ -74,7 +77,7 @@ def parse_timestamps(df: DataFrame, column: str, layouts: Sequence[TimeLayout] =
 
 
 def parse_money(df: DataFrame, column: str, strict: bool = False) -> DataFrame:
-    """Read price text such as ``$1,234.50`` as an exact number."""
+    """Read price text such as ``$1,234.50`` as a number with an exact companion."""
     return cast_columns(df, {column: "money"}, strict)
 
 

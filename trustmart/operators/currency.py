@@ -1,23 +1,30 @@
-"""Convert amounts to USD. A row without a rate stays, with a null amount."""
+"""Convert amounts, as ``cast_columns`` reads them, to USD. A row without a rate stays, with a null amount."""
 
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trustmart.functions.money import PRICE, RATE, static_rate
+from trustmart.functions.money import RATE, converted_price, exact, static_rate
 from trustmart.operators.cleaning import normalize_text
 from trustmart.operators.dedupe import keep_first
 from trustmart.operators.joins import lookup
 from trustmart.policy import USD_RATES
 
+EXACT_RATE = exact("rate")
+
+
+def _at_rate(df: DataFrame, amount: str, rate: Column) -> DataFrame:
+    """Add ``<amount>_usd``, and keep the rate so that revenue can be worked out from the amount's own digits."""
+    return df.withColumns({f"{amount}_usd": converted_price(F.col(exact(amount)), rate), EXACT_RATE: rate})
+
 
 def convert_currency(
     df: DataFrame, amount: str, currency: str, rates: Mapping[str, Decimal | float] = USD_RATES
 ) -> DataFrame:
     """Add ``<amount>_usd`` at static rates, unrounded."""
-    return df.withColumn(f"{amount}_usd", F.col(amount).cast(PRICE) * static_rate(F.col(currency), rates))
+    return _at_rate(df, amount, static_rate(F.col(currency), rates))
 
 
 def daily_rates(fx_rates: DataFrame) -> DataFrame:
@@ -50,5 +57,5 @@ def convert_currency_daily(
     return (
         lookup(dated, by_day, [currency, "_day"])
         .select(*df.columns, "rate_date", rate.alias("usd_rate"))
-        .withColumn(f"{amount}_usd", F.col(amount).cast(PRICE) * F.col("usd_rate"))
+        .transform(_at_rate, amount, F.col("usd_rate"))
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trustmart.functions.dates import day_of, days_between
-from trustmart.functions.money import line_amount, ratio, sum_or_zero
+from trustmart.functions.money import exact, line_amount, ratio, sum_or_zero
 from trustmart.models.lines import at_daily_rates, line_revenue, recognized_lines
-from trustmart.models.staging import stg_orders
+from trustmart.models.staging import EXACT_PRICE, stg_orders
 from trustmart.operators.joins import enrich_with_dimension
 
 
@@ -41,7 +41,7 @@ def rate_gaps(orders: DataFrame, fx_rates: DataFrame) -> DataFrame:
             F.min("order_date").alias("first_sale"),
             F.max("order_date").alias("last_sale"),
             F.count("*").alias("order_lines"),
-            F.sum(line_amount(F.col("quantity"), F.col("unit_price"))).alias("amount_in_currency"),
+            F.sum(line_amount(F.col("quantity"), F.col(EXACT_PRICE))).alias("amount_in_currency"),
             F.sum("line_revenue_usd").alias("usd_at_last_rate"),
         )
     )
@@ -52,9 +52,8 @@ def implausible_prices(lines: DataFrame, products: DataFrame, factor: int) -> Da
 
     Such a line passes staging, but usually has a misplaced decimal point or the wrong currency.
     """
-    listed = enrich_with_dimension(
-        recognized_lines(lines), products, "product_id", {"unit_price_usd": "list_price_usd"}
-    )
+    list_price = {"unit_price_usd": "list_price_usd", exact("unit_price_usd"): "list_digits"}
+    listed = enrich_with_dimension(recognized_lines(lines), products, "product_id", list_price)
     price_ratio = ratio("unit_price_usd", "list_price_usd")
     return listed.where(~price_ratio.between(1 / factor, factor)).select(
         "order_line_id",
@@ -64,7 +63,7 @@ def implausible_prices(lines: DataFrame, products: DataFrame, factor: int) -> Da
         "unit_price_usd",
         "list_price_usd",
         price_ratio.alias("price_ratio"),
-        (F.col("line_revenue_usd") - line_amount(F.col("quantity"), F.col("list_price_usd"))).alias("excess_usd"),
+        (F.col("line_revenue_usd") - line_amount(F.col("quantity"), F.col("list_digits"))).alias("excess_usd"),
     )
 
 

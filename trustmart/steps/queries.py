@@ -10,7 +10,7 @@ from trustmart.operators import cleaning, currency, dedupe, joins
 from trustmart.policy import UNCATEGORIZED
 from trustmart.quality import health
 from trustmart.sources import warehouse
-from trustmart.sources.inputs import ORDER_FIELDS, ORDER_NUMBERS, read_input
+from trustmart.sources.inputs import ORDER_NUMBERS, read_input
 
 
 def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +57,12 @@ def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.clean_orders(read_input(spark, data_dir, "raw_orders")).select(*ORDER_FIELDS)
+    return staging.clean_orders(read_input(spark, data_dir, "raw_orders")).drop("extract_date")
 
 
 def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the price of every order event in USD at the static rates."""
-    prices = _events(spark, data_dir).select("order_line_id", "currency", "unit_price")
+    prices = _events(spark, data_dir).select("order_line_id", "currency", "unit_price", staging.EXACT_PRICE)
     return as_doubles(currency.convert_currency(prices, "unit_price", "currency"))
 
 
