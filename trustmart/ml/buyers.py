@@ -1,7 +1,8 @@
 """Predict what each buyer does in the three months after a cutoff.
 
-Both models learn from the same question asked at four earlier cutoffs, a quarter apart. Their answers
-were all known by the real cutoff, and together they cover every season.
+Both models learn from the same question asked at ``training_cutoffs`` earlier cutoffs, a quarter apart. Their
+answers were all known by the real cutoff, and the default of four covers every season. That number bounds only
+the labelled examples: each of them sums up the buyer's whole past.
 """
 
 import uuid
@@ -34,9 +35,9 @@ def months_after(day: date, months: int) -> date:
     return (pd.Timestamp(day) + pd.Timedelta(days=1) + pd.DateOffset(months=months) - pd.Timedelta(days=1)).date()
 
 
-def buyer_states(lines: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
+def buyer_states(lines: DataFrame, customers: DataFrame, cutoff: date, training_cutoffs: int) -> DataFrame:
     """Each buyer's past and outcome at the cutoff (``is_current``) and at each training cutoff before it."""
-    marks = [months_after(cutoff, HORIZON_MONTHS * step) for step in range(-TRAINING_CUTOFFS, 2)]
+    marks = [months_after(cutoff, HORIZON_MONTHS * step) for step in range(-training_cutoffs, 2)]
     periods = [
         F.struct(day_of(start).alias("as_of"), day_of(end).alias("until")) for start, end in zip(marks, marks[1:])
     ]
@@ -93,21 +94,25 @@ def _predict_share(states: DataFrame, share: Column, fallback: Column, model_dir
     return GeneralizedLinearRegressionModel.load(path).transform(current)
 
 
-def predict_churn(lines: DataFrame, customers: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
+def predict_churn(
+    lines: DataFrame, customers: DataFrame, cutoff: date, model_dir: str, training_cutoffs: int = TRAINING_CUTOFFS
+) -> DataFrame:
     """The probability that each buyer buys nothing in the horizon, next to whether they did not."""
-    states = materialize(buyer_states(lines, customers, cutoff))
+    states = materialize(buyer_states(lines, customers, cutoff, training_cutoffs))
     churned = F.col("later_purchase_days") == 0
     return _predict_share(states, churned, F.lit(0.5), model_dir).select(
         "customer_id", "recency_days", churned.alias("churned"), F.col("prediction").alias("churn_probability")
     )
 
 
-def predict_value(lines: DataFrame, customers: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
+def predict_value(
+    lines: DataFrame, customers: DataFrame, cutoff: date, model_dir: str, training_cutoffs: int = TRAINING_CUTOFFS
+) -> DataFrame:
     """Each buyer's expected revenue in the horizon: predicted purchase days times their spend on such a day.
 
     Predicting a share of the days keeps a reseller's huge revenue out of the fit.
     """
-    states = materialize(buyer_states(lines, customers, cutoff))
+    states = materialize(buyer_states(lines, customers, cutoff, training_cutoffs))
     spent, purchases = F.col("past_revenue_usd").cast("double"), F.col("purchase_days")
     usual_spend = states.where("is_current").agg(F.avg(spent / purchases)).first()[0] or 0.0
     spend = (spent + _PRIOR_PURCHASE_DAYS * usual_spend) / (purchases + _PRIOR_PURCHASE_DAYS)

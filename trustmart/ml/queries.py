@@ -16,19 +16,29 @@ BUYER_CUTOFF = date(2025, 5, 31)
 
 
 def churn_model(
-    spark: SparkSession, data_dir: str, cutoff: date = BUYER_CUTOFF, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = BUYER_CUTOFF,
+    warehouse_dir: str | None = None,
+    training_cutoffs: int = buyers.TRAINING_CUTOFFS,
 ) -> DataFrame:
-    """Predict which buyers will not buy in the three months after the cutoff."""
+    """Predict which buyers will not buy in the quarter after the cutoff, learning from so many quarters before."""
     shop, model_dir = Shop.from_folder(spark, data_dir), Warehouse(spark, warehouse_dir).path("models", "churn")
-    return buyers.predict_churn(shop.priced_lines, shop.stg_customers, cutoff, f"{model_dir}/{cutoff}")
+    return buyers.predict_churn(shop.priced_lines, shop.stg_customers, cutoff, f"{model_dir}/{cutoff}", training_cutoffs)
 
 
 def predicted_customer_value(
-    spark: SparkSession, data_dir: str, cutoff: date = BUYER_CUTOFF, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = BUYER_CUTOFF,
+    warehouse_dir: str | None = None,
+    training_cutoffs: int = buyers.TRAINING_CUTOFFS,
 ) -> DataFrame:
-    """Predict each buyer's revenue in the three months after the cutoff."""
+    """Predict each buyer's revenue in the quarter after the cutoff, learning from so many quarters before."""
     shop, model_dir = Shop.from_folder(spark, data_dir), Warehouse(spark, warehouse_dir).path("models", "value")
-    return as_doubles(buyers.predict_value(shop.priced_lines, shop.stg_customers, cutoff, f"{model_dir}/{cutoff}"))
+    return as_doubles(
+        buyers.predict_value(shop.priced_lines, shop.stg_customers, cutoff, f"{model_dir}/{cutoff}", training_cutoffs)
+    )
 
 
 def customer_segments(

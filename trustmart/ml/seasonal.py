@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from trustmart.functions.dates import SAME_WEEKDAY_LAST_YEAR, day_of
 from trustmart.functions.money import ratio, sum_or_zero
 from trustmart.models.lines import recognized_lines
-from trustmart.operators.series import day_range, fill_days
+from trustmart.operators.series import day_range, distinct_days, fill_days
 from trustmart.session import materialize
 
-_HALF_YEAR = 182
-
-# Older days are not learned from, so one mistyped year cannot stretch a series over centuries.
-_MEMORY = timedelta(2 * SAME_WEEKDAY_LAST_YEAR)
+# All days are learned from. Those without sales count as zero, unless so many follow each other that the shop
+# was not trading, as between a mistyped year and its real start.
+_LONGEST_LULL = 182
 
 # The standard deviation of a normal variable per unit of its median absolute deviation.
 _DEVIATIONS_PER_MAD = 1.4826
@@ -49,9 +48,9 @@ def volume_bounds(daily: DataFrame, first_day: date, last_day: date, deviations:
     The level is that of the last two weeks, moved on by its trend since the month before last. The bounds
     are set on the square-root scale, where the noise of a count does not depend on its size.
     """
-    known = daily.where(F.col("date_day").between(day_of(first_day - _MEMORY), day_of(last_day)))
-    series = fill_days(known, "date_day", covering=(first_day, last_day)).fillna({"order_lines": 0})
-    earlier_same_weekdays = day_range("date_day", -_HALF_YEAR, -1, within=[F.weekday("date_day")])
+    known = daily.where(F.col("date_day") <= day_of(last_day))
+    series = fill_days(known, "date_day", (first_day, last_day), _LONGEST_LULL).fillna({"order_lines": 0})
+    earlier_same_weekdays = day_range("date_day", last=-1, within=[F.weekday("date_day")])
 
     recent_days, older_days = (-14, -1), (-56, -29)
     recent, older = (_median("adjusted", _days(*days)) for days in (recent_days, older_days))
@@ -82,10 +81,9 @@ def _shop_curve(history: DataFrame, cutoff: date, last_day: date) -> DataFrame:
 
     The projection lets the level of the last four weeks move as it did a year earlier, if that is known.
     """
-    remembered = history.where(F.col("date_day") > day_of(cutoff - _MEMORY))
-    totals = remembered.groupBy("date_day").agg(F.sum("revenue").cast("double").alias("revenue"))
+    totals = history.groupBy("date_day").agg(F.sum("revenue").cast("double").alias("revenue"))
     is_past = F.col("date_day") <= day_of(cutoff)
-    series = fill_days(totals, "date_day", covering=(cutoff, last_day)).withColumn(
+    series = fill_days(totals, "date_day", (cutoff, last_day), _LONGEST_LULL).withColumn(
         "revenue", F.when(is_past, F.coalesce("revenue", F.lit(0.0)))
     )
 
@@ -110,7 +108,7 @@ def revenue_forecast(lines: DataFrame, cutoff: date, days: int) -> DataFrame:
     """Daily revenue per category after the cutoff, next to the actual and a flat four-week baseline.
 
     One category's days are noisy, so the curve is learned from the whole shop and each category takes
-    its usual part of it.
+    its usual part of it, over all the days since its first sale.
     """
     last_day = cutoff + timedelta(days)
     is_past = F.col("date_day") <= day_of(cutoff)
@@ -121,14 +119,16 @@ def revenue_forecast(lines: DataFrame, cutoff: date, days: int) -> DataFrame:
         .agg(sum_or_zero("line_revenue_usd").alias("revenue"))
     )
     history = daily.where(is_past)
-    calendar = F.explode(F.sequence(day_of(cutoff - timedelta(_HALF_YEAR - 1)), day_of(last_day)))
+    curve = materialize(_shop_curve(history, cutoff, last_day))
+    calendar = ",".join(day.isoformat() for day in distinct_days(curve, "date_day"))
     grid = (
-        history.select("product_category")
-        .distinct()
-        .withColumn("date_day", calendar)
+        history.groupBy("product_category")
+        .agg(F.min("date_day").alias("first_sale"))
+        .withColumn("date_day", F.explode(F.split(F.lit(calendar), ",").cast("array<date>")))
+        .where("date_day >= first_sale")
         .join(daily, ["product_category", "date_day"], "left")
         .fillna({"revenue": 0})
-        .join(_shop_curve(history, cutoff, last_day), "date_day", "left")
+        .join(curve, "date_day")
     )
     category = Window.partitionBy("product_category")
     in_baseline = is_past & (F.col("date_day") > day_of(cutoff - timedelta(28)))
