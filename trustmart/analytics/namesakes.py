@@ -19,25 +19,57 @@ _NAME = ["country", "first", "last"]
 _WHOLE = 0
 _ANY_POSITION = 2**31 - 1
 
+_HALVES = ("high", "low")
+# Names are hashed in pieces of this many characters. It steers the cost only.
+_PIECE = 32
 
-def _shape(first: Column, last: Column) -> Column:
-    """A 128-bit fingerprint of a name in its country, so that long names do not swell the shuffle."""
-    return F.struct(*[F.xxhash64(F.lit(half), "country", first, last).alias(half) for half in ("high", "low")])
 
+def _fingerprint(*values: Column | str) -> Column:
+    """128 bits, so that long names do not swell the shuffle."""
+    return F.struct(*[F.xxhash64(F.lit(half), "country", *values).alias(half) for half in _HALVES])
 
-def _shapes() -> Column:
-    first, last = F.col("first"), F.col("last")
 
-    def entry(first_name: Column, last_name: Column, slot: Column) -> Column:
-        return F.struct(_shape(first_name, last_name).alias("shape"), slot.alias("slot"))
+def _shapes(names: DataFrame) -> DataFrame:
+    """The ``shape`` of each name as a whole and without each of its characters, with the ``slot`` that says which.
 
-    def without(text: Column, position: Column) -> Column:
-        return F.overlay(text, F.lit(""), position, 1)
+    A shape is the exclusive-or of the hashes of a name's numbered pieces. A deletion changes one piece and shifts
+    the later ones by a character, so running totals give all shapes in time that is linear in the name's length.
+    """
 
-    return F.concat(
-        F.array(entry(first, last, F.lit(_WHOLE))),
-        F.transform(F.sequence(F.lit(1), F.length(first)), lambda at: entry(without(first, at), last, at)),
-        F.transform(F.sequence(F.lit(1), F.length(last)), lambda at: entry(first, without(last, at), -at)),
+    def pieces(column: str, sign: int) -> Column:
+        own, shifted = (
+            F.regexp_extract_all(F.substr(column, F.lit(start)), F.lit(f"(?s).{{1,{_PIECE}}}"), 0) for start in (1, 2)
+        )
+        paired = F.zip_with(own, shifted, lambda one, other: F.struct(one.alias("own"), other.alias("shifted")))
+        return F.transform(paired, lambda pair, n: pair.withField("number", n).withField("sign", F.lit(sign)))
+
+    def hashed(piece: Column, half: str) -> Column:
+        return F.when(piece != "", _fingerprint("sign", "number", piece)[half]).otherwise(0)
+
+    name = Window.partitionBy("name_id")
+    part = Window.partitionBy("name_id", "sign")
+    wholes, rests = [], []
+    for half in _HALVES:
+        own, shifted = hashed(F.col("own"), half), hashed(F.col("shifted"), half)
+        whole, shift = F.bit_xor(own).over(name), F.bit_xor(own.bitwiseXOR(shifted))
+        later_shifts = shift.over(part).bitwiseXOR(shift.over(part.orderBy("number")))
+        wholes.append(whole.alias(half))
+        rests.append(whole.bitwiseXOR(own).bitwiseXOR(later_shifts).alias(half))
+
+    at = F.col("at")
+    closed_up = F.overlay(F.concat_ws("", F.left("own", F.lit(1)), "shifted"), F.lit(""), at, 1)
+    deletion = F.struct(*[F.col("rest")[half].bitwiseXOR(hashed(closed_up, half)).alias(half) for half in _HALVES])
+    first_position = F.when((F.col("sign") == 1) & (F.col("number") == 0), _WHOLE).otherwise(1)
+    return (
+        names.select("name_id", "seeks", "country", F.inline(F.concat(pieces("first", 1), pieces("last", -1))))
+        .withColumns({"whole": F.struct(*wholes), "rest": F.struct(*rests)})
+        .withColumn("at", F.explode(F.sequence(first_position, F.length("own"))))
+        .select(
+            "name_id",
+            "seeks",
+            F.when(at == _WHOLE, F.col("whole")).otherwise(deletion).alias("shape"),
+            (F.col("sign") * (F.col("number") * _PIECE + at)).alias("slot"),
+        )
     )
 
 
@@ -49,7 +81,7 @@ def _names(accounts: DataFrame) -> DataFrame:
         .groupBy(*_NAME)
         .agg(F.min("account").alias("best"), F.max("account").alias("second_best"))
     )
-    return sizes.join(leaders, _NAME).withColumn("name_id", _shape(F.col("first"), F.col("last")))
+    return sizes.join(leaders, _NAME).withColumn("name_id", _fingerprint("first", "last"))
 
 
 def _neighbourhoods(names: DataFrame) -> DataFrame:
@@ -57,7 +89,7 @@ def _neighbourhoods(names: DataFrame) -> DataFrame:
 
     A shape and slot gather at most one name per character and position, whatever the number of accounts.
     """
-    shapes = names.select("name_id", "seeks", F.inline(_shapes()))
+    shapes = _shapes(names)
     sought = shapes.join(shapes.where("seeks").select("shape"), "shape", "left_semi").join(
         names.select("name_id", "accounts", "best"), "name_id"
     )

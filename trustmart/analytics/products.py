@@ -110,8 +110,9 @@ def _baskets(lines: DataFrame) -> tuple[DataFrame, int]:
 def bought_together(lines: DataFrame, min_baskets: int) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` orders, with their lift."""
     members, all_baskets = _baskets(lines)
-    support = item_support(members, min_baskets)
-    pairs = frequent_pairs(members, min_baskets).toDF("product_a", "product_b", "baskets_together")
+    support = materialize(item_support(members, min_baskets))
+    supported = lookup(members, support, ["item"], "left_semi")
+    pairs = frequent_pairs(supported, min_baskets).toDF("product_a", "product_b", "baskets_together")
     for side in "ab":
         pairs = lookup(pairs, support.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{side}"], "inner")
     lift = F.col("baskets_together") * float(all_baskets) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))

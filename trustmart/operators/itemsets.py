@@ -14,7 +14,6 @@ from trustmart.session import materialize
 # These steer the cost only; every setting gives the same result.
 TILE_SIZE = 128
 GIANT_SIZE = 512
-_MOST_SET_ASIDE = 16
 
 
 def item_support(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -46,13 +45,12 @@ def _count_together(sized: DataFrame, tile_size: int) -> DataFrame:
 
 def _count_in_set_aside(counted: DataFrame, set_aside: DataFrame, giants: DataFrame, min_baskets: int) -> DataFrame:
     """One row for each basket that holds a promising pair but was set aside by either of its items."""
-    lists = set_aside.groupBy("item").agg(F.collect_list("basket"))
+    numbers = set_aside.groupBy("item").count()
     for side in "ab":
-        counted = lookup(counted, lists.toDF(f"item_{side}", f"aside_{side}"), [f"item_{side}"], "inner")
-    unchecked = F.array_union("aside_a", "aside_b")
-    probes = counted.where(F.col("baskets") + F.size(unchecked) >= min_baskets).select(
-        "item_a", "item_b", F.explode(unchecked).alias("basket")
-    )
+        counted = lookup(counted, numbers.toDF(f"item_{side}", f"aside_{side}"), [f"item_{side}"], "inner")
+    promising = counted.where(F.col("baskets") + F.col("aside_a") + F.col("aside_b") >= min_baskets)
+    either = promising.select("item_a", "item_b", F.explode(F.array("item_a", "item_b")).alias("item"))
+    probes = lookup(either, set_aside, ["item"], "inner").select("item_a", "item_b", "basket").distinct()
     for item in ("item_a", "item_b"):
         probes = lookup(probes, giants.select("basket", F.col("item").alias(item)), ["basket", item], "left_semi")
     return probes.select("item_a", "item_b", F.lit(1).alias("baskets"))
@@ -74,7 +72,7 @@ def frequent_pairs(
         return _count_together(sized, tile_size).where(F.col("baskets") >= min_baskets)
 
     largest_first = [F.desc("size"), F.asc("basket")]
-    set_aside = materialize(top_rows(giants, ["item"], largest_first, min(min_baskets - 1, _MOST_SET_ASIDE), "place"))
+    set_aside = materialize(top_rows(giants, ["item"], largest_first, min_baskets - 1, "place"))
     counted = _count_together(sized.join(set_aside, ["basket", "item"], "left_anti"), tile_size)
     return (
         counted.unionByName(_count_in_set_aside(counted, set_aside, giants, min_baskets))

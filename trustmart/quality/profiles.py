@@ -6,32 +6,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trustmart.functions.money import sum_or_zero
 from trustmart.functions.sketches import distinct_sketch, merge_group
+from trustmart.operators.joins import union_all
+from trustmart.session import small_frame
 
 
-def _column_measures(name: str) -> dict[str, Column]:
+def _column_measures(name: str) -> Column:
     value, trimmed = F.col(name), F.trim(name)
-    return {
-        "null_count": F.count_if(value.isNull()),
-        "blank_count": F.count_if(trimmed == ""),
-        "padded_count": F.count_if((trimmed != "") & (trimmed != value)),
-        "min_value": F.min(value),
-        "max_value": F.max(value),
-        "distinct_values": F.hll_sketch_estimate(distinct_sketch(value)),
-    }
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(value.isNull()).alias("null_count"),
+        F.count_if(trimmed == "").alias("blank_count"),
+        F.count_if((trimmed != "") & (trimmed != value)).alias("padded_count"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        distinct_sketch(value).alias("sketch"),
+    )
 
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: exact counts of missing and padded values, the range, and estimated distinct values."""
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            *[value.alias(measure) for measure, value in _column_measures(name).items()],
+    partial = (
+        df.select(*columns, merge_group().alias("_group"))
+        .groupBy("_group")
+        .agg(F.array(*map(_column_measures, columns)).alias("columns"))
+        .select(F.inline("columns"))
+    )
+    even_if_empty = small_frame(df.sparkSession, zip(columns), "column_name string")
+    return (
+        union_all([partial, even_if_empty])
+        .groupBy("column_name")
+        .agg(
+            *[sum_or_zero(name).alias(name) for name in partial.columns if name.endswith("_count")],
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("distinct_values"),
         )
-        for name in columns
-    ]
-    return df.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    )
 
 
 def heavy_keys(df: DataFrame, columns: Sequence[str], share: float = 0.002) -> DataFrame:
