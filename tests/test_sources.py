@@ -52,6 +52,30 @@ def test_a_wrong_header_or_record_is_refused(spark, tmp_path, text):
         extracts.read_extract(spark, str(tmp_path / "extract.csv"), "a string, b string").collect()
 
 
+@pytest.mark.parametrize("value", ["x", "x\r\ny\r"])
+def test_line_endings_may_differ_between_files_and_within_one(spark, tmp_path, value):
+    (tmp_path / "one.csv").write_bytes(b"a,b\n1,2\r\n3,4\n")
+    (tmp_path / "two.csv").write_bytes(f'a,b\r\n5,"{value}"\r\n'.encode())
+    assert rows(extracts.read_extract(spark, str(tmp_path), "a int, b string")) == [(1, "2"), (3, "4"), (5, value)]
+
+
+@pytest.mark.parametrize("text", ['b,a\n1,"x\ny"\n', 'a,b\n1,"x\ny",3\n', 'a,b\n1,"never closed\n2,3\n'])
+def test_a_wrong_header_or_record_is_refused_among_values_with_line_breaks(spark, tmp_path, text):
+    (tmp_path / "extract.csv").write_text(text)
+    with pytest.raises(Exception, match="does not fit the schema"):
+        extracts.read_extract(spark, str(tmp_path / "extract.csv"), "a string, b string").count()
+
+
+@pytest.mark.parametrize("value", ["plain", "three\n\nlines"])
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, configure, value):
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = [(number, value) for number in range(2000)]
+    with open(tmp_path / "extract.csv", "w", newline="") as file:
+        csv.writer(file).writerows(["ab", *records])
+    loaded = extracts.read_extract(spark, str(tmp_path / "extract.csv"), "a int, b string")
+    assert rows(loaded) == records and len(set(rows(loaded.select(F.spark_partition_id())))) > 3
+
+
 def test_types_are_inferred_unless_overridden(spark, tmp_path):
     (tmp_path / "extract.csv").write_text("quantity,price\n1,10.50\n")
     loaded = extracts.read_extract(spark, str(tmp_path / "extract.csv"), column_types={"price": "string"})

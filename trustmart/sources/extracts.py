@@ -1,13 +1,18 @@
-"""Headered UTF-8 CSV extracts, and loading them into the raw layer without altering a value."""
+"""Headered UTF-8 CSV extracts, and loading them into the raw layer without altering a value.
+
+Files of any size are split among tasks, and each record may end in a line feed or in a carriage return and a line feed.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from trustmart.functions.csv_fields import split_fields
 from trustmart.functions.money import sum_or_zero
 from trustmart.operators.joins import union_all
+from trustmart.operators.ordered import running_totals
 from trustmart.session import concurrently
 from trustmart.sources.inputs import EXTRACT_FIELDS, text_schema
 from trustmart.sources.warehouse import Warehouse, publish_view
@@ -23,10 +28,49 @@ _DIALECT = {
 }
 
 
-def _line_ending(spark: SparkSession, path: str) -> str:
-    """How the header line ends. Left to detect this itself, Spark also rewrites line breaks inside quotes."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n")
+
+
+def _flips_quoting() -> Column:
+    """1 for a line with an odd number of quotes, which therefore opens or closes a value that spans lines."""
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
+
+
+def _has_breaks_in_values(spark: SparkSession, path: str) -> bool:
+    has_inner_return = F.col("value").contains("\r") & F.col("value").rlike(r"\r(?!\z)")
+    return _lines(spark, path).where((_flips_quoting() == 1) | has_inner_return).count() > 0
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file``, first ``line_no`` and text (``value``) of each record.
+
+    A line break is inside a value if an odd number of quotes precede it in its file. That is a running total, so no
+    task has to read a file from its start.
+    """
+    placed = _lines(spark, path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    lines = running_totals(placed, ["block", "place"], {"line_no": F.lit(1), "flips": _flips_quoting()}, ["file"])
+    is_part = (F.col("flips") % 2 == 1) | (_flips_quoting() == 1)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
+    parts = lines.where(is_part).groupBy("file", F.ceil(F.col("flips") / 2).alias("record"))
+    joined = parts.agg(F.min("line_no"), text).drop("record")
+    return lines.where(~is_part).select("file", "line_no", "value").union(joined)
+
+
+def _read_across_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    contents = _records(spark, path).withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+    records = contents.where("value <> '' OR line_no = 1").withColumn("fields", split_fields(F.col("value")))
+    fields, is_header = F.col("fields"), F.col("line_no") == 1
+    is_sound = F.when(is_header, fields == F.lit(schema.names)).otherwise(F.array_size(fields) == len(schema))
+    complaint = F.format_string("[FAILED_READ_FILE] Line %s of %s does not fit the schema.", "line_no", "file")
+    return records.where(F.when(is_sound, ~is_header).otherwise(F.raise_error(complaint))).select(
+        *[F.nullif(F.get(fields, n), F.lit("")).cast(field.dataType).alias(field.name) for n, field in enumerate(schema)]
+    )
 
 
 def read_extract(
@@ -34,28 +78,30 @@ def read_extract(
     path: str,
     schema: StructType | str | None = None,
     column_types: Mapping[str, str] | None = None,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them with the same line endings. Empty cells, quoted or not, are null.
+    """Read a CSV file, or a folder of them. Empty cells, quoted or not, are null.
 
     Reading fails on a header that does not match the schema and on a malformed record. Without a
     schema the types are inferred, at the cost of another pass, except those in ``column_types``.
 
-    A file whose values may hold line breaks cannot be split among tasks. Deliver a large extract as
-    many files, or turn ``multiline`` off for a feed that has no such values.
+    Values with line breaks cost a shuffle of the extract. A quick pass finds out whether there are any,
+    unless ``multiline`` says so.
     """
-    options = {**_DIALECT, "multiLine": multiline, "mode": "FAILFAST", "enforceSchema": False}
-    if multiline:
-        options["lineSep"] = _line_ending(spark, path)
+    if multiline is None:
+        multiline = _has_breaks_in_values(spark, path)
+    options = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
     if schema is None:
         overrides = {name: StructType.fromDDL(type_name) for name, type_name in (column_types or {}).items()}
-        inferred = spark.read.csv(path, inferSchema=True, **options).schema
+        inferred = spark.read.csv(path, inferSchema=True, multiLine=multiline, **options).schema
         schema = StructType([StructField(f.name, overrides.get(f.name, f.dataType)) for f in inferred])
+    if multiline:
+        return _read_across_lines(spark, path, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     return spark.read.csv(path, schema=schema, **options)
 
 
 def write_extract(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> None:
-    """Write a new folder of CSV files for :func:`read_extract`, each short enough for one task."""
+    """Write a new folder of CSV files for :func:`read_extract`."""
     df.write.option("maxRecordsPerFile", rows_per_file).csv(path, **_DIALECT)
 
 
