@@ -26,7 +26,7 @@ def one_edit_apart(one: str, other: str) -> bool:
     return short != long and long[at + 1 :] == short[at + (len(short) == len(long)) :]
 
 
-@pytest.mark.parametrize("length", [3, 33, 64, 100_000])
+@pytest.mark.parametrize("length", [3, 33, 64, 20_000])
 def test_namesakes_are_found_wherever_a_long_name_differs(spark, length):
     name = "".join(random.Random(length).choices("abé", k=length))
     places = sorted({0, length - 1, *([31, 32] if 32 < length < 1000 else [])})

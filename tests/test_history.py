@@ -67,12 +67,12 @@ def test_content_history_closes_on_change_and_absence(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("query", "table"),
-    [(queries.customers_snapshot, "customers_snapshot"), (queries.snapshot_by_content, "customers_by_content")],
+    ("query", "table", "version"),
+    [(queries.customers_snapshot, "customers_snapshot", 2), (queries.snapshot_by_content, "customers_by_content", 4)],
 )
-def test_a_stopped_run_resumes_without_doubling_versions(spark, warehouse, stop_at_commit, query, table):
+def test_a_stopped_run_resumes_without_doubling_versions(spark, warehouse, stop_at_commit, query, table, version):
     data = data_folder("sf0.001")
-    stop_at_commit(table, 4)
+    stop_at_commit(table, version)
     with pytest.raises(InterruptedError):
         query(spark, data, warehouse.root)
     assert warehouse.table("snapshots", table).read().count() > 0

@@ -1,17 +1,17 @@
 """Incremental tables must equal a full rebuild, whatever the batches and wherever a run stops."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_same, data_folder, frame, order, rows, run_sql
+from tests.support import assert_same, data_folder, frame, item, order, physical_plan, rows, run_sql
 from trustmart.functions.money import as_doubles
 from trustmart.incremental import queries
 from trustmart.incremental.catalog import ProductDimension
 from trustmart.incremental.dependents import CustomerTotals, DailyRevenue, OrderLineFact
-from trustmart.incremental.ledger import OrderLedger, order_batches
+from trustmart.incremental.ledger import LedgerState, OrderLedger
 from trustmart.models.shop import Shop
 
 
@@ -38,7 +38,7 @@ def test_corrections_move_and_withdraw_lines_and_late_copies_do_not_revive_them(
     april_files = []
     for batch, events in batches.items():
         ledger.apply(frame(spark, "raw_orders", events), batch)
-        april_files.append(ledger.lines([date(2024, 4, 1)]).inputFiles())
+        april_files.append(ledger.lines([date(2024, 4, 5)]).inputFiles())
     assert rows(daily.read(), "date_day", "last_changed_batch") == [
         (date(2024, 3, 5), "corrections"),
         (date(2024, 4, 5), None),
@@ -58,13 +58,47 @@ def test_a_dependent_that_missed_a_batch_catches_up(spark, warehouse):
     assert [day.day for (day,) in rows(daily.read(), "date_day")] == [1, 2, 3]
 
 
-def test_a_month_that_has_grown_is_merged_again(spark, warehouse):
-    events = [order(f"L{day}", delivered=date(2024, 3, day)) for day in (1, 20)]
-    ledger = OrderLedger(warehouse)
-    for delivered in (events[:1], events):
-        for batch, part in order_batches(frame(spark, "raw_orders", delivered), date(2024, 1, 1)):
-            ledger.apply(part, batch)
-    assert rows(ledger.lines(), "order_line_id") == [("L1",), ("L20",)]
+def test_held_back_extracts_are_picked_up_from_a_merged_month_and_from_the_first_load(spark, warehouse, tmp_path):
+    on_time = [date(2024, 1, 1), date(2024, 1, 31), date(2024, 3, 1), date(2024, 3, 20)]
+    for days in (on_time, [date(2024, 1, 10), date(2024, 3, 10), date(2024, 3, 31)]):
+        deliveries = {
+            "raw_orders": [order(f"L{day}", at=f"{day}", delivered=day) for day in days],
+            "catalog_syncs": [(*item(f"P{day}"), datetime(2024, 1, 1), day) for day in days],
+        }
+        for name, records in deliveries.items():
+            frame(spark, name, records).write.parquet(str(tmp_path / f"{name}.parquet"), mode="append")
+        lines = queries.merge_order_lines(spark, str(tmp_path), date(2024, 2, 1), warehouse.root)
+        mart = queries.refresh_daily_revenue(spark, str(tmp_path), date(2024, 2, 1), warehouse.root)
+        products = queries.merge_catalog_syncs(spark, str(tmp_path), warehouse.root)
+    assert lines.count() == products.count() == 7
+    assert [row[-1] for row in rows(mart)] == [None] * 3 + [date(2024, 3, 1)] * 4
+
+
+def test_the_batch_that_changed_a_day_does_not_depend_on_which_job_ran_first(spark, warehouse):
+    data = data_folder("sf0.001")
+    queries.merge_order_lines(spark, data, warehouse_dir=warehouse.root)
+    mart = queries.refresh_daily_revenue(spark, data, warehouse_dir=warehouse.root)
+    assert_same(mart, run_sql(data, "FROM refresh_daily_revenue"))
+
+
+def test_one_resent_line_costs_one_day_and_one_customer(spark, warehouse, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    totals = CustomerTotals(warehouse)
+    ledger = OrderLedger(warehouse, [totals])
+    month = [order(f"L{n}", f"O{n}", f"C{n % 5}", at=f"2024-03-{1 + n // 2}") for n in range(60)]
+    ledger.apply(frame(spark, "raw_orders", month), "first")
+    correction = frame(spark, "raw_orders", [order("L0", "O0", "C0", price="1", at="2024-03-01 12:00:00")])
+    monkeypatch.delattr(LedgerState, "lines")
+    ledger.apply(correction, "second")
+
+    def rows_written(table) -> int:
+        earlier = table.rows_of(table.version_at(1)).inputFiles()
+        return spark.read.parquet(*set(table.read().inputFiles()) - set(earlier)).count()
+
+    assert (rows_written(ledger.table), rows_written(totals.table)) == (2, 1)
+    assert rows(totals.read(), "customer_id", "lifetime_revenue_usd")[:2] == [("C0", 111), ("C1", 120)]
+    stored_side = physical_plan(ledger.index.find(correction.select("order_line_id"))).split("FileScan")[0]
+    assert stored_side.rindex("Exchange hashpartitioning") < stored_side.rindex("BroadcastHashJoin")
 
 
 def test_any_batches_with_a_stop_between_tables_equal_a_full_build(spark, warehouse, awkward, stop_at_commit):
@@ -104,7 +138,7 @@ def test_any_batches_give_the_same_product_dimension(spark, warehouse, awkward):
         (queries.merge_order_lines, "order_ledger", 3),
         (queries.refresh_daily_revenue, "daily_revenue", 1),
         (queries.refresh_daily_revenue, "daily_revenue", 3),
-        (queries.refresh_lifetime_value, "customer_lifetime_value", 2),
+        (queries.refresh_lifetime_value, "mart_customer_lifetime_value", 2),
         (queries.backfill_daily_revenue, "mart_daily_revenue", 2),
         (queries.merge_catalog_syncs, "products", 2),
     ],

@@ -8,6 +8,7 @@ from tests.little_shop import MESSY, shop_of
 from tests.support import account, assert_same, frame, item, order, rows
 from trustmart.functions.money import as_doubles
 from trustmart.models import marts, staging
+from trustmart.models.relations import MART_COMMENTS, RELATIONS
 from trustmart.operators.cleaning import UnreadableValueError
 
 
@@ -115,7 +116,6 @@ def test_published_relations_are_visible_to_sql_with_their_descriptions(spark, s
     shop.publish(warehouse, "mart_daily_revenue")
     assert spark.sql("SELECT count(*) FROM staging__stg_orders").first()[0] == 8
     comments = dict(rows(spark.sql("DESCRIBE marts__mart_daily_revenue"), "col_name", "comment"))
-    assert len(comments) == 5 and comments.items() <= marts.COLUMN_COMMENTS.items()
-    assert warehouse.table("marts", "mart_daily_revenue").version().description == marts.DESCRIPTIONS[
-        "mart_daily_revenue"
-    ]
+    assert len(comments) == 5 and comments.items() <= MART_COMMENTS.items()
+    mart = RELATIONS["mart_daily_revenue"]
+    assert mart.table(warehouse).version().description == mart.description

@@ -7,7 +7,9 @@ from tests.support import data_folder, physical_plan
 from trustmart.history.attribution import with_customer_at_purchase
 from trustmart.history.snapshots import rebuild_history
 from trustmart.models.lines import with_customer, with_product
-from trustmart.models.shop import STAGED, Shop
+from trustmart.models.relations import STAGED
+from trustmart.models.shop import Shop
+from trustmart.quality.data_tests import quality_report, standard_tests
 
 
 @pytest.fixture
@@ -27,6 +29,11 @@ def test_daily_mart_joins_nothing_and_reads_only_what_it_needs(shop):
     assert "Join" not in plan and "extract_date" not in plan
 
 
+def test_the_data_tests_join_the_fact_once_and_build_each_mart_once(shop):
+    plan = physical_plan(quality_report(shop.keep(*STAGED), standard_tests(shop.today)))
+    assert plan.count("LeftOuter") == 2 and plan.count(", Inner") == 1
+
+
 @pytest.mark.parametrize("joined", ["customers", "products", "history"])
 def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark, shop, configure, joined):
     configure(

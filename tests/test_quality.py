@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.little_shop import MESSY, SOUND, TODAY, shop_of
 from tests.support import account, assert_same, data_folder, item, order, rows, run_sql
 from trustmart.functions.money import as_doubles
-from trustmart.models.shop import MissingWarehouseError
+from trustmart.models.relations import MARTS
+from trustmart.models.shop import MissingWarehouseError, Shop
 from trustmart.operators import assertions
 from trustmart.quality import audit, data_tests, diagnosis, health, queries
 from trustmart.session import small_frame
@@ -88,17 +89,20 @@ def test_volume_looks_back_28_calendar_days_and_skips_absent_ones(spark):
 
 def test_the_health_log_keeps_earlier_runs_and_takes_added_checks(spark, warehouse):
     data = data_folder("sf0.001")
+    for name in MARTS:
+        Shop.from_folder(spark, data).publish(warehouse, name)
     first = queries.health_report(spark, data, warehouse_dir=warehouse.root)
     assert_same(first.drop("checked_at", "details"), run_sql(data, "FROM health_verdicts"))
     added = health.HealthCheck("null_rate_sku", lambda shop: health.null_rate(shop.stg_products, "sku"), high=1)
     second = queries.health_report(spark, data, warehouse_dir=warehouse.root, checks=[added])
     assert rows(second, "check_name", "status") == [("null_rate_sku", "PASS")]
     assert health.health_log(warehouse).read().count() == 6
+    assert [warehouse.table("marts", name).version().number for name in MARTS] == [1, 1]
 
 
 def test_a_missing_warehouse_is_an_error_of_its_own(spark, warehouse):
     with pytest.raises(MissingWarehouseError):
-        shop_of(spark, SOUND).with_stored_marts(warehouse)
+        queries.health_report(spark, data_folder("sf0.001"), warehouse_dir=warehouse.root)
 
 
 def test_diagnosis_finds_planted_causes(spark):

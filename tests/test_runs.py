@@ -6,14 +6,18 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.little_shop import MESSY, SOUND, TODAY, write_extracts
+from tests.little_shop import MESSY, SOUND, TODAY, shop_of, write_extracts
 from tests.support import account, data_folder, frame, order, rows
 from trustmart import cli
-from trustmart.models.marts import COLUMN_COMMENTS, DESCRIPTIONS
+from trustmart.models.relations import MODELS, RELATIONS
+from trustmart.plans import release
 from trustmart.plans.build import GatedBuild
+from trustmart.plans.deliveries import incremental_run
+from trustmart.plans.layers import data_dictionary, expose
 from trustmart.plans.nightly import NightlyRun
 from trustmart.quality.data_tests import RowTest
-from trustmart.quality.health import HealthCheck, null_rate
+from trustmart.quality.health import HealthCheck, health_log, null_rate
+from trustmart.sources.warehouse import Warehouse
 
 MARTS_SKIPPED = {"mart_daily_revenue": "skipped", "mart_customer_lifetime_value": "skipped"}
 
@@ -97,9 +101,11 @@ def test_a_built_warehouse_serves_sql_the_catalog_and_added_rules(spark, warehou
     extracts = write_extracts(spark, tmp_path, SOUND)
     assert command(warehouse, "nightly", "--extracts", extracts, "--through", "build", "--database", "shop") == cli.OK
     assert rows(spark.table("shop.mart_daily_revenue"), "revenue_usd") == [(10.0,), (10.0,)]
-    name = "mart_customer_lifetime_value"
-    assert spark.catalog.getTable(f"shop.{name}").description == DESCRIPTIONS[name]
-    assert {c.name: c.description for c in spark.catalog.listColumns(f"shop.{name}")}.items() <= COLUMN_COMMENTS.items()
+    later = spark.newSession().catalog
+    for relation in map(RELATIONS.get, MODELS):
+        assert later.getTable(f"shop.{relation.name}").description == relation.description
+        described = {column.name: column.description for column in later.listColumns(f"shop.{relation.name}")}
+        assert described.items() <= relation.comments.items()
 
     spark.catalog.dropTempView("staging__stg_customers")
     assert command(warehouse, "sql", "SELECT email FROM staging__stg_customers") == cli.OK
@@ -120,10 +126,65 @@ def test_failed_tests_fail_the_build_but_not_the_night(spark, warehouse, tmp_pat
     mart = warehouse.table("marts", "mart_daily_revenue").read()
     assert rows(mart, "rate_basis", "order_lines", "revenue_usd") == [("daily", 3, 220.0), ("static", 4, 12.0)]
 
-    landing = str(tmp_path / "landing")
-    frame(spark, "raw_orders", MESSY["raw_orders"]).write.parquet(landing)
-    assert command(warehouse, "stream", "marts", "--landing", landing) == cli.OK
-    assert rows(warehouse.table("incremental", "daily_revenue").read(), "revenue_usd") == [(12.0,), (166.1,)]
+
+def test_a_streamed_order_reaches_the_published_relations_and_the_monitor(spark, warehouse, tmp_path):
+    landing, later = str(tmp_path / "landing"), "2024-03-08"
+    assert command(warehouse, "build", "--extracts", write_extracts(spark, tmp_path, SOUND)) == cli.OK
+    assert command(warehouse, "monitor", day=later) == cli.FAILED
+    frame(spark, "raw_orders", [order("L3", "O3", at="2024-03-07")]).write.parquet(landing)
+    assert command(warehouse, "stream", "marts", "--landing", landing, "--database", "live", day=later) == cli.OK
+    assert command(warehouse, "monitor", day=later) == command(warehouse, "test", day=later) == cli.OK
+    assert [spark.table(f"live.{name}").count() for name in MODELS] == [3, 1, 1, 3, 3, 1]
+    assert rows(spark.table("live.mart_customer_lifetime_value"))[0][-4:] == (3, 30, 10, 1)
+
+
+def test_a_new_session_sees_the_earlier_relations_after_a_failed_build(spark, warehouse, tmp_path):
+    for name, tables in {"sound": SOUND, "messy": MESSY}.items():
+        GatedBuild(warehouse, TODAY).run(write_extracts(spark, tmp_path / name, tables))
+    later = Warehouse(spark.newSession(), warehouse.root)
+    expose(later)
+    for view in ("staging__stg_orders", "intermediate__int_order_lines"):
+        assert rows(later.spark.table(view), "order_line_id") == [("L1",), ("L2",)]
+
+    dictionary = {row[:2]: row[2:] for row in rows(data_dictionary(later))}
+    assert dictionary["raw_orders", "quantity"][:6] == ("raw", "table", 15, "string", None, None)
+    sources = "stg_customers,stg_orders,stg_products"
+    assert dictionary["int_order_lines", "order_line_id"][1:6] == ("view", 2, "string", "not_null,unique", sources)
+    assert all(entry[-1] and entry[-2] for (relation, _), entry in dictionary.items() if relation in MODELS)
+
+
+def test_an_incremental_run_restarts_and_repeats_without_doubling_rows(spark, warehouse, tmp_path, stop_at_commit):
+    def deliver(tables: dict[str, list[tuple]]) -> None:
+        for name, records in tables.items():
+            frame(spark, name, records).write.parquet(str(tmp_path / f"{name}.parquet"), mode="append")
+
+    deliver(SOUND)
+    incremental_run(warehouse, str(tmp_path), TODAY)
+    deliver({"raw_orders": [order("L2", "O2", "C9", price="4", at="2024-03-05", delivered=date(2024, 2, 1))]})
+    stop_at_commit("runs", 2)
+    with pytest.raises(InterruptedError):
+        incremental_run(warehouse, str(tmp_path), date(2024, 3, 9))
+    for _ in range(2):
+        assert rows(incremental_run(warehouse, str(tmp_path), date(2024, 3, 9))) == [
+            (TODAY, 1, 2, 1, 20, 20, 0, 0, 1, 1, 0, 0, 0),
+            (date(2024, 3, 9), 1, 2, 1, 14, 10, 1, 2, 4, 1, 0, 0, 0.5),
+        ]
+    assert health_log(warehouse).read().count() == 10 and warehouse.table("audit", "quality_log").read().count() == 50
+
+
+def test_a_release_holds_back_every_copy_of_a_failing_line_and_the_rest_builds(spark, warehouse, tmp_path):
+    events = [*SOUND["raw_orders"], order("L1", at="2024-03-06"), order(None), order("L3", customer="C9", currency="X")]
+    for attempt in ("first", "second"):
+        report = release.release(shop_of(spark, SOUND | {"raw_orders": events}), warehouse, str(tmp_path / attempt))
+    assert rows(report) == [
+        (date(2024, 3, 1), "missing_line_id", 1, 10),
+        (date(2024, 3, 1), "unmatched_customer", 1, None),
+        (date(2024, 3, 4), "released", 1, 10),
+        (date(2024, 3, 6), "future_date", 1, 10),
+    ]
+    assert [row[:-1] for row in rows(release.quarantine_table(warehouse).read())] == [events[n] for n in (0, 2, 4, 3)]
+    assert rows(warehouse.table("marts", "mart_daily_revenue").read()) == [(date(2024, 3, 4), 1, 1, 10, 10)]
+    assert command(warehouse, "build", "--extracts", str(tmp_path / "second")) == cli.OK
 
 
 @pytest.mark.parametrize("option", [("--date", "2025-08-01"), ("--set", "today=2025-08-01")])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.little_shop import MESSY, SOUND, write_extracts
 from tests.support import frame, rows
 from trustmart.session import materialize, new_workspace, small_frame
-from trustmart.sources import deliveries, extracts
+from trustmart.sources import deliveries, extracts, tables
 from trustmart.sources.files import Folder
 from trustmart.sources.inputs import ORDER_FIELDS
 from trustmart.sources.tables import MissingTableError
@@ -158,6 +158,29 @@ def test_a_batch_is_written_once_and_the_version_before_it_stays_readable(spark,
     assert not table.exists(before_batch="one")
 
 
+def test_no_batch_is_ever_forgotten_and_small_additions_are_gathered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "RECENT_BATCHES", 2)
+    monkeypatch.setattr(tables, "MOST_ADDITIONS", 3)
+    for number in [*range(8), *range(8)]:
+        warehouse.table("audit", "log").append(spark.range(number, number + 1), f"run {number}")
+    table = warehouse.table("audit", "log")
+    assert rows(table.read()) == [(number,) for number in range(8)] and len(table.version().folders) <= 4
+    assert rows(table.read(before_batch="run 1")) == [(0,)]
+
+
+def test_partitions_that_share_a_folder_are_replaced_one_by_one(spark, warehouse):
+    table = warehouse.table("marts", "days", F.col("part"), shared=True)
+    schema = "key int, part string"
+    table.replace(small_frame(spark, [(1, "m/1"), (2, "m/2"), (3, "n/1")], schema))
+    table.replace(small_frame(spark, [(4, "m/1"), (5, "m/2")], schema), ["m/1"])
+    table.register("shared", "days", ["key"])
+    assert rows(table.read(), "key") == rows(spark.table("shared.days")) == [(2,), (3,), (4,), (5,)]
+    assert rows(table.read(["m/1"])) == [(4, "m/1")]
+    table.replace(small_frame(spark, [], schema))
+    table.register("shared", "days", ["key"])
+    assert spark.table("shared.days").isEmpty()
+
+
 def test_a_merge_rewrites_only_the_named_partitions(spark, warehouse):
     table = warehouse.table("marts", "parts", partition_by=F.col("part"))
     schema = "key int, part string"

@@ -53,7 +53,7 @@ def test_one_stream_keeps_three_tables_through_a_stop(spark, warehouse, landing,
         upserts.follow_orders(file_by_file, warehouse, [fact, daily, totals]).awaitTermination()
     upserts.follow_orders(file_by_file, warehouse, [fact, daily, totals]).awaitTermination()
 
-    assert len(daily.table.version().batches) == 3
+    assert daily.table.version().number == 3
     assert_same(fact.read(), as_doubles(shop.int_order_lines))
     assert_same(daily.read().drop("last_changed_batch"), as_doubles(shop.mart_daily_revenue))
     assert_same(totals.read(), shop.mart_customer_lifetime_value.select(*totals.read().columns))
@@ -95,6 +95,13 @@ def test_volume_alerts_count_timely_lines_once_even_if_a_batch_is_replayed(wareh
     ]
 
 
+def test_volume_alerts_count_a_file_that_lands_weeks_out_of_order(warehouse, landing, land):
+    for day in (25, 5, 5):
+        land([order(f"L{day}", at=f"2024-03-{day}", delivered=date(2024, 3, day))])
+        alerts.watch_volume(landing, warehouse).awaitTermination()
+    assert [lines for _, lines, *_ in rows(alerts.verdict_table(warehouse).read())] == [1, *[0] * 19, 1]
+
+
 def test_a_running_stream_picks_up_later_files_however_old_they_are(warehouse, landing, land, tmp_path):
     daily = DailyRevenue(warehouse)
     land([order("L1")])
@@ -103,9 +110,9 @@ def test_a_running_stream_picks_up_later_files_however_old_they_are(warehouse, l
         stream.processAllAvailable()
         held_back = tmp_path / "held_back"
         frame(warehouse.spark, "raw_orders", [order("L2")]).write.parquet(str(held_back))
-        last_month = (datetime.now() - timedelta(30)).timestamp()
+        long_ago = (datetime.now() - timedelta(5000)).timestamp()
         for file in held_back.iterdir():
-            os.utime(file, (last_month, last_month))
+            os.utime(file, (long_ago, long_ago))
         held_back.rename(f"{landing.folder}/held_back")
         stream.processAllAvailable()
     finally:

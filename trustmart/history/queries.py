@@ -19,11 +19,10 @@ def _history(shop: Shop) -> DataFrame:
 
 
 def customers_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge each CRM dump in turn into the stored type-2 history, skipping those already in it."""
+    """Merge the earlier CRM dumps that the stored type-2 history lacks, in order, and then the current one."""
     shop = Shop.from_folder(spark, data_dir)
     snapshot = CustomerSnapshot(Warehouse(spark, warehouse_dir))
-    for day, customers in snapshot.pending(shop["customer_extracts"]):
-        snapshot.apply(customers, batch=day.isoformat())
+    snapshot.take_new(shop["customer_extracts"])
     snapshot.apply(shop.stg_customers)
     return snapshot.read()
 

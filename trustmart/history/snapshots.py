@@ -28,15 +28,15 @@ class _StoredHistory:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def pending(self, dumps: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-        """The day and the staged accounts of each dump, in order, whose day is not yet among the table's batches."""
-        applied = self.table.version().batches
-        days = [day for day in distinct_days(dumps, "extract_date") if day.isoformat() not in applied]
-        if days:
-            recent = dumps.where(F.col("extract_date") >= day_of(days[0]))
-            staged = scratch_table(stg_customers(recent, within=["extract_date"]).sortWithinPartitions("extract_date"))
-            for day in days:
-                yield day, staged.where(F.col("extract_date") == day_of(day)).drop("extract_date")
+    def _applied_days(self) -> list[str]:
+        return self.table.version().notes.get("dumps", [])
+
+    def _pending_days(self, dumps: DataFrame) -> list[date]:
+        applied = self._applied_days()
+        return [day for day in distinct_days(dumps, "extract_date") if day.isoformat() not in applied]
+
+    def _store(self, versions: DataFrame, days: Sequence[date], batch: str | None = None) -> None:
+        self.table.replace(versions, [_OPEN], batch, notes={"dumps": [*self._applied_days(), *map(str, days)]})
 
     def _open_versions(self) -> DataFrame | None:
         return self.table.read([_OPEN]) if self.table.exists() else None
@@ -48,15 +48,20 @@ class CustomerSnapshot(_StoredHistory):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "customers_snapshot")
 
-    def apply(self, customers: DataFrame, batch: str | None = None, run: str | None = None) -> None:
-        """Merge one staged dump, or several that the column ``run`` tells apart. A replay changes nothing."""
-        if not self.table.has_batch(batch):
-            versions = scd2_snapshot(self._open_versions(), customers, "customer_id", "updated_at", run)
-            self.table.replace(versions, [_OPEN], batch)
+    def apply(self, customers: DataFrame, batch: str | None = None) -> None:
+        """Merge one staged dump. A replay changes nothing."""
+        self._store(scd2_snapshot(self._open_versions(), customers, "customer_id", "updated_at"), [], batch)
 
-    def apply_dumps(self, dumps: DataFrame, batch: str | None = None) -> None:
-        """Stage and merge whole raw dumps, told apart by ``extract_date``, as one change."""
-        self.apply(stg_customers(dumps, within=["extract_date"]), batch, run="extract_date")
+    def apply_dumps(self, dumps: DataFrame, batch: str | None = None, days: Sequence[date] = ()) -> None:
+        """Stage whole raw dumps and merge them in the order of their ``extract_date``, in one pass."""
+        staged = stg_customers(dumps, within=["extract_date"])
+        versions = scd2_snapshot(self._open_versions(), staged, "customer_id", "updated_at", run="extract_date")
+        self._store(versions, days, batch)
+
+    def take_new(self, dumps: DataFrame) -> None:
+        """Merge the dumps of the days that are not in yet, and record each of those days."""
+        if days := self._pending_days(dumps):
+            self.apply_dumps(dumps.where(F.col("extract_date").isin(*map(day_of, days))), days=days)
 
 
 class ContentSnapshot(_StoredHistory):
@@ -66,16 +71,23 @@ class ContentSnapshot(_StoredHistory):
         super().__init__(warehouse, "customers_by_content")
         self._tracked = tracked
 
+    def pending(self, dumps: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+        """The day and the staged accounts of each dump that is not in yet, in order."""
+        if days := self._pending_days(dumps):
+            recent = dumps.where(F.col("extract_date") >= day_of(days[0]))
+            staged = scratch_table(stg_customers(recent, within=["extract_date"]).sortWithinPartitions("extract_date"))
+            for day in days:
+                yield day, staged.where(F.col("extract_date") == day_of(day)).drop("extract_date")
+
     def apply(self, customers: DataFrame, run_date: date) -> None:
         """Merge the staged dump of one day. Days must come in order; one that is already in is skipped."""
-        batch = run_date.isoformat()
-        applied = self.table.version().batches
-        if batch in applied:
+        day, applied = run_date.isoformat(), self._applied_days()
+        if day in applied:
             return
-        if batch < max(applied, default=batch):
-            raise ValueError(f"The dump of {batch} is older than the history, which is at {max(applied)}.")
+        if day < max(applied, default=day):
+            raise ValueError(f"The dump of {day} is older than the history, which is at {max(applied)}.")
         versions = scd2_by_content(self._open_versions(), customers, "customer_id", self._tracked, run_date)
-        self.table.replace(versions, [_OPEN], batch)
+        self._store(versions, [run_date])
 
 
 def rebuild_history(earlier_dumps: DataFrame, current_dump: DataFrame) -> DataFrame:

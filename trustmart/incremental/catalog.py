@@ -1,10 +1,12 @@
 """The product dimension, kept current from timestamped catalog syncs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustmart.functions.money import as_doubles
-from trustmart.incremental.ledger import LAYER
+from trustmart.incremental.ledger import LAYER, new_batches
 from trustmart.models.staging import PRODUCT_TIES, clean_products
 from trustmart.operators.dedupe import dearest_first, keep_first
 from trustmart.sources.inputs import PRODUCT_FIELDS
@@ -23,10 +25,15 @@ class ProductDimension:
     def read(self) -> DataFrame:
         return self.table.read().drop("delivered")
 
-    def apply(self, syncs: DataFrame, batch: str) -> None:
+    def take_new(self, syncs: DataFrame) -> None:
+        """Apply exactly the extracts that are not in yet, however old, a calendar year at a time."""
+        for _, extracts, rows in new_batches(syncs, self.table.version().notes, lambda day: str(day.year)):
+            self.apply(rows, extracts=extracts)
+        if not self.table.exists():
+            self.apply(syncs)
+
+    def apply(self, syncs: DataFrame, batch: str | None = None, extracts: Mapping[str, str] | None = None) -> None:
         """Insert the batch's new products and update those for which it holds a better sync."""
-        if self.table.has_batch(batch):
-            return
         rivals = syncs.where(F.isnotnull("product_id")).select(
             *PRODUCT_FIELDS, "synced_at", F.col("synced_at").alias("first_synced_at")
         )
@@ -39,4 +46,5 @@ class ProductDimension:
         winners = keep_first(rivals.drop("first_synced_at"), ["product_id"], latest_first)
         earliest = rivals.groupBy("product_id").agg(F.min("first_synced_at").alias("first_synced_at"))
         products = winners.join(earliest, "product_id").withColumn("delivered", F.struct(*PRODUCT_FIELDS))
-        self.table.merge(as_doubles(clean_products(products)), synced, batch=batch)
+        applied = {**self.table.version().notes, **(extracts or {})}
+        self.table.merge(as_doubles(clean_products(products)), synced, batch=batch, notes=applied)

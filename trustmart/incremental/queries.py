@@ -1,6 +1,6 @@
 """Named queries that bring stored tables up to date.
 
-Given a ``warehouse_dir`` from an earlier run, they resume at the first batch that it lacks.
+Given a ``warehouse_dir`` from an earlier run, they apply exactly the extracts that it lacks.
 """
 
 from datetime import date
@@ -12,11 +12,13 @@ from trustmart.functions.dates import day_of
 from trustmart.functions.money import as_doubles
 from trustmart.incremental import restatement
 from trustmart.incremental.catalog import ProductDimension
-from trustmart.incremental.dependents import DailyRevenue, LifetimeValueMart
-from trustmart.incremental.ledger import OrderLedger, batch_start, calendar_batches, order_batches
+from trustmart.incremental.dependents import DailyRevenue, LifetimeValue
+from trustmart.incremental.ledger import FIRST_LOAD, OrderLedger, by_month
 from trustmart.models.shop import Shop
 from trustmart.models.staging import stg_customers
+from trustmart.operators.versions import compare_rows
 from trustmart.policy import REPORT_DATE
+from trustmart.session import scratch_table
 from trustmart.sources.inputs import read_input
 from trustmart.sources.warehouse import Warehouse
 
@@ -28,8 +30,7 @@ def merge_order_lines(
 ) -> DataFrame:
     """Upsert each month's order extracts into the stored table of clean lines."""
     ledger = OrderLedger(Warehouse(spark, warehouse_dir))
-    for batch, rows in order_batches(read_input(spark, data_dir, "raw_orders"), monthly_from):
-        ledger.apply(rows, batch)
+    ledger.take_new(read_input(spark, data_dir, "raw_orders"), by_month(monthly_from))
     return as_doubles(ledger.lines())
 
 
@@ -40,9 +41,8 @@ def refresh_daily_revenue(
     warehouse = Warehouse(spark, warehouse_dir)
     mart = DailyRevenue(warehouse)
     ledger = OrderLedger(warehouse, [mart])
-    for batch, rows in order_batches(read_input(spark, data_dir, "raw_orders"), monthly_from):
-        ledger.apply(rows, batch)
-    return mart.read().withColumn("last_changed_batch", batch_start("last_changed_batch"))
+    ledger.take_new(read_input(spark, data_dir, "raw_orders"), by_month(monthly_from))
+    return mart.read().withColumn("last_changed_batch", F.col("last_changed_batch").try_cast("date"))
 
 
 def refresh_lifetime_value(
@@ -53,13 +53,19 @@ def refresh_lifetime_value(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store the lifetime value mart of an earlier dump day, refresh it, and show what changed."""
-    shop = Shop.from_folder(spark, data_dir, today)
-    mart = LifetimeValueMart(Warehouse(spark, warehouse_dir))
+    shop, warehouse = Shop.from_folder(spark, data_dir, today), Warehouse(spark, warehouse_dir)
     orders, arrival = shop["raw_orders"], F.col("extract_date")
-    old_customers = stg_customers(shop["customer_extracts"].where(arrival == day_of(built_on)))
-    mart.refresh(orders.where(arrival <= day_of(built_on)), old_customers, today, built_on.isoformat())
-    mart.refresh(orders.where(arrival > day_of(built_on)), shop.stg_customers, today, today.isoformat())
-    return mart.changes_since(today.isoformat())
+
+    def refresh(delivered: DataFrame, customers: DataFrame, label: str) -> DataFrame:
+        mart = LifetimeValue(warehouse, scratch_table(customers), today)
+        OrderLedger(warehouse, [mart], "lifetime_value_ledger").take_new(delivered, lambda extract_date: label)
+        return mart.read()
+
+    old = warehouse.table("snapshots", f"lifetime_value_{built_on}")
+    if not old.exists():
+        old_customers = stg_customers(shop["customer_extracts"].where(arrival == day_of(built_on)))
+        old.replace(refresh(orders.where(arrival <= day_of(built_on)), old_customers, FIRST_LOAD))
+    return compare_rows(old.read(), refresh(orders, shop.stg_customers, today.isoformat()), "customer_id")
 
 
 def backfill_daily_revenue(
@@ -83,8 +89,6 @@ def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_catalog_syncs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert each year's catalog syncs into the stored product dimension; the latest version wins."""
-    syncs = read_input(spark, data_dir, "catalog_syncs")
     dimension = ProductDimension(Warehouse(spark, warehouse_dir))
-    for batch, rows in list(calendar_batches(syncs, "year")) or [("no syncs", syncs)]:
-        dimension.apply(rows, batch)
+    dimension.take_new(read_input(spark, data_dir, "catalog_syncs"))
     return dimension.read()

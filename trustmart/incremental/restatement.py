@@ -10,6 +10,7 @@ from trustmart.functions.dates import day_of, month_of
 from trustmart.functions.money import as_doubles, sum_or_zero
 from trustmart.models import marts
 from trustmart.models.lines import at_daily_rates, line_revenue, recognized_lines
+from trustmart.models.relations import RELATIONS
 from trustmart.models.staging import ORDER_TIES, accept_orders, clean_orders
 from trustmart.operators.dedupe import keep_first, latest_first
 from trustmart.sources.warehouse import Warehouse
@@ -25,14 +26,15 @@ def backfill_daily_revenue(
     """
     if last_day < first_day:
         raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}.")
-    stored = warehouse.table("marts", "mart_daily_revenue").read()
+    mart = RELATIONS["mart_daily_revenue"]
+    stored, notes = mart.table(warehouse).read(), mart.table(warehouse).version().notes
     if "rate_basis" not in stored.columns:
         stored = stored.withColumn("rate_basis", F.lit("static"))
     days = (day_of(first_day), day_of(last_day))
     lines = at_daily_rates(orders.where(day_of("created_at").between(*days)), fx_rates)
     restated = as_doubles(marts.mart_daily_revenue(lines)).withColumn("rate_basis", F.lit("daily"))
     untouched = stored.where(~F.col("date_day").between(*days))
-    return marts.publish_mart(warehouse, "mart_daily_revenue", untouched.unionByName(restated))
+    return mart.publish(warehouse, untouched.unionByName(restated, allowMissingColumns=True), **notes)
 
 
 def revenue_restatements(raw_orders: DataFrame) -> DataFrame:

@@ -12,28 +12,6 @@ from pyspark.sql import functions as F
 from trustmart.functions.dates import days_between
 from trustmart.functions.money import MONEY, average_amount
 from trustmart.models.lines import recognized_lines
-from trustmart.sources.warehouse import Warehouse
-
-DESCRIPTIONS = {
-    "mart_daily_revenue": "What the shop earned on each day that has a completed order line.",
-    "mart_customer_lifetime_value": "What each known customer has bought so far, and how recently.",
-}
-COLUMN_COMMENTS = {
-    "date_day": "The day on which the lines were ordered.",
-    "orders": "Orders with a completed line on this day. Do not add up across days.",
-    "order_lines": "Completed lines, including those that could not be priced.",
-    "revenue_usd": "Exact total of the priced lines; null if none could be priced.",
-    "avg_order_value_usd": "Revenue per order, to the cent.",
-    "customer_id": "The CRM account that survives for its email.",
-    "email": "Trimmed and lower-cased; null if the CRM has none.",
-    "country": "The account's current country, or Unknown.",
-    "signup_date": "When the surviving account was opened.",
-    "first_order_date": "The earliest day with a completed line.",
-    "last_order_date": "The latest day with a completed line.",
-    "total_orders": "Orders with a completed line of this customer.",
-    "lifetime_revenue_usd": "Exact total of the customer's priced lines; null if none could be priced.",
-    "days_since_last_order": "Days from the latest order to the reporting date.",
-}
 
 
 def total_revenue() -> Column:
@@ -97,8 +75,3 @@ def mart_customer_lifetime_value(lines: DataFrame, customers: DataFrame, today:
     Lines are aggregated before the join, so a reseller reaches it as a single row.
     """
     return lifetime_value(customer_order_totals(lines), customers, today)
-
-
-def publish_mart(warehouse: Warehouse, name: str, mart: DataFrame, batch: str | None = None) -> DataFrame:
-    """Replace one of the two stored marts, with its descriptions, and return the stored rows."""
-    return warehouse.publish_table(mart, "marts", name, DESCRIPTIONS[name], COLUMN_COMMENTS, batch)

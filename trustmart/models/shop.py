@@ -1,6 +1,6 @@
 """All relations of the shop, wired together."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import cached_property, partial
 from typing import Self
@@ -8,20 +8,14 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from trustmart.models import lines, marts, staging
+from trustmart.models.relations import MARTS, MODELS, RELATIONS
 from trustmart.policy import REPORT_DATE
 from trustmart.session import concurrently, scratch_table
 from trustmart.sources.inputs import SCHEMAS, read_input
-from trustmart.sources.tables import MissingTableError
-from trustmart.sources.warehouse import Warehouse, publish_view
+from trustmart.sources.tables import MissingTableError, Version
+from trustmart.sources.warehouse import Warehouse, as_stored, publish_view
 
-VIEW_LAYERS = {
-    "stg_orders": "staging",
-    "stg_customers": "staging",
-    "stg_products": "staging",
-    "int_order_lines": "intermediate",
-}
-STAGED = ("stg_orders", "stg_customers", "stg_products")
-MARTS = ("mart_daily_revenue", "mart_customer_lifetime_value")
+VIEW_LAYERS = {name: relation.layer for name, relation in RELATIONS.items() if relation.kind == "view"}
 
 
 class MissingWarehouseError(MissingTableError):
@@ -65,24 +59,38 @@ class Shop:
             vars(self).update(zip(names, concurrently(frames[0].sparkSession, scratch_table, frames), strict=True))
         return self
 
-    def publish(self, warehouse: Warehouse, name: str, batch: str | None = None) -> DataFrame:
-        """Publish a relation in its layer, as a stored table if it is a mart and as a view if not."""
-        if name in MARTS:
-            return marts.publish_mart(warehouse, name, self[name], batch)
-        return publish_view(self[name], VIEW_LAYERS[name], name)
-
-    def publish_marts(self, warehouse: Warehouse, batch: str | None = None) -> Self:
-        """Replace both stored marts, and read them from there from now on."""
-        concurrently(warehouse.spark, lambda name: self.publish(warehouse, name, batch), MARTS)
-        return self.with_stored_marts(warehouse)
-
-    def with_stored_marts(self, warehouse: Warehouse) -> Self:
-        """Read the marts as they were published instead of deriving them."""
-        for name in MARTS:
-            table = warehouse.table("marts", name)
-            if not table.exists():
+    def draft(self, warehouse: Warehouse, *names: str) -> dict[str, Version]:
+        """Like :meth:`keep`, but into the relations' own tables, where nobody sees them until :meth:`commit`."""
+        frames = {name: as_stored(self[name], RELATIONS[name].comments) for name in names}
+
+        def write(name: str) -> Version:
+            table = RELATIONS[name].table(warehouse)
+            draft = table.draft(frames[name])
+            setattr(self, name, table.rows_of(draft))
+            return draft
+
+        return dict(zip(names, concurrently(warehouse.spark, write, names), strict=True))
+
+    def commit(self, warehouse: Warehouse, drafts: Mapping[str, Version], batch: str | None = None) -> None:
+        """Publish drafts of a full build, noting the version of the raw orders that they were built from."""
+        built_from = {"raw_orders": warehouse.table("raw", "raw_orders").version().number}
+        for name, draft in drafts.items():
+            relation = RELATIONS[name]
+            relation.table(warehouse).commit(draft, batch=batch, description=relation.description, notes=built_from)
+            publish_view(self[name], relation.layer, name)
+
+    def publish(self, warehouse: Warehouse, name: str) -> DataFrame:
+        """Store one relation in its layer, untested, and return it as users see it."""
+        return RELATIONS[name].publish(warehouse, self[name])
+
+    def with_published(self, warehouse: Warehouse) -> Self:
+        """Read the relations as they were published instead of deriving them. The marts must be among them."""
+        for name in MODELS:
+            table = RELATIONS[name].table(warehouse)
+            if table.exists():
+                setattr(self, name, table.read())
+            elif name in MARTS:
                 raise MissingWarehouseError(f"{warehouse.root} holds no {name}; run a build first.")
-            setattr(self, name, table.read())
         return self
 
     @cached_property

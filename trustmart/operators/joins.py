@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from trustmart.operators.ordered import carry_forward
 from trustmart.session import scratch_table
 
+_BITMAP_WORDS = 1 << 21
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -44,6 +46,20 @@ def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFr
     return rows.alias("rows").join(keys.alias("keys"), same_key, how)
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in ``keys`` and a few others, found without a shuffle, ahead of an exact join.
+
+    The keys are hashed into a bitmap of a fixed greatest size, which is broadcast. Far more keys than it has bits
+    let more rows through.
+    """
+    _require_same_types(rows, keys, keys.columns)
+    key_hash = F.xxhash64(F.lit("bitmap"), *keys.columns)
+    word = F.pmod(key_hash, F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(key_hash, 58).cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return rows.join(bitmap, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def _renamed(columns: Mapping[str, str]) -> list[Column]:
     return [F.col(source).alias(target) for source, target in columns.items()]
 

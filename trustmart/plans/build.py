@@ -12,8 +12,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from trustmart.history.snapshots import CustomerSnapshot
-from trustmart.models.shop import MARTS, STAGED, Shop
+from trustmart.models.relations import MARTS, MODELS, STAGED
+from trustmart.models.shop import Shop
 from trustmart.operators.cleaning import UnreadableValueError, require_readable
+from trustmart.plans.layers import store_dictionary
 from trustmart.quality.data_tests import DataTest, quality_report, standard_tests
 from trustmart.session import concurrently, small_frame
 from trustmart.sources.extracts import load_extract
@@ -28,7 +30,7 @@ STRICT_INPUTS = {
     "stg_customers": ("raw_customers", CUSTOMER_DATES),
     "stg_products": ("raw_products", PRODUCT_PRICES),
 }
-RELATIONS = (*EXTRACT_FIELDS, *STAGED, "int_order_lines", *MARTS, "customers_snapshot")
+RELATIONS = (*EXTRACT_FIELDS, *MODELS, "customers_snapshot")
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class Outcome:
 
 
 class GatedBuild:
-    """One build of a warehouse. A relation is published only after its tests pass."""
+    """One build of a warehouse. A relation replaces its published copy only after its tests pass."""
 
     def __init__(self, warehouse: Warehouse, today: date, extra_tests: Sequence[DataTest] = ()):
         self._warehouse = warehouse
@@ -59,6 +61,8 @@ class GatedBuild:
             self._build(MARTS)
         if self._all_ok("stg_customers"):
             self._snapshot()
+        if any(outcome.status == "ok" for outcome in self._outcomes.values()):
+            store_dictionary(self._warehouse, self._tests)
         report = [(name, *astuple(outcome)) for name, outcome in self._outcomes.items()]
         return small_frame(spark, report, "relation string, status string, row_count long, failed_tests long")
 
@@ -96,13 +100,13 @@ class GatedBuild:
         return [tests[failure.test_name] for failure in failures]
 
     def _build(self, names: Sequence[str]) -> None:
-        self._shop.keep(*names)
+        drafts = self._shop.draft(self._warehouse, *names)
         failed = self._failed_tests(names)
         for name in names:
             failed_tests = sum(test.relation == name for test in failed)
             self._outcomes[name] = Outcome("failed" if failed_tests else "ok", self._shop[name].count(), failed_tests)
             if not failed_tests:
-                self._shop.publish(self._warehouse, name)
+                self._shop.commit(self._warehouse, {name: drafts[name]})
 
     def _snapshot(self) -> None:
         snapshot = CustomerSnapshot(self._warehouse)

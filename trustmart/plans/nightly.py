@@ -6,18 +6,18 @@ running it again: what is stored is not recomputed, and no history or log row is
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustmart.functions.money import MONEY, as_doubles
 from trustmart.history.snapshots import CustomerSnapshot
-from trustmart.models.shop import STAGED, VIEW_LAYERS, Shop
+from trustmart.models.relations import MARTS, RELATIONS, STAGED
+from trustmart.models.shop import Shop
 from trustmart.operators.joins import union_all
-from trustmart.plans.layers import LAYERS, expose
+from trustmart.plans.layers import expose, store_dictionary
 from trustmart.quality import health
-from trustmart.quality.data_tests import DataTest, quality_report, standard_tests
+from trustmart.quality.data_tests import DataTest, quality_report, standard_tests, store_results
 from trustmart.sources.extracts import load_extracts
 from trustmart.sources.warehouse import Warehouse, publish_view
 
@@ -38,7 +38,7 @@ class NightlyRun:
     ):
         self._warehouse = warehouse
         self._extract_dir = extract_dir
-        self._today = today
+        self._shop = Shop.from_warehouse(warehouse, today)
         self._run_id = run_id or f"nightly-{today}"
         self._tests = [*standard_tests(today), *extra_tests]
         self._checks = [*health.STANDARD_CHECKS, *extra_checks]
@@ -48,33 +48,33 @@ class NightlyRun:
         actions = (self._load, self._build, self._snapshot, self._test, self._monitor)
         for action in actions[: STEPS.index(through) + 1]:
             action()
+        store_dictionary(self._warehouse, self._tests)
 
     def summary(self) -> DataFrame:
         """The rows of every relation after a complete run, with revenue and failures where they apply."""
-        relations = expose(self._warehouse, self._shop)
+        relations = expose(self._warehouse)
         figures = _key_figures()
         summaries = union_all(
             relations[name].agg(
                 F.lit(name).alias("relation"),
-                F.lit(layer).alias("layer"),
+                F.lit(relation.layer).alias("layer"),
                 F.count("*").alias("row_count"),
                 *figures.get(name, []),
             )
-            for name, layer in LAYERS.items()
+            for name, relation in RELATIONS.items()
         )
         return as_doubles(summaries).select("relation", "layer", "row_count", "revenue_usd", "failures")
 
-    @cached_property
-    def _shop(self) -> Shop:
-        return Shop.from_warehouse(self._warehouse, self._today).keep(*STAGED)
-
     def _load(self) -> None:
         load_extracts(self._warehouse, self._extract_dir, self._run_id)
 
     def _build(self) -> None:
-        for name in VIEW_LAYERS:
-            self._shop.publish(self._warehouse, name)
-        self._shop.publish_marts(self._warehouse, self._run_id)
+        for layer in (STAGED, ("int_order_lines", *MARTS)):
+            tables = {name: RELATIONS[name].table(self._warehouse) for name in layer}
+            done = {name: table.read() for name, table in tables.items() if table.has_batch(self._run_id)}
+            vars(self._shop).update(done)
+            drafts = self._shop.draft(self._warehouse, *[name for name in layer if name not in done])
+            self._shop.commit(self._warehouse, drafts, self._run_id)
 
     def _snapshot(self) -> None:
         snapshot = CustomerSnapshot(self._warehouse)
@@ -82,8 +82,7 @@ class NightlyRun:
         publish_view(snapshot.read(), "snapshots", "customers_snapshot")
 
     def _test(self) -> None:
-        report = quality_report(self._shop, self._tests)
-        self._warehouse.publish_table(report, "audit", "quality_report", batch=self._run_id)
+        store_results(self._warehouse, quality_report(self._shop, self._tests), self._run_id)
 
     def _monitor(self) -> None:
         health.append_health_log(self._warehouse, health.health_report(self._shop, self._checks), self._run_id)

@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustmart.functions.money import as_doubles
-from trustmart.models.shop import MARTS, STAGED, Shop
+from trustmart.models.relations import MARTS, STAGED
+from trustmart.models.shop import Shop
 from trustmart.models.staging import clean_customers, clean_orders
 from trustmart.operators import assertions
 from trustmart.operators.joins import union_all
 from trustmart.policy import REPORT_DATE
 from trustmart.quality import audit, data_tests, defects, diagnosis, exposure, feeds, health, profiles
-from trustmart.session import materialize, new_workspace
+from trustmart.session import concurrently, materialize, new_workspace
 from trustmart.sources.files import Folder
 from trustmart.sources.inputs import EXTRACT_FIELDS, read_input
 from trustmart.sources.warehouse import Warehouse
@@ -36,7 +38,7 @@ def quality_report(
     spark: SparkSession, data_dir: str, today: date = REPORT_DATE, extra_tests: Sequence[data_tests.DataTest] = ()
 ) -> DataFrame:
     """Run every data test on the staged, enriched and mart relations."""
-    shop = Shop.from_folder(spark, data_dir, today).keep(*STAGED).keep(*MARTS)
+    shop = Shop.from_folder(spark, data_dir, today).keep(*STAGED)
     return data_tests.quality_report(shop, [*data_tests.standard_tests(today), *extra_tests])
 
 
@@ -86,10 +88,13 @@ def health_report(
     warehouse_dir: str | None = None,
     checks: Sequence[health.HealthCheck] = health.STANDARD_CHECKS,
 ) -> DataFrame:
-    """Publish the marts, check their freshness, volume and missing values, and log the verdicts."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    shop = Shop.from_folder(spark, data_dir, today).keep("priced_lines", "stg_customers")
-    return health.append_health_log(warehouse, health.health_report(shop.publish_marts(warehouse), checks))
+    """Check the published relations and log the verdicts. Only without a warehouse are new marts built first."""
+    shop, warehouse = Shop.from_folder(spark, data_dir, today), Warehouse(spark, warehouse_dir)
+    if warehouse_dir is None:
+        needed = shop.priced_lines.select("order_id", "order_date", "customer_id", "status", "line_revenue_usd")
+        shop = shop.replacing(priced_lines=needed).keep("priced_lines", "stg_customers")
+        concurrently(spark, partial(shop.publish, warehouse), MARTS)
+    return health.append_health_log(warehouse, health.health_report(shop.with_published(warehouse), checks))
 
 
 def _measure(check: health.HealthCheck, spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:

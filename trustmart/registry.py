@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 Query = Callable[..., DataFrame]
 
-PACKAGES = ("models", "sources", "history", "quality", "incremental", "analytics", "ml", "steps")
+PACKAGES = ("models", "sources", "history", "quality", "incremental", "plans", "analytics", "ml", "steps")
 
 
 def public_functions(module: ModuleType) -> dict[str, Query]:

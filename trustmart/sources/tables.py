@@ -2,11 +2,13 @@
 
 Spark's overwrite mode deletes before it writes, so a job that stops halfway leaves nothing to read.
 Here each write goes to a new folder, and a small JSON file then lists the folders that make up the
-table and the latest batches it absorbed. Until that file exists, readers see the version before.
+table and the batches it absorbed. Until that file exists, readers see the version before.
 A table has one writer at a time.
 """
 
+import hashlib
 import uuid
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
@@ -17,8 +19,12 @@ from pyspark.sql.types import StructType
 from trustmart.operators.joins import matching
 from trustmart.sources.files import Folder
 
-_PARTITION = "table_part"
-_REMEMBERED_BATCHES = 2000
+_SUBFOLDER, _SLICE = "table_part", "table_slice"
+
+# A version lists this many batches itself; each earlier one gets a file of its own.
+RECENT_BATCHES = 100
+# Once this many later writes have added to a subfolder, they are rewritten as one.
+MOST_ADDITIONS = 32
 
 
 class MissingTableError(LookupError):
@@ -27,26 +33,32 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the partition of each of its folders, and the version that each recent batch made."""
+    """One state of a table.
+
+    ``folders`` lists the partitions that each folder holds, and ``replaced`` those that it has but no longer counts.
+    ``batches`` gives the version that each recent batch made, and ``notes`` are its writer's own.
+    """
 
     number: int = 0
     schema: dict | None = None
     description: str | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    replaced: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
 
 class Table:
-    """A stored table. A write that names a ``batch`` is skipped if the table already has that batch.
+    """A stored table. A write that names a ``batch`` is skipped if the table has ever had that batch.
 
-    ``partition_by`` gives each row a non-null label of letters, digits and dashes. With ``cluster``,
-    rows are shuffled by it before they are written, which keeps files few when there are many labels.
+    ``partition_by`` gives each row a non-null label of letters, digits and dashes, which names its subfolder. Small
+    partitions can share one, as the label ``2024-03/05`` shares ``2024-03``, and are still replaced one by one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None, cluster: bool = False):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None, shared: bool = False):
         self.spark = spark
         self.partition_by = partition_by
-        self._cluster = cluster
+        self._shared = shared
         self._folder = Folder(spark, path)
         self._latest = Version()
 
@@ -56,61 +68,94 @@ class Table:
 
     def version(self, before_batch: str | None = None) -> Version:
         """The current version, or the last one that lacks ``before_batch``."""
-        number = self._latest_number()
-        if number != self._latest.number:
-            self._latest = self._load(number)
-        if before_batch in self._latest.batches:
-            return self._load(self._latest.batches[before_batch] - 1)
-        return self._latest
+        self._latest = self.version_at(self._latest_number())
+        made = self._version_made_by(before_batch)
+        return self.version_at(made - 1) if made else self._latest
+
+    def version_at(self, number: int) -> Version:
+        if number == self._latest.number:
+            return self._latest
+        return Version(**self._folder.read_json(_version_file(number))) if number else Version()
 
     def exists(self, before_batch: str | None = None) -> bool:
         return self.version(before_batch).number > 0
 
     def has_batch(self, batch: str | None) -> bool:
-        return batch in self.version().batches
+        return self.exists() and self._version_made_by(batch) is not None
 
     def read(self, partitions: Collection[str] | None = None, before_batch: str | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. Later writes do not affect the result."""
-        version = self.version(before_batch)
-        if not version.number:
+        return self.rows_of(self.version(before_batch), partitions)
+
+    def rows_of(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of any version or draft."""
+        if version.schema is None:
             raise MissingTableError(f"There is no table at {self.path}.")
-        schema = StructType.fromJson(version.schema)
-        wanted = [name for name, label in version.folders.items() if partitions is None or label in partitions]
+        schema, wanted = StructType.fromJson(version.schema), version.folders
+        if partitions is not None:
+            wanted = _only(wanted, set(partitions))
         if not wanted:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
             return self.spark.range(0).select(*nulls)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in wanted])
+        reader = self.spark.read.schema(StructType([*schema]).add(_SLICE, "string"))
+        counts = f"NOT {_in_slices(version.replaced, 'false')}" if partitions is None else _in_slices(wanted, "true")
+        return reader.parquet(*[f"{self.path}/{name}" for name in wanted]).where(counts).drop(_SLICE)
 
-    def replace(
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that these rows belong in."""
+        return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
+
+    def draft(self, rows: DataFrame) -> Version:
+        """Write rows that do not count yet, so that they can be tested before :meth:`commit`."""
+        return Version(schema=rows.schema.jsonValue(), folders=self._write(rows))
+
+    def commit(
         self,
-        rows: DataFrame,
+        draft: Version,
         partitions: Collection[str] | None = None,
         batch: str | None = None,
         description: str | None = None,
+        notes: dict | None = None,
     ) -> None:
-        """Drop the given partitions, or all of them, and add ``rows``, as one change."""
+        """Drop the given partitions, or all of them, and add a draft, as one change."""
         old = self.version()
-        if batch in old.batches:
-            return
-        kept = {} if partitions is None else {k: label for k, label in old.folders.items() if label not in partitions}
-        number = old.number + 1
-        batches = old.batches | ({} if batch is None else {batch: number})
+        dropped = old.folders if partitions is None else _only(old.folders, set(partitions))
+        left = {name: sorted({*labels} - {*dropped.get(name, ())}) for name, labels in old.folders.items()}
+        kept = self._gathered({name: labels for name, labels in left.items() if labels}, draft.schema)
+        batches = [*old.batches.items(), *([] if batch is None else [(batch, old.number + 1)])]
+        for earlier, number in batches[:-RECENT_BATCHES]:
+            if not self._folder.exists(_batch_file(earlier)):
+                self._folder.create_json(_batch_file(earlier), number)
         new = Version(
-            number=number,
-            schema=rows.schema.jsonValue(),
+            number=old.number + 1,
+            schema=draft.schema,
             description=description or old.description,
-            folders=kept | self._write(rows),
-            batches=dict(list(batches.items())[-_REMEMBERED_BATCHES:]),
+            folders=kept | draft.folders,
+            replaced={name: gone for name in kept if (gone := old.replaced.get(name, []) + dropped.get(name, []))},
+            batches=dict(batches[-RECENT_BATCHES:]),
+            notes=notes or {},
         )
-        self._folder.create_json(_version_file(number), asdict(new))
+        self._folder.create_json(_version_file(new.number), asdict(new))
         self._latest = new
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, batch: str | None = None, **details
+    ) -> None:
+        """Draft and commit ``rows``; ``details`` are the description and notes."""
+        if not self.has_batch(batch):
+            self.commit(self.draft(rows), partitions, batch, **details)
+
+    def append(self, rows: DataFrame, batch: str | None = None, **details) -> None:
         """Add rows, creating the table if need be."""
-        self.replace(rows, partitions=(), batch=batch)
+        self.replace(rows, (), batch, **details)
 
     def merge(
-        self, rows: DataFrame, stale: DataFrame, partitions: Collection[str] | None = None, batch: str | None = None
+        self,
+        rows: DataFrame,
+        stale: DataFrame,
+        partitions: Collection[str] | None = None,
+        batch: str | None = None,
+        **details,
     ) -> None:
         """Delete the rows whose key is in ``stale`` and add ``rows``, as one change.
 
@@ -119,16 +164,20 @@ class Table:
         """
         if self.exists():
             rows = matching(self.read(partitions), stale, "left_anti").unionByName(rows)
-        self.replace(rows, partitions, batch)
+        self.replace(rows, partitions, batch, **details)
 
-    def register(self, database: str, name: str) -> None:
-        """Point a view in the Spark catalog at the current version, with the table's descriptions."""
+    def register(self, database: str, name: str, columns: Collection[str]) -> None:
+        """Point a view in the Spark catalog at columns of the current version, with the table's descriptions."""
         version = self.version()
-        columns = ", ".join(f"`{f.name}` COMMENT {_quoted(f.metadata.get('comment'))}" for f in self.read().schema)
+        fields = [field for field in self.read().schema if field.name in columns]
+        comments = ", ".join(f"`{f.name}` COMMENT {_quoted(f.metadata.get('comment'))}" for f in fields)
+        values = ", ".join(f"`{f.name}`" if version.folders else f"NULL::{f.dataType.simpleString()} `{f.name}`" for f in fields)
+        files = f"parquet.`{self._folder.uri}/{{{','.join(version.folders)}}}`"
+        rows = f"FROM {files} WHERE NOT {_in_slices(version.replaced, 'false')}" if version.folders else "WHERE false"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW `{database}`.`{name}` ({columns}) COMMENT {_quoted(version.description)} "
-            f"AS SELECT * FROM parquet.`{self._folder.uri}/{{{','.join(version.folders)}}}`"
+            f"CREATE OR REPLACE VIEW `{database}`.`{name}` ({comments}) COMMENT {_quoted(version.description)} "
+            f"AS SELECT {values} {rows}"
         )
 
     def unused_folders(self) -> list[str]:
@@ -146,25 +195,66 @@ class Table:
                 stride //= 2
         return number
 
-    def _load(self, number: int) -> Version:
-        return Version(**self._folder.read_json(_version_file(number))) if number else Version()
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _version_made_by(self, batch: str | None) -> int | None:
+        if batch is not None and batch not in self._latest.batches and self._folder.exists(_batch_file(batch)):
+            return self._folder.read_json(_batch_file(batch))
+        return self._latest.batches.get(batch)
+
+    def _gathered(self, folders: dict[str, list[str]], schema: dict) -> dict[str, list[str]]:
+        """The same rows, with the many small additions to any subfolder rewritten as one."""
+        alike = defaultdict(list)
+        for name in folders:
+            alike[name.partition("=")[2]].append(name)
+        small = {name: folders[name] for _, *later in alike.values() if len(later) >= MOST_ADDITIONS for name in later}
+        if not small:
+            return folders
+        rows = self.rows_of(Version(schema=schema, folders=small), {label for held in small.values() for label in held})
+        return {name: labels for name, labels in folders.items() if name not in small} | self._write(rows)
+
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         target = f"data/{uuid.uuid4().hex}"
+        path = f"{self.path}/{target}"
         if self.partition_by is None:
-            rows.write.parquet(f"{self.path}/{target}")
-            return {target: ""}
-        labelled = rows.withColumn(_PARTITION, self.partition_by.cast("string"))
-        if self._cluster:
-            labelled = labelled.hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{target}")
-        written = [name for name in self._folder.names_in(target) if name.startswith(f"{_PARTITION}=")]
-        return {f"{target}/{name}": name.partition("=")[2] for name in written}
+            rows.write.parquet(path)
+            return {target: [""]}
+        label = self.partition_by.cast("string")
+        labelled = rows.withColumn(_SUBFOLDER, F.substring_index(label, "/", 1))
+        if self._shared:
+            # Sorted so, a reader of some partitions skips the others by their Parquet statistics.
+            sliced = labelled.withColumn(_SLICE, F.concat(F.lit(_slice(target, "")), label)).hint("rebalance", _SLICE)
+            sliced.sortWithinPartitions(_SUBFOLDER, _SLICE).write.partitionBy(_SUBFOLDER).parquet(path)
+            slices = self.spark.read.schema(f"{_SLICE} string").parquet(path).select(_SLICE).distinct().collect()
+            labels = sorted(row[0].partition(":")[2] for row in slices)
+        else:
+            labelled.write.partitionBy(_SUBFOLDER).parquet(path)
+            labels = [name.partition("=")[2] for name in self._folder.names_in(target) if "=" in name]
+        folders = defaultdict(list)
+        for written in labels:
+            folders[f"{target}/{_SUBFOLDER}={written.partition('/')[0]}"].append(written)
+        return dict(folders)
+
+
+def _only(folders: dict[str, list[str]], partitions: set[str]) -> dict[str, list[str]]:
+    return {name: held for name, labels in folders.items() if (held := sorted(partitions.intersection(labels)))}
+
+
+def _slice(folder: str, label: str) -> str:
+    """What tells the rows of one partition in a shared folder from those that other writes gave it."""
+    return f"{folder.split('/')[1][:12]}:{label}"
+
+
+def _in_slices(folders: dict[str, list[str]], if_none: str) -> str:
+    slices = [f"'{_slice(name, label)}'" for name, labels in folders.items() for label in labels if "/" in label]
+    return f"{_SLICE} IN ({', '.join(slices)})" if slices else if_none
 
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
+def _batch_file(batch: str) -> str:
+    return f"batches/{hashlib.sha256(batch.encode()).hexdigest()}.json"
+
+
 def _quoted(text: str | None) -> str:
     return "'" + (text or "").replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -9,15 +9,30 @@ from trustmart.functions.money import as_doubles
 from trustmart.session import new_workspace
 from trustmart.sources.tables import Table
 
+# Columns that jobs store for their own use, and that views leave out.
+BOOKKEEPING = ("last_changed_batch",)
+
 
 def view_name(layer: str, name: str) -> str:
     """The name under which SQL finds a relation of a layer, such as ``staging__stg_orders``."""
     return f"{layer}__{name}"
 
 
+def as_published(df: DataFrame) -> DataFrame:
+    """What users see of a relation."""
+    return as_doubles(df).drop(*BOOKKEEPING)
+
+
+def as_stored(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
+    """What is written down of a relation; ``DESCRIBE`` shows the column comments."""
+    metadata = {column: {"comment": comment} for column, comment in comments.items()}
+    commented = [F.col(column).alias(column, metadata=metadata.get(column, {})) for column in df.columns]
+    return as_doubles(df, keep_exact=True).select(*commented)
+
+
 def publish_view(df: DataFrame, layer: str, name: str) -> DataFrame:
     """Expose a relation to the session's SQL without storing it, and return what the view shows."""
-    published = as_doubles(df)
+    published = as_published(df)
     published.createOrReplaceTempView(view_name(layer, name))
     return published
 
@@ -32,8 +47,8 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def table(self, layer: str, name: str, partition_by: Column | None = None, cluster: bool = False) -> Table:
-        return Table(self.spark, self.path(layer, name), partition_by, cluster)
+    def table(self, layer: str, name: str, partition_by: Column | None = None, shared: bool = False) -> Table:
+        return Table(self.spark, self.path(layer, name), partition_by, shared)
 
     def publish_table(
         self,
@@ -43,13 +58,9 @@ class Warehouse:
         description: str | None = None,
         comments: Mapping[str, str] | None = None,
         batch: str | None = None,
+        notes: dict | None = None,
     ) -> DataFrame:
-        """Replace a stored table whole, expose it to SQL, and return the stored rows.
-
-        The descriptions are stored with it; ``DESCRIBE`` shows the column comments.
-        """
-        metadata = {column: {"comment": comment} for column, comment in (comments or {}).items()}
-        commented = [F.col(column).alias(column, metadata=metadata.get(column)) for column in df.columns]
+        """Replace a stored table whole, with its descriptions, expose it to SQL, and return the stored rows."""
         table = self.table(layer, name)
-        table.replace(as_doubles(df).select(*commented), batch=batch, description=description)
+        table.replace(as_stored(df, comments or {}), batch=batch, description=description, notes=notes)
         return publish_view(table.read(), layer, name)

@@ -8,18 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trustmart.functions.dates import day_of, days_between
 from trustmart.functions.money import ratio
+from trustmart.incremental.ledger import LAYER, day_label
 from trustmart.models.lines import recognized_lines
 from trustmart.models.staging import clean_orders, order_rules
 from trustmart.operators.cleaning import filter_valid_rows
 from trustmart.operators.series import fill_days
 from trustmart.quality.health import VOLUME, trailing_average
-from trustmart.session import materialize
 from trustmart.sources.tables import Table
 from trustmart.sources.warehouse import Warehouse
 from trustmart.streaming.landing import Landing
 
 TIMELY_DAYS = 2
-_SECONDS_PER_DAY = 86_400
 
 
 def timely_sales(raw_orders: DataFrame) -> DataFrame:
@@ -46,28 +45,23 @@ def verdict_table(warehouse: Warehouse) -> Table:
     return warehouse.table("audit", "volume_alerts")
 
 
-def _count_in(verdicts: Table, new_sales: DataFrame, batch: str) -> None:
-    # Computed even for a batch that the table already has: that is what advances the stream's state.
-    counts = materialize(new_sales.groupBy("date_day").agg(F.count("*").alias("order_lines")))
+def _count_in(warehouse: Warehouse, sales: DataFrame, batch: str) -> None:
+    """Add the lines that their day has not had yet to the stored ones, and count those days again."""
+    seen, verdicts = warehouse.table(LAYER, "timely_lines", day_label("date_day"), shared=True), verdict_table(warehouse)
+    days = seen.partitions_of(sales)
+    seen.append(sales.subtract(seen.read(days)) if seen.exists() else sales.distinct(), batch)
+    counts = seen.read(days).groupBy("date_day").agg(F.count("*").alias("order_lines"))
     if verdicts.exists():
-        if counts.isEmpty():
-            return
         counts = verdicts.read().where("order_lines > 0").select(*counts.columns).unionByName(counts)
-    daily = counts.groupBy("date_day").agg(F.sum("order_lines").alias("order_lines"))
+    daily = counts.groupBy("date_day").agg(F.max("order_lines").alias("order_lines"))
     verdicts.replace(volume_verdicts(daily), batch=batch)
 
 
-def watch_volume(landing: Landing, warehouse: Warehouse, slack_days: int = 7) -> StreamingQuery:
-    """Keep the daily verdicts current from extracts that arrive at most ``slack_days`` out of order.
+def watch_volume(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
+    """Keep the daily verdicts current from extracts that arrive in any order.
 
-    The state store remembers a line only while a timely copy of it can still come. Future-dated rows
-    are not timely, so they never move the watermark.
+    A held-back file may land any time later, so no watermark could retire a day. The lines of each day are stored
+    instead, and a batch reads only the days that it has lines for.
     """
-    midnight = F.timestamp_seconds(F.unix_date("date_day").cast("long") * _SECONDS_PER_DAY)
-    first_sightings = (
-        timely_sales(landing.read(warehouse.spark, "raw_orders"))
-        .withColumn("day_start", midnight)
-        .withWatermark("day_start", f"{TIMELY_DAYS + slack_days + 1} days")
-        .dropDuplicates(["day_start", "order_line_id"])
-    )
-    return landing.follow(first_sightings, warehouse, "volume_alerts", partial(_count_in, verdict_table(warehouse)))
+    sales = timely_sales(landing.read(warehouse.spark, "raw_orders"))
+    return landing.follow(sales, warehouse, "volume_alerts", partial(_count_in, warehouse))

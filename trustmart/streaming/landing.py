@@ -12,6 +12,7 @@ from trustmart.sources.inputs import SCHEMAS
 from trustmart.sources.warehouse import Warehouse
 
 _LAYER = "streams"
+_ANY_AGE = f"{2**62}ms"
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class Landing:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of an input table."""
         # By default Spark would skip a held-back file that is a week older than the newest one.
-        reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="3650d")
+        reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
