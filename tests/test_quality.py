@@ -133,6 +133,18 @@ def test_diagnosis_finds_planted_causes(spark):
     assert rows(on_promotion, "metric_value", "segment") == [(3, None)]
 
 
+def test_every_real_failure_is_explained_and_a_future_dated_line_is_blamed(spark):
+    events = [*SOUND["raw_orders"], order("L3", customer=None, at="2024-03-04"), order("L4", at="3/1/2031 10:00")]
+    shop = shop_of(spark, SOUND | {"raw_orders": events})
+    explained = diagnosis.explain_failures(shop, TODAY, TODAY).toArrow()
+    failed = health.health_report(shop).where("status = 'FAIL'")
+    assert rows(explained, "check_name", "metric_value") == rows(failed, "check_name", "metric_value")
+    assert rows(explained, "check_name", "segment", "symptom", "observed", "is_significant") == [
+        ("orphan_order_rate", None, None, None, None),
+        ("volume_latest_vs_trailing_avg", "us", "future_dated_lines", 1, True),
+    ]
+
+
 def test_diagnosis_of_a_healthy_day_is_empty(spark):
     day = TODAY - timedelta(1)
     assert diagnosis.explain_failures(shop_of(spark, SOUND), day, day).isEmpty()

@@ -11,12 +11,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trustmart.functions.choice import is_true
 from trustmart.functions.dates import day_of
 from trustmart.functions.money import ratio, sum_or_zero
 from trustmart.functions.parsing import layout_name
 from trustmart.models import staging
 from trustmart.models.lines import recognized_lines, with_product
 from trustmart.models.shop import Shop
+from trustmart.operators.assertions import is_future_order
 from trustmart.operators.dedupe import least_first, top_rows
 from trustmart.operators.joins import lookup, union_all
 from trustmart.operators.series import day_range, distinct_days
@@ -34,6 +36,8 @@ DIMENSIONS = {
 # therefore reaches four to five standard deviations.
 SIGNIFICANT_Z = 6.0
 
+FUTURE_DATED = "future_dated_lines"
+
 _SEGMENT = ["dimension", "segment"]
 
 
@@ -104,34 +108,58 @@ def _symptoms(counts: DataFrame, days: Sequence[date]) -> DataFrame:
     )
 
 
-def _failures(lines: DataFrame, customers: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def _failures(verdicts: DataFrame) -> DataFrame:
     """The failed checks, each with the ``order_date`` that it looked at and the direction in which it is off."""
     name = F.col("check_name")
     looks_at_last_sales = name.isin(health.FRESHNESS.name, health.VOLUME.name)
     is_shortfall = (name == health.FRESHNESS.name) | ((name == health.VOLUME.name) & (F.col("metric_value") < 1))
+    return verdicts.where("status = 'FAIL'").select(
+        "data_day",
+        "check_name",
+        "metric_value",
+        F.when(looks_at_last_sales, F.col("last_sales_day")).otherwise(F.col("data_day")).alias("order_date"),
+        F.when(looks_at_last_sales, F.col("usual_lines")).alias("usual_lines"),
+        F.when(is_shortfall, -1).otherwise(1).alias("direction"),
+        is_true(F.col("is_from_future")).alias("is_from_future"),
+    )
+
+
+def _verdicts(lines: DataFrame, shop: Shop, first_day: date, last_day: date) -> DataFrame:
+    """The checks of each past day and, under today's date, the real ones, which also see future-dated lines.
+
+    A real failure ``is_from_future`` if the check passes without those lines, or if it measured one of their days.
+    """
+    today = day_of(shop.today)
+    history = materialize(health.health_history(lines, shop.stg_customers, min(first_day, shop.today), shop.today))
+    real = health.health_report(shop.replacing(priced_lines=lines, stg_customers=shop.stg_customers))
+    sells_in_future = not recognized_lines(lines).where(is_future_order(shop.today)).isEmpty()
+    is_from_future = (F.col("status") == "PASS") | ((F.col("check_name") == health.VOLUME.name) & sells_in_future)
+    context = history.where(F.col("data_day") == today).withColumn("is_from_future", is_from_future)
+    past = history.where((F.col("data_day") <= day_of(last_day)) & (F.col("data_day") < today))
+    return union_all([past, context.drop("metric_value", "status").join(real, "check_name")])
+
+
+def _future_dated(lines: DataFrame, today: date) -> DataFrame:
+    """The lines dated after today as a symptom, per source system, since it is a source's clock that is off."""
     return (
-        health.health_history(lines, customers, first_day, last_day)
-        .where("status = 'FAIL'")
-        .select(
-            "data_day",
-            "check_name",
-            "metric_value",
-            F.when(looks_at_last_sales, F.col("last_sales_day")).otherwise(F.col("data_day")).alias("order_date"),
-            F.when(looks_at_last_sales, F.col("usual_lines")).alias("usual_lines"),
-            F.when(is_shortfall, -1).otherwise(1).alias("direction"),
-        )
+        lines.where(is_future_order(today))
+        .groupBy(F.lit("source_system").alias("dimension"), F.col("source_system").alias("segment"))
+        .agg(F.count("*").alias("observed"))
+        .withColumns({"symptom": F.lit(FUTURE_DATED), "expected": F.lit(0.0), "data_day": day_of(today)})
     )
 
 
 def explain_failures(shop: Shop, first_day: date, last_day: date, segments: int = 3) -> DataFrame:
-    """For each standard check that failed on a day of the range, the ``segments`` that best explain it.
+    """The ``segments`` that best explain each standard check that fails today or failed on a day of the range.
 
     ``expected`` is the segment's usual daily lines or, for a rate, its count at the rate of all other
     segments. ``z_score`` compares the segment's share of the symptom with its share of normal business. If
     no segment ``is_significant``, the failure is shop-wide. A failure with nothing to compare has no segment.
+    Future-dated lines need no score: none is ever expected.
     """
-    lines = scratch_table(_segment_lines(shop.keep("stg_customers")).where(F.col("order_date") <= day_of(last_day)))
-    failures = materialize(_failures(lines, shop.stg_customers, first_day, last_day))
+    lines = scratch_table(_segment_lines(shop.keep("stg_customers")))
+    all_failures = materialize(_failures(_verdicts(lines, shop, first_day, last_day)))
+    failures = all_failures.where("NOT is_from_future")
     counts = materialize(_daily_counts(lines, shop.stg_customers))
     symptoms = materialize(_symptoms(counts, distinct_days(failures, "order_date")))
     scope = ["check_name", "order_date"]
@@ -150,8 +178,11 @@ def explain_failures(shop: Shop, first_day: date, last_day: date, segments: int
         .select("data_day", "check_name", "symptom", *_SEGMENT, "observed", "expected", "z_score")
     )
     failure = ["data_day", "check_name"]
-    best = top_rows(scored, failure, [F.desc("z_score"), *least_first(_SEGMENT)], segments, "position")
-    is_significant = (F.col("z_score") >= SIGNIFICANT_Z).alias("is_significant")
-    return failures.join(best, failure, "left").select(
+    future_dated = materialize(_future_dated(lines, shop.today))
+    blamed = all_failures.where("is_from_future").select(*failure).join(future_dated, "data_day")
+    strongest_first = [F.desc("z_score"), F.desc("observed"), *least_first(_SEGMENT)]
+    best = top_rows(union_all([scored, blamed]), failure, strongest_first, segments, "position")
+    is_significant = ((F.col("z_score") >= SIGNIFICANT_Z) | (F.col("symptom") == FUTURE_DATED)).alias("is_significant")
+    return all_failures.join(best, failure, "left").select(
         *failure, "metric_value", "position", *_SEGMENT, "symptom", "observed", "expected", "z_score", is_significant
     )

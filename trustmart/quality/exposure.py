@@ -9,7 +9,13 @@ from trustmart.functions.dates import day_of, days_between
 from trustmart.functions.money import exact, line_amount, ratio, sum_or_zero
 from trustmart.models.lines import at_daily_rates, line_revenue, recognized_lines
 from trustmart.models.staging import EXACT_PRICE, stg_orders
-from trustmart.operators.joins import enrich_with_dimension
+from trustmart.operators.currency import daily_rates
+from trustmart.operators.joins import enrich_with_dimension, lookup
+from trustmart.policy import USD_RATES
+from trustmart.session import small_frame
+
+# How far, as a power of ten, an ordinary discount or price change may move a price.
+_ORDINARY_DRIFT = 0.15
 
 
 def revenue_completeness(raw_orders: DataFrame, last_settled_day: date) -> DataFrame:
@@ -32,9 +38,14 @@ def revenue_completeness(raw_orders: DataFrame, last_settled_day: date) -> DataF
 
 
 def rate_gaps(orders: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """The sales that fall into each gap of the daily rate table; a gap is named by the ``last_rate_date`` before it."""
+    """The sales that fall into each gap of the daily rate table; a gap is named by the ``last_rate_date`` before it.
+
+    A code that is neither accepted nor ever quoted is no gap, but a fault of the feed that the data tests report.
+    """
+    accepted = small_frame(orders.sparkSession, zip(USD_RATES), "currency string")
+    foreign = daily_rates(fx_rates).select("currency").union(accepted).where("currency <> 'USD'").distinct()
     return (
-        at_daily_rates(recognized_lines(orders).where("currency <> 'USD'"), fx_rates, carry=True)
+        at_daily_rates(lookup(recognized_lines(orders), foreign, ["currency"], "left_semi"), fx_rates, carry=True)
         .where(~F.col("rate_date").eqNullSafe(F.col("order_date")))
         .groupBy("currency", F.col("rate_date").alias("last_rate_date"))
         .agg(
@@ -50,11 +61,15 @@ def rate_gaps(orders: DataFrame, fx_rates: DataFrame) -> DataFrame:
 def implausible_prices(lines: DataFrame, products: DataFrame, factor: int) -> DataFrame:
     """The recognised lines priced more than ``factor`` times above or below the catalog.
 
-    Such a line passes staging, but usually has a misplaced decimal point or the wrong currency.
+    Such a line passes staging. Its ``finding`` is ``free_line`` if it cost nothing, which may well be intended,
+    ``misplaced_point`` if it is off by about a power of ten, and otherwise ``unexplained``.
     """
     list_price = {"unit_price_usd": "list_price_usd", exact("unit_price_usd"): "list_digits"}
     listed = enrich_with_dimension(recognized_lines(lines), products, "product_id", list_price)
     price_ratio = ratio("unit_price_usd", "list_price_usd")
+    decades = F.log10(price_ratio)
+    is_shifted = F.abs(decades - F.round(decades)) <= _ORDINARY_DRIFT
+    finding = F.when(price_ratio == 0, "free_line").when(is_shifted, "misplaced_point").otherwise("unexplained")
     return listed.where(~price_ratio.between(1 / factor, factor)).select(
         "order_line_id",
         "order_date",
@@ -64,6 +79,7 @@ def implausible_prices(lines: DataFrame, products: DataFrame, factor: int) -> Da
         "list_price_usd",
         price_ratio.alias("price_ratio"),
         (F.col("line_revenue_usd") - line_amount(F.col("quantity"), F.col("list_digits"))).alias("excess_usd"),
+        finding.alias("finding"),
     )
 
 

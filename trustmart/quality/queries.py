@@ -139,7 +139,7 @@ def health_history(
 def explain_health_failures(
     spark: SparkSession, data_dir: str, first_day: date = HISTORY_START, today: date = REPORT_DATE
 ) -> DataFrame:
-    """For every day on which a health check failed, name the segments of the business that best explain it."""
+    """For each health check that fails today or failed on a past day, name the segments that best explain it."""
     return diagnosis.explain_failures(Shop.from_folder(spark, data_dir), first_day, today - timedelta(1))
 
 

@@ -4,4 +4,5 @@ SELECT
     sum(round(quantity * unit_price * rate, 2))::DOUBLE AS usd_at_last_rate
 FROM sales ASOF LEFT JOIN final_rates ON currency = code AND order_date >= rate_date
 WHERE currency <> 'USD' AND rate_date IS DISTINCT FROM order_date
+    AND (currency IN ('EUR', 'GBP') OR currency IN (SELECT code FROM final_rates))
 GROUP BY currency, rate_date
