@@ -47,9 +47,9 @@ def test_an_empty_table_stays_empty(spark):
     assert exact_copies(documents(spark, [])).isEmpty() and drop_exact_copies(documents(spark, [])).isEmpty()
 
 
-def test_the_filters_pass_every_member_and_few_others(spark):
+def test_filters_sized_for_their_members_pass_all_of_them_and_few_others(spark):
     values = spark.range(200_000, numPartitions=3)
     members = values.where("id < 2000")
-    for passes in (possibly_repeated(values.union(members)), possibly_among(members)):
+    for passes in (possibly_repeated(values.union(members), max_bytes=8000), possibly_among(members)):
         passed = values.where(passes(F.col("id"))).agg(F.count_if(F.col("id") < 2000), F.count("*")).first()
         assert passed[0] == 2000 and passed[1] < 4000

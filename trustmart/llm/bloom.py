@@ -2,8 +2,11 @@
 
 A hash sets a few bits of one 64-bit word. A filter under construction has two planes: the bits that were set at
 all, and those that were set by more than one row. Parts merge in any order, so each task sends only the words it
-touched to the shard that owns them. Only one finished plane is broadcast, and it never exceeds ``max_bytes``: for
-more rows than that serves well it lets more of them through, which costs shuffle and changes no result.
+touched to the shard that owns them. Held so, the filter has ample room for any number of rows.
+
+Only one finished plane is broadcast, folded onto itself until it fits ``max_bytes``. The plane of repeats therefore
+fills up with the repeated values alone. Beyond about one of them for every two bytes it lets more rows through, which
+costs shuffle and changes no result.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +21,7 @@ from trustmart.llm.tasks import by_shard, shard_count, ship_library
 from trustmart.operators.joins import lookup
 
 BYTES_PER_ROW = 2
+UNFOLDED_WORDS_PER_ROW = 8
 PROBES = 5
 MAX_FILTER_BYTES = 128 << 20
 
@@ -49,19 +53,20 @@ def _build(values: DataFrame, only_repeated: bool, max_bytes: int) -> Test:
     ship_library(spark)
     rows = values.count()
     size = max(1, min(rows * BYTES_PER_ROW, max_bytes) // 8)
+    unfolded_size = size * (1 + rows * UNFOLDED_WORDS_PER_ROW // size)
     shard_size = -(-size // shard_count(spark, rows))
 
     def touched_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, bits = _probes(batch[0], size)
+            words, bits = _probes(batch[0], unfolded_size)
             entries = _merge(np.stack([words, bits, np.zeros_like(bits)]))
-            parts = by_shard(entries[0] // shard_size)
+            parts = by_shard(entries[0] % size // shard_size)
             yield pa.RecordBatch.from_pylist([{"shard": n, "entries": pack(entries[:, at])} for n, at in parts])
 
     def finished_shard(parts: pa.Table) -> pa.Table:
         words, seen, again = _merge(unpack_all(parts["entries"], np.uint64))
         plane = np.zeros(shard_size, np.uint64)
-        plane[words % shard_size] = again if only_repeated else seen
+        np.bitwise_or.at(plane, words % size % shard_size, again if only_repeated else seen)
         return pa.table({"shard": parts["shard"][:1], "bits": [plane.tobytes()]})
 
     parts = values.select(F.xxhash64(values[0]).alias("hash")).mapInArrow(touched_words, "shard long, entries binary")
