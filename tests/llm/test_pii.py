@@ -20,8 +20,10 @@ TEXTS = {
     8: None,
     9: "",
     10: f"{prose(1, 100_000)} {'a' * 100_000} {'1.' * 50_000} jo.roe@mail.example.com",
+    11: "Ask the Herr Prof about 3.1415926535897932.",
     None: "jo.roe@mail.example.com",
 }
+TRACES = "(?i)roe@|555-0143|10.0.21|7946|1111|078-05|456789|hunter|smith|okafor|иван[о@]"
 
 
 def shape(text: str) -> str:
@@ -46,11 +48,11 @@ def test_every_mention_is_found_and_nothing_else_changes(result):
         ["card", "card", "ssn"],
         ["secret", "secret"],
     ]
-    assert [count for _, count in rows(result, "doc_id", "n_replaced")] == [2, 2, 4, 3, 2, 7, 5, 0, 0, 0, 1, 1]
+    assert [count for _, count in rows(result, "doc_id", "n_replaced")] == [2, 2, 4, 3, 2, 7, 5, 0, 0, 0, 1, 0, 1]
     for doc_id, text, count in rows(result, "doc_id", "text", "n_replaced"):
         assert (text == TEXTS[doc_id]) == (count == 0)
         assert "given_name" in kinds[doc_id] or shape(text or "") == shape(TEXTS[doc_id] or "")
-        assert not re.search("(?i)roe@|555-0143|10.0.21|7946|1111|078-05|456789|hunter|smith|okafor|иван[о@]", text or "")
+        assert not re.search(TRACES, text or "")
     assert_untouched(result)
 
 

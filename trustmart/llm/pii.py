@@ -28,6 +28,7 @@ from trustmart.operators.joins import lookup, union_all
 DRAWS_IN_FORMAT = 4
 
 _SYMBOL, _NOT_SYMBOL = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
+_DIGITS = {r"\d": "0123456789"}
 _GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
 _ENDING = rf"(?<=\p{{L}}{{2}})(?:{'|'.join(GENDERED_ENDINGS)})"
 _NAME_PART = r"(?:\p{Lu}')?\p{Lu}\p{Ll}\p{L}*+(?:-\p{Lu}\p{L}++)?"
@@ -44,7 +45,7 @@ def _by_kind(kind: Column, choices: Mapping[str, Column], otherwise: Column) ->
 def _mention_pattern(text: Column) -> Column:
     """A pattern for all identifiers, and for each word of the full names in this text."""
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(_BEFORE + _PERSON + _AFTER), 0), " ")
-    words = F.array_except(F.regexp_extract_all(full_names, F.lit(r"\p{L}{2,}"), 0), F.lit(list(TITLES)))
+    words = F.array_except(F.regexp_extract_all(full_names, F.lit(r"\p{L}{2,}"), 0), F.lit(TITLES))
     return F.concat(F.concat_ws("|", F.lit(_BEFORE + _IDENTIFIER), words), F.lit(_AFTER))
 
 
@@ -83,7 +84,7 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _drawn_card(entity: Column, seed: Column) -> Column:
-    stem = _scramble(F.left(entity, F.length(entity) - 1), seed, {r"\d": "0123456789"})
+    stem = _scramble(F.left(entity, F.length(entity) - 1), seed, _DIGITS)
     return F.concat(stem, F.pmod(_luhn_sum(entity) - _luhn_sum(F.concat(stem, F.lit("0"))), F.lit(10)).cast("string"))
 
 
@@ -101,7 +102,7 @@ def _proposal(key: str, attempt: int) -> Column:
     if attempt >= DRAWS_IN_FORMAT:
         last_two = F.right(F.regexp_replace(entity, _NOT_SYMBOL, ""), F.lit(2))
         return _scramble(F.concat(entity, F.repeat(last_two, attempt - DRAWS_IN_FORMAT + 1)), seed)
-    hexadecimal = F.when(entity.rlike("^[0-9a-f-]+$"), _scramble(entity, seed, {r"\d": "0123456789", "[a-f]": "abcdef"}))
+    hexadecimal = F.when(entity.rlike("^[0-9a-f-]+$"), _scramble(entity, seed, _DIGITS | {"[a-f]": "abcdef"}))
     special = {"card": _drawn_card(entity, seed), "ip_address": _drawn_address(entity, seed), "secret": hexadecimal}
     return _by_kind(kind, special, _scramble(entity, seed))
 
@@ -137,8 +138,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _in_format(body: Column, surrogate: Column) -> Column:
     """The letters and digits of the surrogate, in the case and between the punctuation of the body."""
-    old, new = (F.regexp_extract_all(text, F.lit(_SYMBOL), 0) for text in (body, surrogate))
-    cased = F.zip_with(old, new, lambda was, now: F.when(F.coalesce(was, body).rlike(r"^\p{Lu}+$"), F.upper(now)).otherwise(now))
+
+    def in_case(old: Column, new: Column) -> Column:
+        return F.when(F.coalesce(old, body).rlike(r"^\p{Lu}+$"), F.upper(new)).otherwise(new)
+
+    cased = F.zip_with(*[F.regexp_extract_all(text, F.lit(_SYMBOL), 0) for text in (body, surrogate)], in_case)
     return F.array_join(F.zip_with(F.split(body, _SYMBOL), cased, lambda gap, symbol: F.concat_ws("", gap, symbol)), "")
 
 
@@ -159,11 +163,9 @@ def replace_with_surrogates(docs: DataFrame, key: str, text_column: str = "text"
     )
     mentions = stored(_describe(affected.select("row", F.posexplode("mentions").alias("place", "mention"))))
     written = F.concat("head", _in_format(F.col("body"), F.col("surrogate")), "tail").alias("surrogate")
-    replacements = (
-        lookup(mentions, assign_surrogates(mentions, key), ["kind", "entity"])
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("place", F.struct("kind", written).alias("new"))))["new"].alias("new"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.struct("kind", written).alias("new"))))["new"]
+    assigned = lookup(mentions, assign_surrogates(mentions, key), ["kind", "entity"])
+    replacements = assigned.groupBy("row").agg(in_order.alias("new"))
 
     def finished(rows: DataFrame, new_text: Column, surrogates: Column) -> DataFrame:
         counted = document.withField(text_column, new_text).withField("n_replaced", F.size(surrogates).cast("long"))
@@ -171,5 +173,6 @@ def replace_with_surrogates(docs: DataFrame, key: str, text_column: str = "text"
 
     woven = F.array_join(F.zip_with("gaps", "new.surrogate", lambda gap, new: F.concat_ws("", gap, new)), "")
     nothing = F.array().cast("array<struct<kind: string, surrogate: string>>")
-    rewritten = finished(affected.join(replacements, "row"), woven, F.col("new"))
+    paired = affected.join(replacements, "row", "left").withColumn("new", F.coalesce("new", nothing))
+    rewritten = finished(paired, woven, F.col("new"))
     return finished(wrapped.where(~has_mentions), text, nothing).union(rewritten)

@@ -12,6 +12,7 @@ class Shape:
     kept_end: str = ""
 
 
+_EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,126}\p{L}{2,63}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"
 _INTERNATIONAL_PHONE = r"\+\d(?:[ ()-]{0,2}\d){7,14}(?!\.\d)"
@@ -19,10 +20,10 @@ _KEY_PREFIX = "AKIA|gh[opsu]_|sk-|xox[abp]-"
 _SECRET_LABEL = r"""(?i:token|secret|password|passwd|api[_-]?key)["']? ?[:=] ?["']?"""
 
 SHAPES = {
-    "email": Shape(r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+", "", r"\.\p{L}+"),
+    "email": Shape(_EMAIL, kept_end=r"\.\p{L}+"),
     "ip_address": Shape(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     "ssn": Shape(r"\d{3}-\d{2}-\d{4}"),
-    "card": Shape(r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", r"\d"),
+    "card": Shape(r"(?<!\d\.)\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", r"\d"),
     "phone": Shape(f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}", r"\+[17]|\+\d ?\d|1(?=[.-])"),
     "secret": Shape(
         rf"(?=[\w+/-]{{8}})(?:(?:{_KEY_PREFIX})[\w-]{{16,}}+|(?=[\w+/-]{{0,40}}?\d)(?<={_SECRET_LABEL})[\w+/-]++)",
@@ -31,7 +32,7 @@ SHAPES = {
 }
 
 # Titles that announce a name.
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Mx", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Monsieur", "Madame", "Sr", "Sra")
+TITLES = "Mr Mrs Ms Miss Mx Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra".split()
 
 # The endings by which Russian and Greek family names show gender.
 GENDERED_ENDINGS = ("ов", "ова", "ев", "ева", "ин", "ина", "ский", "ская", "ος", "ου", "ης", "ας")
