@@ -5,7 +5,7 @@ that any language knows scores its log frequency in each language. An unknown wo
 n-grams of the greatest length at which it has any. A feature that a language lacks costs that language a penalty.
 
 Texts are scored whole. One that is null or has no letter is ``und`` with score 0, as is every text if there was
-nothing to learn from. Rows with a null text or label teach nothing, and repeated rows count each time. Of languages
+nothing to learn from. Rows with a null text or label teach nothing, and repeated texts teach once. Of languages
 that tie, the first in alphabetical order wins. An empty table stays empty. The two result columns replace columns of
 the same names, and all others are kept.
 """
@@ -142,6 +142,7 @@ def learn_profiles(
     )
     counts = stored(
         sample.select("lang", F.make_valid_utf8("text").alias("text"))
+        .distinct()
         .mapInArrow(_count_features, "lang string, level long, feature long, uses long")
         .groupBy("lang", "level", "feature")
         .agg(F.sum("uses").alias("uses"))
