@@ -54,7 +54,8 @@ def shingle_counts(text: str | None) -> Counter:
 
 def probability_jaccard(x: Counter, y: Counter) -> float:
     either = Counter((x[j], y[j]) for j in x.keys() | y.keys())
-    return sum(n / sum(m * max(c / a, d / b) for (c, d), m in either.items()) for (a, b), n in either.items() if a and b)
+    shared = [(a, b, n) for (a, b), n in either.items() if a and b]
+    return sum(n / sum(m * max(c / a, d / b) for (c, d), m in either.items()) for a, b, n in shared)
 
 
 def least_reachable(size: int, links: Iterable[tuple[int, int]]) -> list[int]:

@@ -11,7 +11,7 @@ def run(spark, tmp_path, records: list[tuple]) -> dict:
     docs = documents(spark, [(*record, "mine", "mine") for record in records], COLUMNS)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
-    results = {name: spark.read.parquet(str(tmp_path / "stages" / name)).toArrow() for name, _ in corpus_pipeline.STAGES}
+    results = {name: spark.read.parquet(f"{tmp_path}/stages/{name}").toArrow() for name, _ in corpus_pipeline.STAGES}
     assert all(result.column_names == docs.columns for result in list(results.values())[:-1])
     return results
 

@@ -15,7 +15,7 @@ SCHEMA = "vec_id long, embedding array<float>, label int"
 @pytest.mark.parametrize("cell_size, tile_size", [(6, 1000), (400, 60)])
 def test_links_and_components_match_all_pairs(spark, cell_size, tile_size):
     chance = np.random.default_rng(1)
-    clouds = [centre + chance.normal(0, spread, (70, 6)) for centre, spread in zip(np.eye(6), (0.02, 0.1, 0.2), strict=False)]
+    clouds = [chance.normal(np.eye(6)[axis], spread, (70, 6)) for axis, spread in enumerate((0.02, 0.1, 0.2))]
     vectors = np.vstack([chance.normal(size=(300, 6)), *clouds, np.tile(clouds[1][:3], (10, 1))])
     records = [(number, vector.tolist(), number % 2 if number > 8 else 5) for number, vector in enumerate(vectors)]
     frame = small_frame(spark, records, SCHEMA)

@@ -28,7 +28,7 @@ NEWS_PAGE = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><s
 </article><aside><p>Ten other stories that you might like to read next.</p></aside></div>
 <footer>&copy; Example</footer></body></html>"""
 NEWS_TEXT = "Rivers & lakes\nThe river rose overnight, said the ferry’s pilot.\nRoads shut\nSchools open\nYes."
-FRAGMENTS = ["<p>", "</p>", "<li>", "<td>", "<tr>", "<a ", "'", ">", "<!--", "<![x", "&#", "9" * 5000, "x", "<svg>", "</div>"]
+FRAGMENTS = [*"<p> </p> <li> <td> <tr> <svg> </div> ' > <!-- <![x &# x".split(), "<a ", "9" * 5000]
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +62,8 @@ def test_odd_pages_have_defined_texts(spark, labeller):
     paragraphs = [prose(seed, 60) for seed in range(4000)]
     long = "<nav><a>Home</a></nav><article><p>" + "<p>".join(paragraphs)
     pages = [(1, None), (2, ""), (3, "<nav><a>Home</a></nav>"), (4, NEWS_PAGE), (4, NEWS_PAGE), (None, long)]
-    result = extract_main_text(documents(spark, [(n, "old", page) for n, page in pages], "html string"), labeller).toArrow()
+    frame = documents(spark, [(number, "old", page) for number, page in pages], "html string")
+    result = extract_main_text(frame, labeller).toArrow()
     expected = [(1, ""), (2, ""), (3, ""), (4, NEWS_TEXT), (4, NEWS_TEXT), (None, "\n".join(paragraphs))]
     assert rows(result, "doc_id", "text") == expected
     assert_untouched(result)

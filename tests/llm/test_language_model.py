@@ -27,7 +27,8 @@ class PlainModel:
 
     def __init__(self, texts: list, order: int, stored=lambda p: PROBABILITIES[quantise(np.array(p))]):
         framed = [["start", *tokens(text)] for text in texts]
-        self.counts = Counter(tuple(t[i : i + n]) for t in framed for n in range(1, order + 1) for i in range(len(t) - n + 1))
+        lengths = range(1, order + 1)
+        self.counts = Counter(tuple(t[i : i + n]) for t in framed for n in lengths for i in range(len(t) - n + 1))
         self.followers = Counter(gram[:-1] for gram in self.counts)
         self.total = sum(len(text) - 1 for text in framed) + len({word for text in framed for word in text[1:]}) + 1
         self.order, self.stored = order, stored

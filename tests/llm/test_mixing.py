@@ -26,7 +26,8 @@ def poured(supplies: dict[str, int], weights: dict[str, float], budget: float, n
     for _ in given:
         hungry, left = [child for child in given if given[child] < room[child]], budget - sum(given.values())
         for child in hungry:
-            given[child] = min(room[child], given[child] + left * weights[child[-1]] / sum(weights[c[-1]] for c in hungry))
+            share = weights[child[-1]] / sum(weights[other[-1]] for other in hungry)
+            given[child] = min(room[child], given[child] + left * share)
     return {leaf: n for child, share in given.items() for leaf, n in poured(supplies, weights, share, child).items()}
 
 
@@ -59,7 +60,7 @@ def test_each_leaf_reads_whole_epochs_and_then_a_seeded_prefix(spark):
 
 
 def test_odd_rows_are_mixed_up_to_the_limit_on_epochs(spark):
-    records = [(1, None, "a"), (2, " ", "a"), (3, "x", None), (4, "x", "a"), (4, "x", "a"), (None, prose(1, 10**5), "b")]
+    records = [(1, None, "a"), (2, " ", "a"), (3, "x", None), *[(4, "x", "a")] * 2, (None, prose(1, 10**5), "b")]
     docs = documents(spark, [(*row, "old") for row in records], "source string, epoch string")
     result = mix(docs, Recipe([Level("source")], total_tokens=10**9, max_epochs=2)).toArrow()
     assert rows(result, "doc_id", "epoch") == [(3, 0), (3, 1), (4, 0), (4, 0), (4, 1), (4, 1), (None, 0), (None, 1)]

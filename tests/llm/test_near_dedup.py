@@ -56,7 +56,7 @@ def test_bands_are_the_widest_that_reach_the_recall():
 
 def test_clusters_match_all_pairs_even_in_crowded_buckets(spark):
     chance, base, passage = random.Random(1), prose(1, 100), prose(2, 60)
-    texts = [edited(base, *chance.sample(range(100), chance.randint(2, 3)), mark=chance.choice("xy")) for _ in range(70)]
+    texts = [edited(base, *chance.sample(range(100), 2 + n % 2), mark=chance.choice("xy")) for n in range(70)]
     texts += [f"{passage} {prose(100 + n // 2, 12 + n // 4)} own{n}" for n in range(50)]
     texts += [f"{passage} {prose(200 + n, 20)}" for n in range(20)]
     texts += [edited(prose(3, 100), *range(5, 5 + 10 * step, 10)) for step in range(9)]
@@ -64,7 +64,8 @@ def test_clusters_match_all_pairs_even_in_crowded_buckets(spark):
     chance.shuffle(texts)
     counts = [shingle_counts(text) for text in texts]
     pairs = combinations(range(len(texts)), 2)
-    labels = least_reachable(len(texts), [(a, b) for a, b in pairs if probability_jaccard(counts[a], counts[b]) > 0.7999999])
+    links = [(a, b) for a, b in pairs if probability_jaccard(counts[a], counts[b]) > 0.7999999]
+    labels = least_reachable(len(texts), links)
     sizes = Counter(labels)
     found = near_copies(documents(spark, enumerate(texts)), likeness=replace(NEAR_COPIES, tile_texts=16))
     assert rows(found) == [(n, label, sizes[label], n == label) for n, label in enumerate(labels)]

@@ -66,7 +66,7 @@ def test_removals_match_the_components_of_all_pairs(spark):
     links = [(a, b) for a, b in combinations(range(90), 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     first_doc = [label // 3 for label in least_reachable(90, links)]
     docs = documents(spark, [(doc, "\n".join(lines[3 * doc : 3 * doc + 3])) for doc in range(30)])
-    expected = [(doc, "\n".join(lines[n] for n in range(3 * doc, 3 * doc + 3) if first_doc[n] == doc)) for doc in range(30)]
+    expected = [(doc, "\n".join(lines[n] for n in range(90) if n // 3 == first_doc[n] == doc)) for doc in range(30)]
     assert rows(remove_copied_paragraphs(docs, passage_words=1000), "doc_id", "text") == expected
 
 

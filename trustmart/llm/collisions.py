@@ -73,4 +73,5 @@ def followers(
         return to_table(entries if parts["shard"][0].as_py() < 0 else _contest(entries, owner_width)[1])
 
     # A task that runs again must form the same batches, whatever order its rows arrive in.
-    return rows.sortWithinPartitions(rows.columns).mapInArrow(deal, PACKETS).groupBy("shard").applyInArrow(settle, schema)
+    in_order = rows.sortWithinPartitions(rows.columns)
+    return in_order.mapInArrow(deal, PACKETS).groupBy("shard").applyInArrow(settle, schema)

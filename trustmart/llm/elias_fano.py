@@ -28,7 +28,7 @@ def encode(values: np.ndarray) -> bytes:
 
 
 class EliasFano:
-    """A view of a code, which may lie in a mapped file. Only the select indexes of its high bits are built in memory."""
+    """A view of a code, which may lie in a mapped file. Only select indexes of its high bits are built in memory."""
 
     def __init__(self, code):
         self._count, self._width = np.frombuffer(code, "<i8", 2).tolist()

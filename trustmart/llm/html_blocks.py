@@ -13,7 +13,7 @@ BLOCK_TAGS = (
     "figure footer form h1 h2 h3 h4 h5 h6 header legend li main menu nav ol p pre section summary table td th tr ul"
 ).split()
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSHOWN_TAGS = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+UNSHOWN_TAGS = "audio canvas iframe noscript object script select style svg template textarea title video".split()
 
 # The open elements that a start tag ends, although they have no end tag.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}

@@ -81,7 +81,7 @@ def marked_as_main(blocks: Sequence[Block]) -> list[bool] | None:
 
 
 def _lessons(html: str | None, layouts: int, longest: int) -> Iterator[bytes]:
-    """Vectors with a last column of labels, for a page and for other layouts of its text. Long pages give their ends."""
+    """Vectors with a last column of labels, for a page and other layouts of its text. Long pages give their ends."""
     own, chance = leaf_blocks(html), random.Random(html or "")
     sentences = [block.text for block in own if not block.link_share] or _FILLER
     for blocks in [own, *[leaf_blocks(compose_page(sentences, chance)) for _ in range(layouts)]]:
@@ -135,11 +135,13 @@ def learn_labeller(
 
     html = F.make_valid_utf8(html_column)
     drawn = pages.select(html.alias("html"), F.xxhash64(html, F.lit(seed)).alias("lot"))
-    sample = drawn.where(F.pmod("lot", F.lit(max(pages.count(), 1))) < 2 * sample_pages).orderBy("lot").limit(sample_pages)
+    shortlist = drawn.where(F.pmod("lot", F.lit(max(pages.count(), 1))) < 2 * sample_pages)
+    sample = shortlist.orderBy("lot").limit(sample_pages)
     taught = sample.select(F.explode(chunked_function(lessons_of, "array<binary>")(F.col("html"))))
     lessons = sorted(taught.toArrow()[0].to_pylist())
     lessons += _lessons(None, max(0, sample_pages - len(lessons)), blocks_per_page)
-    return lstm.fit(lstm.initial_weights(_FEATURES + len(_MARK_KINDS), STATE_WIDTH, seed), _batches(lessons, seed), steps)
+    untrained = lstm.initial_weights(_FEATURES + len(_MARK_KINDS), STATE_WIDTH, seed)
+    return lstm.fit(untrained, _batches(lessons, seed), steps)
 
 
 def main_texts(labeller: lstm.Weights, htmls: pa.Array) -> pa.Array:

@@ -52,7 +52,11 @@ PARTS = {
         "<div class='sidebar'>{heading}<article><h3>{link}</h3>{paragraph}</article></div>",
         "<div class='share'>Share this: {link*}</div>",
     ],
-    "advert": ["<div class='ad'>{title}</div>", "<div class='ad'>{text}</div>", "<p class='promo'>Sponsored {link}</p>"],
+    "advert": [
+        "<div class='ad'>{title}</div>",
+        "<div class='ad'>{text}</div>",
+        "<p class='promo'>Sponsored {link}</p>",
+    ],
     "notice": [
         "<div class='cookie'><p>We use cookies. {title}</p><button>Accept</button></div>",
         "<div role='alert'>{text}</div>",
@@ -70,7 +74,12 @@ PARTS = {
         "<article class='comment'>{paragraph}<footer>{word}</footer></article>",
         "<p class='comment'>{text}</p>",
     ],
-    "legal": ["&copy; {word} {title}", "Copyright {word}. All rights reserved.", "<a>Privacy</a> <a>Terms</a>", "{text}"],
+    "legal": [
+        "&copy; {word} {title}",
+        "Copyright {word}. All rights reserved.",
+        "<a>Privacy</a> <a>Terms</a>",
+        "{text}",
+    ],
 }
 
 _SLOT = re.compile(r"\{(\w+)(\*?)\}")

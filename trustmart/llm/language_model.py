@@ -131,7 +131,8 @@ def _count_grams(taught: DataFrame, order: int, cuts: np.ndarray) -> DataFrame:
         grams, which = _distinct(counted[:-1])
         uses = np.bincount(which, counted[-1]).astype(np.int64)
         edges = pa.array([list(ngram_trie.edge_contexts(grams, uses))], _EDGES)
-        return pa.table({"shard": parts["shard"][:1], "grams": [_pack_sorted(np.vstack([grams, uses]))], "edges": edges})
+        packed = _pack_sorted(np.vstack([grams, uses]))
+        return pa.table({"shard": parts["shard"][:1], "grams": [packed], "edges": edges})
 
     schema = "shard long, grams binary, edges array<struct<context: array<long>, uses: long, children: long>>"
     return taught.mapInArrow(deal, "shard long, grams binary").groupBy("shard").applyInArrow(merge, schema)
@@ -240,7 +241,8 @@ class NgramModel:
             tokens = unpack(block["tokens"][0].as_py())[0]
             codes = np.hstack([unpack(part.as_py(), np.uint8) for part in answers.sort_by("shard")["codes"]])
             logarithms = _log_probabilities(codes, _distinct(_grams(tokens, order))[1], unknown)
-            scores = row_sums(np.where(tokens == START, 0, logarithms), offsets_of(from_lists(block["n_tokens"])[0] + 1))
+            offsets = offsets_of(from_lists(block["n_tokens"])[0] + 1)
+            scores = row_sums(np.where(tokens == START, 0, logarithms), offsets)
             known = [whole(block[name]).flatten() for name in ("ids", "n_tokens", "n_known", "base_score")]
             return pa.table([*known, scores], ["id", "n_tokens", "n_known", "base_score", "score"])
 
@@ -279,7 +281,8 @@ def train_and_score(
         vocabulary = Vocabulary(words, shards, **sizes)
         encoded = stored(vocabulary.encode(blocks))
     taught = encoded.select("tokens", "teaches", "n_tokens")
-    cuts = _collect_cuts(stored(_choose_cuts(taught, order, vocabulary.tokens, shard_tokens), f"{place.uri}/cuts"), order)
+    chosen = _choose_cuts(taught, order, vocabulary.tokens, shard_tokens)
+    cuts = _collect_cuts(stored(chosen, f"{place.uri}/cuts"), order)
     with stored_meanwhile(_count_grams(taught, order, cuts)) as counted:
         trie_bytes = _write_trie(counted, place.uri, discount, vocabulary.add_one_total)
     facts = {"order": order, "discount": discount, "trie_bytes": trie_bytes, "vocabulary": {"shards": shards, **sizes}}

@@ -71,10 +71,10 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model of six sevenths of them, next to a unigram baseline."""
-    held_out = _in_fold(2, 7)
-    model, scores = train_and_score(_table(spark, data_dir, "documents"), ~held_out)
+    held_out = _in_fold(2, 7).alias("held_out")
+    model, scores = train_and_score(_table(spark, data_dir, "documents"), ~_in_fold(2, 7))
     train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def _asked_words(requests: pa.Table) -> pa.Array:
 
 
 def count_words(blocks: DataFrame, shards: int) -> DataFrame:
-    """Each ``word`` of the teaching documents with its ``shard``, its ``uses`` and an ``id``, small if it is frequent."""
+    """Each ``word`` of the teaching documents with its ``shard``, ``uses`` and ``id``, small if it is frequent."""
 
     def number(requests: pa.Table) -> pa.Table:
         asked = pa.table({"word": _asked_words(requests).flatten(), "uses": unpack_all(requests["uses"])[0]})
@@ -120,7 +120,7 @@ class Vocabulary:
         return self.tokens + self.words + 1
 
     def encode(self, blocks: DataFrame) -> DataFrame:
-        """The blocks with their ``tokens`` as ids, each text after a ``START``, and its ``n_known`` and ``base_score``."""
+        """The blocks with ``tokens`` as ids, each text after a ``START``, with ``n_known`` and ``base_score``."""
         log_total, passed_on = math.log10(self.add_one_total), ["block", "ids", "teaches", "n_tokens"]
 
         def answer(requests: pa.Table, known: pa.Table) -> pa.Table:
@@ -143,5 +143,6 @@ class Vocabulary:
         requests = blocks.select("block", F.inline("requests")).drop("uses").groupBy("shard")
         asked = requests.cogroup(self.table.groupBy("shard"))
         answers = asked.applyInArrow(answer, "block long, shard long, facts binary")
-        schema = f"{blocks.select(passed_on).schema.toDDL()}, n_known array<long>, base_score array<double>, tokens binary"
-        return blocks.drop("requests").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(translate, schema)
+        answered = blocks.drop("requests").groupBy("block").cogroup(answers.groupBy("block"))
+        added = "n_known array<long>, base_score array<double>, tokens binary"
+        return answered.applyInArrow(translate, f"{blocks.select(passed_on).schema.toDDL()}, {added}")
