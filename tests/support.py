@@ -24,6 +24,8 @@ def start_session(scratch: Path) -> SparkSession:
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "3",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )

@@ -24,7 +24,9 @@ def churn_model(
 ) -> DataFrame:
     """Predict which buyers will not buy in the quarter after the cutoff, learning from so many quarters before."""
     shop, model_dir = Shop.from_folder(spark, data_dir), Warehouse(spark, warehouse_dir).path("models", "churn")
-    return buyers.predict_churn(shop.priced_lines, shop.stg_customers, cutoff, f"{model_dir}/{cutoff}", training_cutoffs)
+    return buyers.predict_churn(
+        shop.priced_lines, shop.stg_customers, cutoff, f"{model_dir}/{cutoff}", training_cutoffs
+    )
 
 
 def predicted_customer_value(

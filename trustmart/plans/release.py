@@ -68,11 +68,11 @@ def release(delivered: Shop, warehouse: Warehouse, extract_dir: str | None = Non
     remaining["raw_orders"] = _hold(warehouse, remaining["raw_orders"], held)
 
     raw = {name: RELATIONS[name].table(warehouse) for name in EXTRACT_FIELDS}
-    drafts = {}
+    drafts, extract_dir = {}, extract_dir or warehouse.path(RELEASED, run_id)
 
     def hand_over(name: str) -> None:
         drafts[name] = raw[name].draft(remaining[name].select(*EXTRACT_FIELDS[name]))
-        write_extract(raw[name].rows_of(drafts[name]), extract_path(extract_dir or warehouse.path(RELEASED, run_id), name))
+        write_extract(raw[name].rows_of(drafts[name]), extract_path(extract_dir, name))
 
     concurrently(spark, hand_over, raw)
     shop, tests = Shop(lambda name: raw[name].rows_of(drafts[name]), delivered.today), standard_tests(delivered.today)

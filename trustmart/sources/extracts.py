@@ -68,9 +68,9 @@ def _read_across_lines(spark: SparkSession, path: str, schema: StructType) -> Da
     fields, is_header = F.col("fields"), F.col("line_no") == 1
     is_sound = F.when(is_header, fields == F.lit(schema.names)).otherwise(F.array_size(fields) == len(schema))
     complaint = F.format_string("[FAILED_READ_FILE] Line %s of %s does not fit the schema.", "line_no", "file")
-    return records.where(F.when(is_sound, ~is_header).otherwise(F.raise_error(complaint))).select(
-        *[F.nullif(F.get(fields, n), F.lit("")).cast(field.dataType).alias(field.name) for n, field in enumerate(schema)]
-    )
+    values = [F.nullif(F.get(fields, n), F.lit("")).cast(field.dataType) for n, field in enumerate(schema)]
+    checked = records.where(F.when(is_sound, ~is_header).otherwise(F.raise_error(complaint)))
+    return checked.select(values).toDF(*schema.names)
 
 
 def read_extract(

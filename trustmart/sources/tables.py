@@ -101,6 +101,11 @@ class Table:
         counts = f"NOT {_in_slices(version.replaced, 'false')}" if partitions is None else _in_slices(wanted, "true")
         return reader.parquet(*[f"{self.path}/{name}" for name in wanted]).where(counts).drop(_SLICE)
 
+    def keeps_files_since(self, number: int) -> bool:
+        """Whether this version and all later ones can still be read, which a retention job may have ended."""
+        names = {name for later in range(number, self.version().number + 1) for name in self.version_at(later).folders}
+        return all(map(self._folder.exists, names))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong in."""
         return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
@@ -171,13 +176,16 @@ class Table:
         version = self.version()
         fields = [field for field in self.read().schema if field.name in columns]
         comments = ", ".join(f"`{f.name}` COMMENT {_quoted(f.metadata.get('comment'))}" for f in fields)
-        values = ", ".join(f"`{f.name}`" if version.folders else f"NULL::{f.dataType.simpleString()} `{f.name}`" for f in fields)
-        files = f"parquet.`{self._folder.uri}/{{{','.join(version.folders)}}}`"
-        rows = f"FROM {files} WHERE NOT {_in_slices(version.replaced, 'false')}" if version.folders else "WHERE false"
+        if version.folders:
+            values = [f"`{f.name}`" for f in fields]
+            files = f"parquet.`{self._folder.uri}/{{{','.join(version.folders)}}}`"
+            rows = f"FROM {files} WHERE NOT {_in_slices(version.replaced, 'false')}"
+        else:
+            values, rows = [f"NULL::{f.dataType.simpleString()} AS `{f.name}`" for f in fields], "WHERE false"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         self.spark.sql(
             f"CREATE OR REPLACE VIEW `{database}`.`{name}` ({comments}) COMMENT {_quoted(version.description)} "
-            f"AS SELECT {values} {rows}"
+            f"AS SELECT {', '.join(values)} {rows}"
         )
 
     def unused_folders(self) -> list[str]:

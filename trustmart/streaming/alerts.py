@@ -47,8 +47,8 @@ def verdict_table(warehouse: Warehouse) -> Table:
 
 def _count_in(warehouse: Warehouse, sales: DataFrame, batch: str) -> None:
     """Add the lines that their day has not had yet to the stored ones, and count those days again."""
-    seen, verdicts = warehouse.table(LAYER, "timely_lines", day_label("date_day"), shared=True), verdict_table(warehouse)
-    days = seen.partitions_of(sales)
+    seen = warehouse.table(LAYER, "timely_lines", day_label("date_day"), shared=True)
+    days, verdicts = seen.partitions_of(sales), verdict_table(warehouse)
     seen.append(sales.subtract(seen.read(days)) if seen.exists() else sales.distinct(), batch)
     counts = seen.read(days).groupBy("date_day").agg(F.count("*").alias("order_lines"))
     if verdicts.exists():
