@@ -46,8 +46,8 @@ def _segment_lines(shop: Shop) -> DataFrame:
     labelled = shop["raw_orders"].withColumn("source_system", layout_name("created_at"))
     staged = staging.stg_orders(labelled, keep=["source_system"])
     lines = shop.replacing(stg_orders=staged, stg_customers=shop.stg_customers).customer_lines
-    columns = ["customer_id", "order_date", "status", "line_revenue_usd", "is_orphan_order", *DIMENSIONS.values()]
-    return with_product(lines, shop.stg_products).select(*columns)
+    columns = ["order_id", "customer_id", "order_date", "status", "line_revenue_usd", "is_orphan_order"]
+    return with_product(lines, shop.stg_products).select(*columns, *DIMENSIONS.values())
 
 
 def _daily_counts(lines: DataFrame, customers: DataFrame) -> DataFrame:

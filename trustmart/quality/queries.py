@@ -140,7 +140,7 @@ def explain_health_failures(
     spark: SparkSession, data_dir: str, first_day: date = HISTORY_START, today: date = REPORT_DATE
 ) -> DataFrame:
     """For each health check that fails today or failed on a past day, name the segments that best explain it."""
-    return diagnosis.explain_failures(Shop.from_folder(spark, data_dir), first_day, today - timedelta(1))
+    return diagnosis.explain_failures(Shop.from_folder(spark, data_dir, today), first_day, today - timedelta(1))
 
 
 def defect_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
