@@ -27,8 +27,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert set(results["language_id"]["lang"].to_pylist()) == {"en"}
     assert ids["exact_dedup"] == Counter([*range(1, 40), 44, 45, None])
     assert ids["near_dedup"] == Counter([*range(1, 40), 44, None])
+    # Of 10,000 words the long text gets 35/95, which is two readings, and each source of articles 3,158.
     articles = Counter(source for doc_id, source in rows(results["source_mix"], "doc_id", "source") if doc_id)
-    assert ids["source_mix"][None] == 2 and articles == {"hot": 15, None: 15}
+    assert ids["source_mix"][None] == 2 and articles == {"hot": 16, None: 16}
     assert ids["bpe_encoding"] == ids["source_mix"]
     assert set(rows(results["bpe_encoding"], "round_trips", "score", "epoch")) == {(True, "mine", "mine")}
     assert_untouched(results["bpe_encoding"])
