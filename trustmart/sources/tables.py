@@ -101,11 +101,6 @@ class Table:
         counts = f"NOT {_in_slices(version.replaced, 'false')}" if partitions is None else _in_slices(wanted, "true")
         return reader.parquet(*[f"{self.path}/{name}" for name in wanted]).where(counts).drop(_SLICE)
 
-    def keeps_files_since(self, number: int) -> bool:
-        """Whether this version and all later ones can still be read, which a retention job may have ended."""
-        names = {name for later in range(number, self.version().number + 1) for name in self.version_at(later).folders}
-        return all(map(self._folder.exists, names))
-
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong in."""
         return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
