@@ -3,7 +3,6 @@
 import io
 import math
 import threading
-import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
