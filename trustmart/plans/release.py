@@ -1,7 +1,6 @@
 """Get a blocked build through: hold back the order lines that break a data test, and publish the rest."""
 
 import uuid
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -42,6 +42,10 @@ def _has_breaks_in_values(spark: SparkSession, path: str) -> bool:
     return _lines(spark, path).where((_flips_quoting() == 1) | has_inner_return).count() > 0
 
 
+def _refusal(what: Column | str) -> Column:
+    return F.raise_error(F.format_string("[FAILED_READ_FILE] %s in %s does not fit the schema.", F.lit(what), "file"))
+
+
 def _records(spark: SparkSession, path: str) -> DataFrame:
     """The ``file``, first ``line_no`` and text (``value``) of each record.
 
@@ -55,7 +59,10 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
     )
     lines = running_totals(placed, ["block", "place"], {"line_no": F.lit(1), "flips": _flips_quoting()}, ["file"])
-    is_part = (F.col("flips") % 2 == 1) | (_flips_quoting() == 1)
+    # A quote that never closes would make one record of the rest of the file.
+    is_part = F.when(F.col("flips_overall") % 2 == 1, _refusal("A quote that never closes")).otherwise(
+        (F.col("flips") % 2 == 1) | (_flips_quoting() == 1)
+    )
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
     parts = lines.where(is_part).groupBy("file", F.ceil(F.col("flips") / 2).alias("record"))
     joined = parts.agg(F.min("line_no"), text).drop("record")
@@ -67,9 +74,8 @@ def _read_across_lines(spark: SparkSession, path: str, schema: StructType) -> Da
     records = contents.where("value <> '' OR line_no = 1").withColumn("fields", split_fields(F.col("value")))
     fields, is_header = F.col("fields"), F.col("line_no") == 1
     is_sound = F.when(is_header, fields == F.lit(schema.names)).otherwise(F.array_size(fields) == len(schema))
-    complaint = F.format_string("[FAILED_READ_FILE] Line %s of %s does not fit the schema.", "line_no", "file")
     values = [F.nullif(F.get(fields, n), F.lit("")).cast(field.dataType) for n, field in enumerate(schema)]
-    checked = records.where(F.when(is_sound, ~is_header).otherwise(F.raise_error(complaint)))
+    checked = records.where(F.when(is_sound, ~is_header).otherwise(_refusal(F.format_string("Line %s", "line_no"))))
     return checked.select(values).toDF(*schema.names)
 
 
