@@ -10,7 +10,7 @@ from tests.llm.corpus import least_reachable, on_tables, probability_jaccard, sa
 from tests.support import assert_same, data_folder, rows
 from trustmart.llm import queries
 from trustmart.llm.plain_sql import EMBEDDING_DEDUP_SQL
-from trustmart.llm.recipes import DOMAIN_WEIGHTS, MAX_EPOCHS
+from trustmart.llm.recipes import DOMAIN_WEIGHTS, MAX_EPOCHS, domain_by_length
 
 
 @pytest.fixture(scope="module")
@@ -50,10 +50,15 @@ def test_no_identifier_survives_and_texts_without_one_are_unchanged(spark, texts
     assert [identifier.sub("", text) for text in new] == [identifier.sub("", text) for text in texts]
 
 
-def test_the_mix_has_the_target_shares(spark):
+def test_the_mix_reads_scarce_long_texts_twice_and_shares_their_shortage_by_weight(spark):
+    docs = spark.read.parquet(f"{data_folder('sf0.1')}/documents.parquet")
+    long_ids = [doc_id for (doc_id,) in rows(docs.where(domain_by_length() == "long_form"), "doc_id")]
     drawn = queries.source_mix(spark, data_folder("sf0.1")).toPandas()
+    assert Counter(drawn.doc_id[drawn.domain == "long_form"]) == dict.fromkeys(long_ids, MAX_EPOCHS)
     shares = drawn.groupby("domain").n_tokens.sum() / drawn.n_tokens.sum()
-    assert shares.to_dict() == pytest.approx(DOMAIN_WEIGHTS, abs=0.02) and drawn.epoch.max() < MAX_EPOCHS
+    gain = (1 - shares.pop("long_form")) / (1 - DOMAIN_WEIGHTS["long_form"])
+    expected = {domain: gain * DOMAIN_WEIGHTS[domain] for domain in ("article", "snippet")}
+    assert gain > 1 and shares.to_dict() == pytest.approx(expected, abs=0.005)
 
 
 def test_embedding_groups_match_their_sql(spark):
