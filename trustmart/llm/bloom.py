@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from trustmart.llm.arrays import mix, owners, pack, run_offsets, unpack_all
 from trustmart.llm.tasks import by_shard, shard_count, ship_library
-from trustmart.operators.joins import lookup
 
 BYTES_PER_ROW = 2
 UNFOLDED_WORDS_PER_ROW = 8
@@ -91,9 +90,3 @@ def possibly_repeated(values: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> T
 def possibly_among(values: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Test:
     """A test that holds for every value in the one column of ``values``, and for few others."""
     return _build(values, False, max_bytes)
-
-
-def sparse_lookup(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """A left join for wide rows of which few have details: those that surely have none are not shuffled."""
-    may_match = possibly_among(details.select(key))(F.col(key))
-    return lookup(rows.where(may_match), details, [key]).unionByName(rows.where(~may_match), allowMissingColumns=True)

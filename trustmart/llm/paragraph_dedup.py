@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trustmart.llm.arrays import from_lists, is_word_byte, ranges, run_offsets, spans
 from trustmart.llm.banding import Likeness, fingerprint, similar_groups
-from trustmart.llm.bloom import sparse_lookup
+from trustmart.llm.bloom import possibly_among
 from trustmart.llm.collisions import followers
 from trustmart.llm.shingles import minhash, word_windows
 from trustmart.llm.tasks import chunk_bounds, shard_count, stored
@@ -36,11 +36,12 @@ WINNOWING_REACH = 7
 
 _LAST_ID = np.iinfo(np.int64).max
 _SIGN_BIT = np.uint64(1 << 63)
+_OUTCOME = "struct<text: string, spans: array<struct<start: long, end: long>>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 def _copied_paragraphs(texts: DataFrame, min_words: int, likeness: Likeness) -> DataFrame:
-    """The ``row`` and ``line`` number of each paragraph whose component has a member in an earlier document."""
+    """The ``id``, ``row`` and ``line`` number of each paragraph whose component has a member in an earlier document."""
     lines = texts.select("id", "row", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
     paragraphs = lines.where(F.col("paragraph").rlike(rf"^\s*+(?:\S++\s++){{{min_words - 1}}}\S"))
     places = stored(paragraphs.select("id", "row", "line", fingerprint(F.col("paragraph")).alias("item")))
@@ -48,7 +49,7 @@ def _copied_paragraphs(texts: DataFrame, min_words: int, likeness: Likeness) ->
     grouped = stored(lookup(places, groups, ["item"]).withColumn("group", F.coalesce("group", "item")).drop("item"))
     spread = grouped.groupBy("group").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     shared = lookup(grouped, spread.where("first_id < last_id"), ["group"], "inner")
-    return shared.where("id > first_id").select("row", "line")
+    return shared.where("id > first_id").select("id", "row", "line")
 
 
 def _winnow(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,7 +64,7 @@ def _winnow(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _copied_windows(texts: DataFrame, width: int) -> DataFrame:
-    """The ``row`` and first ``word`` of each winnowed window that an earlier document has too."""
+    """The ``id``, ``row`` and first ``word`` of each winnowed window that an earlier document has too."""
 
     def entries_of(batch: pa.RecordBatch) -> np.ndarray:
         parts = []
@@ -74,12 +75,13 @@ def _copied_windows(texts: DataFrame, width: int) -> DataFrame:
         return np.hstack(parts)
 
     def to_table(led: np.ndarray) -> pa.Table:
-        return pa.table({"row": led[2].view(np.int64), "word": led[3].astype(np.int32)})
+        ids, rows = (led[1] ^ _SIGN_BIT).view(np.int64), led[2].view(np.int64)
+        return pa.table({"id": ids, "row": rows, "word": led[3].astype(np.int32)})
 
     bytes_per_window = 24
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = shard_count(texts.sparkSession, size // bytes_per_window)
-    return followers(texts, entries_of, 1, shards, to_table, "row long, word int")
+    return followers(texts, entries_of, 1, shards, to_table, "id long, row long, word int")
 
 
 def _cut(text: str, lines: np.ndarray, windows: np.ndarray, width: int) -> tuple[str, list[tuple[int, int]]]:
@@ -129,14 +131,17 @@ def remove_copied_paragraphs(
     copied = stored(_copied_paragraphs(texts, min_words, likeness)).unionByName(
         _copied_windows(texts, width), allowMissingColumns=True
     )
-    cuts = stored(copied.groupBy("row").agg(F.collect_set("line").alias("lines"), F.collect_set("word").alias("words")))
-    apply_cuts = F.arrow_udf(cut, "text string, spans array<struct<start: long, end: long>>")
-    affected_text = F.when(F.isnotnull("lines"), F.make_valid_utf8(original))
+    places = F.collect_set("line").alias("lines"), F.collect_set("word").alias("words")
+    cuts = stored(copied.repartition("id", "row").groupBy("id", "row").agg(*places))
+    may_be_cut = possibly_among(cuts.select("row"))(F.col("row"))
+    # Stored, so that no task needs one Python worker for the filter and a second one for the cuts.
+    suspects = stored(lookup(keyed.where(may_be_cut), cuts, ["id", "row"]))
+    outcome = F.arrow_udf(cut, _OUTCOME)(F.when(F.isnotnull("lines"), F.make_valid_utf8(original)), "lines", "words")
+    uncut = keyed.where(~may_be_cut).select("document", F.struct(F.lit(None), F.array()).cast(_OUTCOME))
     result = (
         F.col("document")
         .withField(text_column, F.coalesce("cut.text", original))
         .withField("removed_chars", F.aggregate("cut.spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start))
         .withField("removed_spans", F.col("cut.spans"))
     )
-    with_cuts = sparse_lookup(keyed, cuts, "row").withColumn("cut", apply_cuts(affected_text, "lines", "words"))
-    return with_cuts.select(result.alias("result")).select("result.*")
+    return suspects.select("document", outcome.alias("cut")).union(uncut).select(result.alias("row")).select("row.*")
