@@ -13,7 +13,7 @@ TEXTS = {
     2: f"Title\n{PARAGRAPH.upper()}\nÉnd",
     3: f"{edited(PARAGRAPH, 29)}\n{edited(PARAGRAPH, 15)}",
     4: f"Ünder {prose(6, 90)} {PASSAGE} {prose(7, 90)}",
-    5: f"{prose(8, 90)} {PASSAGE.split(' ', 7)[-1]} {prose(9, 90)}",
+    5: f"{prose(8, 90)} {PASSAGE.split(' ', 1)[-1]} {prose(9, 90)}",
     6: None,
     7: "",
     8: LONG,
@@ -45,9 +45,8 @@ def test_exact_and_near_paragraphs_go_with_their_line(cut):
     assert [cut[doc_id] for doc_id in (2, 3, 9, None)] == ["Title\nÉnd", edited(PARAGRAPH, 15), "short", ""]
 
 
-def test_a_pasted_passage_goes_but_for_a_few_words(cut):
-    assert cut[4].startswith(f"Ünder {prose(6, 90)} ") and cut[4].endswith(f" {prose(7, 90)}")
-    assert len(cut[4].split()) <= 181 + 6 and len(cut[10].split()) <= 6
+def test_a_pasted_passage_goes_from_its_first_word_to_its_last(cut):
+    assert (cut[4], cut[10]) == (f"Ünder {prose(6, 90)} {prose(7, 90)}", "")
 
 
 def test_the_spans_are_what_went(result):

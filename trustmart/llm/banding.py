@@ -80,10 +80,10 @@ def _collide(items: DataFrame, count: int, likeness: Likeness) -> DataFrame:
         sketches = likeness.sketch(likeness.shingles(texts), bands * width)
         return mix(mix(sketches) + np.arange(bands * width, dtype=np.uint64)).reshape(-1, width).sum(axis=1)
 
-    def entries_of(batch: pa.RecordBatch) -> np.ndarray:
+    def entries_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         distinct = batch.take(run_offsets(*_halves(batch["item"]))[:-1])
         keys = [band_keys(distinct["text"][start:end]) for start, end in chunk_bounds(distinct["text"])]
-        return np.vstack([np.concatenate(keys), np.repeat(_halves(distinct["item"]), bands, axis=1)])
+        yield np.vstack([np.concatenate(keys), np.repeat(_halves(distinct["item"]), bands, axis=1)])
 
     def to_table(led: np.ndarray) -> pa.Table:
         return pa.table({"bucket": led[0].view(np.int64), "item": _items(led[1:3]), "leader": _items(led[3:])})

@@ -10,9 +10,11 @@ costs shuffle and changes no result.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +29,26 @@ MAX_FILTER_BYTES = 128 << 20
 Test = Callable[[Column], Column]
 
 
-def _probes(hashes: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _probes(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of each hash, and its bits in that word."""
-    values = hashes.to_numpy().view(np.uint64)
+    values = hashes.view(np.uint64)
     draws = mix(values)
     return values % size, np.bitwise_or.reduce([1 << (draws >> 6 * probe & 63) for probe in range(PROBES)])
 
 
+@dataclass(frozen=True)
+class HashFilter:
+    """A finished plane of ``size`` words. ``false_alarms`` is the share of foreign hashes that it lets through."""
+
+    plane: Broadcast
+    size: int
+    false_alarms: float
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        words, bits = _probes(hashes, self.size)
+        return self.plane.value[words] & bits == bits
+
+
 def _merge(entries: np.ndarray) -> np.ndarray:
     """Reduce the columns word, seen and seen again to one entry per word, by merging neighbours in pairs."""
     entries = entries[:, np.argsort(entries[0])]
@@ -47,17 +62,17 @@ def _merge(entries: np.ndarray) -> np.ndarray:
     return entries
 
 
-def _build(values: DataFrame, only_repeated: bool, max_bytes: int) -> Test:
-    spark = values.sparkSession
+def _build(hashes: DataFrame, only_repeated: bool, max_bytes: int) -> HashFilter:
+    spark = hashes.sparkSession
     ship_library(spark)
-    rows = values.count()
+    rows = hashes.count()
     size = max(1, min(rows * BYTES_PER_ROW, max_bytes) // 8)
     unfolded_size = size * (1 + rows * UNFOLDED_WORDS_PER_ROW // size)
     shard_size = -(-size // shard_count(spark, rows))
 
     def touched_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, bits = _probes(batch[0], unfolded_size)
+            words, bits = _probes(batch[0].to_numpy(), unfolded_size)
             entries = _merge(np.stack([words, bits, np.zeros_like(bits)]))
             parts = by_shard(entries[0] % size // shard_size)
             yield pa.RecordBatch.from_pylist([{"shard": n, "entries": pack(entries[:, at])} for n, at in parts])
@@ -68,25 +83,36 @@ def _build(values: DataFrame, only_repeated: bool, max_bytes: int) -> Test:
         np.bitwise_or.at(plane, words % size % shard_size, again if only_repeated else seen)
         return pa.table({"shard": parts["shard"][:1], "bits": [plane.tobytes()]})
 
-    parts = values.select(F.xxhash64(values[0]).alias("hash")).mapInArrow(touched_words, "shard long, entries binary")
+    parts = hashes.mapInArrow(touched_words, "shard long, entries binary")
     whole_plane = np.zeros((-(-size // shard_size), shard_size), np.uint64)
     for shard, bits in parts.groupBy("shard").applyInArrow(finished_shard, "shard long, bits binary").collect():
         whole_plane[shard] = np.frombuffer(bits, np.uint64)
-    shared = spark.sparkContext.broadcast(whole_plane.ravel())
+    words = whole_plane.ravel()[:size]
+    # All words fill up alike, so the first ones tell how full the filter is.
+    false_alarms = float(np.mean((np.bitwise_count(words[: 1 << 16]) / 64) ** PROBES))
+    return HashFilter(spark.sparkContext.broadcast(words), size, false_alarms)
+
+
+def _test(values: DataFrame, only_repeated: bool, max_bytes: int) -> Test:
+    built = _build(values.select(F.xxhash64(values[0]).alias("hash")), only_repeated, max_bytes)
 
     @F.arrow_udf("boolean")
     def passes(hashes: pa.Array) -> pa.Array:
-        words, bits = _probes(hashes, size)
-        return pa.array(shared.value[words] & bits == bits)
+        return pa.array(built.passes(hashes.to_numpy()))
 
     return lambda value: passes(F.xxhash64(value))
 
 
 def possibly_repeated(values: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Test:
     """A test that holds for every value that the one column of ``values`` has twice, and for few others."""
-    return _build(values, True, max_bytes)
+    return _test(values, True, max_bytes)
 
 
 def possibly_among(values: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Test:
     """A test that holds for every value in the one column of ``values``, and for few others."""
-    return _build(values, False, max_bytes)
+    return _test(values, False, max_bytes)
+
+
+def hashes_among(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> HashFilter:
+    """A filter of the 64-bit numbers in the one column of ``hashes``, for use inside Python tasks."""
+    return _build(hashes, False, max_bytes)

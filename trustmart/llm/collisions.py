@@ -5,6 +5,7 @@ shuffle in compressed packets, one per batch and shard, and only those that coll
 """
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ def _contest(entries: np.ndarray, owner_width: int) -> tuple[np.ndarray, np.ndar
 
 def followers(
     rows: DataFrame,
-    entries_of: Callable[[pa.RecordBatch], np.ndarray],
+    entries_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
     owner_width: int,
     shards: int,
     to_table: Callable[[np.ndarray], pa.Table],
@@ -55,13 +56,13 @@ def followers(
 ) -> DataFrame:
     """Every entry whose key also has a lesser owner, with one such owner, its leader, appended.
 
-    The owners of a key thus form a tree, never all pairs. An entry that finds a leader in its own batch does not
-    travel to the key's shard, so the most common key still reaches that shard only once per batch.
+    The owners of a key thus form a tree, never all pairs. ``entries_of`` yields entries in blocks that fit in memory.
+    An entry that finds a leader in its own block does not travel to the key's shard, so the most common key still
+    reaches that shard only once per block.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            entries = entries_of(batch)
+        for number, entries in enumerate(chain.from_iterable(map(entries_of, batches))):
             beaten, led = _contest(entries, owner_width)
             leading = np.delete(entries, beaten, axis=1)
             yield from packets(leading, leading[0] % shards).to_batches()

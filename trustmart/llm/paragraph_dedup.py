@@ -4,9 +4,8 @@ A paragraph is a line of at least ``min_words`` words; shorter lines recur by ch
 and banded, collisions are verified by the exact Jaccard similarity of their five-word shingles, and every connected
 component stays only in the document with the smallest id.
 
-A passage that was pasted into the middle of different paragraphs does not make them similar. So winnowed windows of
-words are matched too, across line ends: every copy of ``passage_words`` words or more is cut, but for at most six
-words at either end, and nothing shorter than ``passage_words - 6`` is.
+A passage that was pasted into the middle of different paragraphs does not make them similar. So runs of words are
+matched too, across line ends: every copy of ``passage_words`` words or more is cut from its first word to its last.
 
 Whole texts are read, ignoring case. Null and empty texts stay as they are. Repeats inside one document stay, and rows
 with the same id count as one document, as do all rows with a null id, which come last. Ids are integers. An empty
@@ -17,25 +16,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trustmart.llm.arrays import from_lists, is_word_byte, ranges, run_offsets, spans
+from trustmart.llm.arrays import from_lists, is_word_byte, ranges, spans
 from trustmart.llm.banding import Likeness, fingerprint, similar_groups
 from trustmart.llm.bloom import possibly_among
-from trustmart.llm.collisions import followers
-from trustmart.llm.shingles import minhash, word_windows
-from trustmart.llm.tasks import chunk_bounds, shard_count, stored
+from trustmart.llm.passages import copied_passages
+from trustmart.llm.shingles import minhash
+from trustmart.llm.tasks import chunk_bounds, stored
 from trustmart.operators.joins import lookup
 
 NEAR_PARAGRAPHS = Likeness(minhash, weighted=False)
 
-# Of this many neighbouring windows, the one with the least hash is matched.
-WINNOWING_REACH = 7
-
 _LAST_ID = np.iinfo(np.int64).max
-_SIGN_BIT = np.uint64(1 << 63)
 _OUTCOME = "struct<text: string, spans: array<struct<start: long, end: long>>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -52,45 +46,16 @@ def _copied_paragraphs(texts: DataFrame, min_words: int, likeness: Likeness) ->
     return shared.where("id > first_id").select("id", "row", "line")
 
 
-def _winnow(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, the text and the first word of each window that is the least of some stretch of its neighbours."""
-    hashes, offsets = word_windows(texts, width)
-    stretches = ranges(offsets[:-1], np.maximum(np.diff(offsets) - WINNOWING_REACH + 1, 0))
-    least = sliding_window_view(np.pad(hashes, (0, WINNOWING_REACH)), WINNOWING_REACH).argmin(axis=1)
-    chosen = stretches + least[stretches]
-    chosen = chosen[run_offsets(chosen)[:-1]]
-    text = np.searchsorted(offsets, chosen, "right") - 1
-    return hashes[chosen], text, chosen - offsets[text]
-
-
-def _copied_windows(texts: DataFrame, width: int) -> DataFrame:
-    """The ``id``, ``row`` and first ``word`` of each winnowed window that an earlier document has too."""
-
-    def entries_of(batch: pa.RecordBatch) -> np.ndarray:
-        parts = []
-        for start, end in chunk_bounds(batch["text"]):
-            hashes, text, word = _winnow(batch["text"][start:end], width)
-            ids, rows = (batch[name].to_numpy()[start + text].view(np.uint64) for name in ("id", "row"))
-            parts.append(np.stack([hashes, ids ^ _SIGN_BIT, rows, word.view(np.uint64)]))
-        return np.hstack(parts)
-
-    def to_table(led: np.ndarray) -> pa.Table:
-        ids, rows = (led[1] ^ _SIGN_BIT).view(np.int64), led[2].view(np.int64)
-        return pa.table({"id": ids, "row": rows, "word": led[3].astype(np.int32)})
-
-    bytes_per_window = 24
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = shard_count(texts.sparkSession, size // bytes_per_window)
-    return followers(texts, entries_of, 1, shards, to_table, "id long, row long, word int")
-
+def _cut(text: str, lines: np.ndarray, passages: np.ndarray) -> tuple[str, list[tuple[int, int]]]:
+    """The text without these lines and passages, and the spans of characters that went.
 
-def _cut(text: str, lines: np.ndarray, windows: np.ndarray, width: int) -> tuple[str, list[tuple[int, int]]]:
-    """The text without the words of these lines and windows, and the spans of characters that went."""
+    ``passages`` alternates between the first word of one and the word after it.
+    """
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     starts, ends, offsets = spans(is_word_byte(points), np.array([0, len(points)]))
     line_of = np.searchsorted(np.flatnonzero(points == ord("\n")), starts)
     goes = np.isin(line_of, lines)
-    goes[ranges(windows, np.full(len(windows), width))] = True
+    goes[ranges(passages[::2], passages[1::2] - passages[::2])] = True
     removed = []
     for first, after in zip(*spans(goes, offsets)[:2], strict=True):
         # The white space on one side goes too. That after the cut stays if it ends a line that began before it.
@@ -111,14 +76,13 @@ def remove_copied_paragraphs(
     likeness: Likeness = NEAR_PARAGRAPHS,
 ) -> DataFrame:
     """Every row with its text cut, ``removed_chars``, and the ``removed_spans`` in characters of the original."""
-    width = passage_words - WINNOWING_REACH + 1
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, *places in batches:
-            lines, windows = (np.split(values, offsets[1:-1]) for values, offsets in map(from_lists, places))
+            lines, passages = (np.split(values, offsets[1:-1]) for values, offsets in map(from_lists, places))
             for start, end in chunk_bounds(texts):
-                rows = zip(texts[start:end].to_pylist(), lines[start:end], windows[start:end], strict=True)
-                results = [_cut(*row, width) if row[0] else (None, []) for row in rows]
+                rows = zip(texts[start:end].to_pylist(), lines[start:end], passages[start:end], strict=True)
+                results = [_cut(*row) if row[0] else (None, []) for row in rows]
                 yield pa.array(results, pa.struct({"text": pa.string(), "spans": _SPANS}))
 
     keyed = docs.select(
@@ -129,10 +93,11 @@ def remove_copied_paragraphs(
     original = F.col("document")[text_column]
     texts = keyed.select("id", "row", F.make_valid_utf8(original).alias("text"))
     copied = stored(_copied_paragraphs(texts, min_words, likeness)).unionByName(
-        _copied_windows(texts, width), allowMissingColumns=True
+        copied_passages(texts, passage_words), allowMissingColumns=True
     )
-    places = F.collect_set("line").alias("lines"), F.collect_set("word").alias("words")
-    cuts = stored(copied.repartition("id", "row").groupBy("id", "row").agg(*places))
+    passage = F.when(F.isnotnull("first"), F.array("first", "after"))
+    places = F.collect_set("line").alias("lines"), F.flatten(F.collect_set(passage)).alias("words")
+    cuts = stored(copied.groupBy("id", "row").agg(*places))
     may_be_cut = possibly_among(cuts.select("row"))(F.col("row"))
     # Stored, so that no task needs one Python worker for the filter and a second one for the cuts.
     suspects = stored(lookup(keyed.where(may_be_cut), cuts, ["id", "row"]))
