@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 from tests.support import rows
+from trustmart.analytics.retention import active_buyers
 from trustmart.ml import seasonal
 from trustmart.operators.series import fill_days
 from trustmart.session import small_frame
@@ -30,6 +31,22 @@ def test_the_forecast_learns_weekdays_from_three_years(spark):
     assert rows(forecast, "date_day", "forecast_usd") == [(MONDAY, 200), (TUESDAY, 100)]
 
 
+def test_active_buyers_are_carried_across_a_gap_of_two_centuries(spark):
+    first, last = date(2025, 1, 1), date(2225, 1, 1)
+    sales = [(first, "C-1"), (first, "C-2"), (last, "C-3")]
+    lines = small_frame(spark, sales, "order_date date, customer_id string").selectExpr(
+        "*", "'completed' AS status", "1.00 AS line_revenue_usd"
+    )
+    buyers = active_buyers(lines)
+    assert sorted(rows(buyers.groupBy(buyers.columns[1:]).count())) == [
+        (0, 0, 0, 2, (last - first).days - 28),
+        (0, 0, 2, 2, 21),
+        (0, 2, 2, 2, 6),
+        (1, 1, 1, 3, 1),
+        (2, 2, 2, 2, 1),
+    ]
+
+
 def test_only_short_gaps_are_filled_before_the_covered_days(spark):
     series = small_frame(spark, [(date(224, 3, 1), 1), (date(2024, 3, 1), 2)], "day date, n int")
     filled = fill_days(series, "day", (date(2024, 3, 3), date(2024, 3, 6)), longest_gap=1)

@@ -179,16 +179,21 @@ def recency_state_value(lines: DataFrame, customers: DataFrame, last_day: date,
 
 
 def active_buyers(lines: DataFrame) -> DataFrame:
-    """Estimated distinct buyers per day, week, four weeks and all time, by merging one sketch per day."""
+    """Estimated distinct buyers per day, week, four weeks and all time, by merging one sketch per day.
+
+    Sketches are merged only within four weeks of a sale, so the gap that a mistyped year opens costs no merges.
+    """
     sketches = (
         recognized_lines(lines)
         .where(F.isnotnull("customer_id"))
         .groupBy(F.col("order_date").alias("date_day"))
         .agg(distinct_sketch(F.col("customer_id")).alias("sketch"))
     )
-    spans = {"buyers_1d": 0, "buyers_7d": -6, "buyers_28d": -27, "buyers_to_date": Window.unboundedPreceding}
+    rolling = {"buyers_1d": 0, "buyers_7d": -6, "buyers_28d": -27}
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(day_range("date_day", first))).alias(name)
-        for name, first in spans.items()
+        for name, first in {**rolling, "buyers_to_date": Window.unboundedPreceding}.items()
     ]
-    return fill_days(sketches, "date_day").select("date_day", *estimates)
+    after_sales = fill_days(sketches, "date_day", reach=-min(rolling.values())).select("date_day", *estimates)
+    so_far = F.last("buyers_to_date", ignorenulls=True).over(day_range("date_day"))
+    return fill_days(after_sales, "date_day").fillna(0, list(rolling)).withColumn("buyers_to_date", so_far)

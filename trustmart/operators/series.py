@@ -17,11 +17,14 @@ def day_range(day: str, first: int = Window.unboundedPreceding, last: int = 0, w
     return Window.partitionBy(*within).orderBy(F.unix_date(day)).rangeBetween(first, last)
 
 
-def fill_days(series: DataFrame, day: str, covering: Sequence[date] = (), longest_gap: int = 0) -> DataFrame:
+def fill_days(
+    series: DataFrame, day: str, covering: Sequence[date] = (), longest_gap: int = 0, reach: int | None = None
+) -> DataFrame:
     """Add a row of nulls for each day missing between the first and the last.
 
     The series is first extended to the days in ``covering``. Before the first of those, only gaps of up to
     ``longest_gap`` days are filled, so that one mistyped year cannot stretch the series over centuries.
+    With ``reach``, only that many days at the start of each gap are filled.
     """
     values = [name for name in series.columns if name != day]
     if covering:
@@ -32,6 +35,8 @@ def fill_days(series: DataFrame, day: str, covering: Sequence[date] = (), longes
     if covering:
         stays_open = (F.col(day) < day_of(min(covering))) & (F.datediff(until, day) > longest_gap)
         until = F.when(stays_open, F.col(day)).otherwise(until)
+    if reach is not None:
+        until = F.least(until, F.date_add(day, reach))
     stretched = series.withColumn("_until", until).withColumn("_day", F.explode(F.sequence(day, "_until")))
     is_given = F.col("_day") == F.col(day)
     return stretched.select(F.col("_day").alias(day), *[F.when(is_given, F.col(name)).alias(name) for name in values])
