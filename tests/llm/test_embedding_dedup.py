@@ -5,14 +5,14 @@ import pytest
 
 from tests.llm.corpus import on_tables
 from tests.support import assert_same, rows
-from trustmart.llm.embedding_dedup import _cells, near_vectors
+from trustmart.llm.embedding_dedup import CELLS_PER_DISTRICT, _by_district, _cells, near_vectors
 from trustmart.llm.plain_sql import EMBEDDING_DEDUP_SQL
 from trustmart.session import small_frame
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
 
-@pytest.mark.parametrize("cell_size, tile_size", [(6, 1000), (400, 60)])
+@pytest.mark.parametrize("cell_size, tile_size", [(6, 1000), (400, 60), (2, 25)])
 def test_links_and_components_match_all_pairs(spark, cell_size, tile_size):
     chance = np.random.default_rng(1)
     clouds = [chance.normal(np.eye(6)[axis], spread, (70, 6)) for axis, spread in enumerate((0.02, 0.1, 0.2))]
@@ -40,5 +40,25 @@ def test_an_empty_table_stays_empty(spark):
 def test_a_core_visits_nothing_and_only_the_boundary_is_replicated():
     angles = np.array([0.05, 0.3, 0.7])
     directions = np.column_stack([np.cos(angles), np.sin(angles)])
-    home, is_core, visits = (part.to_pylist() for part in _cells(directions, np.eye(2), radius=0.25))
-    assert (home, is_core, visits) == ([2, 0, 0], [True, False, False], [[], [0, 2], [0, 1]])
+    home, is_core, districts, cells = (part.to_pylist() for part in _cells(directions, np.eye(2), radius=0.25))
+    assert (home, is_core) == ([2, 0, 0], [True, False, False])
+    assert (districts, cells) == ([[], [0], [0]], [[], [0b101], [0b011]])
+
+
+def test_a_vector_travels_once_to_each_district_that_it_visits():
+    visits = np.zeros((3, 2 * CELLS_PER_DISTRICT + 1), bool)
+    visits[0], visits[1, [CELLS_PER_DISTRICT + 1, CELLS_PER_DISTRICT + 2]] = True, True
+    districts, cells = (part.to_pylist() for part in _by_district(visits))
+    every_cell = 2**CELLS_PER_DISTRICT - 1
+    assert (districts, cells) == ([[0, 1, 2], [1], []], [[every_cell, every_cell, 1], [0b110], []])
+
+
+def test_a_chain_stays_one_component_across_the_blocks_of_a_large_cell(spark):
+    angles = np.random.default_rng(2).uniform(0, 3, 4_000)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)]).tolist()
+    frame = small_frame(spark, [(number, vector, 1) for number, vector in enumerate(vectors)], SCHEMA)
+    directions = np.array(vectors, np.float32).astype(float)
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    partners = (directions @ directions.T >= 0.93).sum(axis=1) - 1
+    expected = [(number, count, 0, number == 0) for number, count in enumerate(partners)]
+    assert rows(near_vectors(frame, cell_size=4_000)) == expected

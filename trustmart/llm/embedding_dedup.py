@@ -3,8 +3,11 @@
 Sampled pivots divide the vectors of each label into cells, and each cell is joined on its own. By the triangle
 inequality, a vector can have a partner in another cell only if that pivot is at most twice the radius further away
 than its own, so it visits only those cells. Vectors within half the radius of a pivot form its core. They are all
-partners of each other without being compared, which makes a dense cluster of any size linear work. Exact copies are
-joined once, and a large cell is joined in tiles. Tasks return counts and spanning links, never the pairs.
+partners of each other without being compared, which makes a dense cluster of any size linear work.
+
+Cells are shuffled in districts. A vector travels once to each district, with a bit for each cell that it visits there.
+Exact copies are joined once, and a large district is joined in tiles. Tasks return counts and spanning links, never
+the pairs.
 
 How much the inequality saves depends on the data: evenly spread vectors of high dimension visit most cells.
 
@@ -29,6 +32,8 @@ from trustmart.llm.tiles import compare_in_tiles
 from trustmart.operators.joins import lookup
 
 MAX_PIVOT_NUMBERS = 4_000_000
+MAX_TILE_NUMBERS = 2_000_000
+CELLS_PER_DISTRICT = 32
 
 # The error of a computed angle stays far below this, and every bound gives way by as much.
 _SLACK = 1e-6
@@ -63,8 +68,16 @@ def _choose_pivots(points: DataFrame, threshold: float, cell_size: int) -> dict[
     return pivots
 
 
+def _by_district(visits: np.ndarray) -> list[pa.Array]:
+    """From a flag per vector and cell: the districts that each vector visits, and the bits of its cells in each."""
+    cells = np.arange(visits.shape[1])
+    bits = np.add.reduceat(visits << cells % CELLS_PER_DISTRICT, cells[::CELLS_PER_DISTRICT], axis=1)
+    offsets = offsets_of(np.count_nonzero(bits, axis=1))
+    return [to_lists(np.nonzero(bits)[1], offsets), to_lists(bits[bits != 0], offsets)]
+
+
 def _cells(directions: np.ndarray, pivots: np.ndarray | None, radius: float) -> list[pa.Array]:
-    """Each vector's home cell, whether that is a core, and the cells that it visits.
+    """Each vector's home cell, whether that is a core, and the districts and cells that it visits.
 
     The rims of all pivots are numbered before their cores. Of two partners only the one with the lower home needs to
     visit the other, so a core never visits a rim. A space without pivots is one rim.
@@ -76,12 +89,12 @@ def _cells(directions: np.ndarray, pivots: np.ndarray | None, radius: float) ->
     home = angles.argmin(axis=1) + is_core * angles.shape[1]
     in_reach = np.hstack([angles <= nearest[:, None] + 2 * radius + _SLACK, angles <= 1.5 * radius + _SLACK])
     visits = in_reach & (np.arange(in_reach.shape[1]) >= (home + is_core)[:, None])
-    return [pa.array(home), pa.array(is_core), to_lists(np.nonzero(visits)[1], offsets_of(visits.sum(axis=1)))]
+    return [pa.array(home), pa.array(is_core), *_by_district(visits)]
 
 
 def _place(points: DataFrame, threshold: float, cell_size: int) -> DataFrame:
     shared = points.sparkSession.sparkContext.broadcast(_choose_pivots(points, threshold, cell_size))
-    added = {"home": "long", "is_core": "boolean", "visits": "array<long>"}
+    added = {"home": "long", "is_core": "boolean", "districts": "array<long>", "cells": "array<long>"}
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,27 +108,45 @@ def _place(points: DataFrame, threshold: float, cell_size: int) -> DataFrame:
     return points.mapInArrow(place, ", ".join(f"{name} {kind}" for name, kind in [*points.dtypes, *added.items()]))
 
 
+def _join_cells(threshold: float, visitors: pa.Table, natives: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of the visitors and natives that are partners, cell by cell and a bounded number at a time."""
+    if not (len(visitors) and len(natives)):
+        return
+    left, right = _directions(visitors["vector"]), _directions(natives["vector"])
+    points, homes, cells = (visitors[name].to_numpy() for name in ("point", "home", "cells"))
+    native_points = natives["point"].to_numpy()
+    for cell, columns in by_shard(natives["home"].to_numpy()):
+        present = np.flatnonzero(cells >> cell % CELLS_PER_DISTRICT & 1)
+        residents, step = right[columns].T, max(1, _ANGLES_AT_ONCE // len(columns))
+        for rows in np.split(present, range(step, len(present), step)):
+            near_rows, near_columns = np.nonzero(left[rows] @ residents >= threshold)
+            one, other = rows[near_rows], columns[near_columns]
+            # Two natives of the cell meet in both orders, and each meets itself.
+            is_new = (homes[one] != cell) | (points[one] < native_points[other])
+            yield one[is_new], other[is_new]
+
+
 def _join_tile(threshold: float, visitors: pa.Table, natives: pa.Table) -> pa.Table:
     """For each point with partners in the tile: how many rows they stand for, and a point that it is connected to."""
-    left, right = visitors["point"].to_numpy(), natives["point"].to_numpy()
-    is_guest = visitors["home"].to_numpy() != visitors["cell"].to_numpy()
-    linked = is_guest[:, None] | (left[:, None] < right)
-    if linked.size:
-        linked &= _directions(visitors["vector"]) @ _directions(natives["vector"]).T >= threshold
-    rows, columns = np.nonzero(linked)
-    points, ends = np.unique(np.concatenate([left[rows], right[columns]]), return_inverse=True)
-    partners = np.concatenate([natives["copies"].to_numpy()[columns], visitors["copies"].to_numpy()[rows]])
-    roots = points[least_connected(len(points), *ends.reshape(2, -1))]
-    return pa.table({"point": points, "root": roots, "links": np.bincount(ends, partners).astype(np.int64)})
+    both = pa.concat_tables([visitors, natives], promote_options="default")
+    points, first_rows, numbers = np.unique(both["point"].to_numpy(), return_index=True, return_inverse=True)
+    copies, roots, links = both["copies"].to_numpy()[first_rows], np.arange(len(points)), np.zeros_like(points)
+    for rows, columns in _join_cells(threshold, visitors, natives):
+        one, other = numbers[rows], numbers[len(visitors) + columns]
+        np.add.at(links, one, copies[other])
+        np.add.at(links, other, copies[one])
+        roots = least_connected(len(points), roots[one], roots[other])[roots]
+    return pa.table({"point": points, "root": points[roots], "links": links}).filter(links > 0)
 
 
 def _partners(placed: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Rows of ``point``, a ``root`` that it is connected to, and a part of its ``links``."""
     carried = ["space", "point", "copies", "vector", "home"]
-    visitors = placed.select(*carried, F.explode("visits").alias("cell"))
-    natives = placed.select(*carried, F.col("home").alias("cell"))
+    visitors = placed.select(*carried, F.inline(F.arrays_zip("districts", "cells")).alias("district", "cells"))
+    natives = placed.select(*carried, F.expr(f"home div {CELLS_PER_DISTRICT}").alias("district"))
+    load = F.greatest(F.size("vector") / MAX_TILE_NUMBERS, F.lit(1 / tile_size))
     join, schema = partial(_join_tile, threshold), "point long, root long, links long"
-    compared = compare_in_tiles(visitors, natives, ["space", "cell"], "point", F.lit(1 / tile_size), join, schema)
+    compared = compare_in_tiles(visitors, natives, ["space", "district"], "point", load, join, schema)
     inner = placed.where("is_core")
     cores = inner.groupBy("space", "home").agg(F.min("point").alias("root"), F.sum("copies").alias("size"))
     return compared.union(lookup(inner, cores, ["space", "home"]).selectExpr("point", "root", "size - copies"))
@@ -128,7 +159,7 @@ def near_vectors(
     vector_column: str = "embedding",
     label_column: str = "label",
     cell_size: int = 500,
-    tile_size: int = 1_000,
+    tile_size: int = 20_000,
 ) -> DataFrame:
     """Link the vectors with equal labels whose cosine is at least ``threshold``.
 
