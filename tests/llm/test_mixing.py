@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import assert_untouched, documents, prose
 from tests.support import physical_plan, rows
 from trustmart.llm.mixing import Level, Recipe, leaf_budgets, mix
-from trustmart.session import small_frame
+from trustmart.operators import ordered
+from trustmart.session import materialize, small_frame
 
 
 def budgets(spark, sizes: dict[str, int], recipe: Recipe) -> dict[str, int]:
@@ -67,6 +68,21 @@ def test_odd_rows_are_mixed_up_to_the_limit_on_epochs(spark):
     assert_untouched(result)
 
 
+@pytest.mark.parametrize("hot_id", [None, 5])
+def test_a_hot_id_is_sorted_in_slices_and_does_not_overrun_the_budget(spark, configure, monkeypatch, hot_id):
+    def remembered(df):
+        sorted_tables.append(materialize(df))
+        return sorted_tables[-1]
+
+    sorted_tables = []
+    monkeypatch.setattr(ordered, "materialize", remembered)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = [*[(hot_id, "w", "a")] * 600, *[(hot_id, "w " * n, "a") for n in range(2, 202)]]
+    drawn = mix(documents(spark, records, "source string"), Recipe([Level("source")], total_tokens=10_000))
+    assert 10_000 <= sum(len(text.split()) for (text,) in rows(drawn, "text")) < 10_600
+    assert max(rows(sorted_tables[-1].groupBy("_slice").count(), "count")) < (300,)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix(documents(spark, [], "source string"), Recipe([Level("source")])).isEmpty()
 

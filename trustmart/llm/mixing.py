@@ -6,8 +6,9 @@ moves up to the parent's siblings. A leaf then reads its documents in epochs, ea
 stops with the document that fills its budget.
 
 A null on the path is a node of its own, named ``unknown``. Documents without tokens, such as null and empty texts,
-are never drawn, and long ones are drawn whole. Rows of a leaf that share an id, null included, are drawn together.
-An empty table gives an empty mix. The column ``epoch`` replaces one of that name, and all others are kept.
+are never drawn, and long ones are drawn whole. Rows of a leaf with the same id, null included, and the same number of
+tokens tie, and are drawn together. An empty table gives an empty mix. The column ``epoch`` replaces one of that name,
+and all others are kept.
 """
 
 from collections.abc import Mapping, Sequence
@@ -102,14 +103,18 @@ def leaf_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _draw(seed: int) -> Column:
     """A document's place in the order of its leaf's last, unfinished epoch."""
-    return F.struct(F.xxhash64(F.lit(seed), "full_epochs", "id").alias("lot"), "id")
+    lot, second_lot = (F.xxhash64(F.lit(seed), "full_epochs", name) for name in ("id", "tokens"))
+    return F.struct(lot.alias("lot"), "id", second_lot.alias("second_lot"))
 
 
 def _last_draws(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
-    """For each leaf with an unfinished epoch, the draw that fills its budget. A large leaf is summed in slices."""
+    """For each leaf with an unfinished epoch, the draw that fills its budget.
+
+    A large leaf is summed in slices, and the ``row`` number lets a slice end among draws that tie.
+    """
     unfinished = lookup(sizes, budgets.where("remainder > 0"), ["path"], "inner")
-    draws = unfinished.select("path", "tokens", "remainder", _draw(seed).alias("draw"))
-    summed = running_totals(draws, ["draw"], {"through": F.col("tokens")}, ["path"])
+    draws = unfinished.select("path", "tokens", "remainder", "row", _draw(seed).alias("draw"))
+    summed = running_totals(draws, ["draw", "row"], {"through": F.col("tokens")}, ["path"])
     fills_budget = F.col("remainder").between(F.col("through") - F.col("tokens") + 1, F.col("through"))
     return summed.where(fills_budget).select("path", F.col("draw").alias("last_draw"))
 
@@ -133,7 +138,7 @@ def mix(
         # A generator is evaluated once, whereas a plain expression would be copied into the filter below.
         F.explode(F.array(word_count("text") if tokens is None else tokens.cast("long"))).alias("tokens"),
     ).where("tokens > 0")
-    sizes = stored(placed.drop("document"))
+    sizes = stored(placed.drop("document").withColumn("row", F.monotonically_increasing_id()))
     budgets = stored(
         leaf_budgets(sizes, recipe).selectExpr(
             "path", "budget div available AS full_epochs", "budget % available AS remainder"
