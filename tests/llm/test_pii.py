@@ -1,3 +1,4 @@
+import ipaddress
 import re
 
 import pytest
@@ -21,9 +22,14 @@ TEXTS = {
     9: "",
     10: f"{prose(1, 100_000)} {'a' * 100_000} {'1.' * 50_000} jo.roe@mail.example.com",
     11: "Ask the Herr Prof about 3.1415926535897932.",
+    12: "Pay GB82 WEST 1234 5698 7654 32 NOW, that is GB82WEST12345698765432, or DE89370400440532013000.",
+    13: "Hosts 2001:db8::8a2e:370:7334, 2A02:DB8:0:1:2:3:4:FF and fe80::1ff; 00:00:5e:00:53:af is 00-00-5E-00-53-AF.",
+    14: "My name is Ngozi Adeyemi, so call me Ngozi. Меня зовут Тимур.",
+    15: "At 12:30:45, std::map gave AB12CDEF0246813579AB for DE89 and 2024:12:31; my name is on it.",
     None: "jo.roe@mail.example.com",
 }
 TRACES = "(?i)roe@|555-0143|10.0.21|7946|1111|078-05|456789|hunter|smith|okafor|иван[о@]"
+TRACES += "|west|7654|370400|db8|::1ff|00.5e|ngozi|adeyemi|тимур"
 
 
 def shape(text: str) -> str:
@@ -48,7 +54,9 @@ def test_every_mention_is_found_and_nothing_else_changes(result):
         ["card", "card", "ssn"],
         ["secret", "secret"],
     ]
-    assert [count for _, count in rows(result, "doc_id", "n_replaced")] == [2, 2, 4, 3, 2, 7, 5, 0, 0, 0, 1, 0, 1]
+    assert kinds[12] + kinds[13] == ["iban"] * 3 + ["ipv6_address"] * 3 + ["mac_address"] * 2
+    counts = [count for _, count in rows(result, "doc_id", "n_replaced")]
+    assert counts == [2, 2, 4, 3, 2, 7, 5, 0, 0, 0, 1, 0, 3, 5, 4, 0, 1]
     for doc_id, text, count in rows(result, "doc_id", "text", "n_replaced"):
         assert (text == TEXTS[doc_id]) == (count == 0)
         assert "given_name" in kinds[doc_id] or shape(text or "") == shape(TEXTS[doc_id] or "")
@@ -60,6 +68,8 @@ def test_all_spellings_of_an_entity_get_one_surrogate(new):
     assert {new[1][0].lower(), new[1][1], *new[10], *new[None]} == {new[1][1]}
     assert re.sub(r"\D", "", new[2][0]) == "1" + new[2][1].replace("-", "") and new[2][3].startswith("+44 ")
     assert new[3][0].replace(" ", "") == new[3][1]
+    assert new[12][0].replace(" ", "") == new[12][1] and new[13][3].upper().replace(":", "-") == new[13][4]
+    assert new[14][0] == new[14][2]
     mary, smith, okafor, _, also_smith, bare_smith, bare_mary = new[5]
     assert smith == also_smith == bare_smith != okafor and mary == bare_mary != "Mary"
 
@@ -74,6 +84,14 @@ def test_surrogates_keep_gender_script_and_validity(new):
     assert new[3][1][0] == "4" and sum(map(int, doubled)) % 10 == 0
 
 
+def test_accounts_and_network_addresses_stay_valid(new):
+    for account, country in zip(new[12][1:], ("GB", "DE"), strict=True):
+        number = "".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])
+        assert account.startswith(country) and int(number) % 97 == 1 and "02" <= account[2:4] <= "98"
+    assert [ipaddress.IPv6Address(address).is_link_local for address in new[13][:3]] == [False, False, True]
+    assert re.fullmatch("[0-9a-f]{2}(:[0-9a-f]{2}){5}", new[13][3])
+
+
 def test_surrogates_stay_distinct_when_their_format_runs_out(spark):
     crowded = [f"{number:02d}" for number in range(70)]
     entities = small_frame(spark, [("ssn", entity) for entity in crowded * 2], "kind string, entity string")

@@ -1,13 +1,14 @@
 """Replace personal data with keyed surrogates that look like it, in Spark SQL functions alone.
 
-Emails, IP addresses, social security, card and phone numbers, labelled secrets and names are found by patterns. A
-surrogate keeps the length, punctuation, case and script of its mention. A given name keeps its gender, a card its
-Luhn remainder and a phone number its country. Once a full name is seen, its parts are replaced throughout the text.
+Emails, network addresses, social security, account, card and phone numbers, labelled secrets and names are found by
+patterns. A surrogate keeps the length, punctuation, case and script of its mention. A listed given name keeps its
+gender, a card or account its checksum, and an account or phone number its country. A name is recognised by a title,
+a listed given name or an introduction before it, and its parts are then replaced throughout the text.
 
 An entity is a mention without its format, so all its spellings get one surrogate in the whole corpus. Surrogates are
 checked against each other and against all real entities, and drawn again until none collides; where a format has no
 room left, they grow longer. Given names are instead permuted within their list, none to itself. Anyone who has the key
-can test guesses, and it appears in Spark's plans, so guard both.
+can test guesses, and it appears in Spark's plans, so guard both. IPv6 addresses are matched as they are abbreviated.
 
 Texts are searched whole, and those without personal data, null and empty ones among them, pass through unchanged and
 unshuffled. Of entities that draw the same surrogate the least keeps it. Repeated rows are each rewritten alike, and
@@ -21,7 +22,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trustmart.llm.pii_lexicon import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES, SHAPES, TITLES
+from trustmart.llm.pii_lexicon import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES, INTRODUCTIONS, SHAPES, TITLES
 from trustmart.llm.tasks import stored
 from trustmart.operators.joins import lookup, union_all
 
@@ -29,12 +30,19 @@ DRAWS_IN_FORMAT = 4
 
 _SYMBOL, _NOT_SYMBOL = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
 _DIGITS = {r"\d": "0123456789"}
+_HEX_DIGITS = _DIGITS | {"[a-f]": "abcdef"}
 _GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
 _ENDING = rf"(?<=\p{{L}}{{2}})(?:{'|'.join(GENDERED_ENDINGS)})"
 _NAME_PART = r"(?:\p{Lu}')?\p{Lu}\p{Ll}\p{L}*+(?:-\p{Lu}\p{L}++)?"
-_PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(_GIVEN)})(?: {_NAME_PART}){{1,2}}"
+_NAMED = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(_GIVEN)})(?: {_NAME_PART}){{1,2}}"
+_INTRODUCED = rf"(?<=(?iu:{'|'.join(INTRODUCTIONS)}) ){_NAME_PART}(?: {_NAME_PART}){{0,2}}"
+_PERSON = rf"(?=\p{{Lu}})(?:{_NAMED}|{_INTRODUCED})"
+_CODES = "|".join(SHAPES[kind].pattern for kind in ("ipv6_address", "mac_address", "iban"))
 _NUMBERS = "|".join(SHAPES[kind].pattern for kind in ("ip_address", "ssn", "card", "phone"))
-_IDENTIFIER = rf"{SHAPES['email'].pattern}|{SHAPES['secret'].pattern}|(?=[\d+(])(?:{_NUMBERS})"
+# The lookaheads let an ordinary word skip a whole group of patterns.
+_IDENTIFIER = "|".join(
+    [SHAPES["email"].pattern, SHAPES["secret"].pattern, rf"(?=..[\d:-]|\d)(?:{_CODES})", rf"(?=[\d+(])(?:{_NUMBERS})"]
+)
 _BEFORE, _AFTER = f"(?<!{_SYMBOL})(?:", f")(?!{_SYMBOL})"
 
 
@@ -57,12 +65,13 @@ def _describe(mentions: DataFrame) -> DataFrame:
     heads = {name: F.regexp_extract(mention, f"^(?:{shape.kept_start})", 0) for name, shape in SHAPES.items()}
     ends = {name: shape.kept_end for name, shape in SHAPES.items() if shape.kept_end} | {"family_name": _ENDING}
     tails = {name: F.regexp_extract(mention, f"(?:{end})$", 0) for name, end in ends.items()}
-    digits = dict.fromkeys(("ssn", "card", "phone"), F.regexp_replace(body, r"\D", ""))
+    ungrouped = F.lower(F.regexp_replace(body, _NOT_SYMBOL, ""))
+    symbols = dict.fromkeys(("mac_address", "iban", "ssn", "card", "phone"), ungrouped)
     return (
         mentions.withColumn("kind", F.coalesce(*kinds, names, F.lit("secret")))
         .withColumns({"head": _by_kind(kind, heads, F.lit("")), "tail": _by_kind(kind, tails, F.lit(""))})
         .withColumn("body", F.expr("substr(mention, length(head) + 1, length(mention) - length(head) - length(tail))"))
-        .withColumn("entity", _by_kind(kind, digits, F.lower(body)))
+        .withColumn("entity", _by_kind(kind, symbols, F.lower(body)))
     )
 
 
@@ -88,6 +97,23 @@ def _drawn_card(entity: Column, seed: Column) -> Column:
     return F.concat(stem, F.pmod(_luhn_sum(entity) - _luhn_sum(F.concat(stem, F.lit("0"))), F.lit(10)).cast("string"))
 
 
+def _modulo_97(symbols: Column) -> Column:
+    """The remainder of the number in which the letters stand for 10 to 35."""
+
+    def append(remainder: Column, symbol: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
+
+    return F.aggregate(F.split(symbols, ""), F.lit(0), append)
+
+
+def _drawn_account(entity: Column, seed: Column) -> Column:
+    """Check digits and an account. The checksum reads the account first, then six digits of country and check."""
+    check, old = F.left(entity, F.lit(2)), F.substr(entity, F.lit(3))
+    new = _scramble(old, seed)
+    owed = _modulo_97(F.concat(old, F.lit("0000"), check)) - _modulo_97(F.concat(new, F.lit("000000")))
+    return F.concat(F.format_string("%02d", F.pmod(owed - 2, F.lit(97)) + 2), new)
+
+
 def _drawn_address(entity: Column, seed: Column) -> Column:
     def octet(old: Column, place: Column) -> Column:
         least, choices = (F.element_at(F.lit(by_length), F.length(old)) for by_length in ([1, 10, 100], [9, 90, 155]))
@@ -102,9 +128,10 @@ def _proposal(key: str, attempt: int) -> Column:
     if attempt >= DRAWS_IN_FORMAT:
         last_two = F.right(F.regexp_replace(entity, _NOT_SYMBOL, ""), F.lit(2))
         return _scramble(F.concat(entity, F.repeat(last_two, attempt - DRAWS_IN_FORMAT + 1)), seed)
-    hexadecimal = F.when(entity.rlike("^[0-9a-f-]+$"), _scramble(entity, seed, _DIGITS | {"[a-f]": "abcdef"}))
-    special = {"card": _drawn_card(entity, seed), "ip_address": _drawn_address(entity, seed), "secret": hexadecimal}
-    return _by_kind(kind, special, _scramble(entity, seed))
+    is_hexadecimal = kind.isin("ipv6_address", "mac_address", "secret") & entity.rlike("^[0-9a-f:-]+$")
+    plain = F.when(is_hexadecimal, _scramble(entity, seed, _HEX_DIGITS)).otherwise(_scramble(entity, seed))
+    special = {"card": _drawn_card, "iban": _drawn_account, "ip_address": _drawn_address}
+    return _by_kind(kind, {name: draw(entity, seed) for name, draw in special.items()}, plain)
 
 
 def _given_name_swaps(key: str) -> Column:

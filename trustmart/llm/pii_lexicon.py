@@ -18,10 +18,38 @@ _NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}
 _INTERNATIONAL_PHONE = r"\+\d(?:[ ()-]{0,2}\d){7,14}(?!\.\d)"
 _KEY_PREFIX = "AKIA|gh[opsu]_|sk-|xox[abp]-"
 _SECRET_LABEL = r"""(?i:token|secret|password|passwd|api[_-]?key)["']? ?[:=] ?["']?"""
+_HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"(?::\p{XDigit}{1,4}+)"
+_IPV6_START = r"(?:[23]\p{XDigit}{3}|(?i:fe80))"
+
+# The length of an international bank account number, and the countries in which it has that length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    23: "AE IL",
+    24: "AD CZ ES RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 
 SHAPES = {
     "email": Shape(_EMAIL, kept_end=r"\.\p{L}+"),
     "ip_address": Shape(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
+    "ipv6_address": Shape(f"{_IPV6_START}(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}})", _IPV6_START),
+    "mac_address": Shape(f"{_HEX_PAIR}(?:(?::{_HEX_PAIR}){{5}}|(?:-{_HEX_PAIR}){{5}})"),
+    "iban": Shape(rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", "[A-Z]{2}"),
     "ssn": Shape(r"\d{3}-\d{2}-\d{4}"),
     "card": Shape(r"(?<!\d\.)\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", r"\d"),
     "phone": Shape(f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}", r"\+[17]|\+\d ?\d|1(?=[.-])"),
@@ -34,6 +62,9 @@ SHAPES = {
 # Titles that announce a name.
 TITLES = "Mr Mrs Ms Miss Mx Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra".split()
 
+# The words with which people give their own name.
+INTRODUCTIONS = ("my name is", "ich heiße", "mein name ist", "je m'appelle", "me llamo", "mi nombre es", "меня зовут")
+
 # The endings by which Russian and Greek family names show gender.
 GENDERED_ENDINGS = ("ов", "ова", "ев", "ева", "ин", "ина", "ский", "ская", "ος", "ου", "ης", "ας")
 
