@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_folder, physical_plan
+from trustmart.analytics.products import top_products
 from trustmart.history.attribution import with_customer_at_purchase
 from trustmart.history.snapshots import rebuild_history
+from trustmart.ml.categories import predict_categories
+from trustmart.ml.recommendations import top_unbought
 from trustmart.models.lines import with_customer, with_product
 from trustmart.models.relations import STAGED
 from trustmart.models.shop import Shop
@@ -34,16 +37,22 @@ def test_the_data_tests_join_the_fact_once_and_build_each_mart_once(shop):
     assert plan.count("LeftOuter") == 2 and plan.count(", Inner") == 1
 
 
-@pytest.mark.parametrize("joined", ["customers", "products", "history"])
-def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark, shop, configure, joined):
+@pytest.fixture
+def large_tables(configure):
+    """Make Spark treat small tables like large ones: nothing is broadcast, and a little skew is worth splitting."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "40",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
         }
     )
+
+
+@pytest.mark.parametrize("joined", ["customers", "products", "history"])
+def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark, shop, large_tables, joined):
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
     lines = spark.range(60_000, numPartitions=8).withColumns(
         {"customer_id": key, "product_id": key, "created_at": F.timestamp_micros(F.hash("id")).cast("timestamp_ntz")}
@@ -55,3 +64,33 @@ def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark,
         "history": with_customer_at_purchase(lines, history).groupBy("customer_id", "country_at_purchase"),
     }[joined]
     assert "skew=true" in physical_plan(by_key.agg(F.max("created_at"), F.count("*")))
+
+
+def splits_join_on(key: str, result) -> bool:
+    return any("skew=true" in line and f" {key}#" in line for line in physical_plan(result).splitlines())
+
+
+def test_the_term_that_every_product_has_is_split(spark, large_tables):
+    products = spark.range(20_000, numPartitions=8).selectExpr(
+        "md5(string(id)) AS product_id", "string(id % 2) AS category", "'Lamp' AS product_name", "id AS unit_price_usd"
+    )
+    assert splits_join_on("term", predict_categories(products).agg(F.sum("confidence")))
+
+
+def test_the_top_of_the_overall_shelf_is_split(spark, large_tables):
+    edges = spark.range(20_000, numPartitions=8).selectExpr(
+        "md5(string(id)) AS customer_id", "string(id % 500) AS product_id", "100L AS weight"
+    )
+    groups = spark.range(500).selectExpr("string(id) AS product_id", "string(id) AS group", "id + 1 AS popularity")
+    assert splits_join_on("shelf", top_unbought(edges, groups, 2).agg(F.sum("score")))
+
+
+def test_a_category_that_fills_a_month_is_split(spark, large_tables):
+    products = spark.range(20_000, numPartitions=8).selectExpr("md5(string(id)) AS product_id", "'Home' AS category")
+    lines = products.selectExpr(
+        "product_id",
+        "'completed' AS status",
+        "pmod(hash(product_id), 1000) AS line_revenue_usd",
+        "explode(array(DATE '2024-03-01', DATE '2024-04-01')) AS order_date",
+    )
+    assert splits_join_on("product_category", top_products(lines, products, 3))
