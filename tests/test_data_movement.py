@@ -2,9 +2,12 @@
 
 import pytest
 
-from tests.support import account, frame, item, order, rows
+from tests.support import account, frame, item, order, physical_plan, rows
 from trustmart.incremental.dependents import StagedOrders
 from trustmart.incremental.ledger import OrderLedger
+from trustmart.models.lines import int_order_lines
+from trustmart.models.relations import STAGED
+from trustmart.models.shop import Shop
 from trustmart.sources.inputs import read_input
 
 
@@ -56,3 +59,13 @@ def test_a_correction_does_not_shuffle_the_other_lines_of_its_day(spark, warehou
     assert 0 < shuffled_rows(lambda: OrderLedger(warehouse, [staged]).apply(correction, "second")) < LINES / 10
     assert rows(staged.table.read(["2024-03/02"]), "order_line_id", "quantity") == [("L1", 7)]
     assert staged.read().count() == LINES
+
+
+def test_large_dimensions_are_joined_without_sorting_or_widening_the_fact(spark, tables, configure):
+    shop = Shop.from_folder(spark, tables).keep(*STAGED)
+    staged = [shop[name] for name in STAGED]
+    expected = rows(int_order_lines(*staged))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    plan = physical_plan(int_order_lines(*staged))
+    assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan and "42) AS" not in plan
+    assert rows(int_order_lines(*staged)) == expected
