@@ -8,6 +8,7 @@ from trustmart.incremental.ledger import OrderLedger
 from trustmart.models.lines import int_order_lines
 from trustmart.models.relations import STAGED
 from trustmart.models.shop import Shop
+from trustmart.plans.release import held_lines
 from trustmart.sources.inputs import read_input
 
 
@@ -69,3 +70,9 @@ def test_large_dimensions_are_joined_without_sorting_or_widening_the_fact(spark,
     plan = physical_plan(int_order_lines(*staged))
     assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan and "42) AS" not in plan
     assert rows(int_order_lines(*staged)) == expected
+
+
+def test_only_suspect_lines_are_joined_to_find_those_to_hold(spark, tables, shuffled_rows):
+    shop, held = Shop.from_folder(spark, tables).keep(*STAGED), []
+    assert shuffled_rows(lambda: held.extend(rows(held_lines(shop), "order_line_id", "outcome"))) < LINES / 10
+    assert held == [("L0", "unmatched_customer")]

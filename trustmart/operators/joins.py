@@ -61,6 +61,11 @@ def screened(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return narrowed(rows, keys), _join_bitmap(rows, keys, "left_anti")
 
 
+def flagged(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Keep every row, and set ``flag`` on those that :func:`narrowed` would choose."""
+    return _join_bitmap(rows, keys, "left").select(*rows.columns, F.isnotnull("_bits").alias(flag))
+
+
 def _join_bitmap(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     _require_same_types(rows, keys, keys.columns)
     key_hash = F.xxhash64(F.lit("bitmap"), *keys.columns)

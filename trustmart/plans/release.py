@@ -1,20 +1,24 @@
 """Get a blocked build through: hold back the order lines that break a data test, and publish the rest."""
 
 import uuid
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustmart.functions.choice import first_match, is_true
+from trustmart.functions.dates import day_of
 from trustmart.functions.money import MONEY, as_doubles
+from trustmart.models.lines import int_order_lines
 from trustmart.models.relations import MARTS, RELATIONS, STAGED
 from trustmart.models.shop import Shop
-from trustmart.operators.assertions import is_future_order
-from trustmart.operators.joins import matching, union_all
+from trustmart.models.staging import clean_orders
+from trustmart.operators.assertions import check_relationships, is_future_order
+from trustmart.operators.joins import flagged, matching, screened, union_all
 from trustmart.plans.layers import store_dictionary
-from trustmart.quality.data_tests import ORDER_VALUES, quality_report, standard_tests, store_results
+from trustmart.quality.data_tests import ORDER_PARENTS, ORDER_VALUES, quality_report, standard_tests, store_results
 from trustmart.session import concurrently, scratch_table
-from trustmart.sources.extracts import extract_path, write_extract
+from trustmart.sources.extracts import extract_path, write_compressed_extract
 from trustmart.sources.inputs import EXTRACT_FIELDS
 from trustmart.sources.tables import Table
 from trustmart.sources.warehouse import Warehouse
@@ -31,35 +35,51 @@ def quarantine_table(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine", "held_orders")
 
 
-def held_lines(shop: Shop) -> DataFrame:
-    """The order lines that would fail a test, each with the first ``outcome`` that applies."""
-    outcome = first_match(
+def _outcome(lacks_customer: Column, lacks_product: Column, today: date) -> Column:
+    return first_match(
         [
             (F.isnull("order_line_id"), "missing_line_id"),
-            (F.isnotnull("customer_id") & F.col("is_orphan_order"), "unmatched_customer"),
-            (F.isnotnull("product_id") & F.isnull("product_category"), "unmatched_product"),
+            (F.isnotnull("customer_id") & lacks_customer, "unmatched_customer"),
+            (F.isnotnull("product_id") & lacks_product, "unmatched_product"),
             (~is_true(F.col("currency").isin(*ORDER_VALUES["currency"])), "bad_currency"),
             (~F.col("status").isin(*ORDER_VALUES["status"]), "bad_status"),
-            (is_future_order(shop.today), "future_date"),
+            (is_future_order(today), "future_date"),
         ]
     )
-    judged = shop.int_order_lines.withColumn("outcome", outcome).where(F.isnotnull("outcome"))
+
+
+def _suspect_lines(shop: Shop) -> DataFrame:
+    """The staged lines that would fail a test and a few others. Only distinct ids are joined to the dimensions."""
+    lines, events = shop.stg_orders.withColumn("order_date", day_of("created_at")), clean_orders(shop["raw_orders"])
+    for key, parent in ORDER_PARENTS.items():
+        unknown = check_relationships(events.select(key).distinct(), key, shop[parent], key)
+        lines = flagged(lines, unknown, f"_doubtful_{key}")
+    outcome = _outcome(F.col("_doubtful_customer_id"), F.col("_doubtful_product_id"), shop.today)
+    return lines.where(outcome.isNotNull()).select(*shop.stg_orders.columns)
+
+
+def held_lines(shop: Shop) -> DataFrame:
+    """The order lines that would fail a test, each with the first ``outcome`` that applies."""
+    suspects = int_order_lines(_suspect_lines(shop), shop.stg_customers, shop.stg_products)
+    outcome = _outcome(F.col("is_orphan_order"), F.isnull("product_category"), shop.today)
+    judged = suspects.withColumn("outcome", outcome).where(F.isnotnull("outcome"))
     return judged.select("order_line_id", "order_date", "status", "line_revenue_usd", "outcome")
 
 
 def _hold(warehouse: Warehouse, raw_orders: DataFrame, held: DataFrame) -> DataFrame:
     """Quarantine every copy of the held lines, so that no older one takes their place, and return the other rows."""
     reasons = held.select(F.col("order_line_id").alias("held_id"), "outcome")
-    copies = raw_orders.join(reasons, F.col("order_line_id").eqNullSafe(F.col("held_id")))
+    suspects, others = screened(raw_orders, held.select("order_line_id"))
+    copies = suspects.join(reasons, F.col("order_line_id").eqNullSafe(F.col("held_id")))
     quarantine_table(warehouse).replace(copies.drop("held_id"))
-    return matching(raw_orders, held.select("order_line_id"), "left_anti")
+    return others.unionByName(matching(suspects, held.select("order_line_id"), "left_anti"))
 
 
 def release(delivered: Shop, warehouse: Warehouse, extract_dir: str | None = None) -> DataFrame:
     """Publish what passes all tests, and account for the lines and revenue of each day and outcome.
 
-    The remaining rows are also written as CSV extracts to the unused ``extract_dir``, by default a new folder in the
-    warehouse's ``released`` layer. Every run judges all lines anew and replaces the quarantine.
+    The remaining rows are also written as gzipped CSV extracts to the unused ``extract_dir``, by default a new folder
+    in the warehouse's ``released`` layer. Every run judges all lines anew and replaces the quarantine.
     """
     spark, run_id = warehouse.spark, f"release-{delivered.today}-{uuid.uuid4().hex}"
     held = scratch_table(held_lines(delivered))
@@ -71,7 +91,7 @@ def release(delivered: Shop, warehouse: Warehouse, extract_dir: str | None = Non
 
     def hand_over(name: str) -> None:
         drafts[name] = raw[name].draft(remaining[name].select(*EXTRACT_FIELDS[name]))
-        write_extract(raw[name].rows_of(drafts[name]), extract_path(extract_dir, name))
+        write_compressed_extract(raw[name].rows_of(drafts[name]), extract_path(extract_dir, name))
 
     concurrently(spark, hand_over, raw)
     shop, tests = Shop(lambda name: raw[name].rows_of(drafts[name]), delivered.today), standard_tests(delivered.today)

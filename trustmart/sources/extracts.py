@@ -106,9 +106,14 @@ def read_extract(
     return spark.read.csv(path, schema=schema, **options)
 
 
-def write_extract(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> None:
+def write_extract(df: DataFrame, path: str, rows_per_file: int = 2_000_000, compression: str | None = None) -> None:
     """Write a new folder of CSV files for :func:`read_extract`."""
-    df.write.option("maxRecordsPerFile", rows_per_file).csv(path, **_DIALECT)
+    df.write.option("maxRecordsPerFile", rows_per_file).csv(path, compression=compression, **_DIALECT)
+
+
+def write_compressed_extract(df: DataFrame, path: str) -> None:
+    """Like :func:`write_extract`, with gzip. Such a file is read by one task, so the files are shorter."""
+    write_extract(df, path, rows_per_file=500_000, compression="gzip")
 
 
 def extract_path(extract_dir: str, name: str) -> str:
