@@ -9,6 +9,8 @@ from trustmart.models.lines import int_order_lines
 from trustmart.models.relations import STAGED
 from trustmart.models.shop import Shop
 from trustmart.plans.release import held_lines
+from trustmart.quality import data_tests
+from trustmart.sources import files
 from trustmart.sources.inputs import read_input
 
 
@@ -76,3 +78,12 @@ def test_only_suspect_lines_are_joined_to_find_those_to_hold(spark, tables, shuf
     shop, held = Shop.from_folder(spark, tables).keep(*STAGED), []
     assert shuffled_rows(lambda: held.extend(rows(held_lines(shop), "order_line_id", "outcome"))) < LINES / 10
     assert held == [("L0", "unmatched_customer")]
+
+
+def test_the_tasks_that_count_keys_grow_with_the_relation(spark, orders, monkeypatch):
+    monkeypatch.setattr(files, "BYTES_PER_TASK", files.stored_bytes(orders) // 17)
+    lines = orders.union(frame(spark, "raw_orders", [order("L1"), order(None), order(None)]))
+    tests = [test("lines", "order_line_id") for test in (data_tests.unique, data_tests.not_null)]
+    report = data_tests.quality_report({"lines": lines}, tests)
+    assert ", 17), REPARTITION_BY_NUM" in physical_plan(report)
+    assert rows(report) == [("lines.order_line_id.not_null", 2, "FAIL"), ("lines.order_line_id.unique", 1, "FAIL")]
