@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import account, frame, item, order, physical_plan, rows
-from trustmart.incremental.dependents import StagedOrders
+from trustmart.incremental.dependents import CustomerOrders, StagedOrders
 from trustmart.incremental.ledger import OrderLedger
 from trustmart.models.lines import int_order_lines
 from trustmart.models.relations import STAGED
@@ -87,3 +87,11 @@ def test_the_tasks_that_count_keys_grow_with_the_relation(spark, orders, monkeyp
     report = data_tests.quality_report({"lines": lines}, tests)
     assert ", 17), REPARTITION_BY_NUM" in physical_plan(report)
     assert rows(report) == [("lines.order_line_id.not_null", 2, "FAIL"), ("lines.order_line_id.unique", 1, "FAIL")]
+
+
+def test_choosing_customers_does_not_shuffle_their_orders_again(spark, warehouse, orders, shuffled_rows):
+    stored = CustomerOrders(warehouse)
+    OrderLedger(warehouse, [stored]).apply(orders, "first")
+    chosen = stored.totals(spark.range(5).selectExpr("concat('C', id) AS customer_id"))
+    assert shuffled_rows(chosen.collect) < shuffled_rows(stored.totals().collect) + LINES / 10
+    assert rows(chosen, "total_orders") == [(LINES // 5 - 1,), *[(LINES // 5,)] * 4]
