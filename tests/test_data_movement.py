@@ -5,6 +5,7 @@ import pytest
 from tests.support import account, frame, item, order, physical_plan, rows
 from trustmart.incremental.dependents import CustomerOrders, StagedOrders
 from trustmart.incremental.ledger import OrderLedger
+from trustmart.models import staging
 from trustmart.models.lines import int_order_lines
 from trustmart.models.relations import STAGED
 from trustmart.models.shop import Shop
@@ -95,3 +96,18 @@ def test_choosing_customers_does_not_shuffle_their_orders_again(spark, warehouse
     chosen = stored.totals(spark.range(5).selectExpr("concat('C', id) AS customer_id"))
     assert shuffled_rows(chosen.collect) < shuffled_rows(stored.totals().collect) + LINES / 10
     assert rows(chosen, "total_orders") == [(LINES // 5 - 1,), *[(LINES // 5,)] * 4]
+
+
+def test_a_build_stages_lines_that_came_once_without_shuffling_them(spark, warehouse, orders, monkeypatch):
+    resent = [order("L1", quantity="0", at="2024-03-02"), order("L2", at="2024-03-03"), order(None), order(None, "O2")]
+    feed = orders.union(frame(spark, "raw_orders", resent))
+    expected, dedupe, compared = rows(staging.stg_orders(feed)), staging.dedupe_latest_event, []
+
+    def count_and_dedupe(events, *details):
+        compared.append(events.count())
+        return dedupe(events, *details)
+
+    monkeypatch.setattr(staging, "dedupe_latest_event", count_and_dedupe)
+    shop = Shop(lambda name: feed)
+    shop.draft(warehouse, "stg_orders")
+    assert compared == [6] and rows(shop.stg_orders) == expected

@@ -52,16 +52,24 @@ class Shop:
         vars(shop).update(relations)
         return shop
 
+    def for_one_pass(self) -> Self:
+        """A new shop on the same inputs, for a job that reads the order lines only once."""
+        return self.replacing(stg_orders=self._to_store("stg_orders"))
+
+    def _to_store(self, name: str) -> DataFrame:
+        is_unstaged = name == "stg_orders" and name not in vars(self)
+        return staging.stg_orders_in_place(self["raw_orders"]) if is_unstaged else self[name]
+
     def keep(self, *names: str) -> Self:
         """Compute relations now, so that everything derived from here on shares that work."""
-        frames = [self[name] for name in names]
+        frames = [self._to_store(name) for name in names]
         if frames:
             vars(self).update(zip(names, concurrently(frames[0].sparkSession, scratch_table, frames), strict=True))
         return self
 
     def draft(self, warehouse: Warehouse, *names: str) -> dict[str, Version]:
         """Like :meth:`keep`, but into the relations' own tables, where nobody sees them until :meth:`commit`."""
-        frames = {name: as_stored(self[name], RELATIONS[name].comments) for name in names}
+        frames = {name: as_stored(self._to_store(name), RELATIONS[name].comments) for name in names}
 
         def write(name: str) -> Version:
             table = RELATIONS[name].table(warehouse)

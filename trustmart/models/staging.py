@@ -14,8 +14,10 @@ from trustmart.functions.money import exact
 from trustmart.functions.parsing import FEED_LAYOUTS, TimeLayout
 from trustmart.operators import cleaning
 from trustmart.operators.currency import EXACT_RATE, convert_currency
-from trustmart.operators.dedupe import dedupe_accounts, dedupe_catalog, dedupe_latest_event
+from trustmart.operators.dedupe import dedupe_accounts, dedupe_catalog, dedupe_latest_event, repeated_keys
+from trustmart.operators.joins import screened
 from trustmart.policy import UNCATEGORIZED, UNKNOWN_COUNTRY, USD_RATES
+from trustmart.session import scratch_table
 from trustmart.sources.inputs import CUSTOMER_DATES, CUSTOMER_FIELDS, ORDER_NUMBERS, PRODUCT_FIELDS, PRODUCT_PRICES
 
 EXACT_PRICE = exact("unit_price")
@@ -87,6 +89,15 @@ def stg_orders(
     return accept_orders(latest, rates, keep)
 
 
+def stg_orders_in_place(raw: DataFrame) -> DataFrame:
+    """The rows of :func:`stg_orders`, with only the lines that may have several events shuffled.
+
+    The line ids are counted now. Each use of the result parses the feed again, so this suits a job that reads it once.
+    """
+    contested, single = screened(raw, scratch_table(repeated_keys(raw, "order_line_id")))
+    return accept_orders(cleaning.computed_once(clean_orders(single))).unionByName(stg_orders(contested))
+
+
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Normalise and type every account. No row is dropped."""
     return (

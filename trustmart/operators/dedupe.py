@@ -47,6 +47,11 @@ def mark_first(df: DataFrame, keys: Keys, order_by: Sequence[Column], flag: str)
     return local.withColumn(flag, is_first).drop("_salt", "_won")
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """The values of ``key``, null included, that more than one row has."""
+    return df.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key)
+
+
 def latest_first(time: str, ties: Sequence[str]) -> list[Column]:
     """The order of events: latest first, undated last, then by the least of ``ties`` in turn."""
     return [F.desc_nulls_last(time), *least_first(ties)]

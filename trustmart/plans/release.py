@@ -82,7 +82,7 @@ def release(delivered: Shop, warehouse: Warehouse, extract_dir: str | None = Non
     in the warehouse's ``released`` layer. Every run judges all lines anew and replaces the quarantine.
     """
     spark, run_id = warehouse.spark, f"release-{delivered.today}-{uuid.uuid4().hex}"
-    held = scratch_table(held_lines(delivered))
+    held = scratch_table(held_lines(delivered.for_one_pass()))
     remaining = {name: delivered[name] for name in EXTRACT_FIELDS}
     remaining["raw_orders"] = _hold(warehouse, remaining["raw_orders"], held)
 
