@@ -5,6 +5,7 @@ import pytest
 from tests.support import account, frame, item, order, physical_plan, rows
 from trustmart.incremental.dependents import CustomerOrders, StagedOrders
 from trustmart.incremental.ledger import OrderLedger
+from trustmart.ml.recommendations import top_unbought
 from trustmart.models import staging
 from trustmart.models.lines import int_order_lines
 from trustmart.models.relations import STAGED
@@ -111,3 +112,13 @@ def test_a_build_stages_lines_that_came_once_without_shuffling_them(spark, wareh
     shop = Shop(lambda name: feed)
     shop.draft(warehouse, "stg_orders")
     assert compared == [6] and rows(shop.stg_orders) == expected
+
+
+def test_free_places_are_found_without_another_pass_over_all_purchases(spark, shuffled_rows):
+    edges = spark.range(LINES).selectExpr(
+        "string(id % 10) AS customer_id", "string(id div 10) AS product_id", "100L AS weight"
+    )
+    groups = spark.range(500).selectExpr("string(id) AS product_id", "'G' AS group", "id + 1 AS popularity")
+    offers = top_unbought(edges, groups, 2)
+    assert shuffled_rows(offers.collect) < LINES
+    assert rows(offers, "position", "product_id") == [(1, "499")] * 10 + [(2, "498")] * 10

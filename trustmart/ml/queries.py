@@ -74,5 +74,5 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = BUYER_CUTOFF, count: int = 5
 ) -> DataFrame:
     """Recommend to each buyer products that they had not bought by the cutoff."""
-    lines = Shop.from_folder(spark, data_dir).int_order_lines
+    lines = Shop.from_folder(spark, data_dir).for_one_pass().int_order_lines
     return recommendations.recommend(lines, cutoff, buyers.months_after(cutoff, buyers.HORIZON_MONTHS), count)

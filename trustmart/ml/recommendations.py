@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from trustmart.functions.dates import day_of
 from trustmart.models.lines import recognized_lines
 from trustmart.operators.dedupe import keep_first, top_rows
-from trustmart.operators.joins import lookup
+from trustmart.operators.joins import lookup_unique
 from trustmart.operators.ordered import running_totals
-from trustmart.session import materialize
+from trustmart.session import scratch_table
 
 # Weights are whole numbers, so that sums do not depend on their order. One purchase weighs this much.
 _PURCHASE = 100
@@ -27,30 +27,31 @@ _EVERYTHING = ""
 
 
 def _weights(edges: DataFrame, side: str) -> DataFrame:
-    return edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_weight"))
+    return scratch_table(edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_weight")))
 
 
 def _regroup(edges: DataFrame, groups: DataFrame, given: str, side: str, total: int) -> DataFrame:
     """Put each node of ``side`` in the group to which its edges most exceed what chance would give."""
     volumes = groups.groupBy("group").agg(F.sum(f"{given}_weight").alias("volume"))
-    voters = lookup(groups.select(given, "group"), volumes, ["group"], "inner")
+    voters = scratch_table(lookup_unique(groups.select(given, "group"), volumes, ["group"], "inner"))
     votes = (
-        lookup(edges, voters, [given], "inner")
+        lookup_unique(edges, voters, [given], "inner")
         .groupBy(side, f"{side}_weight", "group", "volume")
         .agg(F.sum("weight").alias("votes"))
     )
     gain = F.col("votes") - F.col(f"{side}_weight") * (F.col("volume") / total)
-    return materialize(keep_first(votes, [side], [gain.desc(), F.xxhash64("group")]).drop("votes", "volume"))
+    return scratch_table(keep_first(votes, [side], [gain.desc(), F.xxhash64("group")]).drop("votes", "volume"))
 
 
 def product_groups(edges: DataFrame, passes: int) -> DataFrame:
     """Each ``product_id`` with its ``group`` and ``popularity``, from weighted buyer-product edges."""
     total = edges.agg(F.sum("weight")).first()[0] or 1
-    groups = _weights(edges, "product_id").withColumn("group", F.col("product_id"))
+    weights = {side: _weights(edges, side) for side in ("customer_id", "product_id")}
+    groups = weights["product_id"].withColumn("group", F.col("product_id"))
     weighed = edges
-    for side in ("customer_id", "product_id"):
-        weighed = lookup(weighed, _weights(edges, side), [side], "inner")
-    weighed = materialize(weighed)
+    for side, of_side in weights.items():
+        weighed = lookup_unique(weighed, of_side, [side], "inner")
+    weighed = scratch_table(weighed)
     for _ in range(passes):
         buyers = _regroup(weighed, groups, "product_id", "customer_id", total)
         groups = _regroup(weighed, buyers, "customer_id", "product_id", total)
@@ -69,33 +70,37 @@ def top_unbought(edges: DataFrame, groups: DataFrame, count: int) -> DataFrame:
     """The ``count`` highest-scoring products that each buyer has no edge to.
 
     On one shelf a buyer's scores fall with the place, so only its first ``count`` free places can win.
-    These follow closely on the start of the shelf or on a place that the buyer has already bought.
+    These follow closely on the start of the shelf or on a place that the buyer has already bought,
+    and lie no further down than ``count`` plus the number of products that the buyer has from it.
     """
-    shelves = materialize(_shelves(groups))
+    shelves = scratch_table(_shelves(groups))
     stand = ["customer_id", "shelf"]
-    owned = lookup(edges, shelves, ["product_id"], "inner")
+    owned = lookup_unique(edges, shelves, ["product_id"], "inner")
     is_overall = F.col("shelf") == _EVERYTHING
-    leanings = (
+    leanings = scratch_table(
         owned.groupBy(*stand)
         .agg(F.count("*").alias("owned"), F.when(is_overall, 0).otherwise(F.sum("weight") - _PURCHASE).alias("leaning"))
         .where(is_overall | (F.col("leaning") > 0))
     )
-    near_the_top = lookup(owned.select(*stand, "place"), leanings, stand, "inner").where(
-        F.col("place") < F.col("owned") + count
+    last_place = F.col("owned") + count
+    near_the_top = scratch_table(
+        lookup_unique(owned.select(*stand, "place"), leanings, stand, "inner").where(F.col("place") <= last_place)
     )
+    next_places = F.sequence(F.col("place") + 1, F.least(F.col("place") + count, last_place))
     free_places = (
         near_the_top.unionByName(leanings.withColumn("place", F.lit(0)))
-        .select(*stand, "leaning", F.explode(F.sequence(F.col("place") + 1, F.col("place") + count)).alias("place"))
-        .join(owned, [*stand, "place"], "left_anti")
+        .where(F.col("place") < last_place)
+        .select(*stand, "leaning", F.explode(next_places).alias("place"))
+        .transform(lookup_unique, near_the_top.select(*stand, "place"), [*stand, "place"], "left_anti")
     )
     candidates = (
-        lookup(free_places, shelves, ["shelf", "place"], "inner")
+        lookup_unique(free_places, shelves, ["shelf", "place"], "inner")
         .groupBy("customer_id", "product_id")
         .agg(F.max(F.col("leaning") * F.col("share")).alias("affinity"))
     )
     overall = shelves.where(is_overall).select("product_id", "share")
     score = (F.col("affinity") + _POPULARITY_WEIGHT * F.col("share")) / _PURCHASE
-    scored = lookup(candidates, overall, ["product_id"], "inner").select(
+    scored = lookup_unique(candidates, overall, ["product_id"], "inner").select(
         "customer_id", "product_id", score.alias("score")
     )
     return top_rows(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], count, "position")
@@ -104,7 +109,7 @@ def top_unbought(edges: DataFrame, groups: DataFrame, count: int) -> DataFrame:
 def recommend(lines: DataFrame, cutoff: date, last_day: date, count: int, passes: int = 3) -> DataFrame:
     """Recommendations from the enriched lines up to the cutoff, and whether each was bought by ``last_day``."""
     is_past = F.col("order_date") <= day_of(cutoff)
-    purchases = materialize(
+    purchases = scratch_table(
         recognized_lines(lines, attributed_only=True)
         .where(F.isnotnull("product_category") & (F.col("order_date") <= day_of(last_day)))
         .groupBy("customer_id", "product_id")
