@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import account, frame, item, order, physical_plan, rows
+from trustmart.incremental import ledger
 from trustmart.incremental.dependents import CustomerOrders, StagedOrders
 from trustmart.incremental.ledger import OrderLedger
 from trustmart.ml.recommendations import top_unbought
@@ -122,3 +123,23 @@ def test_free_places_are_found_without_another_pass_over_all_purchases(spark, sh
     offers = top_unbought(edges, groups, 2)
     assert shuffled_rows(offers.collect) < LINES
     assert rows(offers, "position", "product_id") == [(1, "499")] * 10 + [(2, "498")] * 10
+
+
+@pytest.fixture
+def compared_events(monkeypatch):
+    """How many events the ledger has grouped by line, each time that it chose winners."""
+    winners, compared = ledger._winners, []
+
+    def count_and_choose(events):
+        compared.append(events.count())
+        return winners(events)
+
+    monkeypatch.setattr(ledger, "_winners", count_and_choose)
+    return compared
+
+
+def test_a_batch_compares_only_the_events_of_known_or_repeated_lines(spark, warehouse, orders, compared_events):
+    OrderLedger(warehouse).apply(frame(spark, "raw_orders", [order("L1", quantity="7", at="2024-03-02")]), "first")
+    OrderLedger(warehouse).apply(orders.union(orders.where("order_line_id = 'L2'")), "second")
+    assert compared_events[-1] == 4
+    assert rows(OrderLedger(warehouse).lines(), "quantity") == [(1,)] * (LINES - 1) + [(7,)]
