@@ -143,3 +143,9 @@ def test_a_batch_compares_only_the_events_of_known_or_repeated_lines(spark, ware
     OrderLedger(warehouse).apply(orders.union(orders.where("order_line_id = 'L2'")), "second")
     assert compared_events[-1] == 4
     assert rows(OrderLedger(warehouse).lines(), "quantity") == [(1,)] * (LINES - 1) + [(7,)]
+
+
+def test_customer_totals_shuffle_each_order_once(warehouse, orders, shuffled_rows):
+    stored = CustomerOrders(warehouse)
+    OrderLedger(warehouse, [stored]).apply(orders, "first")
+    assert LINES <= shuffled_rows(stored.totals().collect) < 1.1 * LINES
