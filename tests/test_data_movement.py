@@ -15,6 +15,7 @@ from trustmart.plans.release import held_lines
 from trustmart.quality import data_tests
 from trustmart.sources import files
 from trustmart.sources.inputs import read_input
+from trustmart.steps.queries import publish_table
 
 
 LINES = 2000
@@ -149,3 +150,18 @@ def test_customer_totals_shuffle_each_order_once(warehouse, orders, shuffled_row
     stored = CustomerOrders(warehouse)
     OrderLedger(warehouse, [stored]).apply(orders, "first")
     assert LINES <= shuffled_rows(stored.totals().collect) < 1.1 * LINES
+
+
+@pytest.fixture
+def no_events_to_compare(monkeypatch):
+    """Fail if staging sends any order event to be compared with others."""
+
+    def require_none(events, *details):
+        assert events.isEmpty()
+        return events
+
+    monkeypatch.setattr(staging, "dedupe_latest_event", require_none)
+
+
+def test_the_fact_table_is_stored_without_sorting_lines_that_came_once(spark, tables, no_events_to_compare):
+    assert publish_table(spark, tables).count() == LINES

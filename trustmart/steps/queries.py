@@ -142,7 +142,7 @@ def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the enriched fact as a table, for readers that would otherwise each recompute its view."""
-    fact = Shop.from_folder(spark, data_dir).int_order_lines
+    fact = Shop.from_folder(spark, data_dir).for_one_pass().int_order_lines
     description = "Every staged order line with its revenue, customer and product."
     return warehouse.Warehouse(spark, warehouse_dir).publish_table(fact, "marts", "order_lines", description)
 
