@@ -7,7 +7,7 @@ from trustmart.incremental import ledger
 from trustmart.incremental.dependents import CustomerOrders, StagedOrders
 from trustmart.incremental.ledger import OrderLedger
 from trustmart.ml.recommendations import top_unbought
-from trustmart.models import staging
+from trustmart.models import queries, staging
 from trustmart.models.lines import int_order_lines
 from trustmart.models.relations import STAGED
 from trustmart.models.shop import Shop
@@ -165,3 +165,7 @@ def no_events_to_compare(monkeypatch):
 
 def test_the_fact_table_is_stored_without_sorting_lines_that_came_once(spark, tables, no_events_to_compare):
     assert publish_table(spark, tables).count() == LINES
+
+
+def test_the_fact_view_does_not_sort_lines_that_came_once(spark, tables, no_events_to_compare):
+    assert queries.int_order_lines(spark, tables).count() == LINES

@@ -33,7 +33,8 @@ def stg_products(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
 
 def int_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the enriched order-line fact, with lines that have no customer flagged."""
-    return publish_view(Shop.from_folder(spark, data_dir).int_order_lines, "intermediate", "int_order_lines")
+    fact = Shop.from_folder(spark, data_dir).for_one_pass().int_order_lines
+    return publish_view(fact, "intermediate", "int_order_lines")
 
 
 def mart_daily_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
