@@ -169,3 +169,8 @@ def test_the_fact_table_is_stored_without_sorting_lines_that_came_once(spark, ta
 
 def test_the_fact_view_does_not_sort_lines_that_came_once(spark, tables, no_events_to_compare):
     assert queries.int_order_lines(spark, tables).count() == LINES
+
+
+def test_the_first_load_compares_only_the_events_of_repeated_lines(spark, warehouse, orders, compared_events):
+    OrderLedger(warehouse).apply(orders.union(frame(spark, "raw_orders", [order(None), order(None)])), "first")
+    assert compared_events == [2] and OrderLedger(warehouse).lines().count() == LINES + 1
