@@ -1,16 +1,23 @@
 """Jobs move and store an order line no more often than they must."""
 
+from datetime import date
+from hashlib import sha512
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import account, frame, item, order, physical_plan, rows
+from tests.support import account, assert_same, frame, item, order, physical_plan, rows
+from trustmart.history.snapshots import CustomerSnapshot
 from trustmart.incremental import ledger
 from trustmart.incremental.dependents import CustomerOrders, StagedOrders
 from trustmart.incremental.ledger import OrderLedger
 from trustmart.ml.recommendations import top_unbought
 from trustmart.models import queries, staging
-from trustmart.models.lines import int_order_lines
+from trustmart.models.lines import FACT_COLUMNS, int_order_lines, with_product
+from trustmart.models.marts import mart_daily_revenue
 from trustmart.models.relations import STAGED
 from trustmart.models.shop import Shop
+from trustmart.operators.versions import possible_versions, scd2_snapshot
 from trustmart.plans.release import held_lines
 from trustmart.quality import data_tests
 from trustmart.sources import files
@@ -19,11 +26,13 @@ from trustmart.steps.queries import publish_table
 
 
 LINES = 2000
+ACCOUNTS = 1000
+NAME_BYTES = 256
 
 
 @pytest.fixture
-def shuffled_rows(spark, configure):
-    """Run an action with no table small enough to broadcast, and count the rows that it shuffles."""
+def stages_of(spark, configure):
+    """Run an action with no table small enough to broadcast, and give the figures of its stages."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     context = spark.sparkContext._jsc.sc()
 
@@ -31,13 +40,24 @@ def shuffled_rows(spark, configure):
         context.listenerBus().waitUntilEmpty()
         return set(spark.sparkContext.statusTracker().getJobIdsForGroup())
 
-    def count(action) -> int:
+    def run(action) -> list:
         earlier, tracker = jobs(), spark.sparkContext.statusTracker()
         action()
         stages = {stage for job in jobs() - earlier for stage in tracker.getJobInfo(job).stageIds}
-        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        # In a long session Spark forgets skipped stages first, however recent. They wrote nothing.
+        return [context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
-    return count
+    return run
+
+
+@pytest.fixture
+def shuffled_rows(stages_of):
+    return lambda action: sum(stage.shuffleWriteRecords() for stage in stages_of(action))
+
+
+@pytest.fixture
+def shuffled_bytes(stages_of):
+    return lambda action: sum(stage.shuffleWriteBytes() for stage in stages_of(action))
 
 
 @pytest.fixture
@@ -174,3 +194,69 @@ def test_the_fact_view_does_not_sort_lines_that_came_once(spark, tables, no_even
 def test_the_first_load_compares_only_the_events_of_repeated_lines(spark, warehouse, orders, compared_events):
     OrderLedger(warehouse).apply(orders.union(frame(spark, "raw_orders", [order(None), order(None)])), "first")
     assert compared_events == [2] and OrderLedger(warehouse).lines().count() == LINES + 1
+
+
+def long_named_accounts() -> list[tuple]:
+    """Accounts made up for the test, whose names do not compress and outweigh their other fields."""
+    names = [[sha512(f"{part}{n}".encode()).hexdigest() for part in ("first", "last")] for n in range(ACCOUNTS)]
+    return [account(f"C{n}", *name, email=f"{n}@shop.example" if n % 2 else None) for n, name in enumerate(names)]
+
+
+def test_a_build_stages_accounts_without_a_duplicate_in_place(spark, warehouse, shuffled_bytes):
+    rivals = [account("older", email=" 1@SHOP.example", signup="2020-01-01"), *[account("twice", email=" ")] * 2]
+    dump = frame(spark, "raw_customers", [*long_named_accounts(), *rivals, account(None), account(None)])
+    shop = Shop(lambda name: dump)
+    assert shuffled_bytes(lambda: shop.draft(warehouse, "stg_customers")) < ACCOUNTS * NAME_BYTES / 5
+    assert_same(shop.stg_customers, staging.stg_customers(dump))
+    assert shop.stg_customers.count() == ACCOUNTS + 2
+
+
+def test_a_backlog_of_dumps_shuffles_an_unchanged_account_once(spark, warehouse, shuffled_bytes):
+    days = [date(2024, month, 1) for month in (1, 2, 3, 4)]
+    heir = account("heir", email="shared@shop.example")
+    entries = [(*entry, day) for day in days for entry in [*long_named_accounts(), heir]]
+    entries += [(*account("closed", email="shared@shop.example", signup="2020-01-01"), days[0])]
+    entries += [(*account("edited", updated=f"{day} 00:00:00"), day) for day in days]
+    dumps, snapshot = frame(spark, "customer_extracts", entries), CustomerSnapshot(warehouse)
+    assert shuffled_bytes(lambda: snapshot.take_new(dumps)) < 2 * ACCOUNTS * NAME_BYTES
+    staged = staging.stg_customers(dumps, within=["extract_date"])
+    assert_same(snapshot.read(), scd2_snapshot(None, staged, "customer_id", "updated_at", "extract_date"))
+    assert snapshot.read().count() == ACCOUNTS + 2 + len(days)
+
+
+def test_the_first_dump_with_an_edit_is_kept_even_if_it_has_no_date(spark):
+    sightings = [("A", 1, None), ("A", 1, 1), ("A", 2, 2), ("A", 2, 3), ("B", 1, 3)]
+    dumps = spark.createDataFrame(sightings, "id string, edit int, run int")
+    assert rows(possible_versions(dumps, "id", "edit", "run")) == [("A", 1, None), ("A", 2, 2), ("B", 1, 3)]
+
+
+@pytest.fixture
+def varied_shop(spark, tables):
+    """A staged shop in which every line has a price of its own, in a foreign currency."""
+    inputs = Shop.from_folder(spark, tables)
+    price = (F.pmod(F.hash("order_line_id"), F.lit(999_999)) / 100).cast("string")
+    feed = inputs["raw_orders"].withColumns({"unit_price": price, "currency": F.lit("EUR")})
+    return Shop(lambda name: feed if name == "raw_orders" else inputs[name]).keep(*STAGED)
+
+
+def test_the_fact_is_priced_after_its_shuffles(varied_shop, shuffled_bytes):
+    priced_first = with_product(varied_shop.customer_lines, varied_shop.stg_products).select(*FACT_COLUMNS)
+    assert shuffled_bytes(varied_shop.int_order_lines.collect) < 0.9 * shuffled_bytes(priced_first.collect)
+    assert rows(varied_shop.int_order_lines) == rows(priced_first)
+
+
+def test_the_daily_mart_shuffles_no_amount_per_order(varied_shop, shuffled_bytes):
+    lines = varied_shop.priced_lines
+    free = lines.withColumn("line_revenue_usd", F.col("line_revenue_usd") * 0)
+    assert shuffled_bytes(mart_daily_revenue(lines).collect) < 1.1 * shuffled_bytes(mart_daily_revenue(free).collect)
+
+
+def test_the_keys_of_stored_relations_are_shuffled_without_their_amounts(varied_shop, shuffled_bytes):
+    shop = varied_shop.keep("int_order_lines", "mart_daily_revenue")
+    chosen = ("int_order_lines.order_line_id.unique", "int_order_lines.order_line_id.not_null", "revenue_reconciles")
+    tests = [test for test in data_tests.standard_tests(shop.today) if test.name in chosen]
+    faulty = shop.int_order_lines.where("order_line_id <> 'L4'").replace({"L1": "L2", "L3": None})
+    built = {"int_order_lines": faulty, "mart_daily_revenue": shop.mart_daily_revenue}
+    apart, together = (data_tests.quality_report(built, tests, stored) for stored in (True, False))
+    assert shuffled_bytes(apart.collect) < 0.7 * shuffled_bytes(together.collect)
+    assert rows(apart) == rows(together) == [(name, 1, "FAIL") for name in sorted(chosen)]

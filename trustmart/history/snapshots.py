@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustmart.functions.dates import day_of
-from trustmart.models.staging import stg_customers
+from trustmart.models.staging import stg_customers, stg_customers_in_place
 from trustmart.operators.series import distinct_days
-from trustmart.operators.versions import scd2_by_content, scd2_snapshot
+from trustmart.operators.versions import possible_versions, scd2_by_content, scd2_snapshot
 from trustmart.session import scratch_table
 from trustmart.sources.warehouse import Warehouse
 
@@ -53,8 +53,10 @@ class CustomerSnapshot(_StoredHistory):
         self._store(scd2_snapshot(self._open_versions(), customers, "customer_id", "updated_at"), [], batch)
 
     def apply_dumps(self, dumps: DataFrame, batch: str | None = None, days: Sequence[date] = ()) -> None:
-        """Stage whole raw dumps and merge them in the order of their ``extract_date``, in one pass."""
-        staged = stg_customers(dumps, within=["extract_date"])
+        """Stage whole raw dumps and merge them in the order of their ``extract_date``, as one change."""
+        staged = stg_customers_in_place(dumps, within=["extract_date"])
+        if len(days) > 1:
+            staged = possible_versions(staged, "customer_id", "updated_at", "extract_date")
         versions = scd2_snapshot(self._open_versions(), staged, "customer_id", "updated_at", run="extract_date")
         self._store(versions, days, batch)
 

@@ -94,7 +94,9 @@ class GatedBuild:
 
     def _failed_tests(self, names: Sequence[str]) -> list[DataTest]:
         tests = {test.name: test for test in self._tests if test.relation in names}
-        failures = quality_report(self._shop, tests.values()).where("status = 'FAIL'").collect() if tests else []
+        if not tests:
+            return []
+        failures = quality_report(self._shop, tests.values(), stored=True).where("status = 'FAIL'").collect()
         for failure in failures:
             logger.warning("%s found %d violations", failure.test_name, failure.failures)
         return [tests[failure.test_name] for failure in failures]

@@ -82,7 +82,7 @@ class NightlyRun:
         publish_view(snapshot.read(), "snapshots", "customers_snapshot")
 
     def _test(self) -> None:
-        store_results(self._warehouse, quality_report(self._shop, self._tests), self._run_id)
+        store_results(self._warehouse, quality_report(self._shop, self._tests, stored=True), self._run_id)
 
     def _monitor(self) -> None:
         health.append_health_log(self._warehouse, health.health_report(self._shop, self._checks), self._run_id)

@@ -96,7 +96,7 @@ def release(delivered: Shop, warehouse: Warehouse, extract_dir: str | None = Non
     concurrently(spark, hand_over, raw)
     shop, tests = Shop(lambda name: raw[name].rows_of(drafts[name]), delivered.today), standard_tests(delivered.today)
     models = shop.draft(warehouse, *STAGED) | shop.draft(warehouse, "int_order_lines", *MARTS)
-    results = store_results(warehouse, quality_report(shop, tests), run_id)
+    results = store_results(warehouse, quality_report(shop, tests, stored=True), run_id)
     if failed := [row.test_name for row in results.where("status = 'FAIL'").collect()]:
         raise FailedTestsError(", ".join(failed))
     for name, table in raw.items():
